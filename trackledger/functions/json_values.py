@@ -1,8 +1,11 @@
-"""Strict reading of JSON text into variants, and of variants into typed values.
+"""Strict reading of JSON text, and of JSON values as typed ones.
 
-Spark's own casts are more forgiving than a dimension should be: they cut 1.5 to 1, read "yes" as true and
-turn an object into its JSON text. Here quotes around a whole number or a boolean do not matter, and any other
-value that does not suit the type reads as null.
+Spark's parsers ignore whatever follows the first value of a text. Here a text is parsed inside a list, next to its
+own hash, which is found in the right place only if the text was exactly one value.
+
+Spark's casts are also more forgiving than a dimension should be: they cut 1.5 to 1, read "yes" as true and turn an
+object into its JSON text. Here quotes around a whole number or a boolean do not matter, and any other value that
+does not suit the type reads as null.
 
 The ``value`` arguments are SQL expressions of type variant, such as ``"document:album.id"``.
 """
@@ -14,8 +17,13 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.times import release_date_sql
 
+# The options of ``from_json`` that make it accept standard JSON only.
+STRICT_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _WHITE_SPACE = r"[ \t\r\n]*"
+# The variant types of objects, arrays and fractions. Whole numbers beyond 64 bits are decimals too.
+_UNSUITABLE_KIND = r"^(OBJECT|ARRAY|DOUBLE|DECIMAL\((?!(19|[23][0-9]),0))"
 
 
 def once(expression: str) -> Column:
@@ -30,16 +38,24 @@ def once(expression: str) -> Column:
 def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
     """Add ``text`` parsed as a variant, or null unless it is exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element
-    of a list whose second element is its hash, which is found in that place only if nothing came between.
     A repeated member name is valid JSON, so the session is told to accept it; the last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = rows.withColumn(name, F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"))
+    sealed = rows.withColumn(name, F.expr(f"try_parse_json({_sealed(text)})"))
     intact = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
     return sealed.withColumn(name, once(f"IF({intact}, variant_get({name}, '$[0]'), NULL)"))
 
 
+def is_json(text: str) -> Column:
+    """Whether the text is exactly one JSON value. This is cheaper than parsing it into a variant."""
+    pair = f"from_json({_sealed(text)}, 'ARRAY<STRING>', map({STRICT_OPTIONS}))"
+    return F.expr(f"get({pair}, 1) <=> CAST(xxhash64({text}) AS STRING)")
+
+
+def _sealed(text: str) -> str:
+    return f"concat('[', {text}, ',', xxhash64({text}), ']')"
+
+
 def is_blank(text: str) -> Column:
     """Whether the text holds nothing but spaces, tabs and line ends."""
     return F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\z'")
@@ -50,20 +66,28 @@ def opens_object(text: str) -> Column:
     return F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\{{'")
 
 
-def typed_sql(value: str, sql_type: str) -> str:
-    """SQL that reads a variant as ``string``, ``int``, ``boolean`` or (release) ``date``."""
-    text = f"CAST({value} AS STRING)"
-    whole = f"{text} RLIKE r'{_WHOLE_NUMBER}'"
+def scalar_sql(value: str, text: str) -> str:
+    """SQL for ``text``, the text form of ``value``, unless that is an object, an array or a fraction."""
+    return f"IF(schema_of_variant({value}) RLIKE r'{_UNSUITABLE_KIND}', NULL, {text})"
+
+
+def from_text_sql(text: str, sql_type: str) -> str:
+    """SQL that reads a scalar's text as ``string``, ``int``, ``boolean`` or (release) ``date``."""
     return {
-        "string": f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN') OR {whole}, {text}, NULL)",
-        "int": f"IF({whole}, try_cast({text} AS INT), NULL)",
+        "string": text,
+        "int": f"IF({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS INT), NULL)",
         "boolean": f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END",
         "date": release_date_sql(text),
     }[sql_type]
 
 
+def typed_sql(value: str, sql_type: str) -> str:
+    """SQL for a variant as a value of ``sql_type``: null if it is absent, a JSON null or does not suit the type."""
+    return from_text_sql(scalar_sql(value, f"CAST({value} AS STRING)"), sql_type)
+
+
 def typed(value: str, sql_type: str) -> Column:
-    """A variant as a value of ``sql_type``: null if it is absent, a JSON null or does not suit the type."""
+    """``typed_sql`` as a column."""
     return F.expr(typed_sql(value, sql_type))
 
 
@@ -72,11 +96,6 @@ def elements(value: str) -> Column:
     return F.expr(f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array())")
 
 
-def members(value: str) -> Column:
-    """The members of a JSON object as a map of variants; null for any other value."""
-    return F.expr(f"try_cast({value} AS MAP<STRING, VARIANT>)")
-
-
 def is_object_sql(value: str) -> str:
     """SQL for whether a variant is a JSON object. Only objects cast to a struct, whichever members they have."""
     return f"try_cast({value} AS STRUCT<id: VARIANT>) IS NOT NULL"

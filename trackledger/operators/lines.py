@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import is_blank, with_document
+from trackledger.functions.json_values import is_blank, is_json
 
 
-def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, ``is_blank``, and ``is_broken``: neither blank nor exactly one JSON value."""
-    parsed = with_document(lines, "line_text").withColumn("is_blank", is_blank("line_text"))
-    return parsed.withColumn("is_broken", F.expr("document IS NULL AND NOT is_blank"))
+def is_broken(line: str = "line_text") -> Column:
+    """Whether a line is neither blank nor exactly one JSON value."""
+    return ~is_blank(line) & ~is_json(line)
 
 
 def line_findings(lines: DataFrame) -> DataFrame:
     """Per file, one row for each distinct ``broken_line`` and one, with null there, for all its other lines."""
-    return (
-        inspect_lines(lines)
-        .groupBy("file_path", F.expr("IF(is_broken, line_text, NULL) AS broken_line"))
-        .agg(F.count("*").alias("occurrences"), F.max("landed_at").alias("landed_at"))
+    return lines.groupBy("file_path", F.when(is_broken(), F.col("line_text")).alias("broken_line")).agg(
+        F.count("*").alias("occurrences"), F.max("landed_at").alias("landed_at")
     )
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
-from trackledger.functions.json_values import once, typed_sql, with_document
+from trackledger.functions.json_values import from_text_sql, once
+from trackledger.functions.text import longer_than_sql
 from trackledger.functions.times import release_date_sql
 from trackledger.model import ATTRIBUTES, LISTED_ARTISTS, Attribute
+from trackledger.operators.members import field_sql, with_members
 from trackledger.tables import RECORD_MEMBERS
 
 
@@ -26,28 +28,15 @@ def flatten_payloads(
     listed_artists: int = LISTED_ARTISTS,
 ) -> DataFrame:
     """Add the attributes of the JSON text in ``payload``. ``extra`` ones are read too but never make a fault."""
-    return flatten_documents(with_document(rows, payload), extra, listed_artists).drop("document")
-
-
-def flatten_documents(
-    rows: DataFrame, extra: Sequence[Attribute] = (), listed_artists: int = LISTED_ARTISTS
-) -> DataFrame:
-    """Add the attributes of records that are already parsed into the variant column ``document``."""
-    slots: dict[tuple[str, str], int] = {}
+    members = {attribute: _members(attribute, listed_artists) for attribute in (*ATTRIBUTES, *extra)}
+    paths = list(dict.fromkeys(path for own in members.values() for path in own))
     values, bad_casts = {}, {}
-    for attribute in (*ATTRIBUTES, *extra):
+    for attribute, own in members.items():
         sql_type = "string" if _is_list(attribute) else attribute.type
-        used = [slots.setdefault((member, sql_type), len(slots)) for member in _members(attribute, listed_artists)]
-        values[attribute.name] = _assembled(attribute, [f"_value{slot}" for slot in used])
-        bad_casts[attribute.name] = " OR ".join(
-            f"(_value{slot} IS NULL AND _member{slot} IS NOT NULL AND NOT is_variant_null(_member{slot}))"
-            for slot in used
-        )
-    found = rows.selectExpr("*", *(f"document:{member} AS _member{slot}" for (member, _), slot in slots.items()))
-    read = found.selectExpr(
-        "*", *(f"{typed_sql(f'_member{slot}', sql_type)} AS _value{slot}" for (_, sql_type), slot in slots.items())
-    )
-    return _judged(read, rows.columns, values, bad_casts)
+        read = {n: from_text_sql(f"_scalar{n}", sql_type) for n in map(paths.index, own)}
+        values[attribute.name] = _assembled(attribute, list(read.values()))
+        bad_casts[attribute.name] = " OR ".join(f"(_given{n} AND {value} IS NULL)" for n, value in read.items())
+    return _judged(with_members(rows, payload, paths), rows.columns, values, bad_casts)
 
 
 def flatten_records(records: DataFrame, listed_artists: int = LISTED_ARTISTS) -> DataFrame:
@@ -58,7 +47,7 @@ def flatten_records(records: DataFrame, listed_artists: int = LISTED_ARTISTS) ->
             values[attribute.name] = "_release_date"
             bad_casts[attribute.name] = f"_release_date IS NULL AND {attribute.member} IS NOT NULL"
         else:
-            values[attribute.name] = _assembled(attribute, [_field(m) for m in _members(attribute, listed_artists)])
+            values[attribute.name] = _assembled(attribute, list(map(field_sql, _members(attribute, listed_artists))))
             bad_casts[attribute.name] = "false"
     dated = records.withColumn("_release_date", F.expr(release_date_sql("album.release_date")))
     return _judged(dated, [name for name in records.columns if name not in RECORD_MEMBERS], values, bad_casts)
@@ -87,12 +76,6 @@ def _members(attribute: Attribute, listed_artists: int) -> list[str]:
     return [attribute.member.format(place) for place in range(listed_artists if _is_list(attribute) else 1)]
 
 
-def _field(member: str) -> str:
-    """A member's path as SQL over typed columns, where an index past the end must not be an error."""
-    name, indexed, rest = member.partition("[")
-    return f"get({name}, {rest.replace(']', ')')}" if indexed else member
-
-
 def _assembled(attribute: Attribute, values: Sequence[str]) -> str:
     """The attribute's value; for a list, those that are not null. Unlike ``array_compact``, this compiles."""
     if not _is_list(attribute):
@@ -106,7 +89,7 @@ def _judged(rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], bad
     checks = [
         ("track_id IS NULL", "missing_id", "track_id"),
         *((f"bad_casts.{a.name}", "bad_cast", a.name) for a in ATTRIBUTES),
-        *((f"length({a.name}) > {a.limit}", "too_long", a.name) for a in ATTRIBUTES if a.limit),
+        *((longer_than_sql(a.name, a.limit), "too_long", a.name) for a in ATTRIBUTES if a.limit),
     ]
     branches = " ".join(
         f"WHEN {condition} THEN struct('{reason}' AS reason, '{name}' AS attribute)"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import elements, is_object_sql, members, opens_object, typed, with_document
+from trackledger.functions.json_values import elements, is_object_sql, opens_object, typed, with_document
 from trackledger.operators.ranking import newest
 
 REQUEST = ["run_at", "album_id"]
@@ -19,9 +19,9 @@ ALBUM_MEMBERS = ("id", "name", "release_date", "album_type")
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``document``, which is null unless the response is usable: status 200 and one object."""
+    """Add the body as ``document``, which is null unless the response is usable: status 200 and one JSON object."""
     hopeful = F.when((F.col("http_status") == 200) & opens_object("body"), F.col("body"))
-    return with_document(responses.withColumn("body", hopeful), "body").drop("body", "http_status")
+    return with_document(responses.withColumn("body", hopeful), "body")
 
 
 def usable(responses: DataFrame) -> DataFrame:
@@ -41,16 +41,19 @@ def album_popularity(details: str) -> Column:
 
 
 def fetched_albums(release_pages: DataFrame, album_details: DataFrame, track_pages: DataFrame) -> DataFrame:
-    """One row per run and listed album, with the last usable ``details`` and ``track_page``, or nulls.
+    """One row per run and listed album, with what the last usable response of each kind gave, or null.
+
+    ``inherited`` is a JSON object of the members that each track gets from the album's details, and ``tracks``
+    holds the JSON text of the track page's items, with null in place of any that is no object.
 
     Each of the three sides is cut to one row per request before it is shuffled, and the joins reuse that
     partitioning. An album that is listed and fetched in a loop thus costs no more than any other.
     """
-    listed = listed_items(usable(release_pages)).where("album_id IS NOT NULL").select(*REQUEST).distinct()
-    for name, responses in (("details", album_details), ("track_page", track_pages)):
-        last = newest(usable(responses), REQUEST, ["response_id"])
-        listed = listed.join(last.selectExpr(*REQUEST, f"document AS {name}"), REQUEST, "left")
-    return listed
+    albums = listed_items(usable(release_pages)).where("album_id IS NOT NULL").select(*REQUEST).distinct()
+    for responses, name, value in ((album_details, "inherited", _inherited()), (track_pages, "tracks", _tracks())):
+        last = newest(usable(responses).withColumn(name, value), REQUEST, ["response_id"])
+        albums = albums.join(last.select(*REQUEST, name), REQUEST, "left")
+    return albums
 
 
 def enriched_records(albums: DataFrame) -> DataFrame:
@@ -58,17 +61,30 @@ def enriched_records(albums: DataFrame) -> DataFrame:
 
     Values pass through as the service sent them; whether they fit the dimension is judged after landing.
     """
-    album = ", ".join(f"details:{name} AS {name}" for name in ALBUM_MEMBERS)
-    inherited = f"map('album', to_variant_object(struct({album})), 'popularity', {_popularity_sql('details')})"
-    own = F.map_filter(members("item"), lambda name, _: ~name.isin("album", "popularity"))
+    joined = "IF(track = '{}', inherited, concat(left(track, length(track) - 1), ',', substr(inherited, 2)))"
     return (
-        albums.where("details IS NOT NULL")
-        .selectExpr("run_at", "album_id AS requested_album_id", f"{inherited} AS inherited", "track_page")
-        .select("*", F.posexplode(elements("track_page:items")).alias("item_pos", "item"))
-        .where(is_object_sql("item"))
-        .withColumn("raw_track_data", F.to_json(F.map_concat(own, "inherited")))
-        .select("run_at", "requested_album_id", "item_pos", "raw_track_data")
+        albums.where("inherited IS NOT NULL")
+        .selectExpr(*REQUEST, "inherited", "posexplode(tracks) AS (item_pos, track)")
+        .where("track IS NOT NULL")
+        .selectExpr("run_at", "album_id AS requested_album_id", "item_pos", f"{joined} AS raw_track_data")
+    )
+
+
+def _inherited() -> Column:
+    album = ", ".join(f"document:{name} AS {name}" for name in ALBUM_MEMBERS)
+    members = F.expr(f"struct(struct({album}) AS album, {_popularity_sql('document')} AS popularity)")
+    return F.to_json(members, {"ignoreNullFields": "false"})
+
+
+def _tracks() -> Column:
+    """Items are cut from the body as text. Encoding a variant is slow, and done only to drop inherited names."""
+    own = "map_filter(CAST(item AS MAP<STRING, VARIANT>), (name, _) -> name NOT IN ('album', 'popularity'))"
+    items = F.expr(
+        f"""zip_with(try_cast(document:items AS ARRAY<VARIANT>), from_json(body, 'items ARRAY<STRING>').items,
+            (item, text) -> CASE WHEN item:album IS NOT NULL OR item:popularity IS NOT NULL THEN to_json({own})
+                                 WHEN {is_object_sql("item")} THEN text END)"""
     )
+    return F.coalesce(items, F.array())
 
 
 def _popularity_sql(details: str) -> str:

@@ -18,6 +18,7 @@ from trackledger.operators.ordering import Order
 from trackledger.operators.records import flatten_records, record_json, rejected, valid
 from trackledger.operators.responses import album_popularity, usable
 from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, tracked_attributes
+from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
 from trackledger.sources.landing import run_file_path
 from trackledger.sources.scratch import Scratch
@@ -84,9 +85,12 @@ def quarantine_records(change: Change, records: DataFrame) -> int:
 def backfill(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> int:
     """Replace the dimension by the history that merging ``records`` run after run would give; returns its size."""
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
-        quarantine_records(change, records)
         flattened = flatten_records(records).withColumn("row_hash", row_hash(tracked_attributes(change)))
-        versions = scratch.keep(track_history(flattened).select(*HISTORY_COLUMNS))
+        versions, _ = together(
+            change.spark,
+            lambda: scratch.keep(track_history(flattened).select(*HISTORY_COLUMNS)),
+            lambda: quarantine_records(change, records),
+        )
         keyed = stamped(number_stored_rows(versions, "track_sk", change.last_key(TRACK_DIM)), run_time)
         change.clear(TRACK_DIM)
         return change.append(TRACK_DIM, change.read(TRACK_DIM).unionByName(keyed, allowMissingColumns=True))

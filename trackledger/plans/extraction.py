@@ -67,7 +67,7 @@ class RunCounts(NamedTuple):
 def extract(warehouse: Warehouse, responses: Responses) -> int:
     """Store the enriched records of ``responses`` and the listed albums that gave none for lack of a response."""
     with warehouse.change() as change, cached(fetched_albums(*responses)) as albums:
-        lacking = albums.selectExpr(*REQUEST, "details IS NULL AS lacks_details", "track_page IS NULL AS lacks_tracks")
+        lacking = albums.selectExpr(*REQUEST, "inherited IS NULL AS lacks_details", "tracks IS NULL AS lacks_tracks")
         change.replace(UNFETCHED_ALBUMS, lacking.where("lacks_details OR lacks_tracks"))
         return change.replace(ENRICHED_RECORDS, enriched_records(albums))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import is_blank
-from trackledger.operators.lines import inspect_lines
-from trackledger.operators.records import flatten_documents
+from trackledger.operators.lines import is_broken
+from trackledger.operators.records import flatten_payloads
 from trackledger.sources.exports import read_table
 from trackledger.tables import LANDED_LINES, LOAD_LOG
 
@@ -15,7 +15,8 @@ from trackledger.tables import LANDED_LINES, LOAD_LOG
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file would load or be skipped, where it breaks, and how many of its records are unfit."""
     files = (
-        flatten_documents(inspect_lines(read_table(spark, data_dir, LANDED_LINES)))
+        flatten_payloads(read_table(spark, data_dir, LANDED_LINES), "line_text")
+        .withColumns({"is_blank": is_blank("line_text"), "is_broken": F.isnull("track_id") & is_broken()})
         .groupBy("file_path")
         .agg(
             F.expr("max(landed_at) AS load_time"),

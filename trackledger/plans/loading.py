@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from trackledger.model import ATTRIBUTE_NAMES
 from trackledger.operators.lines import file_verdicts, line_findings, staged_rows
 from trackledger.operators.records import flatten_payloads, valid
 from trackledger.plans.load_log import log_step, passed
+from trackledger.session import together
 from trackledger.sources.exports import read_table, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
@@ -28,6 +31,22 @@ LANDING_ARCHIVE = Table(
 
 _LOAD = ["file_path", "loaded_at"]
 
+Taken = TypeVar("Taken")
+
+
+class Batch(NamedTuple):
+    """Rows of the staging table's shape, and the ``file_path`` of their files in a form that is cheap to read."""
+
+    rows: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def staged(cls, rows: DataFrame) -> Batch:
+        return cls(rows, rows.select("file_path"))
+
+    def union(self, other: Batch) -> Batch:
+        return Batch(self.rows.unionByName(other.rows), self.files.union(other.files))
+
 
 def files_not_among(landing: LandingFolder, known: DataFrame, prefix: str = "") -> list[str]:
     """The landed files under ``prefix`` whose path is not in ``known``. There is one path per run to collect."""
@@ -35,25 +54,30 @@ def files_not_among(landing: LandingFolder, known: DataFrame, prefix: str = "")
     return sorted(set(landing.files(prefix)) - {row.file_path for row in paths.collect()})
 
 
-def admit_lines(change: Change, lines: DataFrame, scratch: Scratch, run_time: datetime) -> DataFrame:
-    """Report and log the files of ``lines``, and return the rows that those without a broken line give.
+def admit_lines(change: Change, lines: DataFrame, run_time: datetime, take: Callable[[Batch], Taken]) -> Taken:
+    """Report and log the files of ``lines``, and have ``take`` process those without a broken line.
 
     A skipped file is looked at again by every load, since it may have been landed anew, but reported only once.
     """
-    findings = scratch.keep(line_findings(lines))
-    verdicts = file_verdicts(findings)
-    reported = change.read(SKIPPED_FILES).select(*_LOAD).withColumn("is_skipped", F.lit(True))
-    news = verdicts.join(reported, [*_LOAD, "is_skipped"], "left_anti")
-    broken = findings.where("broken_line IS NOT NULL").join(news, "file_path")
-    change.append(SKIPPED_FILES, broken.select(*SKIPPED_FILES.columns))
-    log_step(change, "copy", news.withColumn("outcome", F.expr("IF(is_skipped, 'failed', 'ok')")), run_time)
-    return staged_rows(lines, verdicts)
+    with Scratch(change.spark) as scratch:
+        findings = scratch.keep(line_findings(lines))
+        verdicts = file_verdicts(findings)
+        reported = change.read(SKIPPED_FILES).select(*_LOAD).withColumn("is_skipped", F.lit(True))
+        news = verdicts.join(reported, [*_LOAD, "is_skipped"], "left_anti")
+        broken = findings.where("broken_line IS NOT NULL").join(news, "file_path").select(*SKIPPED_FILES.columns)
+        outcomes = news.withColumn("outcome", F.expr("IF(is_skipped, 'failed', 'ok')"))
+        taken, *_ = together(
+            change.spark,
+            lambda: take(Batch(staged_rows(lines, verdicts), verdicts.where("NOT is_skipped").select("file_path"))),
+            lambda: change.append(SKIPPED_FILES, broken),
+            lambda: log_step(change, "copy", outcomes, run_time),
+        )
+        return taken
 
 
 def stage_lines(change: Change, lines: DataFrame, run_time: datetime) -> int:
     """Append the lines of whole files to staging, as they are; returns the number of rows added."""
-    with Scratch(change.spark) as scratch:
-        return change.append(TRACKS_STAGING, admit_lines(change, lines, scratch, run_time))
+    return admit_lines(change, lines, run_time, lambda batch: change.append(TRACKS_STAGING, batch.rows))
 
 
 def load_files(warehouse: Warehouse, landing: LandingFolder, run_time: datetime, prefix: str = "") -> int:

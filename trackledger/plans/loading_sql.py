@@ -2,8 +2,10 @@
 
 from trackledger.plans.common_sql import ATTRIBUTES, LOADED_LINES, flattened
 
+# A line of a file cannot hold a line feed; landing writes one as a carriage return.
 COPY_FILES_INTO_STAGING = f"""
-SELECT file_path, loaded_at, raw_track_data, track_id, row_hash FROM {flattened(LOADED_LINES, "raw_track_data")}"""
+SELECT file_path, loaded_at, replace(raw_track_data, chr(10), chr(13)) AS raw_track_data, track_id, row_hash
+FROM {flattened(LOADED_LINES, "raw_track_data")}"""
 
 _APPENDED = f"""(
     SELECT *, false AS appended FROM tracks_staging

@@ -12,6 +12,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
 from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, TRACKED, VALIDITY, Attribute
@@ -20,10 +21,11 @@ from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ranking import newest
 from trackledger.operators.records import flatten_payloads, rejected, valid
 from trackledger.plans.load_log import log_step, passed
-from trackledger.plans.loading import admit_lines, files_not_among, load_files
+from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
+from trackledger.session import together
 from trackledger.sources.exports import adopt, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
-from trackledger.sources.scratch import Scratch, cached
+from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Change, Snapshot, Warehouse
 from trackledger.tables import LOAD_LOG, QUARANTINE, SKIPPED_FILES, STALE_RECORDS, TRACK_DIM, TRACKS_STAGING
 
@@ -80,38 +82,47 @@ def flatten_for_dimension(state: Snapshot, staged: DataFrame) -> DataFrame:
     return flatten_payloads(staged, extra=added).withColumn("row_hash", row_hash(tracked_attributes(state)))
 
 
-def merge_records(change: Change, staged: DataFrame, run_time: datetime, selection: Selection) -> MergeCounts:
-    """Merge rows of the staging table's shape into the dimension, set invalid and stale ones aside, log the files.
+def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Selection) -> MergeCounts:
+    """Merge a batch into the dimension, set its invalid and stale records aside, and log its files as merged.
 
-    Payloads are parsed once. Of the dimension, six narrow columns are read to classify them, and only the
-    flagged rows are written again: closed history stays in the files that it is in.
+    Six narrow columns of the dimension are read to classify the records, and only its flagged rows are written
+    again: closed history stays in the files that it is in. The batch is read once for the changes and once for
+    the rejects, which costs no more than caching it would.
     """
-    flattened = flatten_for_dimension(change, staged).drop("bad_casts")
+    records = flatten_for_dimension(change, batch.rows)
+    sightings = selected(records, selection).withColumnRenamed("loaded_at", START)
     with Scratch(change.spark) as scratch:
-        with cached(flattened) as records:
-            quarantined = change.append(QUARANTINE, rejected(records))
-            sightings = selected(records, selection).withColumnRenamed("loaded_at", START)
-            changes = scratch.keep(plan_changes(sightings, change.read(TRACK_DIM)), partition_by="is_stale")
-        too_old = changes.where("is_stale").withColumnRenamed(START, "loaded_at")
-        stale = change.append(STALE_RECORDS, too_old.select(*STALE_RECORDS.columns))
-        added = _add_versions(change, changes.where("NOT is_stale"), run_time)
-    log_step(change, "merge", staged.selectExpr("file_path", "'ok' AS outcome").distinct(), run_time)
+        (too_old, versions), quarantined, last_key = together(
+            change.spark,
+            lambda: scratch.keep_apart(plan_changes(sightings, change.read(TRACK_DIM)), "is_stale"),
+            lambda: change.append(QUARANTINE, rejected(records)),
+            lambda: change.last_key(TRACK_DIM),
+        )
+        added, stale, _ = together(
+            change.spark,
+            lambda: 0 if versions is None else _add_versions(change, versions, last_key, run_time),
+            lambda: 0 if too_old is None else _set_aside(change, too_old),
+            lambda: log_step(change, "merge", batch.files.distinct().withColumn("outcome", F.lit("ok")), run_time),
+        )
     return MergeCounts(added, stale, quarantined)
 
 
-def _add_versions(change: Change, versions: DataFrame, run_time: datetime) -> int:
-    if versions.isEmpty():
-        return 0
-    last_key = change.last_key(TRACK_DIM)
-    added = stamped(number_stored_rows(versions, "track_sk", last_key), run_time).drop("file_path", "is_stale")
+def _add_versions(change: Change, versions: DataFrame, last_key: int, run_time: datetime) -> int:
+    added = stamped(number_stored_rows(versions, "track_sk", last_key), run_time).drop("file_path")
     flagged = change.read(TRACK_DIM, partitions=["true"])
     change.rewrite(TRACK_DIM, close_versions(flagged, versions, run_time), partitions=["true"], added=added)
     return change.last_key(TRACK_DIM) - last_key
 
 
-def consume_staging(change: Change, staged: DataFrame, run_time: datetime, selection: Selection) -> MergeCounts:
-    """Merge ``staged``, then empty the staging table."""
-    counts = merge_records(change, staged, run_time, selection)
+def _set_aside(change: Change, too_old: DataFrame) -> int:
+    return change.append(STALE_RECORDS, too_old.withColumnRenamed(START, "loaded_at").select(*STALE_RECORDS.columns))
+
+
+def consume_staging(change: Change, run_time: datetime, selection: Selection = NEWEST_ONLY) -> MergeCounts:
+    """Merge all that is staged, then empty the staging table."""
+    if not change.has_files(TRACKS_STAGING):
+        return MergeCounts()
+    counts = merge_batch(change, Batch.staged(change.read(TRACKS_STAGING)), run_time, selection)
     change.clear(TRACKS_STAGING)
     return counts
 
@@ -119,9 +130,7 @@ def consume_staging(change: Change, staged: DataFrame, run_time: datetime, selec
 def merge_staging(warehouse: Warehouse, run_time: datetime, selection: Selection = NEWEST_ONLY) -> MergeCounts:
     """Merge all that is staged and publish the result. With nothing staged, nothing is published."""
     with warehouse.change() as change:
-        if not change.has_files(TRACKS_STAGING):
-            return MergeCounts()
-        return consume_staging(change, change.read(TRACKS_STAGING), run_time, selection)
+        return consume_staging(change, run_time, selection)
 
 
 def load_and_merge(
@@ -137,13 +146,17 @@ def resume(warehouse: Warehouse, landing: LandingFolder, run_time: datetime) ->
 
     Unmerged files are read even if they are staged already, because one may have been overwritten since.
     """
-    with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
+    with warehouse.change() as change:
         merged = passed(change.read(LOAD_LOG), "merge").select("file_path")
-        waiting = change.read(TRACKS_STAGING).join(merged, "file_path", "left_anti")
-        unfinished = files_not_among(landing, merged)
-        if unfinished:
-            waiting = waiting.unionByName(admit_lines(change, landing.read(unfinished), scratch, run_time))
-        return consume_staging(change, waiting, run_time, NEWEST_ONLY)
+        staged = Batch.staged(change.read(TRACKS_STAGING).join(merged, "file_path", "left_anti"))
+        counts = admit_lines(
+            change,
+            landing.read(files_not_among(landing, merged)),
+            run_time,
+            lambda landed: merge_batch(change, staged.union(landed), run_time, NEWEST_ONLY),
+        )
+        change.clear(TRACKS_STAGING)
+        return counts
 
 
 def merge_staging_into_dimension(spark: SparkSession, data_dir: str, run_time: datetime = REHEARSAL_TIME) -> DataFrame:
@@ -182,7 +195,7 @@ def publish_dimension_atomically(spark: SparkSession, data_dir: str) -> DataFram
     seen = {"before": warehouse.read(TRACK_DIM)}
 
     abandoned = warehouse.begin()
-    consume_staging(abandoned, abandoned.read(TRACKS_STAGING), REHEARSAL_TIME, NEWEST_ONLY)
+    consume_staging(abandoned, REHEARSAL_TIME)
     seen["after_stop"] = warehouse.read(TRACK_DIM)
 
     merge_staging(warehouse, REHEARSAL_TIME)

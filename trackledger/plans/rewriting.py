@@ -59,10 +59,14 @@ def restate(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> Non
         # Records leave one sighting per run, so only the dimension can make a track hot.
         step = partial(to_versions, tracked=["row_hash"])
         versions = _restamped(in_order(sightings, Order(["track_id"], [START]), step, source=dimension), run_time)
-        kept = scratch.keep(versions.withColumn("is_added", F.isnull("track_sk")), partition_by="is_added")
-        added = number_stored_rows(kept.where("is_added").drop("track_sk"), "track_sk", change.last_key(TRACK_DIM))
-        survivors = kept.where("NOT is_added").drop("is_added")
-        change.rewrite(TRACK_DIM, survivors, added=stamped(added.drop("is_added"), run_time))
+        unkeyed, survivors = scratch.keep_apart(versions.withColumn("is_added", F.isnull("track_sk")), "is_added")
+        if survivors is not None:
+            change.rewrite(TRACK_DIM, survivors)
+        else:
+            change.clear(TRACK_DIM)
+        if unkeyed is not None:
+            added = number_stored_rows(unkeyed.drop("track_sk"), "track_sk", change.last_key(TRACK_DIM))
+            change.append(TRACK_DIM, stamped(added, run_time))
 
 
 def roll_back(warehouse: Warehouse, cutoff: datetime, run_time: datetime) -> None:

@@ -13,8 +13,8 @@ from trackledger.operators.payload_shapes import member_inventory
 from trackledger.operators.records import flatten_payloads, rejected, valid
 from trackledger.operators.temporal import current_rows
 from trackledger.plans.merging import selected
+from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
-from trackledger.sources.scratch import cached
 from trackledger.sources.warehouse import Warehouse
 from trackledger.tables import (
     ATTRIBUTE_COLUMNS,
@@ -46,9 +46,13 @@ LATEST_TRACKS = Table(
 
 def split_staging(warehouse: Warehouse) -> None:
     """Write each staged row to one of two tables: typed if it fits the dimension, else with its reason."""
-    with warehouse.change() as change, cached(flatten_payloads(change.read(TRACKS_STAGING))) as records:
-        change.replace(STAGED_ACCEPTED, valid(records).drop("raw_track_data"))
-        change.replace(STAGED_QUARANTINE, rejected(records))
+    with warehouse.change() as change:
+        records = flatten_payloads(change.read(TRACKS_STAGING))
+        together(
+            change.spark,
+            lambda: change.replace(STAGED_ACCEPTED, valid(records).drop("raw_track_data")),
+            lambda: change.replace(STAGED_QUARANTINE, rejected(records)),
+        )
 
 
 def upsert_latest(warehouse: Warehouse) -> None:
@@ -56,12 +60,12 @@ def upsert_latest(warehouse: Warehouse) -> None:
 
     A newer record replaces all attributes. ``action`` tells what this upsert did to the row.
     """
-    with warehouse.change() as change, cached(flatten_payloads(change.read(TRACKS_STAGING))) as records:
-        change.replace(STAGED_QUARANTINE, rejected(records))
+    with warehouse.change() as change:
         if change.exists(LATEST_TRACKS):
             held = change.read(LATEST_TRACKS)
         else:
             held = current_rows(change.read(TRACK_DIM)).withColumnRenamed(START, "as_of")
+        records = flatten_payloads(change.read(TRACKS_STAGING))
         staged = selected(records).withColumnRenamed("loaded_at", "as_of")
         state = F.struct(*ATTRIBUTE_NAMES, "as_of")
         action = "CASE WHEN held IS NULL THEN 'inserted' WHEN staged.as_of > held.as_of THEN 'updated' ELSE 'kept' END"
@@ -70,7 +74,11 @@ def upsert_latest(warehouse: Warehouse) -> None:
             .join(staged.select("track_id", state.alias("staged")), "track_id", "full")
             .selectExpr(f"{action} AS action", "IF(action = 'kept', held, staged) AS state")
         )
-        change.replace(LATEST_TRACKS, upserted.select("state.*", "action"))
+        together(
+            change.spark,
+            lambda: change.replace(LATEST_TRACKS, upserted.select("state.*", "action")),
+            lambda: change.replace(STAGED_QUARANTINE, rejected(records)),
+        )
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:

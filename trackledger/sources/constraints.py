@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackledger.functions.text import longer_than_sql
 from trackledger.tables import Table
 
 
@@ -35,7 +36,7 @@ def within_limits(rows: DataFrame, table: Table) -> DataFrame:
     types = dict(rows.dtypes)
     return rows.withColumns(
         {
-            name: F.expr(f"IF(length({name}) > {limit}, raise_error('{table.name}.{name} is over {limit}'), {name})")
+            name: F.expr(f"IF({longer_than_sql(name, limit)}, raise_error('{table.name}.{name} is too long'), {name})")
             for name, limit in table.limits.items()
             if types.get(name) == "string"
         }

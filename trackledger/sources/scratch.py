@@ -40,15 +40,25 @@ class Scratch(Folder):
         self.create()
         self._fs.deleteOnExit(self._path(""))
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back.
 
         This cuts the lineage, and it gives the planner their true size: it broadcasts them in a join only if
         they are below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise splits skewed partitions.
         """
-        location = self.locate(uuid.uuid4().hex)
-        rows.write.parquet(location, partitionBy=partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(location))
+        name = uuid.uuid4().hex
+        rows.write.parquet(self.locate(name))
+        return self._read(name, like=rows)
+
+    def keep_apart(self, rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
+        """``keep`` the rows where the column ``flag`` is true and those where it is false; None for no rows."""
+        name = uuid.uuid4().hex
+        rows.write.parquet(self.locate(name), partitionBy=flag)
+        sides = (f"{name}/{flag}=true", f"{name}/{flag}=false")
+        return tuple(self._read(side, like=rows.drop(flag)) if self.exists(side) else None for side in sides)
+
+    def _read(self, path: str, like: DataFrame) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).parquet(literal_pattern(self.locate(path)))
 
     def __enter__(self) -> Scratch:
         return self

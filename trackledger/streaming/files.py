@@ -10,7 +10,7 @@ from trackledger.model import START
 from trackledger.operators.records import flatten_payloads, valid
 from trackledger.operators.temporal import current_rows
 from trackledger.plans.loading import admit_lines, stage_lines
-from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, flatten_for_dimension, merge_records
+from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, flatten_for_dimension, merge_batch
 from trackledger.sources.exports import restored_landing, scratch_warehouse, stream_table
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
@@ -45,8 +45,7 @@ def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
 
     def merge(change: Change, lines: DataFrame) -> None:
         run_time = utc_now()
-        with Scratch(change.spark) as scratch:
-            merge_records(change, admit_lines(change, lines, scratch, run_time), run_time, LOAD_BY_LOAD)
+        admit_lines(change, lines, run_time, lambda batch: merge_batch(change, batch, run_time, LOAD_BY_LOAD))
 
     drain(landing.stream(), warehouse, "merge_new_files", merge)
 
