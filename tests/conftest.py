@@ -5,8 +5,8 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import EXPORTED, write_export
-from trackledger.operators.ordering import HOT_KEY_ROWS_SETTING
 from trackledger.session import build_session
+from trackledger.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.warehouse import Warehouse
 
@@ -43,7 +43,8 @@ def as_if_large(configure):
     """Make small tables take the paths of large ones: hot keys, many partitions and no automatic broadcast."""
     configure(
         {
-            HOT_KEY_ROWS_SETTING: "9",
+            HOT_KEY_ROWS.name: "9",
+            BROADCAST_KEYS.name: "40",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }

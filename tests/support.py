@@ -124,3 +124,29 @@ def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def stage(warehouse, loaded_at, *payloads, file_path=None):
+    """Append payloads to a warehouse's staging table as one load."""
+    file_path = file_path or f"raw/tracks/tracks_{loaded_at:%Y%m%d_%H%M%S}.jsonl"
+    rows = [{"raw_track_data": text, "file_path": file_path, "loaded_at": loaded_at} for text in payloads]
+    with warehouse.change() as change:
+        change.append(tables.TRACKS_STAGING, frame(warehouse.spark, tables.TRACKS_STAGING, rows))
+
+
+def land(landing, **files):
+    """Land files under raw/tracks; each is given by its name as its landing time followed by its lines."""
+    rows = [
+        {"file_path": f"raw/tracks/{name}.jsonl", "line_text": text, "landed_at": landed_at}
+        for name, (landed_at, *texts) in files.items()
+        for text in texts
+    ]
+    landing.write(frame(landing.spark, tables.LANDED_LINES, rows))
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_, **__):
+    raise Stopped

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.operators.ordering import hot_key_rows
 from trackledger.operators.ranking import newest
+from trackledger.settings import HOT_KEY_ROWS
 from trackledger.sources.scratch import Scratch, materialize
 
 # Up to this size, a clique is cheaper as a list of its links than as a group with a sum of its own.
@@ -88,6 +88,7 @@ def page_rank(cliques: DataFrame, steps: int, damping: float) -> DataFrame:
     Every clique adds its ``weight`` to all links among its members. Scores start equal and always sum to 1.
     The links of a node that has very many are dealt into shards, each of which gets a copy of its score.
     """
+    shard_size = HOT_KEY_ROWS.of(cliques.sparkSession)
     with Scratch(cliques.sparkSession) as scratch:
         cliques = scratch.keep(cliques.where("size(members) > 1"))
         nodes = scratch.keep(
@@ -95,7 +96,7 @@ def page_rank(cliques: DataFrame, steps: int, damping: float) -> DataFrame:
             .groupBy("node")
             .agg(
                 F.expr("sum(weight * (size - 1)) AS strength"),
-                F.expr(f"int(ceil(sum(least(size, {_LARGEST_LISTED_CLIQUE})) / {hot_key_rows(cliques)})) AS shards"),
+                F.expr(f"int(ceil(sum(least(size, {_LARGEST_LISTED_CLIQUE})) / {shard_size})) AS shards"),
             )
         )
         is_listed = F.size("members") <= _LARGEST_LISTED_CLIQUE

@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackledger.settings import HOT_KEY_ROWS
 from trackledger.sources.scratch import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.trackledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 
 
@@ -116,14 +115,9 @@ def with_neighbours(
     return in_order(rows, order, lambda part, part_order: part_order.scan(part, previous, following))
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows above which one key is spread over several tasks."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _hot_keys(rows: DataFrame, order: Order) -> DataFrame | None:
     """The keys that seem to be hot, if any. The sample only picks the way in which a key is processed."""
-    limit = hot_key_rows(rows)
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sampled = rows.select(*order.key).sample(fraction, seed=0)
     hot = sampled.groupBy(*order.key).count().where(F.col("count") > limit * fraction).drop("count")

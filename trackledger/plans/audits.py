@@ -78,3 +78,25 @@ def reconcile_dimension_with_feed(spark: SparkSession, data_dir: str) -> DataFra
         .where("NOT feed_hash <=> dim_hash")
         .selectExpr("track_id", f"{status} AS status", "feed_hash", "feed_run_at", "dim_hash", "track_sk")
     )
+
+
+def album_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album details on which an album's current tracks disagree, with the value of the newest of these tracks.
+
+    Every track holds its own copy of the details, and only gets a fresh one when it gains a version.
+    """
+    copied = ["album_name", "album_release_date", "album_type", "popularity"]
+    values = (
+        current_rows(read_table(spark, data_dir, TRACK_DIM))
+        .where("album_id IS NOT NULL")
+        .withColumns({name: F.col(name).cast("string") for name in copied})
+        .unpivot(["album_id", START, "track_sk"], copied, "attribute", "value")
+        .groupBy("album_id", "attribute", "value")
+        .agg(F.count("*").alias("tracks"), F.max(F.struct(START, "track_sk")).alias("newest"))
+    )
+    attributes = values.groupBy("album_id", "attribute").agg(
+        F.expr("count(*) AS value_count"),
+        F.expr("max_by(value, newest) AS newest_value"),
+        F.expr("sum(tracks) - max_by(tracks, newest) AS outdated_tracks"),
+    )
+    return attributes.where("value_count > 1")

@@ -38,3 +38,18 @@ SELECT track_id,
     f.row_hash AS feed_hash, run_at AS feed_run_at, d.row_hash AS dim_hash, track_sk
 FROM {last_of(_FETCHED_IN_TIME, "track_id", "run_at", "record_no")} f FULL JOIN {CURRENT_ROWS} d USING (track_id)
 WHERE f.row_hash IS DISTINCT FROM d.row_hash"""
+
+ALBUM_ATTRIBUTE_CONFLICTS = " UNION ALL".join(
+    f"""
+SELECT album_id, '{name}' AS attribute, count(DISTINCT [value]) AS value_count, newest_value,
+    count(*) FILTER (value IS DISTINCT FROM newest_value) AS outdated_tracks
+FROM (
+    SELECT album_id, {name}::VARCHAR AS value,
+        first_value({name}::VARCHAR) OVER (PARTITION BY album_id ORDER BY {START} DESC, track_sk DESC) AS newest_value
+    FROM {CURRENT_ROWS}
+    WHERE album_id IS NOT NULL
+)
+GROUP BY album_id, newest_value
+HAVING value_count > 1"""
+    for name in ("album_name", "album_release_date", "album_type", "popularity")
+)

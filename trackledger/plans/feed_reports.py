@@ -101,13 +101,13 @@ def daily_sketches(records: DataFrame) -> DataFrame:
 def approx_distinct_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tracks, albums and artists per day, per month and overall, from stored daily sketches."""
     days = scratch_warehouse(spark).store(DAILY_SKETCHES, daily_sketches(read_table(spark, data_dir, TRACK_RECORDS)))
-    periods = "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', NULL) AS (period_kind, period_start)"
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _SKETCHED)
-    return (
-        days.selectExpr("*", periods)
-        .groupBy("period_kind", "period_start")
-        .agg(F.sum("record_count").alias("record_count"), *estimates)
-    )
+    figures = [
+        F.expr("coalesce(sum(record_count), 0) AS record_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _SKETCHED),
+    ]
+    periods = days.selectExpr("*", "stack(2, 'day', day, 'month', trunc(day, 'month')) AS (period_kind, period_start)")
+    overall = days.agg(F.lit("all"), F.lit(None).cast("date"), *figures)
+    return periods.groupBy("period_kind", "period_start").agg(*figures).union(overall)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

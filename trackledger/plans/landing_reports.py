@@ -1,15 +1,19 @@
-"""Reports on the landed files. Each cuts the lines down to one row per file before anything is shuffled."""
+"""Reports on the landed files. There is one file per run, so a window over one row per file stays small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import is_blank
-from trackledger.operators.lines import is_broken
+from trackledger.model import START
+from trackledger.operators.lines import file_verdicts, is_broken, line_findings, staged_rows
+from trackledger.operators.merge import classify
 from trackledger.operators.records import flatten_payloads
+from trackledger.plans.merging import LOAD_BY_LOAD, selected
 from trackledger.sources.exports import read_table
-from trackledger.tables import LANDED_LINES, LOAD_LOG
+from trackledger.sources.scratch import materialize
+from trackledger.tables import LANDED_LINES, LOAD_LOG, TRACK_DIM, TRACKS_STAGING
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +65,59 @@ def pending_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that hold the same lines as an earlier one, equally often and in any order, blank lines aside.
+    """Files that hold the same lines as an earlier one, equally often and in any order, blank lines aside."""
+    copies = Window.partitionBy("content").orderBy("load_time", "file_path")
+    return (
+        _landed_contents(spark, data_dir)
+        .where("content.line_count > 0")
+        .withColumn("original_path", F.first("file_path").over(copies))
+        .where("file_path != original_path")
+        .select("file_path", "load_time", "original_path", "content.line_count")
+    )
 
-    A file's fingerprint is the exact sum of its lines' SHA-256 digests, in four lanes of 60 bits. Sums do not
-    depend on order and add up task by task, so no line is shuffled and no two files are ever compared.
-    """
-    lanes = [F.expr(f"sum(CAST(conv(substr(digest, {1 + 15 * lane}, 15), 16, 10) AS DECIMAL(28)))") for lane in range(4)]
-    files = (
-        read_table(spark, data_dir, LANDED_LINES)
-        .withColumn("digest", F.when(~is_blank("line_text"), F.sha2("line_text", 256)))
-        .groupBy("file_path")
-        .agg(
-            F.max("landed_at").alias("load_time"),
-            F.count("digest").alias("line_count"),
-            F.array(*lanes).alias("fingerprint"),
-        )
-        .where("line_count > 0")
+
+def reconcile_staging_with_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged load, whether its file still ``matches`` it line for line, ``differs`` or is ``gone``."""
+    loads = (
+        _with_digest(read_table(spark, data_dir, TRACKS_STAGING), "raw_track_data")
+        .groupBy("file_path", "loaded_at")
+        .agg(_content().alias("staged"))
+    )
+    return loads.join(_landed_contents(spark, data_dir), "file_path", "left").selectExpr(
+        "file_path",
+        "loaded_at",
+        "staged.line_count AS staged_lines",
+        "content.line_count AS landed_lines",
+        "CASE WHEN content IS NULL THEN 'gone' WHEN content = staged THEN 'matches' ELSE 'differs' END AS status",
     )
-    copies = Window.partitionBy("line_count", "fingerprint").orderBy("load_time", "file_path")
+
+
+def backlog_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of working off the landed files: per load, how many tracks the merge would find in each state."""
+    lines = read_table(spark, data_dir, LANDED_LINES)
+    records = flatten_payloads(staged_rows(lines, materialize(file_verdicts(line_findings(lines)))))
+    sightings = selected(records, LOAD_BY_LOAD).withColumn(START, F.col("loaded_at"))
+    states = ("new", "orphan", "changed", "unchanged", "stale")
     return (
-        files.withColumn("original_path", F.first("file_path").over(copies))
-        .where("file_path != original_path")
-        .select("file_path", "load_time", "original_path", "line_count")
+        classify(sightings, read_table(spark, data_dir, TRACK_DIM))
+        .groupBy("loaded_at")
+        .agg(*(F.expr(f"count_if(change_type = '{state}') AS {state}_tracks") for state in states))
     )
+
+
+def _landed_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _with_digest(read_table(spark, data_dir, LANDED_LINES), "line_text")
+    return lines.groupBy("file_path").agg(F.max("landed_at").alias("load_time"), _content().alias("content"))
+
+
+def _with_digest(lines: DataFrame, text: str) -> DataFrame:
+    return lines.withColumn("digest", F.when(~is_blank(text), F.sha2(text, 256)))
+
+
+def _content() -> Column:
+    """A fingerprint of a group's lines: their number and the exact sum of their digests, in four lanes of 60 bits.
+
+    Sums do not depend on order and add up task by task, so no line is shuffled and no two files are ever compared.
+    """
+    lanes = (f"sum(CAST(conv(substr(digest, {1 + 15 * lane}, 15), 16, 10) AS DECIMAL(28)))" for lane in range(4))
+    return F.expr(f"struct(count(digest) AS line_count, array({', '.join(lanes)}) AS sums)")

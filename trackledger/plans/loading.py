@@ -119,6 +119,13 @@ def copy_files_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_payloads(warehouse.read(TRACKS_STAGING)).select(*_LOAD, "raw_track_data", "track_id", "row_hash")
 
 
+def skipped_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an export's landed files; returns the broken lines for which files were skipped, to be mended."""
+    warehouse = scratch_warehouse(spark)
+    load_files(warehouse, restored_landing(spark, data_dir), utc_now())
+    return warehouse.read(SKIPPED_FILES)
+
+
 def append_files_by_path(spark: SparkSession, data_dir: str, prefix: str = "raw/tracks/tracks_202407") -> DataFrame:
     """Add the landed files under ``prefix`` to an export's staging table; returns one row per load in it."""
     warehouse = scratch_warehouse(spark, data_dir, TRACKS_STAGING)

@@ -1,12 +1,18 @@
 """The results of ``loading`` in DuckDB SQL."""
 
-from trackledger.plans.common_sql import ATTRIBUTES, LOADED_LINES, flattened
+from trackledger.plans.common_sql import ATTRIBUTES, LINES, LOADED_LINES, flattened
 
 # A line of a file cannot hold a line feed; landing writes one as a carriage return.
 COPY_FILES_INTO_STAGING = f"""
 SELECT file_path, loaded_at, replace(raw_track_data, chr(10), chr(13)) AS raw_track_data, track_id, row_hash
 FROM {flattened(LOADED_LINES, "raw_track_data")}"""
 
+SKIPPED_FILE_LINES = f"""
+SELECT file_path, loaded_at, replace(line_text, chr(10), chr(13)) AS broken_line, count(*) AS occurrences
+FROM {LINES}
+WHERE is_broken
+GROUP BY ALL"""
+
 _APPENDED = f"""(
     SELECT *, false AS appended FROM tracks_staging
     UNION ALL BY NAME

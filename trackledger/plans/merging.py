@@ -23,6 +23,7 @@ from trackledger.operators.records import flatten_payloads, rejected, valid
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
 from trackledger.session import together
+from trackledger.settings import BROADCAST_KEYS
 from trackledger.sources.exports import adopt, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
@@ -55,6 +56,14 @@ class MergeCounts(NamedTuple):
     quarantined: int = 0
 
 
+class _MergePlan(NamedTuple):
+    """The stale records and the versions to add, each None if there are none, and whether the batch is small."""
+
+    stale: DataFrame | None
+    versions: DataFrame | None
+    is_small: bool
+
+
 def create_tables(warehouse: Warehouse) -> None:
     """Declare the tables of the daily job. Those that exist keep their rows."""
     with warehouse.change() as change:
@@ -92,30 +101,44 @@ def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Sel
     records = flatten_for_dimension(change, batch.rows)
     sightings = selected(records, selection).withColumnRenamed("loaded_at", START)
     with Scratch(change.spark) as scratch:
-        (too_old, versions), quarantined, last_key = together(
+        plan, quarantined = together(
             change.spark,
-            lambda: scratch.keep_apart(plan_changes(sightings, change.read(TRACK_DIM)), "is_stale"),
+            lambda: _plan_merge(change, sightings, scratch),
             lambda: change.append(QUARANTINE, rejected(records)),
-            lambda: change.last_key(TRACK_DIM),
         )
         added, stale, _ = together(
             change.spark,
-            lambda: 0 if versions is None else _add_versions(change, versions, last_key, run_time),
-            lambda: 0 if too_old is None else _set_aside(change, too_old),
+            lambda: 0 if plan.versions is None else _add_versions(change, plan, run_time),
+            lambda: 0 if plan.stale is None else _set_aside(change, plan.stale),
             lambda: log_step(change, "merge", batch.files.distinct().withColumn("outcome", F.lit("ok")), run_time),
         )
     return MergeCounts(added, stale, quarantined)
 
 
-def _add_versions(change: Change, versions: DataFrame, last_key: int, run_time: datetime) -> int:
-    added = stamped(number_stored_rows(versions, "track_sk", last_key), run_time).drop("file_path")
+def _plan_merge(change: Change, sightings: DataFrame, scratch: Scratch) -> _MergePlan:
+    """Compare sightings with the dimension. If they are few and it is large, their ids filter it as it is read."""
+    dimension, is_small = change.read(TRACK_DIM), False
+    limit = BROADCAST_KEYS.of(change.spark)
+    if change.last_key(TRACK_DIM) > limit:
+        sightings = scratch.keep(sightings)
+        is_small = sightings.count() <= limit
+    if is_small:
+        dimension = dimension.join(F.broadcast(sightings.select("track_id")), "track_id", "left_semi")
+    return _MergePlan(*scratch.keep_apart(plan_changes(sightings, dimension), "is_stale"), is_small)
+
+
+def _add_versions(change: Change, plan: _MergePlan, run_time: datetime) -> int:
+    last_key = change.last_key(TRACK_DIM)
+    added = stamped(number_stored_rows(plan.versions, "track_sk", last_key), run_time).drop("file_path")
+    starts = plan.versions.select("track_id", START)
     flagged = change.read(TRACK_DIM, partitions=["true"])
-    change.rewrite(TRACK_DIM, close_versions(flagged, versions, run_time), partitions=["true"], added=added)
+    closed = close_versions(flagged, F.broadcast(starts) if plan.is_small else starts, run_time)
+    change.rewrite(TRACK_DIM, closed, partitions=["true"], added=added)
     return change.last_key(TRACK_DIM) - last_key
 
 
-def _set_aside(change: Change, too_old: DataFrame) -> int:
-    return change.append(STALE_RECORDS, too_old.withColumnRenamed(START, "loaded_at").select(*STALE_RECORDS.columns))
+def _set_aside(change: Change, stale: DataFrame) -> int:
+    return change.append(STALE_RECORDS, stale.withColumnRenamed(START, "loaded_at").select(*STALE_RECORDS.columns))
 
 
 def consume_staging(change: Change, run_time: datetime, selection: Selection = NEWEST_ONLY) -> MergeCounts:
@@ -166,6 +189,13 @@ def merge_staging_into_dimension(spark: SparkSession, data_dir: str, run_time: d
     return warehouse.read(TRACK_DIM)
 
 
+def stale_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an export's staged records; returns those that differ but were too old, for a restatement to weave in."""
+    warehouse = scratch_warehouse(spark, data_dir, TRACKS_STAGING, TRACK_DIM)
+    merge_staging(warehouse, REHEARSAL_TIME)
+    return warehouse.read(STALE_RECORDS)
+
+
 def create_tables_and_first_load(spark: SparkSession, data_dir: str, run_time: datetime = REHEARSAL_TIME) -> DataFrame:
     """Set up a new warehouse and merge an export's staged records into it; returns the dimension."""
     warehouse = scratch_warehouse(spark)

@@ -54,6 +54,11 @@ def merged(records: str) -> str:
 
 MERGE_STAGING_INTO_DIMENSION = f"SELECT * FROM {merged(NEWEST_STAGED)}"
 
+STALE_STAGED_RECORDS = f"""
+SELECT file_path, loaded_at, {ATTRIBUTES}, row_hash
+FROM {NEWEST_STAGED} s
+WHERE EXISTS (FROM {CURRENT_ROWS} c WHERE c.track_id = s.track_id AND c.row_hash <> s.row_hash AND loaded_at <= {START})"""
+
 CREATE_TABLES_AND_FIRST_LOAD = f"""
 SELECT row_number() OVER (ORDER BY track_id) AS track_sk, {ATTRIBUTES}, row_hash, loaded_at AS {START},
     NULL::TIMESTAMP AS {END}, true AS is_current_flag, 1::SMALLINT AS version_number,
@@ -61,8 +66,8 @@ SELECT row_number() OVER (ORDER BY track_id) AS track_sk, {ATTRIBUTES}, row_hash
 FROM {NEWEST_STAGED}"""
 
 _LANDED = only_valid(flattened(LOADED_LINES, "raw_track_data"))
-LOAD_AND_MERGE_LANDED_FILES = f"""
-SELECT {HISTORY} FROM {merged(last_of(_LANDED, "track_id, loaded_at", "file_path", "raw_track_data"))}"""
+LANDED_SIGHTINGS = last_of(_LANDED, "track_id, loaded_at", "file_path", "raw_track_data")
+LOAD_AND_MERGE_LANDED_FILES = f"SELECT {HISTORY} FROM {merged(LANDED_SIGHTINGS)}"
 
 _UNMERGED = f"(FROM (FROM tracks_staging UNION ALL BY NAME FROM {LOADED_LINES}) WHERE file_path NOT IN {MERGED_FILES})"
 _WAITING = only_valid(flattened(_UNMERGED, "raw_track_data"))
