@@ -1,6 +1,7 @@
 """The models: which rows they score, how well on runs they have not seen, and that they do not peek."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -56,11 +57,13 @@ def test_with_nothing_to_learn_from_there_are_predictions_all_the_same(spark, aw
     assert set(values(scored, SCORED[model][0])) == {(True,)}
 
 
-def test_changed_tracks_rank_above_unchanged_ones(spark, sample_dir):
-    scored = predict_track_change(spark, sample_dir).toPandas()
+# In the smaller sample, four fetches of one album make up a fifth of the scored rows.
+@pytest.mark.parametrize("scale, least_area", [("sf0.01", 0.6), ("sf0.1", 0.75)])
+def test_changed_tracks_rank_above_unchanged_ones(spark, sample_dir, scale, least_area):
+    scored = predict_track_change(spark, str(Path(sample_dir).with_name(scale))).toPandas()
     changed = int(scored.changed.sum())
     wins = scored.change_probability.rank()[scored.changed].sum() - changed * (changed + 1) / 2
-    assert wins / changed / (len(scored) - changed) > 0.75
+    assert wins / changed / (len(scored) - changed) > least_area
 
 
 def test_the_popularity_forecast_beats_the_previous_value(spark, sample_dir):

@@ -16,22 +16,12 @@ from pyspark.sql import functions as F
 from trackledger.sources.scratch import cached
 
 
-def octaves(value: str) -> str:
-    """SQL for log2(1 + value) in steps of a half, from 0 to 10. Null and negative values count as 0."""
-    return f"(round(2 * log2(1 + least(greatest({value}, 0), 1023))) / 2)"
-
-
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the SQL expressions ``features`` as the list ``cell``, and as the vector ``features`` that models read."""
-    cell = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
+    """Add the SQL expressions ``features``, with 0 for null, as the list ``cell`` and the vector ``features``."""
+    cell = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in features))
     return rows.withColumn("cell", cell).withColumn("features", array_to_vector(F.col("cell")))
 
 
-def counted_cells(examples: DataFrame) -> DataFrame:
-    """The distinct pairs of ``cell`` and ``label``, each with its number of examples as ``weight``."""
-    return examples.groupBy("cell", "label").agg(F.expr("double(count(*)) AS weight"))
-
-
 def fit(estimator: Estimator, cells: DataFrame) -> Model | None:
     """Fit ``estimator`` to weighted cells; None if there are none.
 

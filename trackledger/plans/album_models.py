@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
 from trackledger.model import START
-from trackledger.operators.learning import counted_cells, fit, with_features
+from trackledger.operators.learning import fit, with_features
 from trackledger.operators.records import flatten_records, valid
 from trackledger.plans.forecasts import TRAINED_UNTIL
 from trackledger.sources.exports import read_table
@@ -53,7 +53,7 @@ def infer_album_type(spark: SparkSession, data_dir: str, trained_until: datetime
 
     teaches = F.isnotnull("known_type") & (F.col("first_seen") < at(trained_until))
     tree = DecisionTreeClassifier(maxDepth=3, maxBins=_TELLING_COUNT + 1, seed=0)
-    model = fit(tree, counted_cells(examples.where(teaches)))
+    model = fit(tree, examples.where(teaches).groupBy("cell", "label").agg(F.expr("double(count(*)) AS weight")))
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0))
     predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
     return scored.where(~teaches).select("album_id", "track_count", "known_type", predicted)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
-from trackledger.operators.learning import counted_cells, fit, linear_score, octaves, with_features
+from trackledger.model import TRACKED
+from trackledger.operators.learning import fit, linear_score, with_features
 from trackledger.operators.ordering import Order
 from trackledger.operators.ranking import newest
 from trackledger.operators.records import flatten_records, valid
@@ -24,54 +25,49 @@ from trackledger.tables import TRACK_RECORDS
 
 TRAINED_UNTIL = datetime(2024, 7, 1)
 
-_UNSEEN_DAYS = octaves("datediff(run_at, album.last.run_at)")
-_LEVEL = octaves("album.last.popularity")
+_UNSEEN_DAYS = "least(datediff(run_at, album.last.run_at), 365)"
+_LEVEL = "(1 + least(greatest(album.last.popularity, 0), 100))"
 # Popularity is recomputed every few days; this is roughly the chance of that since the album was last seen.
-_REFRESHED = f"(1 - exp((1 - pow(2, {_UNSEEN_DAYS})) / 4))"
-# It climbs in an album's first days; this is roughly how much of the climb its last known value had yet to make.
-_CLIMB_LEFT = f"exp((1 - pow(2, {octaves('datediff(album.moved_at, album.first_seen)')})) / 4)"
-# An album that enters the feed some weeks after its release has done its climbing. A much older one is a reissue.
-_IS_FRESH = "int((datediff(album.first_seen, album.last.album_release_date) BETWEEN 8 AND 99) IS NOT TRUE)"
-
+_REFRESHED = f"(1 - exp(-{_UNSEEN_DAYS} / 4))"
+# An album's age when it entered the feed. One that seems far older is a reissue, which starts out like a new one.
+_LEAD_DAYS = "datediff(album.first_seen, album.last.album_release_date)"
+_ENTRY_AGE = f"IF({_LEAD_DAYS} BETWEEN 0 AND 99, {_LEAD_DAYS}, 2)"
+# Popularity climbs in the first days; this is roughly how much of the climb its last known value had yet to make.
+_CLIMB_LEFT = f"exp(-({_ENTRY_AGE} + datediff(album.moved_at, album.first_seen)) / 5)"
+_MOVES_A_DAY = "coalesce(album.moves / (datediff(album.last.run_at, album.first_seen) + 5), 0.2D)"
+
+# Every feature has a narrow range and is rounded, which bounds the number of cells that a model is fitted to.
 _POPULARITY_FEATURES = (
-    _REFRESHED,
-    f"{_REFRESHED} * {_CLIMB_LEFT} * {_IS_FRESH}",
-    f"{_REFRESHED} * {_CLIMB_LEFT} * (1 - {_IS_FRESH})",
-    f"ln(1 + (pow(2, {_UNSEEN_DAYS}) - 1) / 30) * pow(2, {_LEVEL})",
+    f"round({_REFRESHED}, 1)",
+    f"round({_REFRESHED} * {_CLIMB_LEFT}, 2)",
+    f"round(ln(1 + {_UNSEEN_DAYS} / 30) * {_LEVEL})",
 )
 _CHANGE_FEATURES = (
     "int((album.last.popularity != previous.popularity) IS TRUE)",
-    "int(previous.popularity IS NULL)",
-    _REFRESHED,
-    _UNSEEN_DAYS,
-    _LEVEL,
-    octaves("datediff(run_at, album.first_seen)"),
+    "int(previous.has_gaps)",
+    f"round(ln({_REFRESHED} + 0.02), 1)",
+    f"round(ln({_MOVES_A_DAY}), 1)",
+    f"round({_REFRESHED} * tanh({_LEVEL} * ({_CLIMB_LEFT} + {_UNSEEN_DAYS} / 200)), 1)",
+    f"round(log2({_LEVEL}))",
 )
 
 
 def predict_track_change(spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
     """For each repeated fetch of a track, whether its hash changed and the probability that was forecast for that.
 
-    Most changes are of popularity, which a track shares with its album, so the logistic regression looks at what
-    fetches of the album's other tracks have shown since.
+    Most changes are of popularity, which a track shares with its album. So the logistic regression looks mainly at
+    the album's past, and the tracks of one album and run together weigh as one example.
     """
-    sightings = newest(_valid_records(spark, data_dir), ["track_id", "run_at"], ["record_no"])
-    tracks = materialize(
-        Order(["track_id"], ["run_at"])
-        .scan(sightings, previous=["row_hash", "album_id", "popularity"])
-        .selectExpr(
-            *("track_id", "run_at", "record_no", "album_id", "popularity", "album_release_date"),
-            "previous.row_hash != row_hash AS changed",
-            "struct(previous.album_id, previous.popularity) AS previous",
-        )
-    )
-    refetched = tracks.where("changed IS NOT NULL").select("track_id", "run_at", "changed", "previous", "previous.album_id")
-    albums = _album_pasts(_rated(tracks).unionByName(refetched.select("album_id", "run_at"), allowMissingColumns=True))
-    joined = refetched.join(albums.select("album_id", "run_at", "album"), ["album_id", "run_at"], "left")
-    examples = with_features(materialize(joined), _CHANGE_FEATURES).withColumn("label", F.expr("double(changed)"))
-
+    examples = with_features(materialize(_refetches(_valid_records(spark, data_dir))), _CHANGE_FEATURES)
     is_past = F.col("run_at") < at(trained_until)
-    model = fit(LogisticRegression(family="binomial", regParam=0.001, tol=1e-4), counted_cells(examples.where(is_past)))
+    cells = (
+        examples.where(is_past)
+        .groupBy("album_id", "run_at", "cell", F.expr("double(changed) AS label"))
+        .agg(F.expr("CAST(count(*) / sum(count(*)) OVER (PARTITION BY album_id, run_at) AS DECIMAL(8, 6)) AS share"))
+        .groupBy("cell", "label")
+        .agg(F.expr("double(sum(share)) AS weight"))
+    )
+    model = fit(LogisticRegression(family="binomial", regParam=0.001, tol=1e-4), cells)
     probability = 1 / (1 + F.exp(-linear_score(model)))
     return examples.where(~is_past).select("track_id", "run_at", "changed", probability.alias("change_probability"))
 
@@ -100,6 +96,29 @@ def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid(flatten_records(read_table(spark, data_dir, TRACK_RECORDS)))
 
 
+def _refetches(records: DataFrame) -> DataFrame:
+    """Each sighting of a track but its first: whether it ``changed``, the ``previous`` one, and that one's ``album``."""
+    usually_filled = (name for name in TRACKED if name != "preview_url")
+    sightings = newest(
+        records.withColumn("has_gaps", F.expr(" OR ".join(f"{name} IS NULL" for name in usually_filled))),
+        ["track_id", "run_at"],
+        ["record_no"],
+    )
+    tracks = materialize(
+        Order(["track_id"], ["run_at"])
+        .scan(sightings, previous=["row_hash", "album_id", "popularity", "has_gaps"])
+        .selectExpr(
+            *("track_id", "run_at", "record_no", "album_id", "popularity", "album_release_date"),
+            "previous.row_hash != row_hash AS changed",
+            "struct(previous.album_id, previous.popularity, previous.has_gaps) AS previous",
+        )
+    )
+    moment = ["album_id", "run_at"]
+    repeated = tracks.where("changed IS NOT NULL").select("track_id", "run_at", "changed", "previous", "previous.album_id")
+    albums = _album_pasts(_rated(tracks).unionByName(repeated.select(*moment), allowMissingColumns=True))
+    return repeated.join(albums.select(*moment, "album"), moment, "left")
+
+
 def _rated(records: DataFrame) -> DataFrame:
     rated = records.where("popularity IS NOT NULL")
     return rated.select("album_id", "run_at", "record_no", "popularity", "album_release_date")
@@ -108,14 +127,17 @@ def _rated(records: DataFrame) -> DataFrame:
 def _album_pasts(moments: DataFrame) -> DataFrame:
     """One row per album and run of ``moments``, with ``album``: what the runs before it knew of the album.
 
-    That is its ``last`` sighting, when it was ``first_seen``, and when its popularity last ``moved_at``. A moment
-    without a popularity only asks for this, and is no sighting itself.
+    That is its ``last`` sighting, when it was ``first_seen``, how many ``moves`` its popularity made and when it last
+    ``moved_at``. A moment without a popularity only asks for this, and is no sighting itself.
     """
     earlier = Window.partitionBy("album_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
     sighting = F.when(F.isnotnull("popularity"), F.struct("run_at", "popularity", "album_release_date"))
     moved_at = F.expr("IF(popularity IS NOT NULL AND NOT popularity <=> last.popularity, run_at, NULL)")
     past = F.struct(
-        "last", F.min(moved_at).over(earlier).alias("first_seen"), F.max(moved_at).over(earlier).alias("moved_at")
+        "last",
+        F.min(moved_at).over(earlier).alias("first_seen"),
+        F.count(moved_at).over(earlier).alias("moves"),
+        F.max(moved_at).over(earlier).alias("moved_at"),
     )
     return (
         newest(moments.where("album_id IS NOT NULL"), ["album_id", "run_at"], ["record_no"])
