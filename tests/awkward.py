@@ -140,7 +140,8 @@ class _Maker(random.Random):
 
     def track_page(self):
         tracks = [self.record() for _ in range(self.randrange(5))]
-        return {"items": tracks, "total": self.usually([len(tracks)], [9, "9", 0], 0.4), "next": self.choice(["n", None])}
+        total = self.usually([len(tracks)], [9, "9", 0], 0.4)
+        return {"items": tracks, "total": total, "next": self.choice(["n", None])}
 
     def landed_lines(self):
         contents = {path: [self.usually([self.payload()], BLANK) for _ in range(25)] for path in FILES[:-2]}
@@ -152,8 +153,8 @@ class _Maker(random.Random):
         for path, texts in contents.items():
             landed_at = self.choice(TIMES)
             lines += [
-                {"file_path": path, "line_pos": 3 * place, "line_text": text, "landed_at": landed_at - TICK * (place % 2)}
-                for place, text in enumerate(texts)
+                {"file_path": path, "line_pos": 3 * n, "line_text": text, "landed_at": landed_at - TICK * (n % 2)}
+                for n, text in enumerate(texts)
             ]
         return lines
 

@@ -27,7 +27,8 @@ every_query = pytest.mark.parametrize("query, sql", list(queries_with_sql()))
 
 
 def check(spark, query, sql, data_dir):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir, ignore=["track_sk"] if query.__name__ in OPEN_KEYS else [])
+    ignore = ["track_sk"] if query.__name__ in OPEN_KEYS else []
+    assert_matches_sql(query(spark, data_dir), sql, data_dir, ignore)
 
 
 @every_query

@@ -33,7 +33,8 @@ def test_plain_files_of_other_programs_are_read_with_their_modification_time(spa
     plain.write_bytes(b"1\r\n\n2")
     os.utime(plain, (0, day(3).replace(tzinfo=UTC).timestamp()))
     landing = LandingFolder(spark, str(plain.parents[2]))
-    assert values(landing.read(landing.files())) == [("raw/tracks/x+y z.jsonl", day(3), text) for text in ("", "1\r", "2")]
+    lines = values(landing.read(landing.files()))
+    assert lines == [("raw/tracks/x+y z.jsonl", day(3), text) for text in ("", "1\r", "2")]
 
 
 @pytest.mark.parametrize("file_path", ["../out.jsonl", "/raw/a.jsonl", "raw/_hidden.jsonl", "raw/a.txt"])

@@ -83,7 +83,7 @@ def test_forecasts_depend_neither_on_the_scored_run_nor_on_row_order(spark, awkw
     for row in rows:
         if row["run_at"] == TIMES[-1] and row["popularity"] is not None:
             row["popularity"] = 77
-    usual, altered = (model(spark, folder) for folder in (awkward_dir, write_export(tmp_path, track_records=rows[::-1])))
+    usual, altered = model(spark, awkward_dir), model(spark, write_export(tmp_path, track_records=rows[::-1]))
     forecast = [*usual.columns[:2], usual.columns[-1]]
     assert values(usual) != values(altered)
     assert values(usual, *forecast) == values(altered, *forecast)

@@ -29,8 +29,8 @@ def test_the_merge_cuts_both_sides_down_before_it_shuffles_each_once(plan_of):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_a_history_takes_two_shuffles_however_many_windows_it_needs(plan_of):
-    assert plan_of(backfill.backfill_tracking_all_attributes).count("Exchange") == 2
+def test_a_history_takes_one_shuffle_however_many_windows_it_needs(plan_of):
+    assert plan_of(backfill.backfill_tracking_all_attributes).count("Exchange") == 1
 
 
 def test_flattening_shuffles_nothing_and_stays_in_the_jvm(plan_of):

@@ -87,7 +87,9 @@ def test_a_write_with_other_columns_or_types_is_refused(spark, warehouse, column
         warehouse.store(SONGS, songs(spark, (1, "a", 1)).selectExpr(*columns))
 
 
-@pytest.mark.parametrize("row, message", [((None, "a", 1), "song_sk is required"), ((1, "abcd", 1), "title is too long")])
+@pytest.mark.parametrize(
+    "row, message", [((None, "a", 1), "song_sk is required"), ((1, "abcd", 1), "title is too long")]
+)
 def test_a_row_that_breaks_a_rule_fails_the_write(spark, warehouse, row, message):
     with pytest.raises(Exception, match=message):
         warehouse.store(SONGS, songs(spark, (2, "😀😀😀", 1), row))

@@ -64,7 +64,7 @@ class _Option(NamedTuple):
 _OPTIONS = {
     "landing": _Option("the landing folder", LandingFolder),
     "responses": _Option("an export with the service's responses", extraction.Responses.read),
-    "records": _Option("an export with the fetched records", lambda spark, text: read_table(spark, text, TRACK_RECORDS)),
+    "records": _Option("an export with fetched records", lambda spark, text: read_table(spark, text, TRACK_RECORDS)),
     "export": _Option("the export to start from", lambda _, text: text),
     "prefix": _Option("only files whose path starts with this", lambda _, text: text),
     "cutoff": _Option("a UTC time in ISO format", lambda _, text: datetime.fromisoformat(text)),

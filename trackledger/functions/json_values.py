@@ -75,7 +75,7 @@ def from_text_sql(text: str, sql_type: str) -> str:
     """SQL that reads a scalar's text as ``string``, ``int``, ``boolean`` or (release) ``date``."""
     return {
         "string": text,
-        "int": f"IF({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS INT), NULL)",
+        "int": f"try_cast(regexp_substr({text}, r'{_WHOLE_NUMBER}') AS INT)",
         "boolean": f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END",
         "date": release_date_sql(text),
     }[sql_type]
@@ -91,11 +91,10 @@ def typed(value: str, sql_type: str) -> Column:
     return F.expr(typed_sql(value, sql_type))
 
 
-def elements(value: str) -> Column:
-    """The elements of a JSON array as variants; none for any other value."""
-    return F.expr(f"coalesce(try_cast({value} AS ARRAY<VARIANT>), array())")
+def objects_sql(document: str, path: str, *members: str) -> str:
+    """SQL for the array at ``path`` as structs of the given members, which stay variants.
 
-
-def is_object_sql(value: str) -> str:
-    """SQL for whether a variant is a JSON object. Only objects cast to a struct, whichever members they have."""
-    return f"try_cast({value} AS STRUCT<id: VARIANT>) IS NOT NULL"
+    An element that is no object becomes null, and a value that is no array has no elements.
+    """
+    fields = ", ".join(f"{name}: VARIANT" for name in members)
+    return f"coalesce(try_variant_get({document}, '$.{path}', 'ARRAY<STRUCT<{fields}>>'), array())"

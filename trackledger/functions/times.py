@@ -27,6 +27,11 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
 
 
+def microseconds_sql(time: str, since: datetime) -> str:
+    """SQL for the microseconds from ``since`` to ``time``."""
+    return f"bigint(CAST({time} - TIMESTAMP_NTZ '{since.isoformat()}' AS DECIMAL(18, 6)) * 1000000)"
+
+
 def release_date_sql(text: str) -> str:
     """SQL that reads ``yyyy``, ``yyyy-mm`` or ``yyyy-mm-dd`` as the period's first day, and other text as null."""
     return f"IF({text} RLIKE r'{_RELEASE_DATE}', try_cast({text} AS DATE), NULL)"

@@ -135,7 +135,9 @@ def _sharded_links(cliques: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _inflows(scores: DataFrame, links: DataFrame, seats: DataFrame | None) -> DataFrame:
     """What reaches each node in one step: along links, and in a long clique all that it offers but the node's own."""
-    offers = scores.selectExpr("node AS source", "score / strength AS offer", "explode(sequence(0, shards - 1)) AS shard")
+    offers = scores.selectExpr(
+        "node AS source", "score / strength AS offer", "explode(sequence(0, shards - 1)) AS shard"
+    )
     receiver = ["node", "strength", "shards"]
     along_links = links.join(offers, ["source", "shard"]).selectExpr(*receiver, "weight * offer AS inflow")
     if seats is None:

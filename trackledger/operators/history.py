@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.model import END, FLAG, START, VERSION
-from trackledger.operators.ordering import Order, in_order
+from trackledger.operators.ordering import Order, split_hot_keys
 from trackledger.operators.ranking import newest
 
 
@@ -25,23 +24,39 @@ def build_history(
     tracked: Sequence[str],
     tie_break: Sequence[str],
     version_type: str = "smallint",
-    timed_by_run: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """A type-2 history of any feed: one row per version, with the columns of the row that starts it.
 
     Of several rows with one key and time, the greatest by ``tie_break`` counts. A key's first row starts a
     version, and so does each that differs from the one before in a ``tracked`` column; null equals null.
 
-    Pass ``timed_by_run`` if the times are starts of runs. A key is then left with one row per run however often
-    it was fetched, so the search for hot keys is saved.
+    Most keys take one shuffle and one sort. Hot keys (see ``split_hot_keys``, also for ``source``) are first cut to
+    one row per time, and then go through sliced windows.
     """
     order = Order(key, [START])
-    sightings = newest(rows.withColumnRenamed(time, START), [*key, START], tie_break)
-    step = partial(to_versions, tracked=tracked, version_type=version_type)
-    return step(sightings, order) if timed_by_run else in_order(sightings, order, step, source=rows)
+    usual, hot = split_hot_keys(rows.withColumnRenamed(time, START), key, source)
+    ranked = Order(key, [START, *tie_break]).scan(usual, following=[START])
+    sightings = ranked.where(_differs("following", [START])).drop("following", "place")
+    history = _versions(sightings, order, tracked, version_type)
+    if hot is None:
+        return history
+    hot_sightings = newest(hot, [*key, START], tie_break)
+    return history.unionByName(_versions(hot_sightings, order.sliced(), tracked, version_type))
+
+
+def build_run_history(
+    rows: DataFrame, key: Sequence[str], tracked: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """``build_history`` for a feed that is timed by ``run_at`` and in which many keys recur within a run.
+
+    All keys are cut to one row per run before the shuffle. That bounds their windows, so none can be hot.
+    """
+    sightings = newest(rows.withColumnRenamed("run_at", START), [*key, START], tie_break)
+    return _versions(sightings, Order(key, [START]), tracked)
 
 
-def to_versions(sightings: DataFrame, order: Order, tracked: Sequence[str], version_type: str = "smallint") -> DataFrame:
+def _versions(sightings: DataFrame, order: Order, tracked: Sequence[str], version_type: str = "smallint") -> DataFrame:
     """Chain each key's first row and those that differ from the row before in a tracked column."""
     changes = order.scan(sightings, previous=tracked).where(_differs("previous", tracked)).drop("previous", "place")
     return chain_versions(changes, order, version_type)

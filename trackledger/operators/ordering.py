@@ -48,10 +48,12 @@ class Order:
             added[f"highest_{name}"] = F.max(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
         return rows.withColumns(added)
 
+    def sliced(self) -> Order:
+        """The same order, with a scan that spreads every key over many tasks."""
+        return _SlicedOrder(self.key, self.by)
 
-class _SlicedOrder(Order):
-    """An order whose scan spreads every key over many tasks."""
 
+class _SlicedOrder(Order):
     def scan(
         self,
         rows: DataFrame,
@@ -88,24 +90,31 @@ class _SlicedOrder(Order):
         )
 
 
-def in_order(
-    rows: DataFrame,
-    order: Order,
-    step: Callable[[DataFrame, Order], DataFrame],
-    source: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``step``, which works key by key through ``Order.scan``, so that no key overloads a task.
+def split_hot_keys(
+    rows: DataFrame, key: Sequence[str], source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take, and those of the hot keys, or None if there are none.
 
-    Hot keys are looked for in ``source``, if ``rows`` are costly to compute and come from a table that has the
-    same key and order columns.
+    Hot keys are found in a sample, which only decides the way that a key takes. It is drawn from ``source`` if
+    ``rows`` are costly to compute and come from a table that has the same keys.
     """
-    hot = _hot_keys(rows if source is None else source, order)
-    if hot is None:
-        return step(rows, order)
-    key = list(order.key)
-    return step(rows.join(hot, key, "left_anti"), order).unionByName(
-        step(rows.join(hot, key, "left_semi"), _SlicedOrder(order.key, order.by))
-    )
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    sampled = (rows if source is None else source).select(*key).sample(fraction, seed=0)
+    hot = sampled.groupBy(*key).count().where(F.col("count") > limit * fraction).drop("count")
+    if hot.isEmpty():
+        return rows, None
+    hot = materialize(hot)
+    return rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi")
+
+
+def in_order(
+    rows: DataFrame, order: Order, step: Callable[[DataFrame, Order], DataFrame], source: DataFrame | None = None
+) -> DataFrame:
+    """Run ``step``, which works key by key through ``Order.scan``, so that no key overloads a task."""
+    usual, hot = split_hot_keys(rows, order.key, source)
+    result = step(usual, order)
+    return result if hot is None else result.unionByName(step(hot, order.sliced()))
 
 
 def with_neighbours(
@@ -113,12 +122,3 @@ def with_neighbours(
 ) -> DataFrame:
     """A single ``Order.scan`` with hot keys split."""
     return in_order(rows, order, lambda part, part_order: part_order.scan(part, previous, following))
-
-
-def _hot_keys(rows: DataFrame, order: Order) -> DataFrame | None:
-    """The keys that seem to be hot, if any. The sample only picks the way in which a key is processed."""
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sampled = rows.select(*order.key).sample(fraction, seed=0)
-    hot = sampled.groupBy(*order.key).count().where(F.col("count") > limit * fraction).drop("count")
-    return None if hot.isEmpty() else materialize(hot)

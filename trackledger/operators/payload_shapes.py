@@ -44,5 +44,9 @@ def member_inventory(rows: DataFrame, payload: str, time: str) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min(time).alias("first"), F.max(time).alias("last"))
         .select(F.inline(walk("shape")), "records", "first", "last")
         .groupBy("member_path", "json_type")
-        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
     )

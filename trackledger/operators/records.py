@@ -85,7 +85,8 @@ def _assembled(attribute: Attribute, values: Sequence[str]) -> str:
 
 def _judged(rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], bad_casts: Mapping[str, str]) -> DataFrame:
     flags = ", ".join(f"{condition} AS {name}" for name, condition in bad_casts.items())
-    flat = rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in values.items()), f"struct({flags}) AS bad_casts")
+    attributes = (f"{sql} AS {name}" for name, sql in values.items())
+    flat = rows.selectExpr(*kept, *attributes, f"struct({flags}) AS bad_casts")
     checks = [
         ("track_id IS NULL", "missing_id", "track_id"),
         *((f"bad_casts.{a.name}", "bad_cast", a.name) for a in ATTRIBUTES),

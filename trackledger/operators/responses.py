@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import elements, is_object_sql, opens_object, typed, with_document
+from trackledger.functions.json_values import objects_sql, opens_object, typed, with_document
 from trackledger.operators.ranking import newest
 
 REQUEST = ["run_at", "album_id"]
@@ -31,8 +31,9 @@ def usable(responses: DataFrame) -> DataFrame:
 
 def listed_items(release_pages: DataFrame) -> DataFrame:
     """One row per item of a parsed release page, with ``item`` and ``album_id``; nulls for a page without any."""
-    items = release_pages.withColumn("item", F.explode_outer(elements("document:albums.items")))
-    return items.withColumn("album_id", typed("item:id", "string"))
+    albums = objects_sql("document", "albums.items", "id", "release_date")
+    items = release_pages.withColumn("item", F.explode_outer(F.expr(albums)))
+    return items.withColumn("album_id", typed("item.id", "string"))
 
 
 def album_popularity(details: str) -> Column:
@@ -78,13 +79,15 @@ def _inherited() -> Column:
 
 def _tracks() -> Column:
     """Items are cut from the body as text. Encoding a variant is slow, and done only to drop inherited names."""
-    own = "map_filter(CAST(item AS MAP<STRING, VARIANT>), (name, _) -> name NOT IN ('album', 'popularity'))"
-    items = F.expr(
-        f"""zip_with(try_cast(document:items AS ARRAY<VARIANT>), from_json(body, 'items ARRAY<STRING>').items,
-            (item, text) -> CASE WHEN item:album IS NOT NULL OR item:popularity IS NOT NULL THEN to_json({own})
-                                 WHEN {is_object_sql("item")} THEN text END)"""
+    members = "variant_get(document, concat('$.items[', place, ']'), 'MAP<STRING, VARIANT>')"
+    own = f"to_json(map_filter({members}, (name, _) -> name NOT IN ('album', 'popularity')))"
+    items = objects_sql("document", "items", "album", "popularity")
+    texts = "coalesce(from_json(body, 'items ARRAY<STRING>').items, array())"
+    return F.expr(
+        f"""transform(zip_with({items}, {texts}, (item, text) -> struct(item, text)), (track, place) ->
+            CASE WHEN coalesce(track.item.album, track.item.popularity) IS NOT NULL THEN {own}
+                 WHEN track.item IS NOT NULL THEN track.text END)"""
     )
-    return F.coalesce(items, F.array())
 
 
 def _popularity_sql(details: str) -> str:

@@ -7,13 +7,19 @@ of them in history order counts: that with the latest start, then the greatest s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackledger.functions.times import microseconds_sql
 from trackledger.model import END, FLAG, START, TRACK_KEYS, Keys
-from trackledger.operators.ordering import Order, in_order
+from trackledger.operators.ordering import Order, in_order, with_neighbours
 from trackledger.operators.ranking import newest
+from trackledger.sources.scratch import materialize
+
+# Enough for the microseconds of the years 1 to 9999.
+_TIME_BITS = 59
 
 
 def history_order(keys: Keys = TRACK_KEYS) -> Order:
@@ -53,47 +59,69 @@ def lookup_in_force(
     sort, where a range join would compare every fact with every version of its key.
     """
     key = keys.business
-    first_starts = dimension.groupBy(key).agg(F.min(START).alias("first_start"))
     keyed = facts.where(F.isnotnull(key))
-    events = (
-        keyed.withColumns({"_at": F.col(time), "_is_fact": F.lit(True)})
-        .unionByName(_takeovers(dimension, columns, keys), allowMissingColumns=True)
-        .unionByName(first_starts, allowMissingColumns=True)
+    spans = dimension.where(f"{END} IS NULL OR {END} > {START}").select(
+        key, START, END, keys.surrogate, F.struct(START, keys.surrogate, END, *columns).alias("version")
     )
+    events = keyed.withColumns({"_at": F.col(time), "_is_fact": F.lit(True)})
+    for marks in (
+        dimension.groupBy(key).agg(F.min(START).alias("first_start")),
+        spans.selectExpr(key, keys.surrogate, f"{START} AS _at", "version AS started"),
+        _uncovered(spans, keys).withColumnRenamed("version", "uncovered"),
+    ):
+        events = events.unionByName(marks, allowMissingColumns=True)
 
     def carry_forward(part: DataFrame, order: Order) -> DataFrame:
-        return order.scan(part, highest=["takeover", "first_start"]).where("_is_fact")
+        timed = part.withColumn("uncovered", F.expr("IF(uncovered IS NULL, NULL, struct(_at, uncovered AS version))"))
+        return order.scan(timed, highest=["first_start", "started", "uncovered"]).where("_is_fact")
 
-    # Nulls sort first: a key's first start precedes everything, and a takeover the facts of the same moment.
+    # Nulls sort first: a key's first start precedes everything, and a version the facts of the same moment.
     order = Order([key], ["_at", "_is_fact", fact_id, keys.surrogate])
     carried = in_order(events, order, carry_forward, source=keyed.select(key).union(dimension.select(key)))
+    lasting = (f"IF({row}.{END} <= {time}, NULL, {row})" for row in ("highest_started", "highest_uncovered.version"))
     return carried.selectExpr(
-        *facts.columns,
-        f"IF(highest_takeover.version.{END} <= {time}, NULL, highest_takeover.version) AS version",
-        "highest_first_start AS first_start",
+        *facts.columns, f"coalesce({', '.join(lasting)}) AS version", "highest_first_start AS first_start"
     ).unionByName(facts.where(F.isnull(key)), allowMissingColumns=True)
 
 
-def _takeovers(dimension: DataFrame, columns: Sequence[str], keys: Keys) -> DataFrame:
-    """The moments at which a row comes into force: its start, and any end that uncovers it again.
+def _uncovered(spans: DataFrame, keys: Keys) -> DataFrame:
+    """For each end ``_at`` of a row, the ``version`` that is in force from then on if the latest row has ended.
 
-    Only an end at which no row starts can uncover one. A sound history has no such end, so the join that looks
-    for the uncovered row sees damaged keys only.
+    Only a row that outlasts the one after it can come into force again. A sound history has none.
     """
     key = keys.business
-    spans = dimension.where(f"{END} IS NULL OR {END} > {START}").select(
-        key, START, END, F.struct(START, keys.surrogate, END, *columns).alias("version")
+    outlasting = materialize(
+        with_neighbours(spans, history_order(keys), following=[END])
+        .where(f"following.{END} IS NOT NULL AND ({END} IS NULL OR {END} > following.{END})")
+        .select(key, START, END, "version")
     )
-    loose_ends = (
-        spans.selectExpr(key, f"stack(2, {START}, true, {END}, false) AS (_at, is_start)")
-        .where("_at IS NOT NULL")
-        .groupBy(key, "_at")
-        .agg(F.max("is_start").alias("is_start"))
-        .where("NOT is_start")
-    )
-    uncovered = newest(spans.join(loose_ends, key).where(covers(F.col("_at"))), [key, "_at"], ["version"])
-    return (
-        spans.selectExpr(key, f"{START} AS _at", "version")
-        .union(uncovered.select(key, "_at", "version"))
-        .selectExpr(key, "_at", f"version.{keys.surrogate}", "struct(_at, version) AS takeover")
+    ends = spans.join(outlasting, key, "left_semi").selectExpr(key, f"{END} AS _at").dropna().distinct()
+    return _greatest_covering(ends, outlasting, key)
+
+
+def _greatest_covering(moments: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """For each moment ``_at``, the greatest ``version`` of the spans of its key that cover it.
+
+    Time is cut into cells of every power of two microseconds. A span is made up of at most two cells of each size
+    and a moment lies in one, so an equi-join finds the answer however many of a key's spans overlap.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS)))
+    bounds = {
+        "first": F.expr(f"-shiftright(-{_ticks_sql(START)}, level)"),
+        "past": F.expr(f"shiftright(coalesce({_ticks_sql(END)}, {1 << _TIME_BITS}), level)"),
+    }
+    cells = (
+        newest(spans, [key, START, END], ["version"])
+        .withColumn("level", level)
+        .withColumns(bounds)
+        .selectExpr("*", "stack(2, first, first % 2, past - 1, past % 2) AS (cell, is_odd)")
+        .where("first < past AND is_odd = 1")
     )
+    cell = [key, "level", "cell"]
+    probes = moments.withColumn("level", level).withColumn("cell", F.expr(f"shiftright({_ticks_sql('_at')}, level)"))
+    found = probes.join(newest(cells, cell, ["version"]), cell)
+    return found.groupBy(key, "_at").agg(F.max("version").alias("version"))
+
+
+def _ticks_sql(time: str) -> str:
+    return microseconds_sql(time, since=datetime.min)

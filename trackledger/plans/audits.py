@@ -71,7 +71,9 @@ def reconcile_dimension_with_feed(spark: SparkSession, data_dir: str) -> DataFra
     last_load = dimension.select(F.max(START)).scalar()
     records = valid(flatten_records(read_table(spark, data_dir, TRACK_RECORDS).where(F.col("run_at") <= last_load)))
     feed = newest(records, ["track_id"], ["run_at", "record_no"])
-    status = "CASE WHEN dim_hash IS NULL THEN 'only_feed' WHEN feed_hash IS NULL THEN 'only_dimension' ELSE 'differs' END"
+    status = """CASE WHEN dim_hash IS NULL THEN 'only_feed'
+                     WHEN feed_hash IS NULL THEN 'only_dimension'
+                     ELSE 'differs' END"""
     return (
         feed.selectExpr("track_id", "row_hash AS feed_hash", "run_at AS feed_run_at")
         .join(current_rows(dimension).selectExpr("track_id", "row_hash AS dim_hash", "track_sk"), "track_id", "full")

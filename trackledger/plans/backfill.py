@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
 from trackledger.functions.json_values import typed, with_document
-from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, VALIDITY
-from trackledger.operators.history import build_history
+from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, TRACKED, VALIDITY
+from trackledger.operators.history import build_history, build_run_history
 from trackledger.operators.merge import stamped
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order
@@ -54,9 +54,14 @@ EVENTS = Table(
 )
 
 
-def track_history(flattened: DataFrame, tracked: Sequence[str] = ("row_hash",)) -> DataFrame:
-    """The versions that the valid fetched records give. Of a track's records in one run, the last to arrive counts."""
-    return build_history(valid(flattened), ["track_id"], "run_at", tracked, ["record_no"], timed_by_run=True)
+def track_history(records: DataFrame, tracked: Sequence[str], hashed: Sequence[str] = TRACKED) -> DataFrame:
+    """The versions that the valid fetched records give. Of a track's records in one run, the last to arrive counts.
+
+    ``tracked`` are the columns that are compared, and ``hashed`` those that ``row_hash`` is made from.
+    """
+    flattened = valid(flatten_records(records)).withColumn("row_hash", row_hash(hashed))
+    track_ids = records.selectExpr("id AS track_id")
+    return build_history(flattened, ["track_id"], "run_at", tracked, ["record_no"], source=track_ids)
 
 
 def artist_history(records: DataFrame) -> DataFrame:
@@ -66,9 +71,7 @@ def artist_history(records: DataFrame) -> DataFrame:
         .selectExpr("record_no", "run_at", "credit_pos", "artist.id AS artist_id", "artist.name AS artist_name")
         .where("artist_id IS NOT NULL AND artist_name IS NOT NULL")
     )
-    history = build_history(
-        credits, ["artist_id"], "run_at", ["artist_name"], ["record_no", "credit_pos"], timed_by_run=True
-    )
+    history = build_run_history(credits, ["artist_id"], ["artist_name"], ["record_no", "credit_pos"])
     return history.select(*ARTIST_DIM.columns)
 
 
@@ -85,10 +88,10 @@ def quarantine_records(change: Change, records: DataFrame) -> int:
 def backfill(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> int:
     """Replace the dimension by the history that merging ``records`` run after run would give; returns its size."""
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
-        flattened = flatten_records(records).withColumn("row_hash", row_hash(tracked_attributes(change)))
+        history = track_history(records, tracked=["row_hash"], hashed=tracked_attributes(change))
         versions, _ = together(
             change.spark,
-            lambda: scratch.keep(track_history(flattened).select(*HISTORY_COLUMNS)),
+            lambda: scratch.keep(history.select(*HISTORY_COLUMNS)),
             lambda: quarantine_records(change, records),
         )
         keyed = stamped(number_stored_rows(versions, "track_sk", change.last_key(TRACK_DIM)), run_time)
@@ -107,7 +110,7 @@ def backfill_tracking_all_attributes(
     spark: SparkSession, data_dir: str, tracked: Sequence[str] = ATTRIBUTE_NAMES[1:]
 ) -> DataFrame:
     """The history if ``tracked`` were compared by value, with the versions marked that the usual hash misses."""
-    history = track_history(flatten_records(read_table(spark, data_dir, TRACK_RECORDS)), tracked)
+    history = track_history(read_table(spark, data_dir, TRACK_RECORDS), tracked)
     hashed = Order(["track_id"], [START]).scan(history.withColumn("row_hash", row_hash()), previous=["row_hash"])
     return hashed.selectExpr(*ATTRIBUTE_NAMES, *VALIDITY, "previous.row_hash <=> row_hash AS missed_by_hash")
 
@@ -122,7 +125,7 @@ def album_history(spark: SparkSession, data_dir: str) -> DataFrame:
             "popularity": album_popularity("document"),
         }
     )
-    history = build_history(states, ["album_id"], "run_at", list(_ALBUM_STATE), ["response_id"], timed_by_run=True)
+    history = build_run_history(states, ["album_id"], list(_ALBUM_STATE), ["response_id"])
     return scratch_warehouse(spark).store(ALBUM_DIM, history.select(*ALBUM_DIM.columns))
 
 
@@ -136,5 +139,5 @@ def event_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, EVENTS).where("user_id IS NOT NULL AND ts IS NOT NULL")
     states = with_document(events, "props").withColumn("k", typed("document:k", "int")).drop("document", "props")
     state = ["event_type", "k"]
-    history = build_history(states, ["user_id"], "ts", state, ["event_id", *state], version_type="int")
+    history = build_history(states, ["user_id"], "ts", state, ["event_id", *state], version_type="int", source=events)
     return history.select("user_id", *state, *VALIDITY)

@@ -33,7 +33,7 @@ SELECT album_id, {_ALBUM_STATE}, {VALIDITY} FROM {versions(_ALBUM_SIGHTINGS, "al
 
 _CREDITS = """(
     SELECT record_no, run_at, place, artist.id AS artist_id, artist.name AS artist_name
-    FROM (SELECT record_no, run_at, unnest(artists) AS artist, generate_subscripts(artists, 1) AS place FROM track_records)
+    FROM (SELECT *, unnest(artists) AS artist, generate_subscripts(artists, 1) AS place FROM track_records)
     WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL)"""
 ARTIST_NAME_HISTORY = f"""
 SELECT artist_id, artist_name, {VALIDITY}
@@ -42,4 +42,5 @@ FROM {versions(last_of(_CREDITS, "artist_id, run_at", "record_no", "place"), "ar
 _EVENTS = f"(SELECT *, {integer(parse('props'), 'k')} AS k FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)"
 _EVENT_SIGHTINGS = last_of(_EVENTS, "user_id, ts", "event_id", "event_type", "k")
 EVENT_STATE_HISTORY = f"""
-SELECT user_id, event_type, k, {VALIDITY} FROM {versions(_EVENT_SIGHTINGS, "user_id", "ts", "event_type, k", "INTEGER")}"""
+SELECT user_id, event_type, k, {VALIDITY}
+FROM {versions(_EVENT_SIGHTINGS, "user_id", "ts", "event_type, k", "INTEGER")}"""

@@ -57,7 +57,7 @@ def date(document: str, path: str) -> str:
 
 
 def items(document: str, path: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'ARRAY' THEN json_extract({document}, '$.{path}[*]') ELSE [] END"
+    return f"if(json_type({document}, '$.{path}') = 'ARRAY', json_extract({document}, '$.{path}[*]'), [])"
 
 
 def album_popularity(details: str) -> str:
@@ -116,9 +116,10 @@ def flattened(source: str, payload: str) -> str:
     columns, bad_casts = [], []
     for name, read, paths in members:
         values = ", ".join(read("doc", path) for path in paths)
-        columns.append(f"list_filter([{values}], lambda v: v IS NOT NULL) AS {name}" if paths[1:] else f"{values} AS {name}")
-        unread = " OR ".join(f"(json_type(doc, '$.{path}') <> 'NULL' AND {read('doc', path)} IS NULL)" for path in paths)
-        bad_casts.append(f"CASE WHEN {unread} THEN '{name}' END")
+        value = f"list_filter([{values}], lambda v: v IS NOT NULL)" if len(paths) > 1 else values
+        columns.append(f"{value} AS {name}")
+        unread = (f"(json_type(doc, '$.{path}') <> 'NULL' AND {read('doc', path)} IS NULL)" for path in paths)
+        bad_casts.append(f"CASE WHEN {' OR '.join(unread)} THEN '{name}' END")
     return _judged(f"""(
         SELECT *, {", ".join(columns)}, list_filter([{", ".join(bad_casts)}], lambda v: v IS NOT NULL) AS bad_casts
         FROM (SELECT *, {parse(payload)} AS doc FROM {source}))""")
@@ -134,7 +135,7 @@ def in_force(moment: str) -> str:
 
 
 def usable(table: str) -> str:
-    return f"(FROM (SELECT *, {parse('body')} AS doc FROM {table}) WHERE http_status = 200 AND json_type(doc) = 'OBJECT')"
+    return f"(SELECT *, {parse('body')} AS doc FROM {table} WHERE http_status = 200 AND json_type(doc) = 'OBJECT')"
 
 
 def counting(table: str) -> str:

@@ -86,7 +86,9 @@ def artist_collaboration_rank(spark: SparkSession, data_dir: str, steps: int = 2
     add only the links of artists who are not in that one.
     """
     lineups = materialize(_lineups(spark, data_dir).distinct().withColumn("size", F.size("members")).where("size > 1"))
-    largest = materialize(newest(lineups, ["track_id"], ["size", "members"]).selectExpr("track_id", "members AS largest"))
+    largest = materialize(
+        newest(lineups, ["track_id"], ["size", "members"]).selectExpr("track_id", "members AS largest")
+    )
     further_links = (
         lineups.join(largest, "track_id")
         .selectExpr("track_id", "members", "explode(array_except(members, largest)) AS guest")

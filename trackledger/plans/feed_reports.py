@@ -29,15 +29,18 @@ DAILY_SKETCHES = Table(
 
 
 def daily_feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per calendar day, whether the run was missed or repeated, and its volume against the median of the week before."""
+    """Per day, whether the run was missed or repeated, and its volume against the median of the week before."""
     records = read_table(spark, data_dir, TRACK_RECORDS).withColumn("run_date", F.to_date("run_at"))
-    runs = records.groupBy("run_date").agg(F.expr("count(DISTINCT run_at) AS run_count"), F.expr("count(*) AS record_count"))
+    runs = records.groupBy("run_date").agg(
+        F.expr("count(DISTINCT run_at) AS run_count"), F.expr("count(*) AS record_count")
+    )
     tracks = records.groupBy("run_date").agg(F.expr("count(DISTINCT id) AS track_count"))
     days = every_day(runs.join(tracks, "run_date"), "run_date")
+    week_before = "ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING"
     return days.selectExpr(
         "*",
         "CASE run_count WHEN 0 THEN 'missed' WHEN 1 THEN 'ok' ELSE 'repeated' END AS status",
-        "percentile(record_count, 0.5) OVER (ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_count",
+        f"percentile(record_count, 0.5) OVER ({week_before}) AS usual_count",
     ).withColumn("volume_ratio", F.try_divide("record_count", "usual_count"))
 
 
@@ -91,7 +94,10 @@ def weekly_popularity_movers(spark: SparkSession, data_dir: str, count: int = 10
 def daily_sketches(records: DataFrame) -> DataFrame:
     """Per day, the number of records and HyperLogLog sketches of their tracks, albums and credited artists."""
     credits = records.selectExpr(
-        "to_date(run_at) AS day", "id AS tracks", "album.id AS albums", "posexplode_outer(artists.id) AS (place, artists)"
+        "to_date(run_at) AS day",
+        "id AS tracks",
+        "album.id AS albums",
+        "posexplode_outer(artists.id) AS (place, artists)",
     )
     # The sketch ignores empty text, which is an id like any other here.
     sketches = (F.expr(f"hll_sketch_agg(concat('#', {name}), {_SKETCH_PRECISION}) AS {name}") for name in _SKETCHED)

@@ -6,7 +6,8 @@ WITH calendar AS (
     FROM track_records
 ),
 days AS (
-    SELECT run_date, count(DISTINCT run_at) AS run_count, count(run_at) AS record_count, count(DISTINCT id) AS track_count
+    SELECT run_date, count(DISTINCT run_at) AS run_count, count(run_at) AS record_count,
+        count(DISTINCT id) AS track_count
     FROM calendar LEFT JOIN track_records ON run_at::DATE = run_date
     GROUP BY run_date
 )

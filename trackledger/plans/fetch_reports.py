@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import elements, is_object_sql, typed, typed_sql
+from trackledger.functions.json_values import objects_sql, typed, typed_sql
 from trackledger.model import START
 from trackledger.operators.ranking import newest, top_per_key
 from trackledger.operators.responses import REQUEST, listed_items, parsed, usable
@@ -29,7 +29,7 @@ def run_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     details = usable(read_table(spark, data_dir, ALBUM_DETAILS)).groupBy(*REQUEST).agg(F.lit(True).alias("has_details"))
     pages = (
         _track_pages(spark, data_dir)
-        .withColumn("tracks", F.expr(f"size(filter(items, item -> {is_object_sql('item')}))"))
+        .withColumn("tracks", F.size(F.array_compact("items")))
         .groupBy(*REQUEST)
         .agg(F.max_by("tracks", "response_id").alias("tracks"))
     )
@@ -59,7 +59,7 @@ def newest_albums_per_run(spark: SparkSession, data_dir: str, count: int = 5) ->
         listed_items(usable(read_table(spark, data_dir, RELEASE_PAGES)))
         .where("album_id IS NOT NULL")
         .groupBy(*REQUEST)
-        .agg(F.max(typed("item:release_date", "date")).alias("release_date"))
+        .agg(F.max(typed("item.release_date", "date")).alias("release_date"))
     )
     ranked = top_per_key(albums, ["run_at"], [F.desc_nulls_last("release_date"), "album_id"], count)
     return ranked.select("run_at", "place", "album_id", "release_date")
@@ -107,7 +107,7 @@ def tracks_dropped_from_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = (
         _track_pages(spark, data_dir)
         .where("items_total = size(items)")
-        .withColumn("listed_ids", F.expr(f"array_compact(transform(items, item -> {typed_sql('item:id', 'string')}))"))
+        .withColumn("listed_ids", F.expr(f"array_compact(transform(items, item -> {typed_sql('item.id', 'string')}))"))
     )
     # Stored, so that the join can broadcast these or split an album that holds very many tracks.
     albums = materialize(
@@ -148,4 +148,5 @@ def album_listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _track_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable track pages, with their ``items`` and the album's ``items_total``."""
     pages = usable(read_table(spark, data_dir, ALBUM_TRACK_PAGES))
-    return pages.withColumns({"items": elements("document:items"), "items_total": typed("document:total", "int")})
+    items = F.expr(objects_sql("document", "items", "id"))
+    return pages.withColumns({"items": items, "items_total": typed("document:total", "int")})

@@ -29,7 +29,8 @@ LEFT JOIN (
 ) USING (run_at)"""
 
 NEWEST_ALBUMS_PER_RUN = f"""
-SELECT run_at, (row_number() OVER (PARTITION BY run_at ORDER BY release_date DESC NULLS LAST, album_id))::INTEGER AS place,
+SELECT run_at,
+    (row_number() OVER (PARTITION BY run_at ORDER BY release_date DESC NULLS LAST, album_id))::INTEGER AS place,
     album_id, release_date
 FROM (SELECT run_at, album_id, max({date("item", "release_date")}) AS release_date FROM {LISTED_ITEMS} GROUP BY ALL)
 QUALIFY place <= 5"""
@@ -47,7 +48,9 @@ SELECT *, (
     FROM {usable("album_details")} d JOIN {usable("album_track_pages")} p USING (run_at, album_id)
     WHERE d.album_id = g.album_id AND d.run_at > g.run_at
 ) AS recovered_at
-FROM (SELECT *, {_state("album_details")} AS details_state, {_state("album_track_pages")} AS tracks_state FROM {LISTED} l) g
+FROM (
+    SELECT *, {_state("album_details")} AS details_state, {_state("album_track_pages")} AS tracks_state FROM {LISTED} l
+) g
 WHERE details_state <> 'ok' OR tracks_state <> 'ok'"""
 
 _PAGES = f"""(
@@ -72,7 +75,8 @@ WITH runs AS (
     FROM (SELECT DISTINCT run_at FROM {usable("release_pages")})
 ),
 listings AS (
-    SELECT album_id, run_at, coalesce(run_before <> lag(run_at) OVER (PARTITION BY album_id ORDER BY run_at), true) AS opens
+    SELECT album_id, run_at,
+        coalesce(run_before <> lag(run_at) OVER (PARTITION BY album_id ORDER BY run_at), true) AS opens
     FROM {LISTED} JOIN runs USING (run_at)
 )
 SELECT album_id, streak_no, min(run_at) AS first_run_at, max(run_at) AS last_run_at, count(*) AS run_count,

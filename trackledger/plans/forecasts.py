@@ -97,7 +97,7 @@ def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refetches(records: DataFrame) -> DataFrame:
-    """Each sighting of a track but its first: whether it ``changed``, the ``previous`` one, and that one's ``album``."""
+    """Each sighting of a track but its first: whether it ``changed``, the ``previous`` one and its ``album``."""
     usually_filled = (name for name in TRACKED if name != "preview_url")
     sightings = newest(
         records.withColumn("has_gaps", F.expr(" OR ".join(f"{name} IS NULL" for name in usually_filled))),
@@ -114,7 +114,9 @@ def _refetches(records: DataFrame) -> DataFrame:
         )
     )
     moment = ["album_id", "run_at"]
-    repeated = tracks.where("changed IS NOT NULL").select("track_id", "run_at", "changed", "previous", "previous.album_id")
+    repeated = tracks.where("changed IS NOT NULL").select(
+        "track_id", "run_at", "changed", "previous", "previous.album_id"
+    )
     albums = _album_pasts(_rated(tracks).unionByName(repeated.select(*moment), allowMissingColumns=True))
     return repeated.join(albums.select(*moment, "album"), moment, "left")
 

@@ -37,7 +37,8 @@ WHERE r.row_hash <> r.hash_before
 QUALIFY row_number() OVER (PARTITION BY r.track_sk ORDER BY e.place DESC) = 1"""
 
 TIME_WEIGHTED_POPULARITY = f"""
-SELECT track_id, sum(micros) / 1e6 AS covered_seconds, sum(micros::HUGEINT * popularity) / sum(micros) AS mean_popularity,
+SELECT track_id, sum(micros) / 1e6 AS covered_seconds,
+    sum(micros::HUGEINT * popularity) / sum(micros) AS mean_popularity,
     max(popularity) AS peak_popularity, first({START} ORDER BY popularity DESC, {START}) AS peak_from
 FROM (
     SELECT *, epoch_us(least({END}, lead({START}) OVER ({IN_HISTORY_ORDER}), TIMESTAMP '2024-07-01'))

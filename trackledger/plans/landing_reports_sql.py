@@ -20,7 +20,9 @@ SELECT *,
     (SELECT count(*) FROM (SELECT DISTINCT * FROM load_log) l WHERE l.file_path = f.file_path AND outcome = 'failed')
         AS failed_attempts,
     (row_number() OVER (ORDER BY load_time, file_path))::INTEGER AS queue_pos
-FROM (SELECT file_path, loaded_at AS load_time, count(*) FILTER (NOT is_blank) AS line_count FROM {LINES} GROUP BY ALL) f
+FROM (
+    SELECT file_path, loaded_at AS load_time, count(*) FILTER (NOT is_blank) AS line_count FROM {LINES} GROUP BY ALL
+) f
 WHERE file_path NOT IN {MERGED_FILES}"""
 
 DUPLICATE_LANDED_FILES = f"""
@@ -48,7 +50,8 @@ LEFT JOIN (
 
 BACKLOG_CHANGE_COUNTS = f"""
 WITH sightings AS MATERIALIZED (
-    SELECT track_id, loaded_at, s.row_hash, c.row_hash AS stored_hash, coalesce(loaded_at <= {START}, false) AS is_behind
+    SELECT track_id, loaded_at, s.row_hash, c.row_hash AS stored_hash,
+        coalesce(loaded_at <= {START}, false) AS is_behind
     FROM {LANDED_SIGHTINGS} s LEFT JOIN {CURRENT_ROWS} c USING (track_id)
 ),
 judged AS (

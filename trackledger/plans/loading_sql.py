@@ -17,7 +17,8 @@ _APPENDED = f"""(
     SELECT *, false AS appended FROM tracks_staging
     UNION ALL BY NAME
     SELECT *, true AS appended FROM {LOADED_LINES}
-    WHERE starts_with(file_path, 'raw/tracks/tracks_202407') AND file_path NOT IN (SELECT file_path FROM tracks_staging))"""
+    WHERE starts_with(file_path, 'raw/tracks/tracks_202407')
+        AND file_path NOT IN (SELECT file_path FROM tracks_staging))"""
 APPEND_FILES_BY_PATH = f"""
 SELECT file_path, loaded_at, count(*) AS row_count, count(DISTINCT track_id) AS track_count, appended
 FROM {flattened(_APPENDED, "raw_track_data")}

@@ -2,7 +2,8 @@
 
 from trackledger.plans.common_sql import CURRENT_ROWS, END, IN_HISTORY_ORDER, NEWEST_STAGED, START, VALIDITY, integer
 
-_UNTRACKED = "{0}.album_name, {0}.album_release_date, {0}.album_type, {0}.primary_artist_name, {0}.all_artist_ids, {0}.all_artist_names"
+_UNTRACKED = """{0}.album_name, {0}.album_release_date, {0}.album_type, {0}.primary_artist_name,
+    {0}.all_artist_ids, {0}.all_artist_names"""
 
 OVERWRITE_UNTRACKED_ATTRIBUTES = f"""
 SELECT track_sk, track_id, {_UNTRACKED.format("s")}

@@ -57,7 +57,9 @@ MERGE_STAGING_INTO_DIMENSION = f"SELECT * FROM {merged(NEWEST_STAGED)}"
 STALE_STAGED_RECORDS = f"""
 SELECT file_path, loaded_at, {ATTRIBUTES}, row_hash
 FROM {NEWEST_STAGED} s
-WHERE EXISTS (FROM {CURRENT_ROWS} c WHERE c.track_id = s.track_id AND c.row_hash <> s.row_hash AND loaded_at <= {START})"""
+WHERE EXISTS (
+    FROM {CURRENT_ROWS} c WHERE c.track_id = s.track_id AND c.row_hash <> s.row_hash AND loaded_at <= {START}
+)"""
 
 CREATE_TABLES_AND_FIRST_LOAD = f"""
 SELECT row_number() OVER (ORDER BY track_id) AS track_sk, {ATTRIBUTES}, row_hash, loaded_at AS {START},

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from pyspark.sql import functions as F
 from trackledger.functions.hashing import row_hash
 from trackledger.functions.times import at
 from trackledger.model import END, FLAG, START, TRACKED, VALIDITY, VERSION
-from trackledger.operators.history import fold_stretches, to_versions, version_number
+from trackledger.operators.history import build_history, fold_stretches, version_number
 from trackledger.operators.merge import stamped
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order, in_order
-from trackledger.operators.ranking import newest
 from trackledger.operators.records import flatten_records, valid
 from trackledger.operators.temporal import history_order
 from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, TRACKED_NOTE, tracked_attributes
@@ -35,13 +33,8 @@ def repair(warehouse: Warehouse, run_time: datetime) -> None:
 
     Of a track's rows with one start the last written stays, and a row that repeats the hash before it goes.
     """
-
-    def repaired(rows: DataFrame, order: Order) -> DataFrame:
-        last_written = order.scan(rows, following=[START]).where(f"NOT following.{START} <=> {START}")
-        return to_versions(last_written.drop("following", "place"), order, ["row_hash"])
-
     with warehouse.change() as change:
-        rows = in_order(_remembering(change.read(TRACK_DIM)), history_order(), repaired)
+        rows = build_history(_remembering(change.read(TRACK_DIM)), ["track_id"], START, ["row_hash"], ["track_sk"])
         change.rewrite(TRACK_DIM, _restamped(rows, run_time))
 
 
@@ -55,18 +48,14 @@ def restate(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> Non
         dimension = change.read(TRACK_DIM)
         fetched = valid(flatten_records(records)).withColumn("row_hash", row_hash(tracked_attributes(change)))
         both = _remembering(dimension).unionByName(fetched.withColumnRenamed("run_at", START), allowMissingColumns=True)
-        sightings = newest(both, ["track_id", START], ["track_sk", "record_no"]).drop("record_no")
-        # Records leave one sighting per run, so only the dimension can make a track hot.
-        step = partial(to_versions, tracked=["row_hash"])
-        versions = _restamped(in_order(sightings, Order(["track_id"], [START]), step, source=dimension), run_time)
-        unkeyed, survivors = scratch.keep_apart(versions.withColumn("is_added", F.isnull("track_sk")), "is_added")
-        if survivors is not None:
-            change.rewrite(TRACK_DIM, survivors)
-        else:
-            change.clear(TRACK_DIM)
-        if unkeyed is not None:
-            added = number_stored_rows(unkeyed.drop("track_sk"), "track_sk", change.last_key(TRACK_DIM))
-            change.append(TRACK_DIM, stamped(added, run_time))
+        track_ids = dimension.select("track_id").union(records.select("id"))
+        history = build_history(both, ["track_id"], START, ["row_hash"], ["track_sk", "record_no"], source=track_ids)
+        versions = _restamped(history, run_time).drop("record_no").withColumn("is_added", F.isnull("track_sk"))
+        added, survivors = scratch.keep_apart(versions, "is_added")
+        if added is not None:
+            unkeyed = stamped(added.drop("track_sk"), run_time)
+            added = number_stored_rows(unkeyed, "track_sk", change.last_key(TRACK_DIM))
+        change.rewrite(TRACK_DIM, dimension.limit(0) if survivors is None else survivors, added=added)
 
 
 def roll_back(warehouse: Warehouse, cutoff: datetime, run_time: datetime) -> None:

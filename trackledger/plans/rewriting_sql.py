@@ -16,15 +16,18 @@ from trackledger.plans.common_sql import (
 
 _STARTS = f"(SELECT track_sk, {ATTRIBUTES}, row_hash, {START} AS seen_at FROM track_dim)"
 REPAIR_DIMENSION = f"""
-SELECT track_sk, {HISTORY} FROM {versions(last_of(_STARTS, "track_id, seen_at", "track_sk"), "track_id", "seen_at", "row_hash")}"""
+SELECT track_sk, {HISTORY}
+FROM {versions(last_of(_STARTS, "track_id, seen_at", "track_sk"), "track_id", "seen_at", "row_hash")}"""
 
 _ALL_SIGHTINGS = f"""(
     SELECT *, true AS is_stored, track_sk AS serial FROM {_STARTS}
     UNION ALL BY NAME
-    SELECT {ATTRIBUTES}, row_hash, run_at AS seen_at, false AS is_stored, record_no AS serial FROM {RECORDS} WHERE is_valid)"""
+    SELECT {ATTRIBUTES}, row_hash, run_at AS seen_at, false AS is_stored, record_no AS serial
+    FROM {RECORDS} WHERE is_valid)"""
+_COUNTED = last_of(_ALL_SIGHTINGS, "track_id, seen_at", "is_stored", "serial")
 RESTATE_HISTORY_WITH_LATE_RECORDS = f"""
 SELECT track_id, track_sk AS old_track_sk, track_name, popularity, row_hash, {VALIDITY}
-FROM {versions(last_of(_ALL_SIGHTINGS, "track_id, seen_at", "is_stored", "serial"), "track_id", "seen_at", "row_hash")}"""
+FROM {versions(_COUNTED, "track_id", "seen_at", "row_hash")}"""
 
 ROLLBACK_DIMENSION = f"""
 SELECT track_sk, track_id, row_hash, {START}, if(reopened, NULL, {END}) AS {END},
@@ -43,6 +46,7 @@ grouped AS (
 )
 SELECT first(track_sk ORDER BY place) AS track_sk, track_id, last(popularity ORDER BY place) AS popularity, row_hash,
     min({START}) AS {START}, last({END} ORDER BY place) AS {END},
-    last(is_current_flag ORDER BY place) AS is_current_flag, stretch::SMALLINT AS version_number, count(*) AS merged_rows
+    last(is_current_flag ORDER BY place) AS is_current_flag, stretch::SMALLINT AS version_number,
+    count(*) AS merged_rows
 FROM grouped
 GROUP BY track_id, row_hash, stretch"""

@@ -16,11 +16,13 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackledger.functions.times import microseconds_sql
 from trackledger.sources.filesystem import Folder, literal_pattern
 
 # A run's file is named by these two around its start, written as yyyyMMdd_HHmmss.
@@ -29,7 +31,7 @@ FILE_SUFFIX = ".jsonl"
 
 _PART = r"(/landed=(-?[0-9]+))?/part-[^/]*\z"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -56,7 +58,7 @@ class LandingFolder:
         attempt = uuid.uuid4().hex
         layout = {"file": "file_path"}
         if "landed_at" in lines.columns:
-            layout["landed"] = f"CAST(CAST(landed_at - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+            layout["landed"] = microseconds_sql("landed_at", since=_EPOCH)
         (
             lines.hint("rebalance", "file_path")
             .selectExpr(r"replace(line_text, '\n', '\r')", *(f"{value} AS {name}" for name, value in layout.items()))
@@ -103,7 +105,7 @@ class LandingFolder:
         micros = f"coalesce({stamp}, unix_micros(_metadata.file_modification_time))"
         return text.selectExpr(
             f"regexp_replace(substr({location}, {len(root) + 2}), r'{_PART}', '') AS file_path",
-            f"{_EPOCH} + {micros} * INTERVAL '0.000001' SECOND AS landed_at",
+            f"TIMESTAMP_NTZ '{_EPOCH}' + {micros} * INTERVAL '0.000001' SECOND AS landed_at",
             "value AS line_text",
         )
 

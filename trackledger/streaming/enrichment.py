@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import elements, typed, typed_sql
+from trackledger.functions.json_values import objects_sql, typed, typed_sql
 from trackledger.operators.ranking import newest
 from trackledger.operators.responses import REQUEST, album_popularity, usable
 from trackledger.sources.exports import scratch_warehouse, stream_table
@@ -51,12 +51,12 @@ def enrich_tracks(warehouse: Warehouse, album_details: DataFrame, track_pages: D
     """
     album = (typed("document:name", "string").alias("album_name"), album_popularity("document").alias("popularity"))
     details = usable(album_details).select(*REQUEST, F.struct("response_id", *album).alias("details"))
-    track = f"""struct({typed_sql("item:id", "string")} AS track_id,
-                       {typed_sql("item:name", "string")} AS track_name,
-                       {typed_sql("item:duration_ms", "int")} AS duration_ms)"""
+    track = f"""struct({typed_sql("item.id", "string")} AS track_id,
+                       {typed_sql("item.name", "string")} AS track_name,
+                       {typed_sql("item.duration_ms", "int")} AS duration_ms)"""
     pages = (
         usable(track_pages)
-        .withColumn("items", elements("document:items"))
+        .withColumn("items", F.expr(objects_sql("document", "items", "id", "name", "duration_ms")))
         .selectExpr(*REQUEST, f"struct(response_id, transform(items, item -> {track}) AS tracks) AS page")
     )
 

@@ -25,7 +25,9 @@ STREAM_FILES_INTO_DIMENSION = f"SELECT {HISTORY} FROM {versions(_SIGHTINGS, 'tra
 
 STREAM_CHANGES_AGAINST_DIMENSION = f"""
 SELECT track_id, file_path, loaded_at, s.row_hash,
-    CASE WHEN c.row_hash IS NULL THEN 'unknown' WHEN loaded_at <= {START} THEN 'stale' ELSE 'changed' END AS change_type,
+    CASE WHEN c.row_hash IS NULL THEN 'unknown'
+         WHEN loaded_at <= {START} THEN 'stale'
+         ELSE 'changed' END AS change_type,
     track_sk, s.popularity::BIGINT - c.popularity AS popularity_change
 FROM {STAGED} s LEFT JOIN {CURRENT_ROWS} c USING (track_id)
 WHERE is_valid AND s.row_hash IS DISTINCT FROM c.row_hash"""
