@@ -35,3 +35,12 @@ def test_every_report_is_listed_with_its_purpose(capsys):
 def test_an_unknown_parameter_is_refused_with_the_known_ones(spark):
     with pytest.raises(SystemExit, match="moment"):
         cli.main(["report", "dimension_as_of", "anywhere", "when=2024-01-02"])
+
+
+def test_a_job_can_be_rehearsed_on_an_export_of_the_live_state(spark, warehouse, landing, tmp_path):
+    export = str(tmp_path / "export")
+    land(landing, first=(day(1), payload("t1"), "", payload("t2")))
+    cli.main(["export", warehouse.folder.location, "--landing", landing.folder.location, "--export", export])
+    assert values(cli.reports()["file_load_report"](spark, export), "load_time", "line_count") == [(day(1), 3)]
+    assert values(cli.reports()["resume_after_stopped_run"](spark, export), "track_id") == [("t1",), ("t2",)]
+    assert warehouse.version() == 0

@@ -3,9 +3,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import Stopped, frame, values
+from trackledger.plans.maintenance import compact
 from trackledger.sources.constraints import SchemaMismatch
 from trackledger.sources.exports import read_table
-from trackledger.sources.scratch import Scratch, fresh_location
+from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import PublishConflict
 from trackledger.tables import Table
 
@@ -61,6 +62,16 @@ def test_obsolete_folders_are_those_that_no_kept_state_reads(spark, warehouse):
     assert values(spark.read.parquet(obsolete)) == [(2, "b")]
 
 
+def test_compaction_gathers_only_the_scattered_partitions(spark, warehouse):
+    rows = [(1, "a", 1), (2, "b", 1), (3, "c", 1), (4, "d", 2), (5, "e", 2)]
+    for row in rows:
+        with warehouse.change() as change:
+            change.append(SONGS, songs(spark, row))
+    compact(warehouse, folders=2)
+    assert (warehouse.version(), values(warehouse.read(SONGS))) == (6, rows)
+    assert warehouse.snapshot().folder_counts(SONGS) == {"1": 1, "2": 2}
+
+
 def test_the_later_of_two_overlapping_jobs_fails_to_publish(warehouse):
     slow, quick = warehouse.begin(), warehouse.begin()
     quick.create(SONGS)
@@ -110,9 +121,8 @@ def test_reports_read_a_warehouse_like_an_export(spark, warehouse):
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
-    shared = local(fresh_location(spark, "any")).parent
-    assert shared == local(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     with Scratch(spark) as outer:
+        shared = local(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
         with Scratch(spark) as inner:
             assert values(inner.keep(spark.range(2))) == [(0,), (1,)]
         assert local(inner.location).parent == shared

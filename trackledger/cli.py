@@ -16,21 +16,16 @@ from trackledger import plans, streaming
 from trackledger.functions.times import utc_now
 from trackledger.plans import backfill, extraction, loading, maintenance, merging, rewriting, staging
 from trackledger.session import build_session
-from trackledger.sources.exports import adopt, read_table
+from trackledger.sources.exports import adopt, read_table, write_export
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.warehouse import Warehouse
 from trackledger.streaming import files
-from trackledger.tables import LOAD_LOG, TRACK_DIM, TRACK_RECORDS, TRACKS_STAGING
-
-
-def _adopt(warehouse: Warehouse, export: str) -> None:
-    """Start the dimension, the staging table and the load log from an export, without copying it."""
-    adopt(warehouse, export, TRACK_DIM, TRACKS_STAGING, LOAD_LOG)
-
+from trackledger.tables import TRACK_RECORDS
 
 JOBS: dict[str, Callable[..., Any]] = {
     "create": merging.create_tables,
-    "adopt": _adopt,
+    "adopt": adopt,
+    "export": write_export,
     "daily": extraction.run_daily,
     "load": loading.load_files,
     "merge": merging.merge_staging,
@@ -49,6 +44,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "add-columns": maintenance.add_columns,
     "archive": maintenance.archive_versions,
     "renumber": maintenance.renumber,
+    "compact": maintenance.compact,
     "restore": Warehouse.restore,
     "obsolete": Warehouse.obsolete_folders,
 }
@@ -65,7 +61,7 @@ _OPTIONS = {
     "landing": _Option("the landing folder", LandingFolder),
     "responses": _Option("an export with the service's responses", extraction.Responses.read),
     "records": _Option("an export with fetched records", lambda spark, text: read_table(spark, text, TRACK_RECORDS)),
-    "export": _Option("the export to start from", lambda _, text: text),
+    "export": _Option("the export's folder", lambda _, text: text),
     "prefix": _Option("only files whose path starts with this", lambda _, text: text),
     "cutoff": _Option("a UTC time in ISO format", lambda _, text: datetime.fromisoformat(text)),
     "closed_before": _Option("a UTC time in ISO format", lambda _, text: datetime.fromisoformat(text)),

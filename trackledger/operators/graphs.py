@@ -19,34 +19,39 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that ``edges`` (``a``, ``b``) link to another, a ``component`` label that connected nodes share.
+    """Each ``node`` that ``edges`` (``a``, ``b``) link to another, with its component's ``least`` node and ``size``.
 
-    In each step every node joins whichever of itself and its neighbours has the lowest hash, and the next step
-    works on the graph of these groups. The graph shrinks by a constant share each time, also if it is one long
+    In each step every node follows whichever of itself and its neighbours has the lowest hash, and the next step
+    works on the graph of these leaders. The graph shrinks by a constant share each time, also if it is one long
     chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
-        levels = []
+        steps = []
         links = scratch.keep(_proper_links(edges))
-        labels = links.selectExpr("a AS node", "b AS component").limit(0)
         while not links.isEmpty():
-            rank = f"struct(xxhash64({{0}}, {len(levels)}) AS rank, {{0}} AS node)"
-            groups = scratch.keep(
-                links.selectExpr("explode(array(a, b)) AS node", f"least({rank.format('a')}, {rank.format('b')}) AS low")
-                .groupBy("node")
-                .agg(F.expr("min(low).node AS leader"))
-            )
-            levels.append(groups)
-            for end in ("a", "b"):
-                links = links.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-            links = scratch.keep(_proper_links(links))
-
-        # A leader's own node may have followed another leader, but it never leaves the component.
-        for groups in reversed(levels):
-            labels = groups.join(labels.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
-                "node", "coalesce(component, leader) AS component"
-            )
-        return materialize(labels)
+            leaders = scratch.keep(_leaders(links, seed=len(steps)))
+            links = scratch.keep(_proper_links(_between_leaders(links, leaders)))
+            steps.append(leaders)
+
+        labels = links.selectExpr("a AS node", "b AS label").limit(0)
+        for leaders in reversed(steps):
+            labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+            labels = labelled.selectExpr("node", "coalesce(label, leader) AS label")
+        labels = materialize(labels)
+    components = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return labels.join(materialize(components), "label").drop("label")
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("a", "b"))
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS lower_end")
+    return offers.groupBy("node").agg(F.expr("min(lower_end).node AS leader"))
+
+
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        links = links.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+    return links
 
 
 def _proper_links(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackledger.model import LISTED_ARTISTS
 from trackledger.operators.graphs import connected_components, neighbour_counts, page_rank
 from trackledger.operators.ranking import newest
+from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
 from trackledger.sources.scratch import materialize
 from trackledger.tables import TRACK_RECORDS, Table
@@ -65,17 +66,13 @@ def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame
     """Each artist's group of all those connected to them by shared credits, and their number of direct partners."""
     lineups = materialize(_lineups(spark, data_dir).select("members").distinct())
     # Linking everyone in a line-up to its first artist connects the same artists as linking each to each.
-    components = connected_components(lineups.selectExpr("get(members, 0) AS a", "explode(members) AS b"))
-    groups = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return (
-        neighbour_counts(lineups)
-        .join(components.join(materialize(groups), "component"), "node", "left")
-        .selectExpr(
-            "node AS artist_id",
-            "coalesce(least, node) AS group_id",
-            "coalesce(size, 1) AS group_size",
-            "neighbours AS partner_count",
-        )
+    stars = lineups.selectExpr("get(members, 0) AS a", "explode(members) AS b")
+    groups, artists = together(spark, lambda: connected_components(stars), lambda: neighbour_counts(lineups))
+    return artists.join(groups, "node", "left").selectExpr(
+        "node AS artist_id",
+        "coalesce(least, node) AS group_id",
+        "coalesce(size, 1) AS group_size",
+        "neighbours AS partner_count",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackledger.model import ATTRIBUTE_NAMES, Attribute
 from trackledger.operators.records import flatten_payloads, record_json
 from trackledger.operators.responses import REQUEST, enriched_records, fetched_albums
-from trackledger.plans.load_log import passed
+from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import load_files
 from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, MergeCounts, Selection, merge_staging
 from trackledger.sources.exports import read_table, scratch_landing, scratch_warehouse
@@ -89,6 +89,10 @@ def run_daily(warehouse: Warehouse, landing: LandingFolder, responses: Responses
     records = enriched_records(fetched_albums(open_runs, responses.album_details, responses.track_pages))
     lines = records.withColumn("file_path", file_path)
     landed = landing.write(lines.selectExpr("file_path", "run_at AS landed_at", "raw_track_data AS line_text"))
+    if landed:
+        with warehouse.change() as change:
+            files = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(landed)).alias("file_path"))
+            log_step(change, "land", files, run_time)
     staged = load_files(warehouse, landing, run_time)
     return RunCounts(len(landed), staged, merge_staging(warehouse, run_time, RUN_BY_RUN))
 

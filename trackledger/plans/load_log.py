@@ -17,7 +17,8 @@ def passed(log: DataFrame, *steps: str) -> DataFrame:
     return log.where(F.col("step_name").isin(*steps)).where("outcome = 'ok'")
 
 
-def log_step(change: Change, step: str, outcomes: DataFrame, run_time: datetime) -> None:
-    """Note a step for the files in ``outcomes``, which has ``file_path`` and ``outcome``."""
-    entries = outcomes.select("file_path", "outcome")
-    change.append(LOAD_LOG, entries.withColumns({"step_name": F.lit(step), "logged_at": at(run_time)}))
+def log_step(change: Change, step: str, files: DataFrame, run_time: datetime, failed: str = "false") -> None:
+    """Note a step for each ``file_path`` of ``files``: as a failure where the SQL ``failed`` holds, else as ok."""
+    outcome = f"IF({failed}, 'failed', 'ok') AS outcome"
+    entries = files.selectExpr("file_path", outcome).withColumns({"step_name": F.lit(step), "logged_at": at(run_time)})
+    change.append(LOAD_LOG, entries)

@@ -18,7 +18,7 @@ from trackledger.session import together
 from trackledger.sources.exports import read_table, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
-from trackledger.sources.warehouse import Change, Warehouse
+from trackledger.sources.warehouse import Change, Snapshot, Warehouse
 from trackledger.tables import ATTRIBUTE_COLUMNS, LANDED_LINES, LOAD_LOG, SKIPPED_FILES, TRACKS_STAGING, Table
 
 LANDING_ARCHIVE = Table(
@@ -48,6 +48,12 @@ class Batch(NamedTuple):
         return Batch(self.rows.unionByName(other.rows), self.files.union(other.files))
 
 
+def loaded_files(state: Snapshot) -> DataFrame:
+    """The ``file_path`` of each file that is in staging, or that the log shows as copied or merged."""
+    logged = passed(state.read(LOAD_LOG), "copy", "merge").select("file_path")
+    return logged.union(state.read(TRACKS_STAGING).select("file_path")).distinct()
+
+
 def files_not_among(landing: LandingFolder, known: DataFrame, prefix: str = "") -> list[str]:
     """The landed files under ``prefix`` whose path is not in ``known``. There is one path per run to collect."""
     paths = known.select("file_path").where(F.col("file_path").startswith(prefix)).distinct()
@@ -65,12 +71,11 @@ def admit_lines(change: Change, lines: DataFrame, run_time: datetime, take: Call
         reported = change.read(SKIPPED_FILES).select(*_LOAD).withColumn("is_skipped", F.lit(True))
         news = verdicts.join(reported, [*_LOAD, "is_skipped"], "left_anti")
         broken = findings.where("broken_line IS NOT NULL").join(news, "file_path").select(*SKIPPED_FILES.columns)
-        outcomes = news.withColumn("outcome", F.expr("IF(is_skipped, 'failed', 'ok')"))
         taken, *_ = together(
             change.spark,
             lambda: take(Batch(staged_rows(lines, verdicts), verdicts.where("NOT is_skipped").select("file_path"))),
             lambda: change.append(SKIPPED_FILES, broken),
-            lambda: log_step(change, "copy", outcomes, run_time),
+            lambda: log_step(change, "copy", news, run_time, failed="is_skipped"),
         )
         return taken
 
@@ -83,8 +88,7 @@ def stage_lines(change: Change, lines: DataFrame, run_time: datetime) -> int:
 def load_files(warehouse: Warehouse, landing: LandingFolder, run_time: datetime, prefix: str = "") -> int:
     """Stage the landed files under ``prefix`` that were never loaded. No other file is opened."""
     with warehouse.change() as change:
-        logged = passed(change.read(LOAD_LOG), "copy", "merge").select("file_path")
-        waiting = files_not_among(landing, logged.union(change.read(TRACKS_STAGING).select("file_path")), prefix)
+        waiting = files_not_among(landing, loaded_files(change), prefix)
         return stage_lines(change, landing.read(waiting), run_time) if waiting else 0
 
 

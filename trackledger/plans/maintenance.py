@@ -117,6 +117,16 @@ def renumber(warehouse: Warehouse) -> None:
         change.release_keys(TRACK_DIM)
 
 
+def compact(warehouse: Warehouse, folders: int = 100) -> None:
+    """Rewrite as one each table or partition that appends have spread over more than ``folders`` folders."""
+    with warehouse.change() as change:
+        for table in change.tables():
+            scattered = [partition for partition, count in change.folder_counts(table).items() if count > folders]
+            if scattered:
+                rows = change.read(table, scattered).hint("rebalance", *filter(None, [table.partition_by]))
+                change.rewrite(table, rows, scattered)
+
+
 def overwrite_untracked_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct an export's dimension from its staged records; returns the corrected rows."""
     warehouse = scratch_warehouse(spark, data_dir, TRACKS_STAGING, TRACK_DIM)

@@ -110,7 +110,7 @@ def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Sel
             change.spark,
             lambda: 0 if plan.versions is None else _add_versions(change, plan, run_time),
             lambda: 0 if plan.stale is None else _set_aside(change, plan.stale),
-            lambda: log_step(change, "merge", batch.files.distinct().withColumn("outcome", F.lit("ok")), run_time),
+            lambda: log_step(change, "merge", batch.files.distinct(), run_time),
         )
     return MergeCounts(added, stale, quarantined)
 
@@ -200,7 +200,7 @@ def create_tables_and_first_load(spark: SparkSession, data_dir: str, run_time: d
     """Set up a new warehouse and merge an export's staged records into it; returns the dimension."""
     warehouse = scratch_warehouse(spark)
     create_tables(warehouse)
-    adopt(warehouse, data_dir, TRACKS_STAGING)
+    adopt(warehouse, data_dir, [TRACKS_STAGING])
     merge_staging(warehouse, run_time)
     return warehouse.read(TRACK_DIM)
 

@@ -23,9 +23,8 @@ def same_recording_clusters(spark: SparkSession, data_dir: str, tolerance_ms: in
             "track_id", "preview_url", "primary_artist_id", "lower(trim(track_name)) AS title", "duration_ms"
         )
     )
-    components = connected_components(_links(tracks, tolerance_ms)).withColumnRenamed("node", "track_id")
-    clusters = components.groupBy("component").agg(F.min("track_id").alias("least"), F.count("*").alias("size"))
-    return tracks.join(components.join(materialize(clusters), "component"), "track_id", "left").selectExpr(
+    clusters = connected_components(_links(tracks, tolerance_ms)).withColumnRenamed("node", "track_id")
+    return tracks.join(clusters, "track_id", "left").selectExpr(
         "track_id", "coalesce(least, track_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 

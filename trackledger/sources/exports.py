@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.model import FLAG
-from trackledger.sources.filesystem import Folder, literal_pattern
+from trackledger.operators.numbering import number_stored_rows
+from trackledger.sources.filesystem import ANY_FILE_AGE, Folder, literal_pattern
 from trackledger.sources.landing import LandingFolder
-from trackledger.sources.scratch import fresh_location
+from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Warehouse
-from trackledger.tables import LANDED_LINES, Table
+from trackledger.tables import LANDED_LINES, LOAD_LOG, TRACK_DIM, TRACKS_STAGING, Table
+
+# The tables that carry the daily job's state from one run to the next.
+STATE_TABLES = (TRACK_DIM, TRACKS_STAGING, LOAD_LOG)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -26,35 +32,45 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """An exported table as a stream of the files that it holds and gains."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{literal_pattern(Folder(spark, data_dir).location)}/{{{_file_name(table)}}}")
 
 
-def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
+def write_export(warehouse: Warehouse, landing: LandingFolder, export: str) -> None:
+    """Copy the published state and the landed files' lines to a new export, for rehearsals and file reports."""
+    folder, published = Folder(warehouse.spark, export), warehouse.snapshot()
+    for table in STATE_TABLES:
+        published.read(table).write.parquet(folder.locate(_file_name(table)))
+    with Scratch(warehouse.spark) as scratch:
+        lines = number_stored_rows(scratch.keep(landing.read(landing.files())), "line_pos")
+        lines.write.parquet(folder.locate(_file_name(LANDED_LINES)))
+
+
+def adopt(warehouse: Warehouse, export: str, tables: Sequence[Table] = STATE_TABLES) -> None:
     """Start a warehouse's tables from an export's. The export is linked, not copied, and must stay in place."""
-    export = Folder(warehouse.spark, data_dir)
+    folder = Folder(warehouse.spark, export)
     with warehouse.change() as change:
         for table in tables:
-            if not export.exists(_file_name(table)):
-                raise FileNotFoundError(export.locate(_file_name(table)))
+            if not folder.exists(_file_name(table)):
+                raise FileNotFoundError(f"{export} holds no table {table.name}")
             partitions = ("true", "false") if table.partition_by == FLAG else ()
-            change.link(table, export.locate(_file_name(table)), partitions)
+            change.link(table, folder.locate(_file_name(table)), partitions)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Warehouse:
     """A new warehouse in which a job can be rehearsed, starting from the given tables of an export."""
-    warehouse = Warehouse(spark, fresh_location(spark, "warehouse"))
+    warehouse = Warehouse(spark, Scratch(spark).locate("warehouse"))
     if tables:
-        adopt(warehouse, data_dir, *tables)
+        adopt(warehouse, data_dir, tables)
     return warehouse
 
 
 def scratch_landing(spark: SparkSession) -> LandingFolder:
     """A new, empty landing folder for a rehearsal."""
-    return LandingFolder(spark, fresh_location(spark, "landing"))
+    return LandingFolder(spark, Scratch(spark).locate("landing"))
 
 
 def restored_landing(spark: SparkSession, data_dir: str, prefix: str = "") -> LandingFolder:

@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently passes over files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Entry(NamedTuple):
     name: str

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import microseconds_sql
-from trackledger.sources.filesystem import Folder, literal_pattern
+from trackledger.sources.filesystem import ANY_FILE_AGE, Folder, literal_pattern
 
 # A run's file is named by these two around its start, written as yyyyMMdd_HHmmss.
 FILE_PREFIX = "raw/tracks/tracks_"
@@ -96,7 +96,8 @@ class LandingFolder:
     def stream(self) -> DataFrame:
         """The lines of all present and future files. A micro-batch takes all that are new, so it cuts none."""
         self.folder.create()
-        return self._with_lineage(self.spark.readStream.options(**_READ_OPTIONS).text(self.folder.location))
+        text = self.spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE).text(self.folder.location)
+        return self._with_lineage(text).where(F.col("file_path").endswith(FILE_SUFFIX))
 
     def _with_lineage(self, text: DataFrame) -> DataFrame:
         root = re.sub(_SCHEME_AND_HOST, "", self.folder.location)

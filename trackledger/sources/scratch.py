@@ -23,20 +23,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_location(spark: SparkSession, label: str) -> str:
-    """A location under ``spark.checkpoint.dir`` that nothing has used before."""
-    return f"{_shared_folder(spark)}/trackledger-{label}-{uuid.uuid4().hex}"
-
-
 class Scratch(Folder):
-    """A new folder for intermediate tables.
+    """A new folder under ``spark.checkpoint.dir``, for intermediate tables and rehearsals.
 
     It is removed at the end of a ``with`` block, or else when the application ends, because a DataFrame that
     was handed to the caller may still read from it.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, fresh_location(spark, "scratch"))
+        super().__init__(spark, f"{_shared_folder(spark)}/trackledger-{uuid.uuid4().hex}")
         self.create()
         self._fs.deleteOnExit(self._path(""))
 

@@ -9,7 +9,7 @@ from trackledger.functions.times import utc_now
 from trackledger.model import START
 from trackledger.operators.records import flatten_payloads, valid
 from trackledger.operators.temporal import current_rows
-from trackledger.plans.loading import admit_lines, stage_lines
+from trackledger.plans.loading import admit_lines, loaded_files, stage_lines
 from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, flatten_for_dimension, merge_batch
 from trackledger.sources.exports import restored_landing, scratch_warehouse, stream_table
 from trackledger.sources.landing import LandingFolder
@@ -34,7 +34,11 @@ STAGED_CHANGES = Table(
 
 def stage_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
     """Load the files that have landed since the last start into staging, and set the broken ones aside."""
-    drain(landing.stream(), warehouse, "stage_new_files", lambda change, lines: stage_lines(change, lines, utc_now()))
+
+    def stage(change: Change, lines: DataFrame) -> None:
+        stage_lines(change, _unloaded(change, lines), utc_now())
+
+    drain(landing.stream(), warehouse, "stage_new_files", stage)
 
 
 def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
@@ -45,11 +49,17 @@ def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
 
     def merge(change: Change, lines: DataFrame) -> None:
         run_time = utc_now()
-        admit_lines(change, lines, run_time, lambda batch: merge_batch(change, batch, run_time, LOAD_BY_LOAD))
+        unloaded = _unloaded(change, lines)
+        admit_lines(change, unloaded, run_time, lambda batch: merge_batch(change, batch, run_time, LOAD_BY_LOAD))
 
     drain(landing.stream(), warehouse, "merge_new_files", merge)
 
 
+def _unloaded(change: Change, lines: DataFrame) -> DataFrame:
+    """Leave out files that are new to the stream only: another job loaded them, or they were landed again."""
+    return lines.join(loaded_files(change), "file_path", "left_anti")
+
+
 def flag_staged_changes(warehouse: Warehouse, staged: DataFrame) -> None:
     """Append each arriving staged record that differs from its track's current row, as published at the start."""
     published = warehouse.snapshot()
