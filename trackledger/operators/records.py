@@ -18,6 +18,7 @@ from trackledger.functions.text import longer_than_sql
 from trackledger.functions.times import release_date_sql
 from trackledger.model import ATTRIBUTES, LISTED_ARTISTS, Attribute
 from trackledger.operators.members import field_sql, with_members
+from trackledger.operators.spreading import spread_if_narrow
 from trackledger.tables import RECORD_MEMBERS
 
 
@@ -36,7 +37,7 @@ def flatten_payloads(
         read = {n: from_text_sql(f"_scalar{n}", sql_type) for n in map(paths.index, own)}
         values[attribute.name] = _assembled(attribute, list(read.values()))
         bad_casts[attribute.name] = " OR ".join(f"(_given{n} AND {value} IS NULL)" for n, value in read.items())
-    return _judged(with_members(rows, payload, paths), rows.columns, values, bad_casts)
+    return _judged(with_members(spread_if_narrow(rows), payload, paths), rows.columns, values, bad_casts)
 
 
 def flatten_records(records: DataFrame, listed_artists: int = LISTED_ARTISTS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import objects_sql, opens_object, typed, with_document
 from trackledger.operators.ranking import newest
+from trackledger.operators.spreading import spread_if_narrow
 
 REQUEST = ["run_at", "album_id"]
 
@@ -21,7 +22,7 @@ ALBUM_MEMBERS = ("id", "name", "release_date", "album_type")
 def parsed(responses: DataFrame) -> DataFrame:
     """Add the body as ``document``, which is null unless the response is usable: status 200 and one JSON object."""
     hopeful = F.when((F.col("http_status") == 200) & opens_object("body"), F.col("body"))
-    return with_document(responses.withColumn("body", hopeful), "body")
+    return with_document(spread_if_narrow(responses).withColumn("body", hopeful), "body")
 
 
 def usable(responses: DataFrame) -> DataFrame:
