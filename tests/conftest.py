@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import EXPORTED, write_export
+from tests.support import AS_IF_LARGE, EXPORTED, write_export
 from trackledger.session import build_session
-from trackledger.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.warehouse import Warehouse
 
@@ -40,15 +39,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: hot keys, many partitions and no automatic broadcast."""
-    configure(
-        {
-            HOT_KEY_ROWS.name: "9",
-            BROADCAST_KEYS.name: "40",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

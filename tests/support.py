@@ -11,6 +11,15 @@ import pyarrow.parquet as pq
 
 from trackledger import tables
 from trackledger.plans.backfill import EVENTS
+from trackledger.settings import BROADCAST_KEYS, HOT_KEY_ROWS
+
+# These make small tables take the paths of large ones: hot keys, many partitions and no automatic broadcast.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS.name: "9",
+    BROADCAST_KEYS.name: "40",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 EXPORTED = {
     table.name: table

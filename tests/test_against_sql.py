@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import trackledger
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 # These hand out surrogate keys in no fixed order; the rules for the keys have tests of their own.
 OPEN_KEYS = {"merge_staging_into_dimension", "create_tables_and_first_load", "backfill_track_history"}
@@ -23,25 +24,35 @@ def queries_with_sql():
                     yield pytest.param(query, sql, id=query.__name__)
 
 
-every_query = pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-
-
 def check(spark, query, sql, data_dir):
     ignore = ["track_sk"] if query.__name__ in OPEN_KEYS else []
     assert_matches_sql(query(spark, data_dir), sql, data_dir, ignore)
 
 
-@every_query
-def test_on_sample_data(spark, sample_dir, query, sql):
-    check(spark, query, sql, sample_dir)
-
-
-@every_query
-def test_on_awkward_data_as_if_large(spark, awkward_dir, as_if_large, configure, query, sql):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    check(spark, query, sql, awkward_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    check(spark, query, sql, empty_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Starts the checks of all selected tests. On tables this small one query keeps only one core busy."""
+    as_if_large = spark.newSession()
+    for name, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}.items():
+        as_if_large.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (spark, awkward_dir),
+        "awkward_as_if_large": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    pool = ThreadPoolExecutor(4)
+    started = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            data, query, sql = (test.callspec.params[name] for name in ("data", "query", "sql"))
+            session, data_dir = inputs[data]
+            started[data, query] = pool.submit(check, session, query, sql, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
+@pytest.mark.parametrize("data", ["sample", "awkward", "awkward_as_if_large", "empty"])
+def test_the_result_equals_that_of_the_sql(checks, data, query, sql):
+    checks[data, query].result()

@@ -19,10 +19,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
             touched = [group for group in wanted if a in group or b in group]
             wanted = [group for group in wanted if group not in touched] + [{a, b}.union(*touched)]
 
-    found = {}
-    for node, component in values(connected_components(spark.createDataFrame([*edges, (5, None)], "a int, b int"))):
-        found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted))
+    found = values(connected_components(spark.createDataFrame([*edges, (5, None)], "a int, b int")))
+    assert sorted(found) == sorted((node, min(group), len(group)) for group in wanted for node in group)
 
 
 @pytest.mark.parametrize("query", [credits.artist_collaboration_groups, credits.artist_collaboration_rank])

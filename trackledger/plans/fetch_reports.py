@@ -124,7 +124,7 @@ def tracks_dropped_from_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 def album_listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of consecutive runs in which each album was listed. Runs without a usable page do not count."""
     listings = materialize(listed_items(usable(read_table(spark, data_dir, RELEASE_PAGES))).select(*REQUEST).distinct())
-    runs = (
+    runs = materialize(
         listings.select("run_at")
         .distinct()
         .selectExpr("run_at", "row_number() OVER (ORDER BY run_at DESC) - 1 AS later_runs")

@@ -13,7 +13,6 @@ copies and object stores do not keep modification times. Otherwise it is the mod
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
@@ -29,8 +28,8 @@ from trackledger.sources.filesystem import ANY_FILE_AGE, Folder, literal_pattern
 FILE_PREFIX = "raw/tracks/tracks_"
 FILE_SUFFIX = ".jsonl"
 
-_PART = r"(/landed=(-?[0-9]+))?/part-[^/]*\z"
-_SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+_PART = "part-"
+_STAMP = "landed"
 _EPOCH = datetime(1970, 1, 1)
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -58,7 +57,7 @@ class LandingFolder:
         attempt = uuid.uuid4().hex
         layout = {"file": "file_path"}
         if "landed_at" in lines.columns:
-            layout["landed"] = microseconds_sql("landed_at", since=_EPOCH)
+            layout[_STAMP] = microseconds_sql("landed_at", since=_EPOCH)
         (
             lines.hint("rebalance", "file_path")
             .selectExpr(r"replace(line_text, '\n', '\r')", *(f"{value} AS {name}" for name, value in layout.items()))
@@ -100,12 +99,15 @@ class LandingFolder:
         return self._with_lineage(text).where(F.col("file_path").endswith(FILE_SUFFIX))
 
     def _with_lineage(self, text: DataFrame) -> DataFrame:
-        root = re.sub(_SCHEME_AND_HOST, "", self.folder.location)
-        location = f"url_decode(replace(regexp_replace(_metadata.file_path, r'{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-        stamp = f"CAST(nullif(regexp_extract(_metadata.file_path, r'{_PART}', 2), '') AS BIGINT)"
+        """Read file and time from each line's location. This runs for every line, so it avoids regular expressions."""
+        root = f"/{self.folder.location.partition(':')[2].strip('/')}/"
+        uri = "_metadata.file_path"
+        location = F.expr(f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
+        below_root = F.substr(location, F.instr(location, root) + len(root))
+        stamp = f"try_cast(nullif(split_part(folder, '/{_STAMP}=', 2), '') AS BIGINT)"
         micros = f"coalesce({stamp}, unix_micros(_metadata.file_modification_time))"
-        return text.selectExpr(
-            f"regexp_replace(substr({location}, {len(root) + 2}), r'{_PART}', '') AS file_path",
+        return text.withColumn("folder", F.substring_index(below_root, f"/{_PART}", 1)).selectExpr(
+            f"substring_index(folder, '/{_STAMP}=', 1) AS file_path",
             f"TIMESTAMP_NTZ '{_EPOCH}' + {micros} * INTERVAL '0.000001' SECOND AS landed_at",
             "value AS line_text",
         )
@@ -114,6 +116,6 @@ class LandingFolder:
 def _checked(file_path: str) -> str:
     """Refuse names that would leave the landing folder or that its readers would not find."""
     steps = file_path.split("/")
-    if not file_path.endswith(FILE_SUFFIX) or any(not step or step.startswith((".", "_", "part-")) for step in steps):
+    if not file_path.endswith(FILE_SUFFIX) or any(not step or step.startswith((".", "_", _PART)) for step in steps):
         raise ValueError(f"{file_path!r} is not a valid name for a landed file")
     return file_path
