@@ -140,6 +140,8 @@ class _Maker(random.Random):
 
     def track_page(self):
         tracks = [self.record() for _ in range(self.randrange(5))]
+        for track in tracks[1:]:
+            del track["album"], track["popularity"]
         total = self.usually([len(tracks)], [9, "9", 0], 0.4)
         return {"items": tracks, "total": total, "next": self.choice(["n", None])}
 

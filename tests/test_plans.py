@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from trackledger.operators.ordering import Order, in_order
+from trackledger.operators.ranking import newest_and_others
 from trackledger.plans import backfill, catalog, feed_reports, staging
 from trackledger.settings import HOT_KEY_ROWS
 
@@ -29,6 +30,15 @@ def test_the_merge_cuts_both_sides_down_before_it_shuffles_each_once(plan_of):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_copies_of_one_record_are_cut_down_before_the_shuffle_and_rejects_are_all_kept(spark, capsys):
+    rows = spark.range(600, numPartitions=3).selectExpr("1 AS key", "id % 3 AS value", "id % 2 = 0 AS is_valid")
+    kept = newest_and_others(rows, ["key"], ["value"], F.col("is_valid"))
+    assert values(kept.where("is_valid")) == [(1, 2, True)]
+    assert values(kept.where("NOT is_valid")) == values(rows.where("NOT is_valid"))
+    kept.explain()
+    assert "1, Partial" in capsys.readouterr().out
+
+
 def test_a_history_takes_one_shuffle_however_many_windows_it_needs(plan_of):
     assert plan_of(backfill.backfill_tracking_all_attributes).count("Exchange") == 1
 

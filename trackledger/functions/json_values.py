@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.times import release_date_sql
 
-# The options of ``from_json`` that make it accept standard JSON only.
-STRICT_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# The first field of the struct that ``with_fields`` adds; it is always null there.
+SEAL_FIELD = "_seal: BIGINT"
+
+# These make ``from_json`` accept standard JSON only, and tell when a text does not fit its schema.
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'"
 
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _WHITE_SPACE = r"[ \t\r\n]*"
@@ -46,10 +49,22 @@ def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFra
     return sealed.withColumn(name, once(f"IF({intact}, variant_get({name}, '$[0]'), NULL)"))
 
 
+def with_fields(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add a struct of the given ``fields`` of ``text``, or null unless it is exactly one object that fits them.
+
+    This streams over the text once, which is faster than looking up many members in a variant. The hash stands on
+    both sides of the text here, so that the text cannot pass by closing the list and opening another.
+    """
+    seal = f"""'{{"_seal":', xxhash64({text}), '}}'"""
+    sealed = f"""concat('{{"row":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    parsed = f"from_json({sealed}, 'row ARRAY<STRUCT<{SEAL_FIELD}, {fields}>>, misfit STRING', map({_STRICT}))"
+    fits = f"{name}.misfit IS NULL AND {name}.row._seal = array(xxhash64({text}), NULL, xxhash64({text}))"
+    return rows.withColumn(name, F.expr(parsed)).withColumn(name, once(f"IF({fits}, get({name}.row, 1), NULL)"))
+
+
 def is_json(text: str) -> Column:
-    """Whether the text is exactly one JSON value. This is cheaper than parsing it into a variant."""
-    pair = f"from_json({_sealed(text)}, 'ARRAY<STRING>', map({STRICT_OPTIONS}))"
-    return F.expr(f"get({pair}, 1) <=> CAST(xxhash64({text}) AS STRING)")
+    """Whether the text is exactly one JSON value."""
+    return F.expr(f"get(from_json({_sealed(text)}, 'ARRAY<STRING>', map({_STRICT})), 1) <=> string(xxhash64({text}))")
 
 
 def _sealed(text: str) -> str:

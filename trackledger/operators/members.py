@@ -1,7 +1,7 @@
 """Reading many members of a JSON payload in one go.
 
 Nearly every payload has the expected shape, and one streaming pass reads the wanted members of these as text,
-several times faster than a variant is built and searched. That pass cannot cope with, say, a number in place of
+about twice as fast as a variant is built and searched. That pass cannot cope with, say, a number in place of
 an artist, nor tell an object from a text that looks like one. Only such payloads are also parsed as a variant.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import STRICT_OPTIONS, once, scalar_sql, with_document
+from trackledger.functions.json_values import SEAL_FIELD, scalar_sql, with_document, with_fields
 
 # Among texts that each stand between two line feeds, one that may have been an object, an array or a fraction.
 _IN_DOUBT = r'\n([{\[]|-?[0-9]++[.eE][-+.0-9eE]++\n|"-?Infinity)'
@@ -25,20 +25,13 @@ def with_members(rows: DataFrame, payload: str, paths: Sequence[str]) -> DataFra
     ``_given<n>`` tells whether the member is there and not null. ``_scalar<n>`` is its text if it is a string, a
     whole number or a boolean. A payload that is not exactly one JSON object has no members.
     """
-    shape = f"STRUCT<_seal: BIGINT, {_fields(paths)}>"
-    seal = f"""'{{"_seal":', xxhash64({payload}), '}}'"""
-    streamed = f"""from_json(concat('{{"row":[', {seal}, ',', {payload}, ',', {seal}, ']}}'),
-        'row ARRAY<{shape}>, misfit STRING', map({STRICT_OPTIONS}, 'columnNameOfCorruptRecord', 'misfit'))"""
-    fits = f"_texts.misfit IS NULL AND _texts.row._seal = array(xxhash64({payload}), NULL, xxhash64({payload}))"
+    fields = _fields(paths)
     texts = [field_sql(f"_texts.{path}") for path in paths]
-    in_doubt = rf"concat_ws('\n', '', {', '.join(texts)}, '') RLIKE r'{_IN_DOUBT}'"
-    quick = (
-        rows.withColumn("_texts", F.expr(streamed))
-        .withColumn("_texts", F.expr(f"IF({fits}, get(_texts.row, 1), NULL)"))
-        .withColumn("_texts", once(f"IF({in_doubt}, NULL, _texts)"))
-    )
-    settled = with_document(quick, f"IF(_texts IS NULL, {payload}, NULL)", "_document").withColumn(
-        "_texts", F.expr(f"coalesce(_texts, try_cast(_document AS {shape}))")
+    in_doubt = rf"_texts IS NULL OR concat_ws('\n', '', {', '.join(texts)}, '') RLIKE r'{_IN_DOUBT}'"
+    streamed = with_fields(rows, payload, fields, "_texts")
+    doubted = streamed.withColumn("_doubtful", F.expr(f"IF({in_doubt}, {payload}, NULL)"))
+    settled = with_document(doubted, "_doubtful", "_document").withColumn(
+        "_texts", F.expr(f"coalesce(_texts, try_cast(_document AS STRUCT<{SEAL_FIELD}, {fields}>))")
     )
     return settled.selectExpr(
         *rows.columns,

@@ -22,3 +22,17 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
 def newest(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the columns ``by``, with null lowest."""
     return top_per_key(rows, key, [F.desc(name) for name in by], 1).drop("place")
+
+
+def newest_and_others(rows: DataFrame, key: Sequence[str], by: Sequence[str], competes: Column) -> DataFrame:
+    """``newest`` of the rows for which ``competes`` holds, and all other rows, from a single pass over them.
+
+    Every other row is ranked only with rows of its own input task that tie with it, and so ranks first. Competing
+    rows never tie, so that copies of one row are cut down before the shuffle too.
+    """
+    marks = {
+        "_apart": F.when(~competes, F.struct(F.spark_partition_id(), *by)),
+        "_copy": F.when(competes, F.monotonically_increasing_id()),
+    }
+    window = Window.partitionBy(*key, "_apart").orderBy(*map(F.desc, by), "_copy")
+    return rows.withColumns(marks).withColumn("place", F.rank().over(window)).where("place = 1").drop("place", *marks)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import objects_sql, opens_object, typed, with_document
+from trackledger.functions.json_values import is_json, objects_sql, opens_object, typed, with_document, with_fields
 from trackledger.operators.ranking import newest
 from trackledger.operators.spreading import spread_if_narrow
 
@@ -18,10 +18,14 @@ REQUEST = ["run_at", "album_id"]
 # The members of an album's details that each of its tracks carries under "album".
 ALBUM_MEMBERS = ("id", "name", "release_date", "album_type")
 
+# A string that starts like an object, or a member that a track is about to inherit. Only variants can sort these
+# out, and they are several times slower to build and encode.
+_UNUSUAL_PAGE = r'"(\{|\\u007[bB]|album"|popularity")'
+
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Add the body as ``document``, which is null unless the response is usable: status 200 and one JSON object."""
-    hopeful = F.when((F.col("http_status") == 200) & opens_object("body"), F.col("body"))
+    hopeful = F.when(_may_be_usable(), F.col("body"))
     return with_document(spread_if_narrow(responses).withColumn("body", hopeful), "body")
 
 
@@ -52,9 +56,9 @@ def fetched_albums(release_pages: DataFrame, album_details: DataFrame, track_pag
     partitioning. An album that is listed and fetched in a loop thus costs no more than any other.
     """
     albums = listed_items(usable(release_pages)).where("album_id IS NOT NULL").select(*REQUEST).distinct()
-    for responses, name, value in ((album_details, "inherited", _inherited()), (track_pages, "tracks", _tracks())):
-        last = newest(usable(responses).withColumn(name, value), REQUEST, ["response_id"])
-        albums = albums.join(last.select(*REQUEST, name), REQUEST, "left")
+    details = usable(album_details).withColumn("inherited", _inherited())
+    for responses, name in ((details, "inherited"), (_with_tracks(track_pages), "tracks")):
+        albums = albums.join(newest(responses, REQUEST, ["response_id"]).select(*REQUEST, name), REQUEST, "left")
     return albums
 
 
@@ -78,17 +82,18 @@ def _inherited() -> Column:
     return F.to_json(members, {"ignoreNullFields": "false"})
 
 
-def _tracks() -> Column:
-    """Items are cut from the body as text. Encoding a variant is slow, and done only to drop inherited names."""
-    members = "variant_get(document, concat('$.items[', place, ']'), 'MAP<STRING, VARIANT>')"
-    own = f"to_json(map_filter({members}, (name, _) -> name NOT IN ('album', 'popularity')))"
-    items = objects_sql("document", "items", "album", "popularity")
-    texts = "coalesce(from_json(body, 'items ARRAY<STRING>').items, array())"
-    return F.expr(
-        f"""transform(zip_with({items}, {texts}, (item, text) -> struct(item, text)), (track, place) ->
-            CASE WHEN coalesce(track.item.album, track.item.popularity) IS NOT NULL THEN {own}
-                 WHEN track.item IS NOT NULL THEN track.text END)"""
-    )
+def _with_tracks(track_pages: DataFrame) -> DataFrame:
+    """The usable pages with their ``tracks``, cut from the body as text unless the page is unusual."""
+    as_text = "transform(page.items, item -> IF(startswith(item, '{'), item, NULL))"
+    as_variants = """transform(try_cast(try_parse_json(body):items AS ARRAY<MAP<STRING, VARIANT>>),
+        item -> to_json(map_filter(item, (name, _) -> name NOT IN ('album', 'popularity'))))"""
+    tracks = F.expr(f"coalesce(IF(body RLIKE r'{_UNUSUAL_PAGE}', {as_variants}, {as_text}), array())")
+    pages = with_fields(spread_if_narrow(track_pages).where(_may_be_usable()), "body", "items: ARRAY<STRING>", "page")
+    return pages.where(F.isnotnull("page") | is_json("body")).withColumn("tracks", tracks)
+
+
+def _may_be_usable() -> Column:
+    return (F.col("http_status") == 200) & opens_object("body")
 
 
 def _popularity_sql(details: str) -> str:

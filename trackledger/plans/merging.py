@@ -18,7 +18,7 @@ from trackledger.functions.hashing import row_hash
 from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, TRACKED, VALIDITY, Attribute
 from trackledger.operators.merge import close_versions, plan_changes, stamped
 from trackledger.operators.numbering import number_stored_rows
-from trackledger.operators.ranking import newest
+from trackledger.operators.ranking import newest, newest_and_others
 from trackledger.operators.records import flatten_payloads, rejected, valid
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
@@ -56,14 +56,6 @@ class MergeCounts(NamedTuple):
     quarantined: int = 0
 
 
-class _MergePlan(NamedTuple):
-    """The stale records and the versions to add, each None if there are none, and whether the batch is small."""
-
-    stale: DataFrame | None
-    versions: DataFrame | None
-    is_small: bool
-
-
 def create_tables(warehouse: Warehouse) -> None:
     """Declare the tables of the daily job. Those that exist keep their rows."""
     with warehouse.change() as change:
@@ -94,45 +86,51 @@ def flatten_for_dimension(state: Snapshot, staged: DataFrame) -> DataFrame:
 def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Selection) -> MergeCounts:
     """Merge a batch into the dimension, set its invalid and stale records aside, and log its files as merged.
 
-    Six narrow columns of the dimension are read to classify the records, and only its flagged rows are written
-    again: closed history stays in the files that it is in. The batch is read once for the changes and once for
-    the rejects, which costs no more than caching it would.
+    The payloads are parsed once, in a pass that keeps the selected records and the invalid ones.
     """
-    records = flatten_for_dimension(change, batch.rows)
-    sightings = selected(records, selection).withColumnRenamed("loaded_at", START)
+    is_valid = F.isnull("fault")
+    records = newest_and_others(flatten_for_dimension(change, batch.rows).drop("bad_casts"), *selection, is_valid)
+    sifted = records.withColumns({"is_valid": is_valid, "raw_track_data": F.when(~is_valid, F.col("raw_track_data"))})
     with Scratch(change.spark) as scratch:
-        plan, quarantined = together(
+        (fit, unfit), *_ = together(
             change.spark,
-            lambda: _plan_merge(change, sightings, scratch),
-            lambda: change.append(QUARANTINE, rejected(records)),
+            lambda: scratch.keep_apart(sifted, "is_valid"),
+            lambda: change.last_key(TRACK_DIM),
         )
-        added, stale, _ = together(
+        (added, stale), quarantined, _ = together(
             change.spark,
-            lambda: 0 if plan.versions is None else _add_versions(change, plan, run_time),
-            lambda: 0 if plan.stale is None else _set_aside(change, plan.stale),
+            lambda: (0, 0) if fit is None else _apply(change, fit, scratch, run_time),
+            lambda: 0 if unfit is None else change.append(QUARANTINE, rejected(unfit)),
             lambda: log_step(change, "merge", batch.files.distinct(), run_time),
         )
     return MergeCounts(added, stale, quarantined)
 
 
-def _plan_merge(change: Change, sightings: DataFrame, scratch: Scratch) -> _MergePlan:
-    """Compare sightings with the dimension. If they are few and it is large, their ids filter it as it is read."""
-    dimension, is_small = change.read(TRACK_DIM), False
-    limit = BROADCAST_KEYS.of(change.spark)
-    if change.last_key(TRACK_DIM) > limit:
-        sightings = scratch.keep(sightings)
-        is_small = sightings.count() <= limit
+def _apply(change: Change, records: DataFrame, scratch: Scratch, run_time: datetime) -> list[int]:
+    """Add the versions that stored ``records`` call for; returns how many, and how many records were stale.
+
+    Six narrow columns of the dimension are read to classify the records, and only its flagged rows are written
+    again. If the records are few, their ids are broadcast and no row of another track is shuffled.
+    """
+    sightings = records.drop("raw_track_data", "fault").withColumnRenamed("loaded_at", START)
+    is_small = sightings.count() <= BROADCAST_KEYS.of(change.spark)
+    dimension = change.read(TRACK_DIM)
     if is_small:
         dimension = dimension.join(F.broadcast(sightings.select("track_id")), "track_id", "left_semi")
-    return _MergePlan(*scratch.keep_apart(plan_changes(sightings, dimension), "is_stale"), is_small)
+    stale, versions = scratch.keep_apart(plan_changes(sightings, dimension), "is_stale")
+    return together(
+        change.spark,
+        lambda: 0 if versions is None else _add_versions(change, versions, is_small, run_time),
+        lambda: 0 if stale is None else _set_aside(change, stale),
+    )
 
 
-def _add_versions(change: Change, plan: _MergePlan, run_time: datetime) -> int:
+def _add_versions(change: Change, versions: DataFrame, is_small: bool, run_time: datetime) -> int:
     last_key = change.last_key(TRACK_DIM)
-    added = stamped(number_stored_rows(plan.versions, "track_sk", last_key), run_time).drop("file_path")
-    starts = plan.versions.select("track_id", START)
+    added = stamped(number_stored_rows(versions, "track_sk", last_key), run_time).drop("file_path")
+    starts = versions.select("track_id", START)
     flagged = change.read(TRACK_DIM, partitions=["true"])
-    closed = close_versions(flagged, F.broadcast(starts) if plan.is_small else starts, run_time)
+    closed = close_versions(flagged, F.broadcast(starts) if is_small else starts, run_time)
     change.rewrite(TRACK_DIM, closed, partitions=["true"], added=added)
     return change.last_key(TRACK_DIM) - last_key
 
