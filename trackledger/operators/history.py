@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.model import END, FLAG, START, VERSION
-from trackledger.operators.ordering import Order, split_hot_keys
+from trackledger.operators.ordering import Order, in_order, split_hot_keys
 from trackledger.operators.ranking import newest
+from trackledger.sources.scratch import materialize
 
 
 def version_number(number: str, sql_type: str = "smallint") -> Column:
@@ -32,17 +34,16 @@ def build_history(
     version, and so does each that differs from the one before in a ``tracked`` column; null equals null.
 
     Most keys take one shuffle and one sort. Hot keys (see ``split_hot_keys``, also for ``source``) are first cut to
-    one row per time, and then go through sliced windows.
+    one row per time; those that are still hot then go through sliced windows.
     """
     order = Order(key, [START])
+    versions = partial(_versions, tracked=tracked, version_type=version_type)
     usual, hot = split_hot_keys(rows.withColumnRenamed(time, START), key, source)
     ranked = Order(key, [START, *tie_break]).scan(usual, following=[START])
-    sightings = ranked.where(_differs("following", [START])).drop("following", "place")
-    history = _versions(sightings, order, tracked, version_type)
+    history = versions(ranked.where(_differs("following", [START])).drop("following", "place"), order)
     if hot is None:
         return history
-    hot_sightings = newest(hot, [*key, START], tie_break)
-    return history.unionByName(_versions(hot_sightings, order.sliced(), tracked, version_type))
+    return history.unionByName(in_order(materialize(newest(hot, [*key, START], tie_break)), order, versions))
 
 
 def build_run_history(

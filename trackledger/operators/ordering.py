@@ -100,7 +100,7 @@ def split_hot_keys(
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sampled = (rows if source is None else source).select(*key).sample(fraction, seed=0)
+    sampled = (rows if source is None else source).select(*key).dropna().sample(fraction, seed=0)
     hot = sampled.groupBy(*key).count().where(F.col("count") > limit * fraction).drop("count")
     if hot.isEmpty():
         return rows, None
