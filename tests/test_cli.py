@@ -40,7 +40,19 @@ def test_an_unknown_parameter_is_refused_with_the_known_ones(spark):
 def test_a_job_can_be_rehearsed_on_an_export_of_the_live_state(spark, warehouse, landing, tmp_path):
     export = str(tmp_path / "export")
     land(landing, first=(day(1), payload("t1"), "", payload("t2")))
+    cli.main(["create", warehouse.folder.location])
     cli.main(["export", warehouse.folder.location, "--landing", landing.folder.location, "--export", export])
     assert values(cli.reports()["file_load_report"](spark, export), "load_time", "line_count") == [(day(1), 3)]
     assert values(cli.reports()["resume_after_stopped_run"](spark, export), "track_id") == [("t1",), ("t2",)]
-    assert warehouse.version() == 0
+    assert warehouse.version() == 1
+
+
+def test_mistyped_folders_and_states_are_refused(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["merge", warehouse])
+    cli.main(["create", warehouse])
+    with pytest.raises(SystemExit, match="no landing folder"):
+        cli.main(["load", warehouse, "--landing", str(tmp_path / "elsewhere")])
+    with pytest.raises(ValueError, match="states are 1 to 1"):
+        cli.main(["restore", warehouse, "--version", "0"])

@@ -17,6 +17,7 @@ from trackledger.functions.times import utc_now
 from trackledger.plans import backfill, extraction, loading, maintenance, merging, rewriting, staging
 from trackledger.session import build_session
 from trackledger.sources.exports import adopt, read_table, write_export
+from trackledger.sources.filesystem import Folder
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.warehouse import Warehouse
 from trackledger.streaming import files
@@ -118,12 +119,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.command]
+    job, warehouse = JOBS[arguments.command], Warehouse(spark, arguments.warehouse)
+    # A mistyped folder would otherwise look like a day on which there was nothing to do.
+    if not warehouse.version() and job not in (merging.create_tables, adopt):
+        raise SystemExit(f"{arguments.warehouse} is no warehouse; start one with create or adopt")
+    if "landing" in arguments and job is not extraction.run_daily and not Folder(spark, arguments.landing).exists():
+        raise SystemExit(f"there is no landing folder {arguments.landing}")
     given = {name: text for name, text in vars(arguments).items() if name in _OPTIONS and text is not None}
     parameters = {name: _OPTIONS[name].read(spark, text) for name, text in given.items()}
     if "run_time" in inspect.signature(job).parameters:
         parameters["run_time"] = utc_now()
-    outcome = job(Warehouse(spark, arguments.warehouse), **parameters)
+    outcome = job(warehouse, **parameters)
     if isinstance(outcome, DataFrame):
         print(outcome.count())
     elif isinstance(outcome, list):

@@ -17,7 +17,7 @@ from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, MergeCoun
 from trackledger.sources.exports import read_table, scratch_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder, run_file_path
 from trackledger.sources.scratch import cached
-from trackledger.sources.warehouse import Warehouse
+from trackledger.sources.warehouse import Snapshot, Warehouse
 from trackledger.tables import (
     ALBUM_DETAILS,
     ALBUM_TRACK_PAGES,
@@ -83,20 +83,31 @@ def run_daily(warehouse: Warehouse, landing: LandingFolder, responses: Responses
     A run's records are loaded as of its start. A run without tracks lands no file, and what earlier runs left
     behind is worked off all the same. An error in any stage ends the job before the dimension changes.
     """
-    file_path = run_file_path(with_fraction=True)
-    merged = passed(warehouse.read(LOAD_LOG), "merge").select("file_path")
-    open_runs = responses.release_pages.join(merged, file_path == merged.file_path, "left_anti")
-    records = enriched_records(fetched_albums(open_runs, responses.album_details, responses.track_pages))
-    lines = records.withColumn("file_path", file_path)
+    records = enriched_records(fetched_albums(*_of_unmerged_runs(warehouse.snapshot(), responses)))
+    lines = records.withColumn("file_path", run_file_path(with_fraction=True))
     landed = landing.write(lines.selectExpr("file_path", "run_at AS landed_at", "raw_track_data AS line_text"))
     if landed:
-        with warehouse.change() as change:
-            files = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(landed)).alias("file_path"))
-            log_step(change, "land", files, run_time)
+        _log_landed(warehouse, landed, run_time)
     staged = load_files(warehouse, landing, run_time)
     return RunCounts(len(landed), staged, merge_staging(warehouse, run_time, RUN_BY_RUN))
 
 
+def _of_unmerged_runs(state: Snapshot, responses: Responses) -> Responses:
+    """The runs are named one by one in a filter, so that the scans skip the responses of all the others."""
+    if not state.has_files(LOAD_LOG):
+        return responses
+    runs = responses.release_pages.select("run_at", run_file_path(with_fraction=True).alias("file_path")).distinct()
+    unmerged = runs.join(passed(state.read(LOAD_LOG), "merge"), "file_path", "left_anti")
+    starts = [at(run.run_at) for run in unmerged.collect()]
+    return Responses(*(table.where(F.col("run_at").isin(starts)) for table in responses))
+
+
+def _log_landed(warehouse: Warehouse, file_paths: list[str], run_time: datetime) -> None:
+    files = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(file_paths)).alias("file_path"))
+    with warehouse.change() as change:
+        log_step(change, "land", files, run_time)
+
+
 def extract_enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the records of an export's responses; returns their main members, valid or not."""
     warehouse = scratch_warehouse(spark)
