@@ -37,7 +37,14 @@ def test_plain_files_of_other_programs_are_read_with_their_modification_time(spa
     assert lines == [("raw/tracks/x+y z.jsonl", day(3), text) for text in ("", "1\r", "2")]
 
 
-@pytest.mark.parametrize("file_path", ["../out.jsonl", "/raw/a.jsonl", "raw/_hidden.jsonl", "raw/a.txt"])
+def test_unusual_names_come_back_as_they_were_landed(spark, landing):
+    names = ["raw/a.jsonl#2", "raw/A.JSONL ", "raw/b|c?*.jsonl", "times/07:00.jsonl", "d=1/%41+{é}"]
+    landing.write(frame(spark, LANDED_LINES, [{"file_path": n, "line_text": n, "landed_at": day(1)} for n in names]))
+    assert landing.files() == sorted(names)
+    assert values(landing.read(landing.files())) == [(name, day(1), name) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("file_path", ["../out.jsonl", "/raw/a.jsonl", "raw/_hidden.jsonl", "raw/part-1.jsonl", "a:*"])
 def test_names_that_readers_would_not_find_are_refused(spark, landing, file_path):
     with pytest.raises(ValueError, match="not a valid name"):
         landing.write(frame(spark, LANDED_LINES, [{"file_path": file_path, "line_text": "1", "landed_at": day(1)}]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import opens_object, with_document
+from trackledger.operators.spreading import spread_if_narrow
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Each pattern matches from the end of its last match up to the next value to blank, so it never starts inside a text.
@@ -37,7 +38,7 @@ def member_inventory(rows: DataFrame, payload: str, time: str) -> DataFrame:
         return list(found)
 
     walk = F.udf(paths_and_types, "array<struct<member_path:string,json_type:string>>", useArrow=True)
-    objects = with_document(rows.where(opens_object(payload)), payload).where("document IS NOT NULL")
+    objects = with_document(spread_if_narrow(rows).where(opens_object(payload)), payload).where("document IS NOT NULL")
     shape = F.regexp_replace(F.regexp_replace(payload, _NEXT_TEXT_VALUE, '$1""'), _NEXT_NUMBER, "$1 0")
     return (
         objects.groupBy(shape.alias("shape"))

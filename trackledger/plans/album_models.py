@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
@@ -82,28 +82,35 @@ def popularity_curve_segments(spark: SparkSession, data_dir: str, segments: int
 
 
 def popularity_curves(dimension: DataFrame) -> DataFrame:
-    """Per album, its last known popularity at each age of ``CURVE_DAYS``, as a share of the highest of these.
-
-    Ages before its first sighting take that sighting's value, and the last age stands for all later ones too.
-    """
+    """Per album, its popularity at each age of ``CURVE_DAYS``, as a share of the highest of these."""
     stretch = " + ".join(f"int(age > {day})" for day in CURVE_DAYS[:-1])
-    sighting = f"struct({START}, track_sk, popularity)"
-    levels = ", ".join(
-        f"coalesce(max(IF(stretch <= {place}, {sighting}, NULL)), min({sighting})).popularity"
-        for place in range(len(CURVE_DAYS))
-    )
     albums = (
         dimension.withColumn("age", F.datediff(F.col(START).cast("date"), "album_release_date"))
         .where("album_id IS NOT NULL AND popularity >= 0 AND age >= 0")
-        .withColumn("stretch", F.expr(stretch))
         .groupBy("album_id")
-        .agg(F.expr(f"array({levels}) AS levels"), F.expr("bit_count(bit_or(1 << stretch)) AS seen_stretches"))
+        .agg(
+            F.array(*map(_level_at, CURVE_DAYS)).alias("levels"),
+            F.expr(f"bit_count(bit_or(1 << ({stretch}))) AS seen_stretches"),
+        )
     )
     return albums.withColumn("peak_popularity", F.array_max("levels")).selectExpr(
         "* EXCEPT (levels)", "transform(levels, level -> coalesce(try_divide(level, peak_popularity), 1)) AS curve"
     )
 
 
+def _level_at(day: int) -> Column:
+    """The popularity between the versions on either side of an age, or that of the nearest if there is only one.
+
+    A version starts when a change is noticed, which may be long after it happened. Holding the old value until then
+    would make every rarely fetched album look like a slow riser, so the level moves with the logarithm of the age.
+    """
+    before = f"max(IF(age <= {day}, struct(age, track_sk, popularity), NULL))"
+    after = f"min(IF(age > {day}, struct(age, track_sk, popularity), NULL))"
+    progress = f"(log1p({day}) - log1p({before}.age)) / (log1p({after}.age) - log1p({before}.age))"
+    between = f"{before}.popularity + ({after}.popularity - {before}.popularity) * {progress}"
+    return F.expr(f"coalesce({between}, {before}.popularity, {after}.popularity)")
+
+
 def shape_name(curve: Sequence[float]) -> str:
     """What to call a curve that is read at ``CURVE_DAYS``."""
     peak = max(curve)

@@ -17,6 +17,7 @@ from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order
 from trackledger.operators.records import flatten_records, record_json, rejected, valid
 from trackledger.operators.responses import album_popularity, usable
+from trackledger.operators.spreading import spread_if_narrow
 from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, tracked_attributes
 from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
@@ -137,7 +138,8 @@ def artist_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each user's event type and JSON property ``k``: a feed whose times are not bound to runs."""
     events = read_table(spark, data_dir, EVENTS).where("user_id IS NOT NULL AND ts IS NOT NULL")
-    states = with_document(events, "props").withColumn("k", typed("document:k", "int")).drop("document", "props")
+    parsed = with_document(spread_if_narrow(events), "props")
+    states = parsed.withColumn("k", typed("document:k", "int")).drop("document", "props")
     state = ["event_type", "k"]
     history = build_history(states, ["user_id"], "ts", state, ["event_id", *state], version_type="int", source=events)
     return history.select("user_id", *state, *VALIDITY)

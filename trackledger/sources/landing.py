@@ -1,6 +1,6 @@
 """The landing folder: one JSON-lines file per run, kept exactly as it was fetched.
 
-A landed file is either a plain file that some other program put there, or a folder of part files that Spark
+A landed file is either a ``.jsonl`` file that some other program put there, or a folder of part files that Spark
 wrote, so that a run of any size is written and read by many tasks::
 
     raw/tracks/tracks_20240701_070007.jsonl
@@ -76,14 +76,15 @@ class LandingFolder:
 
     def files(self, prefix: str = "") -> list[str]:
         """The paths of the landed files that start with ``prefix``. Folders that cannot match are not listed."""
-        return sorted(self._walk("", prefix))
+        return sorted({path for path in self._walk("", prefix) if path and path.startswith(prefix)})
 
     def _walk(self, parent: str, prefix: str) -> Iterator[str]:
         for entry in self.folder.entries(parent):
             path = parent + entry.name
-            if entry.name.endswith(FILE_SUFFIX):
-                if path.startswith(prefix):
-                    yield path
+            if entry.name.startswith((_PART, f"{_STAMP}=")):
+                yield parent.removesuffix("/")
+            elif entry.name.endswith(FILE_SUFFIX):
+                yield path
             elif entry.is_folder and (path.startswith(prefix) or prefix.startswith(f"{path}/")):
                 yield from self._walk(f"{path}/", prefix)
 
@@ -96,7 +97,8 @@ class LandingFolder:
         """The lines of all present and future files. A micro-batch takes all that are new, so it cuts none."""
         self.folder.create()
         text = self.spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE).text(self.folder.location)
-        return self._with_lineage(text).where(F.col("file_path").endswith(FILE_SUFFIX))
+        name = F.col("_metadata.file_name")
+        return self._with_lineage(text.where(name.endswith(FILE_SUFFIX) | name.startswith(_PART)))
 
     def _with_lineage(self, text: DataFrame) -> DataFrame:
         """Read file and time from each line's location. This runs for every line, so it avoids regular expressions."""
@@ -115,7 +117,9 @@ class LandingFolder:
 
 def _checked(file_path: str) -> str:
     """Refuse names that would leave the landing folder or that its readers would not find."""
-    steps = file_path.split("/")
-    if not file_path.endswith(FILE_SUFFIX) or any(not step or step.startswith((".", "_", _PART)) for step in steps):
+    is_hidden = any(not step or step.startswith((".", "_", _PART, f"{_STAMP}=")) for step in file_path.split("/"))
+    # Hadoop cannot match a pattern, even a literal one, against a name with a colon.
+    is_unmatchable = ":" in file_path and literal_pattern(file_path) != file_path
+    if is_hidden or is_unmatchable:
         raise ValueError(f"{file_path!r} is not a valid name for a landed file")
     return file_path
