@@ -57,8 +57,8 @@ def test_scans_read_only_the_nested_fields_that_are_used(plan_of):
     assert "popularity:int,album:struct<id:string>>" in plan_of(feed_reports.weekly_popularity_movers)
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_and_scanned_right(spark, as_if_large, configure):
-    configure({HOT_KEY_ROWS.name: "1000"})
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_and_scanned_right(spark, configure):
+    configure({HOT_KEY_ROWS.name: "1000", "spark.sql.shuffle.partitions": "32"})
     rows = spark.range(30000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id", "hash(id) AS value")
     order = Order(["key"], ["id"])
 
@@ -67,4 +67,4 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_and_scanned_right(s
 
     split = in_order(rows, order, lambda *part: scan(*part).withColumn("task", F.spark_partition_id()))
     assert values(split.drop("task")) == values(scan(rows, order))
-    assert max(values(split.where("key = -1").groupBy("task").count(), "count")) <= (5500,)
+    assert max(values(split.where("key = -1").groupBy("task").count(), "count")) <= (4000,)

@@ -50,6 +50,7 @@ def test_earlier_states_stay_readable_and_can_be_restored(spark, warehouse):
     assert values(first) == values(warehouse.snapshot(1).read(SONGS)) == [(1, "a", 1)]
     warehouse.restore(1)
     assert (warehouse.version(), values(warehouse.read(SONGS))) == (3, [(1, "a", 1)])
+    assert warehouse.begin().last_key(SONGS) == 2
 
 
 def test_obsolete_folders_are_those_that_no_kept_state_reads(spark, warehouse):

@@ -38,7 +38,7 @@ def build_history(
     """
     order = Order(key, [START])
     versions = partial(_versions, tracked=tracked, version_type=version_type)
-    usual, hot = split_hot_keys(rows.withColumnRenamed(time, START), key, source)
+    usual, hot, _ = split_hot_keys(rows.withColumnRenamed(time, START), key, source)
     ranked = Order(key, [START, *tie_break]).scan(usual, following=[START])
     history = versions(ranked.where(_differs("following", [START])).drop("following", "place"), order)
     if hot is None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from trackledger.settings import HOT_KEY_ROWS
 from trackledger.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_HOT_KEY = 500
+# Slices are a fraction of what a task can take, because hashing deals several of them to some tasks.
+_SLICES_PER_FULL_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,13 @@ class Order:
             added[f"highest_{name}"] = F.max(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
         return rows.withColumns(added)
 
-    def sliced(self) -> Order:
-        """The same order, with a scan that spreads every key over many tasks."""
-        return _SlicedOrder(self.key, self.by)
-
 
+@dataclass(frozen=True)
 class _SlicedOrder(Order):
+    """An order whose scan spreads the rows, of however few keys, over ``tasks`` tasks."""
+
+    tasks: int
+
     def scan(
         self,
         rows: DataFrame,
@@ -62,7 +66,8 @@ class _SlicedOrder(Order):
         highest: Sequence[str] = (),
     ) -> DataFrame:
         # Each written file is a slice. Being stored, the slices stay the same if a task has to run again.
-        sliced = materialize(rows.orderBy(*self.key, *self.by)).withColumn("_slice", F.xxhash64("_metadata.file_name"))
+        ordered = rows.repartitionByRange(self.tasks, *self.key, *self.by).sortWithinPartitions(*self.key, *self.by)
+        sliced = materialize(ordered).withColumn("_slice", F.xxhash64("_metadata.file_name"))
         slice_key = [*self.key, "_slice"]
         position = F.struct(*self.by)
         slices = Window.partitionBy(*self.key).orderBy(F.min(position))
@@ -83,38 +88,47 @@ class _SlicedOrder(Order):
         summaries = sliced.groupBy(*slice_key).agg(*(value.alias(f"_beyond_{name}") for name, value in beyond.items()))
         return (
             Order(slice_key, self.by)
-            .scan(sliced, previous, following, highest)
+            .scan(sliced.repartition(self.tasks, *slice_key), previous, following, highest)
             .join(summaries, slice_key)
             .withColumns({name: F.expr(sql) for name, sql in joined.items()})
             .drop("_slice", *(f"_beyond_{name}" for name in beyond))
         )
 
 
-def split_hot_keys(
-    rows: DataFrame, key: Sequence[str], source: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that one task can take, and those of the hot keys, or None if there are none.
+class KeySplit(NamedTuple):
+    """The rows of the keys that one task can take, those of the hot keys if any, and how many tasks these need."""
+
+    usual: DataFrame
+    hot: DataFrame | None = None
+    hot_tasks: int = 0
+
+
+def split_hot_keys(rows: DataFrame, key: Sequence[str], source: DataFrame | None = None) -> KeySplit:
+    """Set the rows of hot keys apart.
 
     Hot keys are found in a sample, which only decides the way that a key takes. It is drawn from ``source`` if
     ``rows`` are costly to compute and come from a table that has the same keys.
     """
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sampled = (rows if source is None else source).select(*key).dropna().sample(fraction, seed=0)
-    hot = sampled.groupBy(*key).count().where(F.col("count") > limit * fraction).drop("count")
-    if hot.isEmpty():
-        return rows, None
-    hot = materialize(hot)
-    return rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi")
+    hot = sampled.groupBy(*key).agg((F.count("*") / (limit * fraction)).alias("full_tasks")).where("full_tasks > 1")
+    full_tasks = hot.agg(F.sum("full_tasks")).first()[0]
+    if not full_tasks:
+        return KeySplit(rows)
+    hot = materialize(hot.select(*key))
+    tasks = min(int(full_tasks * _SLICES_PER_FULL_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return KeySplit(rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi"), tasks)
 
 
 def in_order(
     rows: DataFrame, order: Order, step: Callable[[DataFrame, Order], DataFrame], source: DataFrame | None = None
 ) -> DataFrame:
     """Run ``step``, which works key by key through ``Order.scan``, so that no key overloads a task."""
-    usual, hot = split_hot_keys(rows, order.key, source)
+    usual, hot, tasks = split_hot_keys(rows, order.key, source)
     result = step(usual, order)
-    return result if hot is None else result.unionByName(step(hot, order.sliced()))
+    return result if hot is None else result.unionByName(step(hot, _SlicedOrder(order.key, order.by, tasks)))
 
 
 def with_neighbours(

@@ -50,6 +50,11 @@ class Folder:
         found = (Entry(item.getPath().getName(), item.isDirectory()) for item in self._fs.listStatus(self._path(path)))
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others from the JVM."""
+        matches = self._fs.globStatus(self._path_class(f"{literal_pattern(self.location)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
