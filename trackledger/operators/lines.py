@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import is_blank, is_json
+from trackledger.operators.spreading import broadcast_if_few
 
 
 def is_broken(line: str = "line_text") -> Column:
@@ -31,6 +32,6 @@ def staged_rows(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines that are not blank, of the files that are not skipped, as rows of the staging table."""
     return (
         lines.where(~is_blank("line_text"))
-        .join(verdicts.where("NOT is_skipped"), "file_path")
+        .join(broadcast_if_few(verdicts.where("NOT is_skipped")), "file_path")
         .selectExpr("line_text AS raw_track_data", "file_path", "loaded_at")
     )

@@ -1,14 +1,26 @@
-"""Using all cores on a small input that is costly per row."""
+"""Choosing, from its size, how a DataFrame gets to the tasks that need it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BYTES_PER_TASK = 1 << 17
 # Below the first size a shuffle costs more than it saves; above the second, the scan has row groups to split at.
 _LEAST_BYTES = 4 * _BYTES_PER_TASK
 _MOST_BYTES = 1 << 28
 
+_MOST_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a narrow table of files or runs, and have it broadcast unless it is unexpectedly long.
+
+    The planner takes such a summary to be as large as what it was made from, and would shuffle the other side of
+    the join by file or run, of which one may hold much of the data.
+    """
+    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows
+
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to more tasks if they come from far fewer files than there are cores.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import seconds_between
-from trackledger.operators.series import every_day
 from trackledger.operators.ranking import top_per_key
+from trackledger.operators.series import every_day
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.sources.exports import read_table, scratch_warehouse
 from trackledger.sources.scratch import materialize
 from trackledger.tables import TRACK_RECORDS, Table
@@ -62,7 +63,7 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("late_after_no", F.min("first_no").over(later_runs))
     )
     late = (
-        records.join(overtaken, "run_at")
+        records.join(broadcast_if_few(overtaken), "run_at")
         .where("record_no > late_after_no")
         .groupBy("run_at")
         .agg(F.count("*").alias("late_count"), F.count_distinct("id").alias("late_tracks"))

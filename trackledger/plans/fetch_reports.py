@@ -13,6 +13,7 @@ from trackledger.functions.json_values import objects_sql, typed, typed_sql
 from trackledger.model import START
 from trackledger.operators.ranking import newest, top_per_key
 from trackledger.operators.responses import REQUEST, listed_items, parsed, usable
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.operators.temporal import current_rows
 from trackledger.sources.exports import read_table
 from trackledger.sources.scratch import materialize
@@ -124,7 +125,7 @@ def tracks_dropped_from_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 def album_listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of consecutive runs in which each album was listed. Runs without a usable page do not count."""
     listings = materialize(listed_items(usable(read_table(spark, data_dir, RELEASE_PAGES))).select(*REQUEST).distinct())
-    runs = materialize(
+    runs = broadcast_if_few(
         listings.select("run_at")
         .distinct()
         .selectExpr("run_at", "row_number() OVER (ORDER BY run_at DESC) - 1 AS later_runs")

@@ -13,6 +13,7 @@ from trackledger.functions.times import utc_now
 from trackledger.model import ATTRIBUTE_NAMES
 from trackledger.operators.lines import file_verdicts, line_findings, staged_rows
 from trackledger.operators.records import flatten_payloads, valid
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.plans.load_log import log_step, passed
 from trackledger.session import together
 from trackledger.sources.exports import read_table, restored_landing, scratch_warehouse
@@ -96,7 +97,7 @@ def clear_consumed(warehouse: Warehouse) -> None:
     """Drop the staged rows whose file was merged after they were loaded, and keep all that still wait."""
     with warehouse.change() as change:
         merges = passed(change.read(LOAD_LOG), "merge").selectExpr("file_path AS merged_path", "logged_at")
-        last_merges = merges.groupBy("merged_path").agg(F.max("logged_at").alias("merged_at"))
+        last_merges = broadcast_if_few(merges.groupBy("merged_path").agg(F.max("logged_at").alias("merged_at")))
         consumed = F.expr("file_path = merged_path AND loaded_at <= merged_at")
         staged = change.read(TRACKS_STAGING)
         if not staged.join(last_merges, consumed, "left_semi").isEmpty():

@@ -20,6 +20,7 @@ from trackledger.operators.merge import close_versions, plan_changes, stamped
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ranking import newest, newest_and_others
 from trackledger.operators.records import flatten_payloads, rejected, valid
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
 from trackledger.session import together
@@ -168,7 +169,7 @@ def resume(warehouse: Warehouse, landing: LandingFolder, run_time: datetime) ->
     Unmerged files are read even if they are staged already, because one may have been overwritten since.
     """
     with warehouse.change() as change:
-        merged = passed(change.read(LOAD_LOG), "merge").select("file_path")
+        merged = broadcast_if_few(passed(change.read(LOAD_LOG), "merge").select("file_path"))
         staged = Batch.staged(change.read(TRACKS_STAGING).join(merged, "file_path", "left_anti"))
         counts = admit_lines(
             change,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackledger.functions.times import utc_now
 from trackledger.model import START
 from trackledger.operators.records import flatten_payloads, valid
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.operators.temporal import current_rows
 from trackledger.plans.loading import admit_lines, loaded_files, stage_lines
 from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, flatten_for_dimension, merge_batch
@@ -57,7 +58,7 @@ def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
 
 def _unloaded(change: Change, lines: DataFrame) -> DataFrame:
     """Leave out files that are new to the stream only: another job loaded them, or they were landed again."""
-    return lines.join(loaded_files(change), "file_path", "left_anti")
+    return lines.join(broadcast_if_few(loaded_files(change)), "file_path", "left_anti")
 
 
 def flag_staged_changes(warehouse: Warehouse, staged: DataFrame) -> None:
