@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import TIMES, awkward_tables
-from tests.support import assert_matches_sql, day, values, write_export
+from tests.support import assert_matches_sql, day, record, values, write_export
 from trackledger.model import START
 from trackledger.plans.album_models import ALBUM_TYPES, CURVE_DAYS, infer_album_type, popularity_curve_segments
 from trackledger.plans.common_sql import RECORDS, SIGHTINGS, last_of
@@ -57,6 +57,43 @@ def test_with_nothing_to_learn_from_there_are_predictions_all_the_same(spark, aw
     assert set(values(scored, SCORED[model][0])) == {(True,)}
 
 
+def planted_records(july_type=None):
+    """Albums of three sizes that appear from May to July. Every other one climbs while young; the rest never change."""
+    rows = []
+    for number in range(48):
+        released = day(1, month=5) + timedelta(number * 3 // 2)
+        album_type, tracks, leads = [("single", 1, 1), ("album", 6, 1), ("compilation", 6, 6)][number % 3]
+        album = {
+            "id": f"a{number}",
+            "release_date": f"{released:%Y-%m-%d}" if number % 7 else None,
+            "album_type": (released.month == 7 and july_type) or album_type.upper(),
+        }
+        for age, level in {0: 10, 2: 22, 5: 33, 9: 39}.items():
+            for track in range(tracks):
+                members = {"album": album, "artists": [{"id": f"r{track % leads}"}, None]}
+                fetched = record(f"t{number}-{track}", popularity=level if number % 2 else 3, **members)
+                rows.append({"run_at": released + timedelta(age), **fetched})
+    odd = [{**rows[-1], **members} for members in ({"id": None}, {"album": None}, {"popularity": None}, {})]
+    return [{"record_no": number, **row} for number, row in enumerate(rows + odd)]
+
+
+def test_planted_patterns_are_found_in_the_held_out_runs(spark, tmp_path):
+    planted = write_export(tmp_path, track_records=planted_records())
+    chances = values(predict_track_change(spark, planted), "changed", "change_probability")
+    assert max(chance for changed, chance in chances if not changed) < min(c for changed, c in chances if changed)
+
+    errors = (f"sum(pow({name}_popularity - popularity, 2))" for name in ("predicted", "previous"))
+    ((forecast, previous),) = values(predict_album_popularity(spark, planted), *errors)
+    assert forecast < 0.6 * previous
+
+
+def test_album_types_are_inferred_without_looking_at_the_held_out_ones(spark, tmp_path):
+    typed = infer_album_type(spark, write_export(tmp_path / "typed", track_records=planted_records()))
+    mistyped = infer_album_type(spark, write_export(tmp_path / "mistyped", track_records=planted_records("single")))
+    assert set(values(typed, "known_type", "predicted_type")) == {(name, name) for name in ALBUM_TYPES}
+    assert values(mistyped, "album_id", "predicted_type") == values(typed, "album_id", "predicted_type")
+
+
 # In the smaller sample, four fetches of one album make up a fifth of the scored rows.
 @pytest.mark.parametrize("scale, least_area", [("sf0.01", 0.6), ("sf0.1", 0.75)])
 def test_changed_tracks_rank_above_unchanged_ones(spark, sample_dir, scale, least_area):

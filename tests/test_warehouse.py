@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -128,3 +129,9 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spa
             assert values(inner.keep(spark.range(2))) == [(0,), (1,)]
         assert local(inner.location).parent == shared
         assert not inner.exists() and outer.exists()
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_scratch_space():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Scratch(cluster)

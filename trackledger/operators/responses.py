@@ -67,7 +67,8 @@ def enriched_records(albums: DataFrame) -> DataFrame:
 
     Values pass through as the service sent them; whether they fit the dimension is judged after landing.
     """
-    joined = "IF(track = '{}', inherited, concat(left(track, length(track) - 1), ',', substr(inherited, 2)))"
+    has_members = """contains(track, '"')"""
+    joined = f"IF({has_members}, concat(left(track, length(track) - 1), ',', substr(inherited, 2)), inherited)"
     return (
         albums.where("inherited IS NOT NULL")
         .selectExpr(*REQUEST, "inherited", "posexplode(tracks) AS (item_pos, track)")
