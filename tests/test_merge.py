@@ -3,11 +3,12 @@
 import pytest
 
 from tests.support import Stopped, day, frame, land, payload, record, stage, stop, values
-from trackledger.model import END, FLAG, START, VERSION
+from trackledger.model import END, FLAG, HISTORY_COLUMNS, START, VERSION
+from trackledger.operators.selection import LOAD_BY_LOAD
 from trackledger.plans import merging
 from trackledger.plans.audits import rule_violations
 from trackledger.plans.backfill import backfill, backfill_track_history
-from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, MergeCounts, merge_staging, resume
+from trackledger.plans.merging import MergeCounts, merge_staging, resume
 from trackledger.sources.exports import read_table
 from trackledger.sources.warehouse import Change, Warehouse
 from trackledger.tables import LOAD_LOG, QUARANTINE, STALE_RECORDS, TRACK_DIM, TRACK_RECORDS, TRACKS_STAGING

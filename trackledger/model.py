@@ -49,6 +49,9 @@ FLAG = "is_current_flag"
 VERSION = "version_number"
 VALIDITY = (START, END, FLAG, VERSION)
 
+# A version apart from its surrogate key and the times at which it was written.
+HISTORY_COLUMNS = (*ATTRIBUTE_NAMES, "row_hash", *VALIDITY)
+
 
 class Keys(NamedTuple):
     """The columns that identify an entity and one of its versions."""

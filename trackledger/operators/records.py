@@ -16,7 +16,7 @@ from trackledger.functions.hashing import row_hash
 from trackledger.functions.json_values import from_text_sql, once
 from trackledger.functions.text import longer_than_sql
 from trackledger.functions.times import release_date_sql
-from trackledger.model import ATTRIBUTES, LISTED_ARTISTS, Attribute
+from trackledger.model import ATTRIBUTES, LISTED_ARTISTS, TRACKED, Attribute
 from trackledger.operators.members import field_sql, with_members
 from trackledger.operators.spreading import spread_if_narrow
 from trackledger.tables import RECORD_MEMBERS
@@ -26,6 +26,7 @@ def flatten_payloads(
     rows: DataFrame,
     payload: str = "raw_track_data",
     extra: Sequence[Attribute] = (),
+    tracked: Sequence[str] = TRACKED,
     listed_artists: int = LISTED_ARTISTS,
 ) -> DataFrame:
     """Add the attributes of the JSON text in ``payload``. ``extra`` ones are read too but never make a fault."""
@@ -37,10 +38,18 @@ def flatten_payloads(
         read = {n: from_text_sql(f"_scalar{n}", sql_type) for n in map(paths.index, own)}
         values[attribute.name] = _assembled(attribute, list(read.values()))
         bad_casts[attribute.name] = " OR ".join(f"(_given{n} AND {value} IS NULL)" for n, value in read.items())
-    return _judged(with_members(spread_if_narrow(rows), payload, paths), rows.columns, values, bad_casts)
+    flat = _judged(with_members(spread_if_narrow(rows), payload, paths), rows.columns, values, bad_casts)
+    return flat.withColumn("row_hash", row_hash(tracked))
 
 
-def flatten_records(records: DataFrame, listed_artists: int = LISTED_ARTISTS) -> DataFrame:
+def with_track_id(rows: DataFrame, payload: str = "raw_track_data") -> DataFrame:
+    """Add only ``track_id``, which is cheaper than flattening the whole payload."""
+    return with_members(spread_if_narrow(rows), payload, ["id"]).selectExpr(*rows.columns, "_scalar0 AS track_id")
+
+
+def flatten_records(
+    records: DataFrame, tracked: Sequence[str] = TRACKED, listed_artists: int = LISTED_ARTISTS
+) -> DataFrame:
     """Replace the members of typed records by their attributes. Only a release date can be a bad cast here."""
     values, bad_casts = {}, {}
     for attribute in ATTRIBUTES:
@@ -51,7 +60,8 @@ def flatten_records(records: DataFrame, listed_artists: int = LISTED_ARTISTS) ->
             values[attribute.name] = _assembled(attribute, list(map(field_sql, _members(attribute, listed_artists))))
             bad_casts[attribute.name] = "false"
     dated = records.withColumn("_release_date", F.expr(release_date_sql("album.release_date")))
-    return _judged(dated, [name for name in records.columns if name not in RECORD_MEMBERS], values, bad_casts)
+    flat = _judged(dated, [name for name in records.columns if name not in RECORD_MEMBERS], values, bad_casts)
+    return flat.withColumn("row_hash", row_hash(tracked))
 
 
 def valid(flattened: DataFrame) -> DataFrame:
@@ -97,4 +107,4 @@ def _judged(rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], bad
         f"WHEN {condition} THEN struct('{reason}' AS reason, '{name}' AS attribute)"
         for condition, reason, name in checks
     )
-    return flat.withColumn("fault", once(f"CASE {branches} END")).withColumn("row_hash", row_hash())
+    return flat.withColumn("fault", once(f"CASE {branches} END"))

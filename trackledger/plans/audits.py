@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
-from trackledger.model import END, FLAG, START, TRACKED, VERSION
+from trackledger.model import END, FLAG, START, VERSION
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.ranking import newest
 from trackledger.operators.records import flatten_records, valid
 from trackledger.operators.temporal import current_rows, history_order
+from trackledger.plans.tracking import tracked_in
 from trackledger.sources.exports import read_table
 from trackledger.tables import TRACK_DIM, TRACK_RECORDS
 
@@ -58,9 +57,9 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(read_table(spark, data_dir, TRACK_DIM))
 
 
-def row_hash_audit(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED) -> DataFrame:
+def row_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose stored hash does not match their attributes; the next merge would give them a false new version."""
-    rows = read_table(spark, data_dir, TRACK_DIM).withColumn("computed_hash", row_hash(tracked))
+    rows = read_table(spark, data_dir, TRACK_DIM).withColumn("computed_hash", row_hash(tracked_in(spark, data_dir)))
     mismatched = rows.where("row_hash != computed_hash")
     return mismatched.selectExpr("track_sk", "track_id", FLAG, "row_hash AS stored_hash", "computed_hash")
 
@@ -69,8 +68,8 @@ def reconcile_dimension_with_feed(spark: SparkSession, data_dir: str) -> DataFra
     """Tracks whose current row disagrees with the newest valid record fetched up to the dimension's last load."""
     dimension = read_table(spark, data_dir, TRACK_DIM)
     last_load = dimension.select(F.max(START)).scalar()
-    records = valid(flatten_records(read_table(spark, data_dir, TRACK_RECORDS).where(F.col("run_at") <= last_load)))
-    feed = newest(records, ["track_id"], ["run_at", "record_no"])
+    records = read_table(spark, data_dir, TRACK_RECORDS).where(F.col("run_at") <= last_load)
+    feed = newest(valid(flatten_records(records, tracked_in(spark, data_dir))), ["track_id"], ["run_at", "record_no"])
     status = """CASE WHEN dim_hash IS NULL THEN 'only_feed'
                      WHEN feed_hash IS NULL THEN 'only_dimension'
                      ELSE 'differs' END"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
 from trackledger.functions.json_values import typed, with_document
-from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, TRACKED, VALIDITY
+from trackledger.model import ATTRIBUTE_NAMES, FLAG, HISTORY_COLUMNS, START, TRACKED, VALIDITY
 from trackledger.operators.history import build_history, build_run_history
 from trackledger.operators.merge import stamped
 from trackledger.operators.numbering import number_stored_rows
@@ -18,9 +18,9 @@ from trackledger.operators.ordering import Order
 from trackledger.operators.records import flatten_records, record_json, rejected, valid
 from trackledger.operators.responses import album_popularity, usable
 from trackledger.operators.spreading import spread_if_narrow
-from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, tracked_attributes
+from trackledger.plans.tracking import tracked_attributes
 from trackledger.session import together
-from trackledger.sources.exports import read_table, scratch_warehouse
+from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_warehouse
 from trackledger.sources.landing import run_file_path
 from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Change, Warehouse
@@ -60,7 +60,7 @@ def track_history(records: DataFrame, tracked: Sequence[str], hashed: Sequence[s
 
     ``tracked`` are the columns that are compared, and ``hashed`` those that ``row_hash`` is made from.
     """
-    flattened = valid(flatten_records(records)).withColumn("row_hash", row_hash(hashed))
+    flattened = valid(flatten_records(records, hashed))
     track_ids = records.selectExpr("id AS track_id")
     return build_history(flattened, ["track_id"], "run_at", tracked, ["record_no"], source=track_ids)
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
-from trackledger.model import ATTRIBUTE_NAMES, Attribute
+from trackledger.model import HISTORY_COLUMNS, Attribute
 from trackledger.operators.records import flatten_payloads, record_json
 from trackledger.operators.responses import REQUEST, enriched_records, fetched_albums
+from trackledger.operators.selection import RUN_BY_RUN
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import load_files
-from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, MergeCounts, Selection, merge_staging
-from trackledger.sources.exports import read_table, scratch_landing, scratch_warehouse
+from trackledger.plans.merging import MergeCounts, merge_staging
+from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder, run_file_path
 from trackledger.sources.scratch import cached
 from trackledger.sources.warehouse import Snapshot, Warehouse
@@ -41,9 +42,6 @@ UNFETCHED_ALBUMS = Table(
     {"run_at": "timestamp_ntz", "album_id": "string", "lacks_details": "boolean", "lacks_tracks": "boolean"},
 )
 
-# The text of an extracted record depends on how it was encoded, so ties within a run go by its values.
-RUN_BY_RUN = Selection(per=["track_id", "loaded_at"], by=ATTRIBUTE_NAMES[1:])
-
 
 class Responses(NamedTuple):
     """What the catalog service answered, in any number of runs."""

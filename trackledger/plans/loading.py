@@ -9,14 +9,13 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackledger.functions.times import utc_now
 from trackledger.model import ATTRIBUTE_NAMES
 from trackledger.operators.lines import file_verdicts, line_findings, staged_rows
-from trackledger.operators.records import flatten_payloads, valid
+from trackledger.operators.records import flatten_payloads, valid, with_track_id
 from trackledger.operators.spreading import broadcast_if_few
 from trackledger.plans.load_log import log_step, passed
 from trackledger.session import together
-from trackledger.sources.exports import read_table, restored_landing, scratch_warehouse
+from trackledger.sources.exports import REHEARSAL_TIME, read_table, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Change, Snapshot, Warehouse
@@ -120,14 +119,14 @@ def archive_landed(warehouse: Warehouse, lines: DataFrame) -> int:
 def copy_files_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an export's landed files into an empty staging table; returns it with each record's id and hash."""
     warehouse = scratch_warehouse(spark)
-    load_files(warehouse, restored_landing(spark, data_dir), utc_now())
+    load_files(warehouse, restored_landing(spark, data_dir), REHEARSAL_TIME)
     return flatten_payloads(warehouse.read(TRACKS_STAGING)).select(*_LOAD, "raw_track_data", "track_id", "row_hash")
 
 
 def skipped_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an export's landed files; returns the broken lines for which files were skipped, to be mended."""
     warehouse = scratch_warehouse(spark)
-    load_files(warehouse, restored_landing(spark, data_dir), utc_now())
+    load_files(warehouse, restored_landing(spark, data_dir), REHEARSAL_TIME)
     return warehouse.read(SKIPPED_FILES)
 
 
@@ -135,9 +134,9 @@ def append_files_by_path(spark: SparkSession, data_dir: str, prefix: str = "raw/
     """Add the landed files under ``prefix`` to an export's staging table; returns one row per load in it."""
     warehouse = scratch_warehouse(spark, data_dir, TRACKS_STAGING)
     held = warehouse.read(TRACKS_STAGING).selectExpr("file_path", "true AS was_held").distinct()
-    load_files(warehouse, restored_landing(spark, data_dir, prefix), utc_now(), prefix)
+    load_files(warehouse, restored_landing(spark, data_dir, prefix), REHEARSAL_TIME, prefix)
     return (
-        flatten_payloads(warehouse.read(TRACKS_STAGING))
+        with_track_id(warehouse.read(TRACKS_STAGING))
         .groupBy(*_LOAD)
         .agg(F.count("*").alias("row_count"), F.count_distinct("track_id").alias("track_count"))
         .join(held, "file_path", "left")

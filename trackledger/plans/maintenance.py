@@ -13,9 +13,10 @@ from trackledger.functions.times import at
 from trackledger.model import ATTRIBUTE_NAMES, END, FLAG, START, UNTRACKED, VALIDITY
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ranking import newest
+from trackledger.operators.selection import selected
 from trackledger.operators.temporal import current_rows
-from trackledger.plans.merging import REHEARSAL_TIME, flatten_for_dimension, selected, tracked_attributes
-from trackledger.sources.exports import scratch_warehouse
+from trackledger.plans.tracking import flatten_for_dimension, tracked_attributes
+from trackledger.sources.exports import REHEARSAL_TIME, scratch_warehouse
 from trackledger.sources.scratch import Scratch, materialize
 from trackledger.sources.warehouse import Change, Warehouse
 from trackledger.tables import TRACK_DIM, TRACKS_STAGING, Table

@@ -6,7 +6,6 @@ table appear together, so no file is ever logged or cleared without its versions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -14,40 +13,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackledger.functions.hashing import row_hash
-from trackledger.model import ATTRIBUTE_NAMES, FLAG, START, TRACKED, VALIDITY, Attribute
+from trackledger.model import FLAG, HISTORY_COLUMNS, START, VALIDITY
 from trackledger.operators.merge import close_versions, plan_changes, stamped
 from trackledger.operators.numbering import number_stored_rows
-from trackledger.operators.ranking import newest, newest_and_others
-from trackledger.operators.records import flatten_payloads, rejected, valid
+from trackledger.operators.ranking import newest_and_others
+from trackledger.operators.records import rejected
+from trackledger.operators.selection import LOAD_BY_LOAD, NEWEST_ONLY, Selection
 from trackledger.operators.spreading import broadcast_if_few
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
+from trackledger.plans.tracking import flatten_for_dimension
 from trackledger.session import together
 from trackledger.settings import BROADCAST_KEYS
-from trackledger.sources.exports import adopt, restored_landing, scratch_warehouse
+from trackledger.sources.exports import REHEARSAL_TIME, adopt, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
-from trackledger.sources.warehouse import Change, Snapshot, Warehouse
+from trackledger.sources.warehouse import Change, Warehouse
 from trackledger.tables import LOAD_LOG, QUARANTINE, SKIPPED_FILES, STALE_RECORDS, TRACK_DIM, TRACKS_STAGING
 
-# Rehearsals stamp their rows with a fixed time, so that two of them can be compared.
-REHEARSAL_TIME = datetime(2024, 9, 1)
-
-HISTORY_COLUMNS = (*ATTRIBUTE_NAMES, "row_hash", *VALIDITY)
-TRACKED_NOTE = "tracked_attributes"
-
-
-class Selection(NamedTuple):
-    """Which staged records a merge looks at: one ``per`` these columns, the greatest ``by`` those."""
-
-    per: Sequence[str]
-    by: Sequence[str]
-
-
-NEWEST_ONLY = Selection(per=["track_id"], by=["loaded_at", "file_path", "raw_track_data"])
-LOAD_BY_LOAD = Selection(per=["track_id", "loaded_at"], by=["file_path", "raw_track_data"])
-
 
 class MergeCounts(NamedTuple):
     """How many versions a merge added, and how many records it set aside."""
@@ -64,26 +47,6 @@ def create_tables(warehouse: Warehouse) -> None:
             change.create(table)
 
 
-def selected(flattened: DataFrame, selection: Selection = NEWEST_ONLY) -> DataFrame:
-    """The valid staged records that a merge looks at; by default the newest of each track."""
-    return newest(valid(flattened), *selection).drop("raw_track_data")
-
-
-def tracked_attributes(state: Snapshot) -> Sequence[str]:
-    """The attributes that the hashes in this warehouse's dimension were made from."""
-    return state.notes.get(TRACKED_NOTE, TRACKED)
-
-
-def flatten_for_dimension(state: Snapshot, staged: DataFrame) -> DataFrame:
-    """Flatten staged rows as this warehouse's dimension needs them: with its hash, and any columns it has gained.
-
-    A column that was added later is read from the top-level member of the same name.
-    """
-    columns = state.declared(TRACK_DIM).columns
-    added = [Attribute(name, sql_type, name) for name, sql_type in columns.items() if name not in TRACK_DIM.columns]
-    return flatten_payloads(staged, extra=added).withColumn("row_hash", row_hash(tracked_attributes(state)))
-
-
 def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Selection) -> MergeCounts:
     """Merge a batch into the dimension, set its invalid and stale records aside, and log its files as merged.
 
@@ -93,7 +56,8 @@ def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Sel
     records = newest_and_others(flatten_for_dimension(change, batch.rows).drop("bad_casts"), *selection, is_valid)
     sifted = records.withColumns({"is_valid": is_valid, "raw_track_data": F.when(~is_valid, F.col("raw_track_data"))})
     with Scratch(change.spark) as scratch:
-        (fit, unfit), *_ = together(
+        # A linked dimension is searched for its highest key meanwhile; the change remembers the answer.
+        (fit, unfit), _ = together(
             change.spark,
             lambda: scratch.keep_apart(sifted, "is_valid"),
             lambda: change.last_key(TRACK_DIM),

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from trackledger.functions.hashing import row_hash
 from trackledger.functions.times import at
-from trackledger.model import END, FLAG, START, TRACKED, VALIDITY, VERSION
+from trackledger.model import END, FLAG, HISTORY_COLUMNS, START, TRACKED, VALIDITY, VERSION
 from trackledger.operators.history import build_history, fold_stretches, version_number
 from trackledger.operators.merge import stamped
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.records import flatten_records, valid
 from trackledger.operators.temporal import history_order
-from trackledger.plans.merging import HISTORY_COLUMNS, REHEARSAL_TIME, TRACKED_NOTE, tracked_attributes
-from trackledger.sources.exports import read_table, scratch_warehouse
+from trackledger.plans.tracking import note_tracked, tracked_attributes
+from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_warehouse
 from trackledger.sources.scratch import Scratch, cached
 from trackledger.sources.warehouse import Warehouse
 from trackledger.tables import LOAD_LOG, TRACK_DIM, TRACK_RECORDS, Table
@@ -46,7 +46,7 @@ def restate(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> Non
     """
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
         dimension = change.read(TRACK_DIM)
-        fetched = valid(flatten_records(records)).withColumn("row_hash", row_hash(tracked_attributes(change)))
+        fetched = valid(flatten_records(records, tracked_attributes(change)))
         both = _remembering(dimension).unionByName(fetched.withColumnRenamed("run_at", START), allowMissingColumns=True)
         track_ids = dimension.select("track_id").union(records.select("id"))
         history = build_history(both, ["track_id"], START, ["row_hash"], ["track_sk", "record_no"], source=track_ids)
@@ -100,7 +100,7 @@ def stop_tracking(warehouse: Warehouse, attributes: Sequence[str], run_time: dat
         with cached(versions):
             change.rewrite(TRACK_DIM, versions.drop("merged_rows"))
             change.replace(FOLDED_VERSIONS, versions.select(*FOLDED_VERSIONS.columns))
-        change.notes[TRACKED_NOTE] = tracked
+        note_tracked(change, tracked)
 
 
 def _remembering(dimension: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from trackledger.model import ATTRIBUTE_NAMES, ATTRIBUTES, START
 from trackledger.operators.merge import classify
 from trackledger.operators.payload_shapes import member_inventory
 from trackledger.operators.records import flatten_payloads, rejected, valid
+from trackledger.operators.selection import selected
 from trackledger.operators.temporal import current_rows
-from trackledger.plans.merging import selected
+from trackledger.plans.tracking import tracked_in
 from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
 from trackledger.sources.warehouse import Warehouse
@@ -127,8 +128,9 @@ def latest_staged_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: what it would find for each staged track, and which version it would add."""
-    staged = selected(flatten_payloads(read_table(spark, data_dir, TRACKS_STAGING)))
-    return classify(staged.withColumnRenamed("loaded_at", START), read_table(spark, data_dir, TRACK_DIM)).selectExpr(
+    staged = flatten_payloads(read_table(spark, data_dir, TRACKS_STAGING), tracked=tracked_in(spark, data_dir))
+    sightings = selected(staged).withColumnRenamed("loaded_at", START)
+    return classify(sightings, read_table(spark, data_dir, TRACK_DIM)).selectExpr(
         "track_id",
         "change_type",
         f"{START} AS loaded_at",

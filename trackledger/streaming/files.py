@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import utc_now
-from trackledger.model import START
+from trackledger.model import HISTORY_COLUMNS, START
 from trackledger.operators.records import flatten_payloads, valid
+from trackledger.operators.selection import LOAD_BY_LOAD
 from trackledger.operators.spreading import broadcast_if_few
 from trackledger.operators.temporal import current_rows
 from trackledger.plans.loading import admit_lines, loaded_files, stage_lines
-from trackledger.plans.merging import HISTORY_COLUMNS, LOAD_BY_LOAD, flatten_for_dimension, merge_batch
+from trackledger.plans.merging import merge_batch
+from trackledger.plans.tracking import flatten_for_dimension
 from trackledger.sources.exports import restored_landing, scratch_warehouse, stream_table
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
