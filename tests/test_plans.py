@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
+from trackledger.operators.history import build_history
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.ranking import newest_and_others
 from trackledger.plans import backfill, catalog, feed_reports, staging
@@ -68,3 +69,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_and_scanned_right(s
     split = in_order(rows, order, lambda *part: scan(*part).withColumn("task", F.spark_partition_id()))
     assert values(split.drop("task")) == values(scan(rows, order))
     assert max(values(split.where("key = -1").groupBy("task").count(), "count")) <= (4000,)
+
+
+@pytest.mark.parametrize("key", [["sensor"], ["site", "sensor"]])
+def test_a_history_is_the_same_with_more_hot_keys_than_a_filter_could_list(spark, configure, key):
+    readings = spark.range(6000).selectExpr(
+        "id % 2 AS site", "IF(id < 5000, id % 150, id) AS sensor", "id DIV 400 AS tick", "id % 7 > 3 AS status", "id"
+    )
+    plain = values(build_history(readings, key, "tick", ["status"], ["id"]))
+    configure({HOT_KEY_ROWS.name: "5"})
+    assert values(build_history(readings, key, "tick", ["status"], ["id"])) == plain

@@ -18,6 +18,7 @@ from trackledger.settings import HOT_KEY_ROWS
 from trackledger.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_HOT_KEY = 500
+_MOST_LISTED_KEYS = 100
 # Slices are a fraction of what a task can take, because hashing deals several of them to some tasks.
 _SLICES_PER_FULL_TASK = 4
 
@@ -114,12 +115,18 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], source: DataFrame | None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sampled = (rows if source is None else source).select(*key).dropna().sample(fraction, seed=0)
     hot = sampled.groupBy(*key).agg((F.count("*") / (limit * fraction)).alias("full_tasks")).where("full_tasks > 1")
-    full_tasks = hot.agg(F.sum("full_tasks")).first()[0]
-    if not full_tasks:
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = hot.take(_MOST_LISTED_KEYS + 1)
+    if not listed:
         return KeySplit(rows)
-    hot = materialize(hot.select(*key))
-    tasks = min(int(full_tasks * _SLICES_PER_FULL_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return KeySplit(rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi"), tasks)
+    if len(key) > 1 or len(listed) > _MOST_LISTED_KEYS:
+        hot = materialize(hot.select(*key))
+        sides = (rows.join(hot, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+        return KeySplit(*sides, most_tasks)
+    # Unlike a join, this filter is pushed down to the scan, so each side computes only its own rows.
+    is_hot = F.col(key[0]).isin([value for value, _ in listed])
+    tasks = int(sum(full_tasks for _, full_tasks in listed) * _SLICES_PER_FULL_TASK)
+    return KeySplit(rows.where(~is_hot | F.isnull(key[0])), rows.where(is_hot), min(tasks, most_tasks))
 
 
 def in_order(
