@@ -41,15 +41,18 @@ def checks(request, spark, sample_dir, awkward_dir, empty_dir):
         "awkward_as_if_large": (as_if_large, awkward_dir),
         "empty": (spark, empty_dir),
     }
-    pool = ThreadPoolExecutor(4)
+    # PySpark does not guard the start of its first stream against a second one, so streams take turns.
+    pools = {"plans": ThreadPoolExecutor(4), "streaming": ThreadPoolExecutor(1)}
     started = {}
     for test in request.session.items:
         if test.module is request.module:
             data, query, sql = (test.callspec.params[name] for name in ("data", "query", "sql"))
             session, data_dir = inputs[data]
+            pool = pools[query.__module__.split(".")[1]]
             started[data, query] = pool.submit(check, session, query, sql, data_dir)
     yield started
-    pool.shutdown(cancel_futures=True)
+    for pool in pools.values():
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))

@@ -151,6 +151,12 @@ def test_planted_curve_shapes_come_back_as_segments(spark, tmp_path):
     assert found == sorted((name, name) for name in shapes for _ in range(4))
 
 
+def test_a_single_shape_is_a_segment_of_its_own(spark, tmp_path):
+    album = {"album_id": "a1", "album_release_date": date(2024, 1, 1), "popularity": 0}
+    export = write_export(tmp_path, track_dim=[{**album, START: day(1)}, {**album, START: day(20)}])
+    assert values(popularity_curve_segments(spark, export), "segment_no", "segment") == [(1, "steady")]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_album_with_a_popularity_after_its_release_is_in_one_segment(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -71,8 +71,12 @@ def popularity_curve_segments(spark: SparkSession, data_dir: str, segments: int
         [f"round(curve[{place}] * 5) / 5" for place in range(len(CURVE_DAYS))],
     )
     cells = curves.where("seen_stretches > 1").groupBy("cell").agg(F.expr("double(count(*)) AS weight"))
-    model = fit(KMeans(k=segments, seed=0, tol=0.01), cells)
-    names = ["too_few_sightings", *(shape_name(centre) for centre in (model.clusterCenters() if model else []))]
+    # MLlib's k-means fails on a single distinct point, which is its own centre anyway.
+    centres, model = [row.cell for row in cells.take(2)], None
+    if len(centres) > 1:
+        model = fit(KMeans(k=segments, seed=0, tol=0.01), cells)
+        centres = model.clusterCenters()
+    names = ["too_few_sightings", *map(shape_name, centres)]
     placed = model.transform(curves) if model else curves.withColumn("prediction", F.lit(0))
     return (
         placed.withColumn("segment_no", F.expr("IF(seen_stretches > 1, prediction + 1, 0)"))
