@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "adopt": adopt,
     "export": write_export,
     "daily": extraction.run_daily,
+    "extract": extraction.extract,
     "load": loading.load_files,
     "merge": merging.merge_staging,
     "catch-up": merging.load_and_merge,
@@ -44,6 +45,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "correct": maintenance.correct_untracked,
     "add-columns": maintenance.add_columns,
     "archive": maintenance.archive_versions,
+    "unarchive": maintenance.unarchive_versions,
     "renumber": maintenance.renumber,
     "compact": maintenance.compact,
     "restore": Warehouse.restore,

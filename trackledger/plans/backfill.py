@@ -18,6 +18,7 @@ from trackledger.operators.ordering import Order
 from trackledger.operators.records import flatten_records, record_json, rejected, valid
 from trackledger.operators.responses import album_popularity, usable
 from trackledger.operators.spreading import spread_if_narrow
+from trackledger.plans.maintenance import VERSION_ARCHIVE
 from trackledger.plans.tracking import tracked_attributes
 from trackledger.session import together
 from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_warehouse
@@ -87,7 +88,7 @@ def quarantine_records(change: Change, records: DataFrame) -> int:
 
 
 def backfill(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> int:
-    """Replace the dimension by the history that merging ``records`` run after run would give; returns its size."""
+    """Replace the whole history by that which merging ``records`` run after run would give; returns its size."""
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
         history = track_history(records, tracked=["row_hash"], hashed=tracked_attributes(change))
         versions, _ = together(
@@ -97,6 +98,7 @@ def backfill(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> in
         )
         keyed = stamped(number_stored_rows(versions, "track_sk", change.last_key(TRACK_DIM)), run_time)
         change.clear(TRACK_DIM)
+        change.clear(VERSION_ARCHIVE)
         return change.append(TRACK_DIM, change.read(TRACK_DIM).unionByName(keyed, allowMissingColumns=True))
 
 

@@ -18,7 +18,7 @@ from trackledger.operators.temporal import current_rows
 from trackledger.plans.tracking import flatten_for_dimension, tracked_attributes
 from trackledger.sources.exports import REHEARSAL_TIME, scratch_warehouse
 from trackledger.sources.scratch import Scratch, materialize
-from trackledger.sources.warehouse import Change, Warehouse
+from trackledger.sources.warehouse import Change, Snapshot, Warehouse
 from trackledger.tables import TRACK_DIM, TRACKS_STAGING, Table
 
 VERSION_ARCHIVE = dataclasses.replace(
@@ -36,6 +36,8 @@ KEY_MAP = Table(
     {"track_sk": "bigint", "new_track_sk": "bigint", "track_id": "string", START: "timestamp_ntz"},
 )
 
+_ADDABLE_TYPES = ("string", "int", "boolean", "date")
+
 
 def correct_untracked(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Overwrite untracked attributes of current rows from newer staged records that a merge would call unchanged.
@@ -58,11 +60,14 @@ def correct_untracked(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def add_columns(warehouse: Warehouse, columns: Mapping[str, str], run_time: datetime) -> None:
-    """Extend the dimension by top-level record members, given with their type: string, int, boolean or date.
+    """Extend the dimension by top-level record members, given with their types.
 
     Current rows are filled from staging, and later merges fill the versions that they add. Closed rows read as
     null and are not written again.
     """
+    refused = [name for name, kind in columns.items() if name in TRACK_DIM.columns or kind not in _ADDABLE_TYPES]
+    if refused:
+        raise ValueError(f"{refused} must be new columns of a type among {_ADDABLE_TYPES}")
     with warehouse.change() as change:
         change.add_columns(TRACK_DIM, columns)
         staged = selected(flatten_for_dimension(change, change.read(TRACKS_STAGING)))
@@ -101,15 +106,29 @@ def archive_versions(warehouse: Warehouse, closed_before: datetime) -> int:
         return moved
 
 
+def unarchive_versions(warehouse: Warehouse) -> None:
+    """Move all archived versions back into the dimension."""
+    with warehouse.change() as change:
+        if change.has_files(VERSION_ARCHIVE):
+            change.add_columns(VERSION_ARCHIVE, change.declared(TRACK_DIM).columns)
+            change.rewrite(TRACK_DIM, change.read(VERSION_ARCHIVE).drop("archive_month"), partitions=[])
+            change.clear(VERSION_ARCHIVE)
+
+
+def whole_history(state: Snapshot, since: datetime = datetime.min) -> DataFrame:
+    """The dimension, for a job that would go wrong if versions that lasted beyond ``since`` were archived."""
+    if not state.read(VERSION_ARCHIVE).where(F.col(END) > at(since)).isEmpty():
+        raise ValueError("this job needs versions that are archived; unarchive them first")
+    return state.read(TRACK_DIM)
+
+
 def renumber(warehouse: Warehouse) -> None:
     """Give the dimension the surrogate keys 1 to n in load order, and store the map from old keys to new.
 
     Only the three columns that decide the order are sorted.
     """
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
-        if change.has_files(VERSION_ARCHIVE):
-            raise ValueError("the new keys would collide with those of the archived versions")
-        dimension = change.read(TRACK_DIM)
+        dimension = whole_history(change)
         load_order = [START, "track_id", "track_sk"]
         ordered = scratch.keep(dimension.select(*load_order).orderBy(*load_order))
         change.replace(KEY_MAP, number_stored_rows(ordered, "new_track_sk", sorted_by=load_order))

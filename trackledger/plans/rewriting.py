@@ -17,6 +17,7 @@ from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.records import flatten_records, valid
 from trackledger.operators.temporal import history_order
+from trackledger.plans.maintenance import whole_history
 from trackledger.plans.tracking import note_tracked, tracked_attributes
 from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_warehouse
 from trackledger.sources.scratch import Scratch, cached
@@ -34,7 +35,7 @@ def repair(warehouse: Warehouse, run_time: datetime) -> None:
     Of a track's rows with one start the last written stays, and a row that repeats the hash before it goes.
     """
     with warehouse.change() as change:
-        rows = build_history(_remembering(change.read(TRACK_DIM)), ["track_id"], START, ["row_hash"], ["track_sk"])
+        rows = build_history(_remembering(whole_history(change)), ["track_id"], START, ["row_hash"], ["track_sk"])
         change.rewrite(TRACK_DIM, _restamped(rows, run_time))
 
 
@@ -45,7 +46,7 @@ def restate(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> Non
     survive keep their surrogate keys; versions that come from a record get new ones.
     """
     with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
-        dimension = change.read(TRACK_DIM)
+        dimension = whole_history(change)
         fetched = valid(flatten_records(records, tracked_attributes(change)))
         both = _remembering(dimension).unionByName(fetched.withColumnRenamed("run_at", START), allowMissingColumns=True)
         track_ids = dimension.select("track_id").union(records.select("id"))
@@ -66,7 +67,7 @@ def roll_back(warehouse: Warehouse, cutoff: datetime, run_time: datetime) -> Non
     with warehouse.change() as change:
         closed_later = F.col(END) > at(cutoff)
         reopened = {END: F.lit(None), FLAG: F.lit(True), "updated_at": at(run_time)}
-        rows = change.read(TRACK_DIM).where(F.col(START) <= at(cutoff))
+        rows = whole_history(change, since=cutoff).where(F.col(START) <= at(cutoff))
         undone = {name: F.when(closed_later, value).otherwise(F.col(name)) for name, value in reopened.items()}
         change.rewrite(TRACK_DIM, rows.withColumns(undone))
         if change.has_files(LOAD_LOG):
@@ -90,7 +91,7 @@ def stop_tracking(warehouse: Warehouse, attributes: Sequence[str], run_time: dat
 
     with warehouse.change() as change:
         tracked = [name for name in tracked_attributes(change) if name not in attributes]
-        dimension = change.read(TRACK_DIM)
+        dimension = whole_history(change)
         versions = (
             in_order(dimension.withColumn("row_hash", row_hash(tracked)), history_order(), folded)
             .withColumns({name: F.col(f"last.{name}") for name in from_last})
