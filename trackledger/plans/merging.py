@@ -153,7 +153,7 @@ def merge_staging_into_dimension(spark: SparkSession, data_dir: str, run_time: d
 
 
 def stale_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge an export's staged records; returns those that differ but were too old, for a restatement to weave in."""
+    """Merge an export's staged records; returns the changes that came too late, which call for a restatement."""
     warehouse = scratch_warehouse(spark, data_dir, TRACKS_STAGING, TRACK_DIM)
     merge_staging(warehouse, REHEARSAL_TIME)
     return warehouse.read(STALE_RECORDS)
