@@ -67,18 +67,16 @@ class RunIndex:
         before = np.where(suffixes == 0, self.size, suffixes) - 1
         transform = text[before]
         self._run_starts = np.flatnonzero(changes(transform))
-        run_ends = np.append(self._run_starts[1:], self.size) - 1
         # The ends of the phrases sort first, and the walks begin there.
         self._end_rows = np.argsort(suffixes[: len(phrases)])
 
         # Stepping back one symbol moves a run as a whole, and puts the runs in the order of their symbols.
         by_symbol = np.argsort(transform[self._run_starts], kind="stable")
-        run_lengths = (run_ends - self._run_starts + 1)[by_symbol]
+        run_lengths = np.diff(self._run_starts, append=self.size)[by_symbol]
         self._moved_to = np.empty(self.runs, np.int64)
         self._moved_to[by_symbol] = np.cumsum(run_lengths) - run_lengths
-        # A run's first row then follows the last row of another run. That row's position is the run's sample.
-        self._sample = np.empty(self.runs, np.int64)
-        self._sample[by_symbol] = before[run_ends[np.roll(by_symbol, 1)]]
+        # A run's first row then follows the end of another run. The position at that end is the run's sample.
+        self._sample = suffixes[self._moved_to - 1]
         self._sample_length = _common_lengths(text, before[self._run_starts], self._sample)
 
     @property
