@@ -58,8 +58,8 @@ def test_a_long_thread_of_nested_quotes_comes_back_as_its_tree_when_split_over_t
 
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, 1, "b", "Second."), (None, 1, "a", "First."), (None, None, None, "Zero."), (None, 2, "a", None)]
-    chats = format_chats(link_replies(with_clashes(table(spark, rows * 2, MESSAGES), "place", "thread")), template="%s:%s ")
-    (chat,) = chats.collect()
+    messages = with_clashes(table(spark, rows * 2, MESSAGES), "place", "thread")
+    (chat,) = format_chats(link_replies(messages), template="%s:%s ").collect()
     assert (chat.conv_id, len(chat.messages), chat.chat) == (None, 4, "unknown:Zero. a:First. b:Second. ")
 
 

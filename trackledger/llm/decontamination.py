@@ -19,7 +19,7 @@ from trackledger.llm.arrays import bundles
 from trackledger.llm.frames import DOCUMENT, Workspace, document_key, id_of, pack, project, store, text_of, unpack
 from trackledger.llm.qgram_filter import Folded, PassageIndex, folding_table
 
-_CHARS_AT_ONCE = 1 << 19
+_CHARS_AT_ONCE = 1 << 18
 _MATCH_SCHEMA = "doc bigint, variant int, item_id bigint, edits bigint, passage_chars bigint, end bigint"
 
 

@@ -130,7 +130,8 @@ def _parts(lines: Column) -> Column:
 
     def passage(part: Column) -> Column:
         def hashed(plain: Column) -> Column:
-            return F.struct(part["level"].alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars"))
+            level = part["level"].alias("level")
+            return F.struct(level, F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars"))
 
         return let(F.lower(F.regexp_replace(part["text"], r"[^\p{L}\p{N}]+", "")), hashed)
 

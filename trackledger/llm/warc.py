@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -149,12 +149,12 @@ def index_archive(spark: SparkSession, location: str) -> DataFrame:
 
     ``payload_bytes`` is the size of the full payload, and ``refers_to`` the response's ``page_id`` for a revisit.
     """
-    records = store(read_archive(spark, location).withColumn("payload_bytes", F.octet_length("payload")).drop("payload"))
+    payload_bytes = F.octet_length("payload").cast("bigint")
+    records = store(read_archive(spark, location).withColumn("payload_bytes", payload_bytes).drop("payload"))
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS original_record_id", "page_id AS refers_to", "payload_bytes")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
-    indexed = responses.unionByName(revisits.join(originals, "original_record_id", "left"), allowMissingColumns=True)
-    return indexed.withColumn("payload_bytes", F.col("payload_bytes").cast("bigint"))
+    return responses.unionByName(revisits.join(originals, "original_record_id", "left"), allowMissingColumns=True)
 
 
 def _revisit_notes(ledger: DataFrame, min_bytes: int, space: Workspace) -> DataFrame:
@@ -168,7 +168,7 @@ def _revisit_notes(ledger: DataFrame, min_bytes: int, space: Workspace) -> DataF
     return eligible.join(space.keep(originals), "sha1").where("key != original").select("key", "original")
 
 
-def _shard_number(ledger: DataFrame, layout: Layout):
+def _shard_number(ledger: DataFrame, layout: Layout) -> tuple[Column, int]:
     """Shards of near equal bytes: a key is sampled, by its hash, with a chance in proportion to its record's size."""
     size = F.col("size") + _HEADER_BYTES
     total = ledger.agg(F.sum(size)).first()[0] or 0
