@@ -29,7 +29,7 @@ def words(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row, and not again for each element of an array."""
+    """``body(value)`` with the value computed or copied out once per row, not for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -57,7 +57,8 @@ def unpack(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     added = {name: F.col(name) for name in names} | columns
     replaced = {name.lower() for name in added}
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*(rows["row"][name].alias(name) for name in own), *(c.alias(n) for n, c in added.items()))
+    complete = project(rows, row=F.col("row"), **added)
+    return complete.select(*(complete["row"][name].alias(name) for name in own), *added)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
