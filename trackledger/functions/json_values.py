@@ -12,6 +12,8 @@ The ``value`` arguments are SQL expressions of type variant, such as ``"document
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ _WHITE_SPACE = r"[ \t\r\n]*"
 # The variant types of objects, arrays and fractions. Whole numbers beyond 64 bits are decimals too.
 _UNSUITABLE_KIND = r"^(OBJECT|ARRAY|DOUBLE|DECIMAL\((?!(19|[23][0-9]),0))"
 
+# From where the last match ended, all strings, short whole numbers and punctuation up to the next other number.
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
+)
+_SHIELD = uuid.uuid4().hex
+
 
 def once(expression: str) -> Column:
     """An expression that is evaluated once per row, however often later filters use its result.
@@ -71,6 +80,19 @@ def _sealed(text: str) -> str:
     return f"concat('[', {text}, ',', xxhash64({text}), ']')"
 
 
+def shield_numbers(text: Column) -> Column:
+    """JSON text with its fractions and very long numbers wrapped as strings; it stays as valid or broken as it was.
+
+    A variant keeps a number's value but not its text, and would write 55.0 as the whole number 55.
+    """
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1["{_SHIELD}$2"]')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """JSON that was made from a text with shielded numbers, with these as they were first written."""
+    return F.regexp_replace(text, rf'\["{_SHIELD}([^"]*)"]', "$1")
+
+
 def is_blank(text: str) -> Column:
     """Whether the text holds nothing but spaces, tabs and line ends."""
     return F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\z'")

@@ -6,10 +6,19 @@ and are retried, so a run may hold any number of responses for one album.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.functions.json_values import is_json, objects_sql, opens_object, typed, with_document, with_fields
+from trackledger.functions.json_values import (
+    objects_sql,
+    opens_object,
+    shield_numbers,
+    typed,
+    unshield_numbers,
+    with_document,
+)
 from trackledger.operators.ranking import newest
 from trackledger.operators.spreading import spread_if_narrow
 
@@ -18,15 +27,13 @@ REQUEST = ["run_at", "album_id"]
 # The members of an album's details that each of its tracks carries under "album".
 ALBUM_MEMBERS = ("id", "name", "release_date", "album_type")
 
-# A string that starts like an object, or a member that a track is about to inherit. Only variants can sort these
-# out, and they are several times slower to build and encode.
-_UNUSUAL_PAGE = r'"(\{|\\u007[bB]|album"|popularity")'
+# What a track gets from its album, in place of any members of its own by these names.
+_INHERITED = ("album", "popularity")
 
 
 def parsed(responses: DataFrame) -> DataFrame:
     """Add the body as ``document``, which is null unless the response is usable: status 200 and one JSON object."""
-    hopeful = F.when(_may_be_usable(), F.col("body"))
-    return with_document(spread_if_narrow(responses).withColumn("body", hopeful), "body")
+    return _parsed(responses, F.col("body"))
 
 
 def usable(responses: DataFrame) -> DataFrame:
@@ -34,6 +41,20 @@ def usable(responses: DataFrame) -> DataFrame:
     return parsed(responses).where("document IS NOT NULL")
 
 
+def usable_verbatim(responses: DataFrame) -> DataFrame:
+    """``usable``, for parts of ``document`` that become JSON text again. Their numbers must be unshielded then."""
+    return _parsed(responses, shield_numbers(F.col("body"))).where("document IS NOT NULL")
+
+
+def item_texts(without: Sequence[str] = ()) -> Column:
+    """The JSON text of each item of a ``usable_verbatim`` page, ``without`` some members; null if it is no object."""
+
+    def text(item: Column) -> Column:
+        return unshield_numbers(F.to_json(F.map_filter(item, lambda name, _: ~name.isin(*without))))
+
+    return F.transform(F.expr("coalesce(try_cast(document:items AS ARRAY<MAP<STRING, VARIANT>>), array())"), text)
+
+
 def listed_items(release_pages: DataFrame) -> DataFrame:
     """One row per item of a parsed release page, with ``item`` and ``album_id``; nulls for a page without any."""
     albums = objects_sql("document", "albums.items", "id", "release_date")
@@ -56,8 +77,9 @@ def fetched_albums(release_pages: DataFrame, album_details: DataFrame, track_pag
     partitioning. An album that is listed and fetched in a loop thus costs no more than any other.
     """
     albums = listed_items(usable(release_pages)).where("album_id IS NOT NULL").select(*REQUEST).distinct()
-    details = usable(album_details).withColumn("inherited", _inherited())
-    for responses, name in ((details, "inherited"), (_with_tracks(track_pages), "tracks")):
+    details = usable_verbatim(album_details).withColumn("inherited", _inherited())
+    pages = usable_verbatim(track_pages).withColumn("tracks", item_texts(without=_INHERITED))
+    for responses, name in ((details, "inherited"), (pages, "tracks")):
         albums = albums.join(newest(responses, REQUEST, ["response_id"]).select(*REQUEST, name), REQUEST, "left")
     return albums
 
@@ -80,21 +102,12 @@ def enriched_records(albums: DataFrame) -> DataFrame:
 def _inherited() -> Column:
     album = ", ".join(f"document:{name} AS {name}" for name in ALBUM_MEMBERS)
     members = F.expr(f"struct(struct({album}) AS album, {_popularity_sql('document')} AS popularity)")
-    return F.to_json(members, {"ignoreNullFields": "false"})
-
+    return unshield_numbers(F.to_json(members, {"ignoreNullFields": "false"}))
 
-def _with_tracks(track_pages: DataFrame) -> DataFrame:
-    """The usable pages with their ``tracks``, cut from the body as text unless the page is unusual."""
-    as_text = "transform(page.items, item -> IF(startswith(item, '{'), item, NULL))"
-    as_variants = """transform(try_cast(try_parse_json(body):items AS ARRAY<MAP<STRING, VARIANT>>),
-        item -> to_json(map_filter(item, (name, _) -> name NOT IN ('album', 'popularity'))))"""
-    tracks = F.expr(f"coalesce(IF(body RLIKE r'{_UNUSUAL_PAGE}', {as_variants}, {as_text}), array())")
-    pages = with_fields(spread_if_narrow(track_pages).where(_may_be_usable()), "body", "items: ARRAY<STRING>", "page")
-    return pages.where(F.isnotnull("page") | is_json("body")).withColumn("tracks", tracks)
 
-
-def _may_be_usable() -> Column:
-    return (F.col("http_status") == 200) & opens_object("body")
+def _parsed(responses: DataFrame, body: Column) -> DataFrame:
+    hopeful = F.when((F.col("http_status") == 200) & opens_object("body"), body)
+    return with_document(spread_if_narrow(responses).withColumn("body", hopeful), "body")
 
 
 def _popularity_sql(details: str) -> str:
