@@ -5,8 +5,9 @@ import random
 import pytest
 
 from tests.support import assert_matches_sql, day, record, values, write_export
-from trackledger.operators.graphs import connected_components
+from trackledger.operators.graphs import clique_links, connected_components, page_rank
 from trackledger.plans import credits, credits_sql
+from trackledger.sources.scratch import Scratch
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
@@ -41,3 +42,23 @@ def test_long_line_ups_that_overlap_and_change(spark, tmp_path, query):
     ]
     export = write_export(tmp_path, track_records=rows)
     assert_matches_sql(query(spark, export), getattr(credits_sql, query.__name__.upper()), export)
+
+
+@pytest.mark.parametrize("shared", [0, 2500])
+def test_two_lists_of_five_thousand_are_exact_without_listing_their_pairs(spark, shared):
+    first, second = range(5000), range(5000 - shared, 10000 - shared)
+    duets = [[node, node + 1] for node in range(0, 2000, 2)]
+    cliques = spark.createDataFrame([(0, list(c)) for c in (first, second, *duets)], "scope int, members array<int>")
+    with Scratch(spark) as scratch:
+        links = clique_links(scratch.keep(cliques), scratch)
+        assert sum(table.count() for table in links) <= 10002
+        ranked = page_rank(links, steps=1, damping=0.5).collect()
+
+    single, both = 4999, 9999 - shared
+    wanted = {
+        False: (single, 0.5 + 0.5 * ((4999 - shared) / single + shared / both)),
+        True: (both, 0.5 + 0.5 * (2 * (5000 - shared) / single + (shared - 1) / both)),
+    }
+    assert len(ranked) == 10000 - shared
+    for node, strength, score in ranked:
+        assert (strength, score * len(ranked)) == pytest.approx(wanted[node in first and node in second])

@@ -1,4 +1,4 @@
-"""Graph algorithms on DataFrames: connected components, neighbour counts and PageRank.
+"""Graph algorithms on DataFrames: connected components, link strengths and PageRank.
 
 A clique is a row whose ``members``, a sorted list without repeats, are all linked to one another. Cliques are
 kept whole wherever listing their links would cost the square of a long list.
@@ -6,10 +6,11 @@ kept whole wherever listing their links would cost the square of a long list.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackledger.operators.ranking import newest
 from trackledger.settings import HOT_KEY_ROWS
 from trackledger.sources.scratch import Scratch, materialize
 
@@ -58,95 +59,105 @@ def _proper_links(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def neighbour_counts(cliques: DataFrame) -> DataFrame:
-    """For each ``node`` of some distinct cliques, the exact number of other nodes that share one with it.
+class Links(NamedTuple):
+    """The weighted links within some cliques, in stored tables that grow with the cliques and not with their squares.
 
-    The largest clique of a node counts by its size. Of its other cliques only the members outside that one are
-    listed, and these are worked out once for all nodes that have the same two cliques.
+    ``pairs`` (``source``, ``node``, ``weight``) lists links one by one, in both directions. Nodes that sit in the very
+    same long cliques have their ``seats`` (``node``, ``group``) in one group, and ``contacts`` (``group``, ``other``)
+    link all of one group to all of another or of itself. Without long cliques, these two are None.
     """
-    seats = materialize(_seats(cliques))
-    homes = newest(seats, ["node"], ["size", "clique"]).selectExpr("node", "clique AS home", "size")
-    visits = materialize(seats.drop("size").join(materialize(homes), "node"))
-    outsiders = (
-        visits.where("clique != home")
-        .select("clique", "home")
+
+    pairs: DataFrame
+    seats: DataFrame | None = None
+    contacts: DataFrame | None = None
+
+
+def clique_links(cliques: DataFrame, scratch: Scratch) -> Links:
+    """The links of stored, distinct cliques. A link weighs 1 for each ``scope`` in which its ends share a clique."""
+    is_listed = F.size("members") <= _LARGEST_LISTED_CLIQUE
+    pairs = (
+        cliques.where(is_listed)
+        .selectExpr("scope", "members", "explode(members) AS source")
+        .selectExpr("scope", "source", "explode(array_remove(members, source)) AS node")
         .distinct()
-        .join(seats.selectExpr("clique", "node AS outsider"), "clique")
-        .join(seats.selectExpr("clique AS home", "node AS outsider"), ["home", "outsider"], "left_anti")
-    )
-    return (
-        visits.join(outsiders, ["clique", "home"], "left")
-        .groupBy("node")
-        .agg(F.expr("max(size) - 1 + count(DISTINCT outsider) AS neighbours"))
     )
+    seats = contacts = None
+    if not cliques.where(~is_listed).isEmpty():
+        seats, contacts = _groups(cliques.where(~is_listed), scratch)
+        grouped = pairs.join(seats, ["scope", "node"], "left").join(
+            seats.selectExpr("scope", "node AS source", "group AS other"), ["scope", "source"], "left"
+        )
+        apart = grouped.dropna().join(contacts, ["group", "other"], "left_anti")
+        pairs = grouped.where("group IS NULL OR other IS NULL").unionByName(apart)
+        seats = seats.drop("scope")
+    return Links(scratch.keep(pairs.groupBy("source", "node").agg(F.count("*").alias("weight"))), seats, contacts)
+
+
+def _groups(cliques: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Seats and contacts. A group is named by the sum of its cliques' digests, which takes no list of them."""
+    named = cliques.selectExpr("scope", "members", "sha2(to_json(struct(scope, members)), 256) AS clique")
+    members = named.selectExpr("scope", "clique", "explode(members) AS node")
+    lanes = (f"sum(CAST(conv(substr(clique, {1 + 15 * lane}, 15), 16, 10) AS DECIMAL(28)))" for lane in range(3))
+    seats = scratch.keep(members.groupBy("scope", "node").agg(F.expr(f"concat_ws(' ', {', '.join(lanes)}) AS group")))
+    groups = scratch.keep(members.join(seats, ["scope", "node"]).select("clique", "group").distinct())
+    contacts = groups.join(groups.withColumnRenamed("group", "other"), "clique").drop("clique").distinct()
+    return seats, scratch.keep(contacts)
 
 
-def _seats(cliques: DataFrame) -> DataFrame:
-    """One row per clique and member, with the clique's other columns."""
-    named = cliques.selectExpr("*", "unhex(sha2(to_json(members), 256)) AS clique", "size(members) AS size")
-    return named.selectExpr("* EXCEPT (members)", "explode(members) AS node")
+def strengths(links: Links) -> DataFrame:
+    """Each linked ``node`` with its ``strength``, the sum of its links' weights, and its ``entries`` in the tables."""
+    weights = links.pairs.select("node", "weight")
+    if links.seats is not None:
+        weights = weights.union(_from_groups(links.seats.withColumn("offer", F.lit(1)), links).select("node", "inflow"))
+    return weights.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("entries"))
 
 
-def page_rank(cliques: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each linked ``node`` with its ``strength``, the sum of its links' weights, and its ``score`` after ``steps``.
+def _from_groups(seated: DataFrame, links: Links) -> DataFrame:
+    """Add to each seat the ``inflow``: every ``offer`` in the groups that its own is in contact with, but its own."""
+    pools = seated.groupBy(F.col("group").alias("other")).agg(F.sum("offer").alias("pool"))
+    reaching = links.contacts.join(pools, "other").groupBy("group").agg(F.sum("pool").alias("reaching"))
+    return seated.join(reaching, "group").withColumn("inflow", F.col("reaching") - F.col("offer"))
 
-    Every clique adds its ``weight`` to all links among its members. Scores start equal and always sum to 1.
-    The links of a node that has very many are dealt into shards, each of which gets a copy of its score.
+
+def page_rank(links: Links, steps: int, damping: float) -> DataFrame:
+    """Each linked ``node`` with its ``strength`` and its ``score`` after ``steps``.
+
+    Scores start equal and always sum to 1. The links of a node that has very many are dealt into shards, each of
+    which gets a copy of its score.
     """
-    shard_size = HOT_KEY_ROWS.of(cliques.sparkSession)
-    with Scratch(cliques.sparkSession) as scratch:
-        cliques = scratch.keep(cliques.where("size(members) > 1"))
-        nodes = scratch.keep(
-            _seats(cliques)
-            .groupBy("node")
-            .agg(
-                F.expr("sum(weight * (size - 1)) AS strength"),
-                F.expr(f"int(ceil(sum(least(size, {_LARGEST_LISTED_CLIQUE})) / {shard_size})) AS shards"),
-            )
-        )
-        is_listed = F.size("members") <= _LARGEST_LISTED_CLIQUE
-        links = scratch.keep(_sharded_links(cliques.where(is_listed), nodes))
-        seats = None
-        if not cliques.where(~is_listed).isEmpty():
-            seated = _seats(cliques.where(~is_listed)).join(nodes, "node")
-            seats = scratch.keep(seated.selectExpr("*", "node AS source", "pmod(hash(clique), shards) AS shard"))
+    spark = links.pairs.sparkSession
+    with Scratch(spark) as scratch:
+        shards = f"int(ceil(entries / {HOT_KEY_ROWS.of(spark)})) AS shards"
+        nodes = scratch.keep(strengths(links).selectExpr("node", "strength", shards))
+        pairs = links.pairs.join(nodes.selectExpr("node AS source", "shards"), "source")
+        pairs = pairs.selectExpr("source", "pmod(hash(node), shards) AS shard", "node", "weight").join(nodes, "node")
+        links = links._replace(pairs=scratch.keep(pairs))
+        if links.seats is not None:
+            seats = links.seats.join(nodes, "node").withColumn("shard", F.expr("pmod(hash(group), shards)"))
+            links = links._replace(seats=scratch.keep(seats.withColumn("source", F.col("node"))))
 
         # Until the end, scores are scaled to a mean of 1, which keeps the number of nodes out of the steps.
         scores = nodes.withColumn("score", F.lit(1.0))
         for step in range(steps):
             # With long cliques a step reads the scores three times, so the plan must not span two steps.
-            if step and (seats is not None or step % _STEPS_PER_CHECKPOINT == 0):
+            if step and (links.seats is not None or step % _STEPS_PER_CHECKPOINT == 0):
                 scores = scratch.keep(scores)
             scores = (
-                _inflows(scores, links, seats)
+                _inflows(scores, links)
                 .groupBy(*nodes.columns)
                 .agg(F.expr(f"{1 - damping}D + {damping}D * sum(inflow) AS score"))
             )
         return materialize(scores.selectExpr("node", "strength", f"try_divide(score, {nodes.count()}) AS score"))
 
 
-def _sharded_links(cliques: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links from each ``source`` and ``shard``, with the columns of the node that they lead to."""
-    return (
-        cliques.selectExpr("members", "weight", "explode(members) AS source")
-        .selectExpr("source", "weight", "explode(array_remove(members, source)) AS node")
-        .groupBy("source", "node")
-        .agg(F.sum("weight").alias("weight"))
-        .join(nodes.selectExpr("node AS source", "shards"), "source")
-        .selectExpr("source", "pmod(hash(node), shards) AS shard", "node", "weight")
-        .join(nodes, "node")
-    )
-
-
-def _inflows(scores: DataFrame, links: DataFrame, seats: DataFrame | None) -> DataFrame:
-    """What reaches each node in one step: along links, and in a long clique all that it offers but the node's own."""
+def _inflows(scores: DataFrame, links: Links) -> DataFrame:
+    """What reaches each node in one step, along sharded links that carry the columns of the node they lead to."""
     offers = scores.selectExpr(
         "node AS source", "score / strength AS offer", "explode(sequence(0, shards - 1)) AS shard"
     )
     receiver = ["node", "strength", "shards"]
-    along_links = links.join(offers, ["source", "shard"]).selectExpr(*receiver, "weight * offer AS inflow")
-    if seats is None:
-        return along_links
-    seated = seats.join(offers, ["source", "shard"])
-    pools = seated.groupBy("clique").agg(F.sum("offer").alias("pool"))
-    return along_links.union(seated.join(pools, "clique").selectExpr(*receiver, "weight * (pool - offer) AS inflow"))
+    along_pairs = links.pairs.join(offers, ["source", "shard"]).selectExpr(*receiver, "weight * offer AS inflow")
+    if links.seats is None:
+        return along_pairs
+    seated = links.seats.join(offers, ["source", "shard"])
+    return along_pairs.union(_from_groups(seated, links).select(*receiver, "inflow"))

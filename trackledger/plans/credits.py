@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.model import LISTED_ARTISTS
-from trackledger.operators.graphs import connected_components, neighbour_counts, page_rank
+from trackledger.operators.graphs import clique_links, connected_components, page_rank, strengths
 from trackledger.operators.ranking import newest
 from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
-from trackledger.sources.scratch import materialize
+from trackledger.sources.scratch import Scratch, materialize
 from trackledger.tables import TRACK_RECORDS, Table
 
 TRACK_ARTISTS = Table(
@@ -64,37 +64,29 @@ def artist_list_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's group of all those connected to them by shared credits, and their number of direct partners."""
-    lineups = materialize(_lineups(spark, data_dir).select("members").distinct())
+    # In a single scope every link weighs 1, so an artist's strength is their number of partners.
+    lineups = materialize(_lineups(spark, data_dir).selectExpr("0 AS scope", "members").distinct())
     # Linking everyone in a line-up to its first artist connects the same artists as linking each to each.
     stars = lineups.selectExpr("get(members, 0) AS a", "explode(members) AS b")
-    groups, artists = together(spark, lambda: connected_components(stars), lambda: neighbour_counts(lineups))
-    return artists.join(groups, "node", "left").selectExpr(
+    groups, links = together(spark, lambda: connected_components(stars), lambda: clique_links(lineups, Scratch(spark)))
+    artists = stars.selectExpr("b AS node").distinct().join(groups, "node", "left")
+    return artists.join(strengths(links), "node", "left").selectExpr(
         "node AS artist_id",
         "coalesce(least, node) AS group_id",
         "coalesce(size, 1) AS group_size",
-        "neighbours AS partner_count",
+        "coalesce(strength, 0) AS partner_count",
     )
 
 
 def artist_collaboration_rank(spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the artists, where a link weighs as much as the number of tracks that credit both together.
 
-    A track counts once per link, also if its line-up changed. So its largest line-up counts whole, and the others
-    add only the links of artists who are not in that one.
+    A track counts once per link, also if its line-up changed.
     """
-    lineups = materialize(_lineups(spark, data_dir).distinct().withColumn("size", F.size("members")).where("size > 1"))
-    largest = materialize(
-        newest(lineups, ["track_id"], ["size", "members"]).selectExpr("track_id", "members AS largest")
-    )
-    further_links = (
-        lineups.join(largest, "track_id")
-        .selectExpr("track_id", "members", "explode(array_except(members, largest)) AS guest")
-        .selectExpr("track_id", "guest", "explode(array_remove(members, guest)) AS partner")
-        .selectExpr("track_id", "sort_array(array(guest, partner)) AS members")
-        .distinct()
-    )
-    cliques = further_links.union(largest).groupBy("members").agg(F.count("*").alias("weight"))
-    return page_rank(cliques, steps, damping).selectExpr("node AS artist_id", "strength AS link_weight", "score")
+    with Scratch(spark) as scratch:
+        lineups = _lineups(spark, data_dir).where("size(members) > 1").withColumnRenamed("track_id", "scope")
+        ranked = page_rank(clique_links(scratch.keep(lineups.distinct()), scratch), steps, damping)
+    return ranked.selectExpr("node AS artist_id", "strength AS link_weight", "score")
 
 
 def _newest_credits(spark: SparkSession, data_dir: str) -> DataFrame:
