@@ -40,6 +40,13 @@ class Folder:
     def exists(self, path: str = "") -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def size(self, path: str = "") -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path(""))
 
