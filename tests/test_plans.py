@@ -7,6 +7,7 @@ from tests.support import values
 from trackledger.operators.history import build_history
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.ranking import newest_and_others
+from trackledger.operators.records import flatten_payloads
 from trackledger.plans import backfill, catalog, feed_reports, staging
 from trackledger.settings import HOT_KEY_ROWS
 
@@ -49,6 +50,18 @@ def test_flattening_shuffles_nothing_and_stays_in_the_jvm(plan_of):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_a_few_large_row_groups_are_spread_over_the_cores_before_parsing(spark, tmp_path, capsys):
+    def shuffles(rows, files):
+        folder = str(tmp_path / f"{rows} in {files}")
+        noise = spark.range(rows, numPartitions=files).selectExpr("sha2(string(id), 512) AS raw_track_data")
+        noise.write.parquet(folder)
+        flatten_payloads(spark.read.parquet(folder)).explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    cores = spark.sparkContext.defaultParallelism
+    assert (shuffles(100, 1), shuffles(10000, 1), shuffles(10000, cores)) == (0, cores >= 4, 0)
+
+
 def test_a_moment_is_pushed_down_to_the_scan(plan_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert "LessThanOrEqual(effective_start_timestamp" in plan_of(catalog.dimension_as_of)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackledger.sources.filesystem import Folder
+from trackledger.sources.scratch import materialize
+
 _BYTES_PER_TASK = 1 << 17
 # Below the first size a shuffle costs more than it saves; above the second, the scan has row groups to split at.
 _LEAST_BYTES = 4 * _BYTES_PER_TASK
@@ -14,24 +19,28 @@ _MOST_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count a narrow table of files or runs, and have it broadcast unless it is unexpectedly long.
+    """Compute a narrow table of files or runs once, and have it broadcast unless it is unexpectedly long.
 
     The planner takes such a summary to be as large as what it was made from, and would shuffle the other side of
     the join by file or run, of which one may hold much of the data.
     """
-    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows
+    fetched = rows.limit(_MOST_BROADCAST_ROWS + 1).toArrow()
+    if len(fetched) > _MOST_BROADCAST_ROWS:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to more tasks if they come from far fewer files than there are cores.
 
     JSON text compresses so well that one Parquet row group, which only one task can read, may hold a minute of
-    parsing. Streams, and inputs that the planner does not know to be small, are left as they are.
+    parsing. Streams, and rows from no files, many or large ones, are left as they are.
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if _LEAST_BYTES <= size <= _MOST_BYTES and 0 < len(rows._jdf.inputFiles()) <= cores // 4:
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK))
-    return rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) > cores // 4:
+        return rows
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    return rows.repartition(min(cores, size // _BYTES_PER_TASK)) if _LEAST_BYTES <= size <= _MOST_BYTES else rows
