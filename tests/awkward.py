@@ -145,6 +145,20 @@ class _Maker(random.Random):
         total = self.usually([len(tracks)], [9, "9", 0], 0.4)
         return {"items": tracks, "total": total, "next": self.choice(["n", None])}
 
+    def recheck_pages(self):
+        rows = []
+        for run_at in [*TIMES[-5:-1], *(datetime(2024, 12, number) for number in (1, 8, 15, 22))]:
+            for album_id in sorted(set(ALBUM_IDS)):
+                tracks, size = [self.record() for _ in range(self.randrange(14))], self.randrange(3, 9)
+                offsets = list(range(0, len(tracks) + 1, size))
+                for offset in offsets + self.sample(offsets, self.randrange(2)):
+                    total = self.usually([len(tracks), str(len(tracks))], [None, 99], 0.04)
+                    asked = self.usually([offset], [1], 0.03)
+                    response = {"run_at": run_at, "album_id": album_id, "page_offset": asked}
+                    body = self.text({"items": tracks[offset : offset + size], "total": total})
+                    rows.append({**response, "http_status": self.usually([200], [500], 0.05), "body": body})
+        return [{"response_id": number, **row} for number, row in enumerate(rows)]
+
     def landed_lines(self):
         contents = {path: [self.usually([self.payload()], BLANK) for _ in range(25)] for path in FILES[:-2]}
         for path, line in zip(FILES[5:8], self.sample(BROKEN, 3)):
@@ -202,4 +216,5 @@ def awkward_tables(seed):
             }
             for _ in range(200)
         ],
+        "album_recheck_pages": make.recheck_pages(),
     }

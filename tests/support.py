@@ -2,8 +2,10 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +29,7 @@ EXPORTED = {
         tables.RELEASE_PAGES,
         tables.ALBUM_DETAILS,
         tables.ALBUM_TRACK_PAGES,
+        tables.ALBUM_RECHECK_PAGES,
         tables.TRACK_RECORDS,
         tables.LANDED_LINES,
         tables.TRACKS_STAGING,
@@ -153,6 +156,26 @@ def land(landing, **files):
     landing.write(frame(landing.spark, tables.LANDED_LINES, rows))
 
 
+def files_with(warehouse, table, condition="true"):
+    """The files of a table that hold a row for which the condition holds."""
+    paths = (Path(unquote(urlparse(file).path)) for file in warehouse.read(table).inputFiles())
+    rows = f"SELECT count(*) FROM read_parquet(?, hive_partitioning = true) WHERE {condition}"
+    return {path for path in paths if duckdb.execute(rows, [str(path)]).fetchone()[0]}
+
+
+@contextmanager
+def unreadable(paths):
+    """Within the block these files hold made-up bytes, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, data in contents.items():
+        path.write_bytes(bytes(len(data)))
+    try:
+        yield
+    finally:
+        for path, data in contents.items():
+            path.write_bytes(data)
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

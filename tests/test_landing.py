@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import day, frame, land, payload, record, stage, values
+from tests.support import day, frame, land, payload, record, stage, values, write_export
 from trackledger.plans.extraction import land_records
+from trackledger.plans.landing_reports import file_load_report
 from trackledger.plans.loading import LANDING_ARCHIVE, archive_landed, clear_consumed, load_files
 from trackledger.sources.landing import LandingFolder
 from trackledger.tables import LANDED_LINES, LOAD_LOG, SKIPPED_FILES, TRACK_RECORDS, TRACKS_STAGING
@@ -61,9 +62,9 @@ def test_a_broken_file_is_skipped_whole_reported_once_and_loaded_when_mended(war
     land(landing, bad=(day(5), payload("t2")))
     assert load_files(warehouse, landing, day(6)) == 1
     assert values(warehouse.read(LOAD_LOG)) == [
-        ("raw/tracks/bad.jsonl", "copy", "failed", day(3)),
-        ("raw/tracks/bad.jsonl", "copy", "ok", day(6)),
-        ("raw/tracks/good.jsonl", "copy", "ok", day(3)),
+        ("raw/tracks/bad.jsonl", "copy", "failed", day(3), day(2)),
+        ("raw/tracks/bad.jsonl", "copy", "ok", day(6), day(5)),
+        ("raw/tracks/good.jsonl", "copy", "ok", day(3), day(1)),
     ]
 
 
@@ -97,3 +98,23 @@ def test_archiving_a_day_again_leaves_the_other_days_and_the_files_alone(warehou
     assert values(archive, "day(load_date)", "track_id", "copies") == [(1, "t1", 2), (2, "t3", 1)]
     assert first_day and first_day < set(archive.inputFiles())
     assert len(landing.files()) == 2
+
+
+def test_a_line_with_a_byte_order_mark_is_broken_wherever_it_stands(spark, warehouse, landing, tmp_path):
+    files = {"first": ["\ufeff1", "2"], "last": ["2", "\ufeff1"], "padded": [" \ufeff1"], "sound": [" 1", '"\ufeff"']}
+    rows = [{"file_path": name, "line_text": text, "landed_at": day(1)} for name in files for text in files[name]]
+    landing.write(frame(spark, LANDED_LINES, rows))
+    load_files(warehouse, landing, day(2))
+    skipped = [("first", "\ufeff1"), ("last", "\ufeff1"), ("padded", " \ufeff1")]
+    assert values(warehouse.read(SKIPPED_FILES), "file_path", "broken_line") == skipped
+    assert sorted(text for text, *_ in values(warehouse.read(TRACKS_STAGING))) == files["sound"]
+    report = file_load_report(spark, write_export(tmp_path / "export", landed_lines=rows))
+    assert values(report.where("status = 'skipped'"), "file_path") == [(name,) for name, _ in skipped]
+
+
+def test_a_file_lands_in_one_folder_at_the_latest_time_of_its_lines(spark, landing):
+    rows = [{"file_path": "a.jsonl", "line_text": "1", "landed_at": day(1).replace(microsecond=n)} for n in range(400)]
+    landing.write(frame(spark, LANDED_LINES, rows))
+    lines = landing.read(landing.files())
+    assert len(lines.inputFiles()) == 1
+    assert values(lines.groupBy("landed_at").count()) == [(rows[-1]["landed_at"], 400)]

@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import Stopped, day, frame, land, payload, record, stage, stop, values
+from tests.support import Stopped, day, files_with, frame, land, payload, record, stage, stop, unreadable, values
 from trackledger.model import END, FLAG, HISTORY_COLUMNS, START, VERSION
 from trackledger.operators.selection import LOAD_BY_LOAD
-from trackledger.plans import merging
+from trackledger.plans import merging, rewriting
 from trackledger.plans.audits import rule_violations
 from trackledger.plans.backfill import backfill, backfill_track_history
 from trackledger.plans.merging import MergeCounts, merge_staging, resume
@@ -150,3 +150,37 @@ def test_old_rows_keep_their_keys_and_added_ones_get_higher_ones(spark, awkward_
 def test_a_new_dimension_is_keyed_from_one(spark, awkward_dir, as_if_large, build):
     keys = sorted(key for (key,) in values(build(spark, awkward_dir), "track_sk"))
     assert keys and keys == list(range(1, len(keys) + 1))
+
+
+def test_a_later_merge_opens_no_closed_file_and_keeps_those_without_a_changed_track(spark, warehouse):
+    old = [
+        version(1, "orphan", day(1), day(2), 7),
+        version(2, "restarted", day(1), day(2), 9),
+        version(3, "restarted", day(2), None, 1),
+    ]
+    warehouse.store(TRACK_DIM, frame(spark, TRACK_DIM, old))
+    stage(warehouse, day(3), payload("steady"))
+    merge_staging(warehouse, day(3))
+    steady = files_with(warehouse, TRACK_DIM, "track_id = 'steady'")
+
+    stage(warehouse, day(4), *map(payload, ["orphan", "restarted", "steady"]))
+    with unreadable(closed := files_with(warehouse, TRACK_DIM, f"{END} IS NOT NULL")):
+        assert merge_staging(warehouse, day(4)) == MergeCounts(added=2)
+    assert closed and steady == files_with(warehouse, TRACK_DIM, "track_id = 'steady'")
+    current = [("orphan", 8), ("restarted", 10), ("steady", 1)]
+    assert values(warehouse.read(TRACK_DIM).where(FLAG), "track_id", VERSION) == current
+
+
+@pytest.mark.parametrize("rewrite, next_version", [("repair", 3), ("restate", 3), ("roll back", 8)])
+def test_a_merge_numbers_on_from_a_history_that_was_rewritten(spark, warehouse, rewrite, next_version):
+    warehouse.store(TRACK_DIM, frame(spark, TRACK_DIM, [version(1, "t1", day(1), day(2), 7)]))
+    stage(warehouse, day(4), payload(popularity=1))
+    merge_staging(warehouse, day(4))
+    {
+        "repair": lambda: rewriting.repair(warehouse, day(5)),
+        "restate": lambda: rewriting.restate(warehouse, frame(spark, TRACK_RECORDS, []), day(5)),
+        "roll back": lambda: rewriting.roll_back(warehouse, day(3), day(5)),
+    }[rewrite]()
+    stage(warehouse, day(6), payload(popularity=2))
+    merge_staging(warehouse, day(6))
+    assert history(warehouse, "t1")[-1] == (next_version, 2, 6, None, True)

@@ -22,16 +22,18 @@ def line_findings(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(findings: DataFrame) -> DataFrame:
-    """Per file, ``loaded_at`` (when its last part landed) and whether it ``is_skipped`` for a broken line."""
-    return findings.groupBy("file_path").agg(
-        F.max("landed_at").alias("loaded_at"), F.expr("count(broken_line) > 0 AS is_skipped")
-    )
+    """Per file, ``loaded_at`` (when its last part landed) and whether it ``is_skipped`` for a broken line.
+
+    They are computed here and now, so that all later uses share that work.
+    """
+    verdict = F.max("landed_at").alias("loaded_at"), F.expr("count(broken_line) > 0 AS is_skipped")
+    return broadcast_if_few(findings.groupBy("file_path").agg(*verdict))
 
 
 def staged_rows(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines that are not blank, of the files that are not skipped, as rows of the staging table."""
     return (
         lines.where(~is_blank("line_text"))
-        .join(broadcast_if_few(verdicts.where("NOT is_skipped")), "file_path")
+        .join(verdicts.where("NOT is_skipped"), "file_path")
         .selectExpr("line_text AS raw_track_data", "file_path", "loaded_at")
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from trackledger.model import ATTRIBUTE_NAMES
-from trackledger.operators.ranking import newest
-from trackledger.operators.records import valid
+from trackledger.operators.ranking import newest, newest_and_others
+from trackledger.operators.records import rejected, valid
+from trackledger.sources.scratch import Scratch
 
 
 class Selection(NamedTuple):
@@ -28,3 +30,24 @@ RUN_BY_RUN = Selection(per=["track_id", "loaded_at"], by=ATTRIBUTE_NAMES[1:])
 def selected(flattened: DataFrame, selection: Selection = NEWEST_ONLY) -> DataFrame:
     """The valid staged records that a merge looks at; by default the newest of each track."""
     return newest(valid(flattened), *selection).drop("raw_track_data")
+
+
+class Sifted(NamedTuple):
+    """Stored records: those that ``fit`` the dimension, typed, and the ``unfit`` ones as rows of the quarantine."""
+
+    fit: DataFrame
+    unfit: DataFrame
+    fit_count: int
+    unfit_count: int
+
+
+def sift(flattened: DataFrame, scratch: Scratch, selection: Selection | None = None) -> Sifted:
+    """Store the valid records, or the ``selection`` among them, and all invalid ones, parsing each payload once."""
+    is_valid, counts = F.isnull("fault"), Observation()
+    records = flattened.drop("bad_casts")
+    if selection:
+        records = newest_and_others(records, *selection, is_valid)
+    records = records.withColumns({"is_valid": is_valid, "raw_track_data": F.when(~is_valid, F.col("raw_track_data"))})
+    counted = records.observe(counts, F.count_if("is_valid").alias("fit"), F.count("fault").alias("unfit"))
+    fit, unfit = (side or records.drop("is_valid").limit(0) for side in scratch.keep_apart(counted, "is_valid"))
+    return Sifted(fit.drop("raw_track_data", "fault"), rejected(unfit), counts.get["fit"], counts.get["unfit"])

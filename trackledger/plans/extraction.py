@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,15 +13,17 @@ from pyspark.sql import functions as F
 from trackledger.functions.times import at
 from trackledger.model import HISTORY_COLUMNS, Attribute
 from trackledger.operators.records import flatten_payloads, record_json
-from trackledger.operators.responses import REQUEST, enriched_records, fetched_albums
+from trackledger.operators.responses import REQUEST, enriched_records, fetched_albums, parsed
 from trackledger.operators.selection import RUN_BY_RUN
-from trackledger.plans.load_log import log_step, passed
-from trackledger.plans.loading import load_files
+from trackledger.operators.spreading import broadcast_if_few
+from trackledger.plans.load_log import log_step, logging_failure, named_files, passed
+from trackledger.plans.loading import load_files, supersede
 from trackledger.plans.merging import MergeCounts, merge_staging
+from trackledger.session import together
 from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder, run_file_path
 from trackledger.sources.scratch import cached
-from trackledger.sources.warehouse import Snapshot, Warehouse
+from trackledger.sources.warehouse import Change, Snapshot, Warehouse
 from trackledger.tables import (
     ALBUM_DETAILS,
     ALBUM_TRACK_PAGES,
@@ -28,9 +32,12 @@ from trackledger.tables import (
     RELEASE_PAGES,
     TRACK_DIM,
     TRACK_RECORDS,
+    TRACKS_STAGING,
     Table,
 )
 
+_LOG = logging.getLogger(__name__)
+
 ENRICHED_RECORDS = Table(
     "extracts",
     "enriched_records",
@@ -58,37 +65,131 @@ class Responses(NamedTuple):
 class RunCounts(NamedTuple):
     """What each stage of the daily job did."""
 
-    landed_files: int
-    staged_rows: int
-    merge: MergeCounts
+    albums_found: int = 0
+    albums_unfetched: int = 0
+    landed_files: int = 0
+    staged_rows: int = 0
+    merge: MergeCounts = MergeCounts()
+
+
+class RunReport(NamedTuple):
+    """How one run fared. ``outcome`` is fetch_failed, no_records, land_failed, load_failed, merge_failed or merged."""
+
+    run_at: datetime
+    file_path: str
+    albums_found: int
+    albums_unfetched: int
+    record_count: int
+    outcome: str
 
 
 def extract(warehouse: Warehouse, responses: Responses) -> int:
     """Store the enriched records of ``responses`` and the listed albums that gave none for lack of a response."""
     with warehouse.change() as change, cached(fetched_albums(*responses)) as albums:
-        lacking = albums.selectExpr(*REQUEST, "inherited IS NULL AS lacks_details", "tracks IS NULL AS lacks_tracks")
-        change.replace(UNFETCHED_ALBUMS, lacking.where("lacks_details OR lacks_tracks"))
+        _note_unfetched(change, responses, albums)
         return change.replace(ENRICHED_RECORDS, enriched_records(albums))
 
 
+def _note_unfetched(change: Change, responses: Responses, albums: DataFrame) -> None:
+    """Bring the unfetched albums of these runs up to date, and leave those of other runs."""
+    lacks = albums.selectExpr(*REQUEST, "inherited IS NULL AS lacks_details", "tracks IS NULL AS lacks_tracks")
+    unfetched = lacks.where("lacks_details OR lacks_tracks")
+    if not change.has_files(UNFETCHED_ALBUMS):
+        change.append(UNFETCHED_ALBUMS, unfetched)
+        return
+    runs = broadcast_if_few(responses.release_pages.select("run_at").distinct())
+    noted = change.read(UNFETCHED_ALBUMS).join(runs, "run_at", "left_semi")
+    if not noted.exceptAll(unfetched).union(unfetched.exceptAll(noted)).isEmpty():
+        others = change.take_out(UNFETCHED_ALBUMS, runs).join(runs, "run_at", "left_anti")
+        change.rewrite(UNFETCHED_ALBUMS, others, partitions=[], added=unfetched)
+
+
 def land_records(landing: LandingFolder, records: DataFrame) -> list[str]:
     """Land typed records as one file per ``run_at``; returns the files' paths."""
     return landing.write(records.select(run_file_path().alias("file_path"), record_json().alias("line_text")))
 
 
-def run_daily(warehouse: Warehouse, landing: LandingFolder, responses: Responses, run_time: datetime) -> RunCounts:
+def run_daily(
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    responses: Responses,
+    run_time: datetime,
+    report: Callable[[RunReport], object] = _LOG.info,
+) -> RunCounts:
     """Extract, land, load and merge all runs in ``responses`` that are not merged yet, in the order they ran.
 
     A run's records are loaded as of its start. A run without tracks lands no file, and what earlier runs left
-    behind is worked off all the same. An error in any stage ends the job before the dimension changes.
+    behind is worked off all the same. Listed albums that lack a response are recorded. An error in any stage ends
+    the job before the dimension changes, once a failed landing or merge is in the load log. Either way, ``report``
+    is told how each run fared.
     """
-    records = enriched_records(fetched_albums(*_of_unmerged_runs(warehouse.snapshot(), responses)))
-    lines = records.withColumn("file_path", run_file_path(with_fraction=True))
-    landed = landing.write(lines.selectExpr("file_path", "run_at AS landed_at", "raw_track_data AS line_text"))
-    if landed:
-        _log_landed(warehouse, landed, run_time)
-    staged = load_files(warehouse, landing, run_time)
-    return RunCounts(len(landed), staged, merge_staging(warehouse, run_time, RUN_BY_RUN))
+    pending = _of_unmerged_runs(warehouse.snapshot(), responses)
+    runs, outcome = [], "land_failed"
+    try:
+        with cached(fetched_albums(*pending)) as albums:
+            runs = _extracted_runs(pending, albums)
+            files = [run.file_path for run in runs if run.record_count]
+            _land(warehouse, landing, pending, albums, files, run_time)
+        outcome = "load_failed"
+        staged = load_files(warehouse, landing, run_time)
+        outcome = "merge_failed"
+        staged_files = warehouse.read(TRACKS_STAGING).select("file_path").distinct()
+        with logging_failure(warehouse, "merge", staged_files, run_time):
+            merged = merge_staging(warehouse, run_time, RUN_BY_RUN)
+        outcome = "merged"
+    finally:
+        for run in runs:
+            report(run._replace(outcome=outcome) if run.record_count else run)
+    found, unfetched = sum(run.albums_found for run in runs), sum(run.albums_unfetched for run in runs)
+    return RunCounts(found, unfetched, len(files), staged, merged)
+
+
+def _extracted_runs(responses: Responses, albums: DataFrame) -> list[RunReport]:
+    """A report for each run, with the outcome that it has if it has no records."""
+    counted = albums.selectExpr(
+        "run_at",
+        "album_id",
+        "inherited IS NULL OR tracks IS NULL AS is_unfetched",
+        "IF(is_unfetched, 0, size(array_compact(tracks))) AS records",
+    )
+    pages = parsed(responses.release_pages).selectExpr("run_at", "document IS NOT NULL AS is_usable")
+    runs = (
+        pages.unionByName(counted, allowMissingColumns=True)
+        .groupBy("run_at", run_file_path(with_fraction=True))
+        .agg(
+            F.count("album_id"),
+            F.count_if("is_unfetched"),
+            F.expr("coalesce(sum(records), 0)"),
+            F.expr("IF(any(is_usable), 'no_records', 'fetch_failed')"),
+        )
+    )
+    return sorted(RunReport(*run) for run in runs.collect())
+
+
+def _land(
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    responses: Responses,
+    albums: DataFrame,
+    file_paths: list[str],
+    run_time: datetime,
+) -> None:
+    """Land the records of the fetched ``albums`` as these files, and meanwhile record the unfetched ones."""
+
+    def note_unfetched() -> None:
+        with warehouse.change() as change:
+            _note_unfetched(change, responses, albums)
+
+    if not file_paths:
+        return note_unfetched()
+    records = enriched_records(albums).withColumn("file_path", run_file_path(with_fraction=True))
+    lines = records.selectExpr("file_path", "run_at AS landed_at", "raw_track_data AS line_text")
+    files = named_files(warehouse.spark, file_paths)
+    supersede(warehouse, file_paths)
+    with logging_failure(warehouse, "land", files, run_time):
+        together(warehouse.spark, lambda: landing.write(lines), note_unfetched)
+    with warehouse.change() as change:
+        log_step(change, "land", files, run_time)
 
 
 def _of_unmerged_runs(state: Snapshot, responses: Responses) -> Responses:
@@ -101,12 +202,6 @@ def _of_unmerged_runs(state: Snapshot, responses: Responses) -> Responses:
     return Responses(*(table.where(F.col("run_at").isin(starts)) for table in responses))
 
 
-def _log_landed(warehouse: Warehouse, file_paths: list[str], run_time: datetime) -> None:
-    files = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(file_paths)).alias("file_path"))
-    with warehouse.change() as change:
-        log_step(change, "land", files, run_time)
-
-
 def extract_enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the records of an export's responses; returns their main members, valid or not."""
     warehouse = scratch_warehouse(spark)

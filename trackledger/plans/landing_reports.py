@@ -13,7 +13,6 @@ from trackledger.operators.records import flatten_payloads
 from trackledger.operators.selection import LOAD_BY_LOAD, selected
 from trackledger.plans.tracking import tracked_in
 from trackledger.sources.exports import read_table
-from trackledger.sources.scratch import materialize
 from trackledger.tables import LANDED_LINES, LOAD_LOG, TRACK_DIM, TRACKS_STAGING
 
 
@@ -96,7 +95,7 @@ def reconcile_staging_with_landing(spark: SparkSession, data_dir: str) -> DataFr
 def backlog_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of working off the landed files: per load, how many tracks the merge would find in each state."""
     lines = read_table(spark, data_dir, LANDED_LINES)
-    staged = staged_rows(lines, materialize(file_verdicts(line_findings(lines))))
+    staged = staged_rows(lines, file_verdicts(line_findings(lines)))
     records = flatten_payloads(staged, tracked=tracked_in(spark, data_dir))
     sightings = selected(records, LOAD_BY_LOAD).withColumn(START, F.col("loaded_at"))
     states = ("new", "orphan", "changed", "unchanged", "stale")

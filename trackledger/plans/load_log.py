@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
-from trackledger.sources.warehouse import Change
+from trackledger.sources.warehouse import Change, Warehouse
 from trackledger.tables import LOAD_LOG
 
 
@@ -17,8 +19,32 @@ def passed(log: DataFrame, *steps: str) -> DataFrame:
     return log.where(F.col("step_name").isin(*steps)).where("outcome = 'ok'")
 
 
+def load_times(log: DataFrame) -> DataFrame:
+    """Each loaded ``file_path`` with its ``loaded_at``; where the log lacks that, the time of its last copy."""
+    loaded_at = F.expr("coalesce(max(loaded_at), max(logged_at) FILTER (WHERE step_name = 'copy')) AS loaded_at")
+    return passed(log, "copy", "merge").groupBy("file_path").agg(loaded_at)
+
+
+def named_files(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
+    """The given paths as rows of ``file_path``."""
+    paths = F.lit(list(file_paths)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(paths).alias("file_path"))
+
+
 def log_step(change: Change, step: str, files: DataFrame, run_time: datetime, failed: str = "false") -> None:
     """Note a step for each ``file_path`` of ``files``: as a failure where the SQL ``failed`` holds, else as ok."""
     outcome = f"IF({failed}, 'failed', 'ok') AS outcome"
-    entries = files.selectExpr("file_path", outcome).withColumns({"step_name": F.lit(step), "logged_at": at(run_time)})
-    change.append(LOAD_LOG, entries)
+    loaded_at = "loaded_at" if "loaded_at" in files.columns else "CAST(NULL AS timestamp_ntz) AS loaded_at"
+    entries = files.selectExpr("file_path", outcome, loaded_at).coalesce(1)
+    change.append(LOAD_LOG, entries.withColumns({"step_name": F.lit(step), "logged_at": at(run_time)}))
+
+
+@contextmanager
+def logging_failure(warehouse: Warehouse, step: str, files: DataFrame, run_time: datetime) -> Iterator[None]:
+    """If the block fails, publish that ``step`` failed for ``files``, and let the error go on."""
+    try:
+        yield
+    except Exception:
+        with warehouse.change() as change:
+            log_step(change, step, files, run_time, failed="true")
+        raise

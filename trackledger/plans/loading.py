@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple, TypeVar
 
@@ -13,13 +13,22 @@ from trackledger.model import ATTRIBUTE_NAMES
 from trackledger.operators.lines import file_verdicts, line_findings, staged_rows
 from trackledger.operators.records import flatten_payloads, valid, with_track_id
 from trackledger.operators.spreading import broadcast_if_few
-from trackledger.plans.load_log import log_step, passed
+from trackledger.plans.load_log import log_step, named_files, passed
 from trackledger.session import together
 from trackledger.sources.exports import REHEARSAL_TIME, read_table, restored_landing, scratch_warehouse
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Change, Snapshot, Warehouse
-from trackledger.tables import ATTRIBUTE_COLUMNS, LANDED_LINES, LOAD_LOG, SKIPPED_FILES, TRACKS_STAGING, Table
+from trackledger.tables import (
+    ATTRIBUTE_COLUMNS,
+    LANDED_LINES,
+    LOAD_LOG,
+    QUARANTINE,
+    SKIPPED_FILES,
+    STALE_RECORDS,
+    TRACKS_STAGING,
+    Table,
+)
 
 LANDING_ARCHIVE = Table(
     "archive",
@@ -30,19 +39,20 @@ LANDING_ARCHIVE = Table(
 )
 
 _LOAD = ["file_path", "loaded_at"]
+_SUPERSEDED = "superseded_files"
 
 Taken = TypeVar("Taken")
 
 
 class Batch(NamedTuple):
-    """Rows of the staging table's shape, and the ``file_path`` of their files in a form that is cheap to read."""
+    """Rows of the staging table's shape, and their ``file_path`` and ``loaded_at`` in a form that is cheap to read."""
 
     rows: DataFrame
     files: DataFrame
 
     @classmethod
     def staged(cls, rows: DataFrame) -> Batch:
-        return cls(rows, rows.select("file_path"))
+        return cls(rows, rows.select(*_LOAD))
 
     def union(self, other: Batch) -> Batch:
         return Batch(self.rows.unionByName(other.rows), self.files.union(other.files))
@@ -57,7 +67,50 @@ def loaded_files(state: Snapshot) -> DataFrame:
 def files_not_among(landing: LandingFolder, known: DataFrame, prefix: str = "") -> list[str]:
     """The landed files under ``prefix`` whose path is not in ``known``. There is one path per run to collect."""
     paths = known.select("file_path").where(F.col("file_path").startswith(prefix)).distinct()
-    return sorted(set(landing.files(prefix)) - {row.file_path for row in paths.collect()})
+    return landing.files(prefix, without={row.file_path for row in paths.collect()})
+
+
+def supersede(warehouse: Warehouse, file_paths: Sequence[str]) -> None:
+    """Announce that files are about to be landed again, so that the next load replaces what is staged of them.
+
+    This is published before the landing, and thus holds wherever the job may stop.
+    """
+    with warehouse.change() as change:
+        if change.has_files(TRACKS_STAGING):
+            staged = change.read(TRACKS_STAGING).select("file_path").where(F.col("file_path").isin(list(file_paths)))
+            if again := {file_path for (file_path,) in staged.distinct().collect()}:
+                change.notes[_SUPERSEDED] = sorted(again.union(change.notes.get(_SUPERSEDED, [])))
+
+
+def waiting_files(change: Change, landing: LandingFolder, prefix: str = "") -> list[str]:
+    """The files under ``prefix`` that ``change`` has to load. Earlier loads of superseded ones are undone in it."""
+    superseded = change.notes.get(_SUPERSEDED, [])
+    if again := [path for path in superseded if path.startswith(prefix) and landing.is_whole(path)]:
+        change.notes[_SUPERSEDED] = [path for path in superseded if path not in again]
+        files = named_files(change.spark, again)
+        forget(change, TRACKS_STAGING, files)
+        forget_merges(change, files, entries="outcome = 'ok'")
+    if not change.has_files(LOAD_LOG) and not change.has_files(TRACKS_STAGING):
+        return landing.files(prefix)
+    return files_not_among(landing, loaded_files(change), prefix)
+
+
+def forget(change: Change, table: Table, files: DataFrame, rows: str = "true") -> None:
+    """Remove a table's rows of some ``file_path`` values, or those of them for which the SQL ``rows`` holds."""
+    if change.has_files(table):
+        is_forgotten = F.expr(f"file_path = forgotten_path AND {rows}")
+        others = change.take_out(table, files).join(files.toDF("forgotten_path"), is_forgotten, "left_anti")
+        change.rewrite(table, others, partitions=[])
+
+
+def forget_merges(change: Change, files: DataFrame, entries: str = "true") -> None:
+    """Remove the files' copy and merge ``entries`` and their rejects, so that merging them again doubles nothing."""
+    together(
+        change.spark,
+        lambda: forget(change, LOAD_LOG, files, f"step_name IN ('copy', 'merge') AND {entries}"),
+        lambda: forget(change, QUARANTINE, files),
+        lambda: forget(change, STALE_RECORDS, files),
+    )
 
 
 def admit_lines(change: Change, lines: DataFrame, run_time: datetime, take: Callable[[Batch], Taken]) -> Taken:
@@ -73,7 +126,7 @@ def admit_lines(change: Change, lines: DataFrame, run_time: datetime, take: Call
         broken = findings.where("broken_line IS NOT NULL").join(news, "file_path").select(*SKIPPED_FILES.columns)
         taken, *_ = together(
             change.spark,
-            lambda: take(Batch(staged_rows(lines, verdicts), verdicts.where("NOT is_skipped").select("file_path"))),
+            lambda: take(Batch(staged_rows(lines, verdicts), verdicts.where("NOT is_skipped").select(*_LOAD))),
             lambda: change.append(SKIPPED_FILES, broken),
             lambda: log_step(change, "copy", news, run_time, failed="is_skipped"),
         )
@@ -86,9 +139,9 @@ def stage_lines(change: Change, lines: DataFrame, run_time: datetime) -> int:
 
 
 def load_files(warehouse: Warehouse, landing: LandingFolder, run_time: datetime, prefix: str = "") -> int:
-    """Stage the landed files under ``prefix`` that were never loaded. No other file is opened."""
+    """Stage the landed files under ``prefix`` that are not loaded yet. No other file is opened."""
     with warehouse.change() as change:
-        waiting = files_not_among(landing, loaded_files(change), prefix)
+        waiting = waiting_files(change, landing, prefix)
         return stage_lines(change, landing.read(waiting), run_time) if waiting else 0
 
 
@@ -108,8 +161,8 @@ def archive_landed(warehouse: Warehouse, lines: DataFrame) -> int:
 
     ``lines`` must hold all files of the days that it touches; these days are replaced and no others.
     """
-    with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
-        records = valid(flatten_payloads(staged_rows(lines, scratch.keep(file_verdicts(line_findings(lines))))))
+    with warehouse.change() as change:
+        records = valid(flatten_payloads(staged_rows(lines, file_verdicts(line_findings(lines)))))
         compacted = records.groupBy(F.to_date("loaded_at").alias("load_date"), *ATTRIBUTE_NAMES).agg(
             F.count("*").alias("copies"), F.min("file_path").alias("first_file_path")
         )

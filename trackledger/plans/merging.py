@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from trackledger.model import FLAG, HISTORY_COLUMNS, START, VALIDITY
 from trackledger.operators.merge import close_versions, plan_changes, stamped
 from trackledger.operators.numbering import number_stored_rows
-from trackledger.operators.ranking import newest_and_others
-from trackledger.operators.records import rejected
-from trackledger.operators.selection import LOAD_BY_LOAD, NEWEST_ONLY, Selection
+from trackledger.operators.selection import LOAD_BY_LOAD, NEWEST_ONLY, Selection, Sifted, sift
 from trackledger.operators.spreading import broadcast_if_few
+from trackledger.plans.heads import confirm_heads, head_rows, refresh_heads
 from trackledger.plans.load_log import log_step, passed
 from trackledger.plans.loading import Batch, admit_lines, files_not_among, load_files
 from trackledger.plans.tracking import flatten_for_dimension
@@ -48,41 +47,48 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def merge_batch(change: Change, batch: Batch, run_time: datetime, selection: Selection) -> MergeCounts:
-    """Merge a batch into the dimension, set its invalid and stale records aside, and log its files as merged.
+    """Merge a batch's rows into the dimension and log its files as merged."""
+    files = batch.files.groupBy("file_path").agg(F.max("loaded_at").alias("loaded_at"))
+    counts, _ = together(
+        change.spark,
+        lambda: merge_rows(change, batch.rows, run_time, selection),
+        lambda: log_step(change, "merge", files, run_time),
+    )
+    return counts
+
+
+def merge_rows(change: Change, staged: DataFrame, run_time: datetime, selection: Selection) -> MergeCounts:
+    """Merge rows of the staging table's shape into the dimension, and set the invalid and stale ones aside.
 
     The payloads are parsed once, in a pass that keeps the selected records and the invalid ones.
     """
-    is_valid = F.isnull("fault")
-    records = newest_and_others(flatten_for_dimension(change, batch.rows).drop("bad_casts"), *selection, is_valid)
-    sifted = records.withColumns({"is_valid": is_valid, "raw_track_data": F.when(~is_valid, F.col("raw_track_data"))})
     with Scratch(change.spark) as scratch:
-        # A linked dimension is searched for its highest key meanwhile; the change remembers the answer.
-        (fit, unfit), _ = together(
+        # A dimension that another job linked or rewrote is searched meanwhile; the change remembers the answers.
+        sifted, *_ = together(
             change.spark,
-            lambda: scratch.keep_apart(sifted, "is_valid"),
-            lambda: change.last_key(TRACK_DIM),
+            lambda: sift(flatten_for_dimension(change, staged), scratch, selection),
+            lambda: (change.last_key(TRACK_DIM), refresh_heads(change)),
         )
-        (added, stale), quarantined, _ = together(
+        (added, stale), quarantined = together(
             change.spark,
-            lambda: (0, 0) if fit is None else _apply(change, fit, scratch, run_time),
-            lambda: 0 if unfit is None else change.append(QUARANTINE, rejected(unfit)),
-            lambda: log_step(change, "merge", batch.files.distinct(), run_time),
+            lambda: _apply(change, sifted, scratch, run_time) if sifted.fit_count else (0, 0),
+            lambda: change.append(QUARANTINE, sifted.unfit) if sifted.unfit_count else 0,
         )
     return MergeCounts(added, stale, quarantined)
 
 
-def _apply(change: Change, records: DataFrame, scratch: Scratch, run_time: datetime) -> list[int]:
-    """Add the versions that stored ``records`` call for; returns how many, and how many records were stale.
+def _apply(change: Change, records: Sifted, scratch: Scratch, run_time: datetime) -> list[int]:
+    """Add the versions that the fit ``records`` call for; returns how many, and how many records were stale.
 
-    Six narrow columns of the dimension are read to classify the records, and only its flagged rows are written
-    again. If the records are few, their ids are broadcast and no row of another track is shuffled.
+    Six narrow columns of the flagged rows are read to classify the records, and only the files with a changed track
+    are written again. If the records are few, their ids are broadcast and no row of another track is shuffled.
     """
-    sightings = records.drop("raw_track_data", "fault").withColumnRenamed("loaded_at", START)
-    is_small = sightings.count() <= BROADCAST_KEYS.of(change.spark)
-    dimension = change.read(TRACK_DIM)
+    sightings = records.fit.withColumnRenamed("loaded_at", START)
+    is_small = records.fit_count <= BROADCAST_KEYS.of(change.spark)
+    heads = head_rows(change)
     if is_small:
-        dimension = dimension.join(F.broadcast(sightings.select("track_id")), "track_id", "left_semi")
-    stale, versions = scratch.keep_apart(plan_changes(sightings, dimension), "is_stale")
+        heads = heads.join(F.broadcast(sightings.select("track_id")), "track_id", "left_semi")
+    stale, versions = scratch.keep_apart(plan_changes(sightings, heads), "is_stale")
     return together(
         change.spark,
         lambda: 0 if versions is None else _add_versions(change, versions, is_small, run_time),
@@ -94,9 +100,10 @@ def _add_versions(change: Change, versions: DataFrame, is_small: bool, run_time:
     last_key = change.last_key(TRACK_DIM)
     added = stamped(number_stored_rows(versions, "track_sk", last_key), run_time).drop("file_path")
     starts = versions.select("track_id", START)
-    flagged = change.read(TRACK_DIM, partitions=["true"])
-    closed = close_versions(flagged, F.broadcast(starts) if is_small else starts, run_time)
-    change.rewrite(TRACK_DIM, closed, partitions=["true"], added=added)
+    starts = F.broadcast(starts) if is_small else starts
+    flagged = change.take_out(TRACK_DIM, starts.select("track_id"), partitions=["true"])
+    change.rewrite(TRACK_DIM, close_versions(flagged, starts, run_time), partitions=[], added=added)
+    confirm_heads(change)
     return change.last_key(TRACK_DIM) - last_key
 
 

@@ -16,7 +16,10 @@ from trackledger.operators.merge import stamped
 from trackledger.operators.numbering import number_stored_rows
 from trackledger.operators.ordering import Order, in_order
 from trackledger.operators.records import flatten_records, valid
+from trackledger.operators.spreading import broadcast_if_few
 from trackledger.operators.temporal import history_order
+from trackledger.plans.load_log import load_times
+from trackledger.plans.loading import forget_merges
 from trackledger.plans.maintenance import whole_history
 from trackledger.plans.tracking import note_tracked, tracked_attributes
 from trackledger.sources.exports import REHEARSAL_TIME, read_table, scratch_warehouse
@@ -62,7 +65,8 @@ def restate(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> Non
 def roll_back(warehouse: Warehouse, cutoff: datetime, run_time: datetime) -> None:
     """Undo all loads after ``cutoff``: drop the versions that they added and reopen those that they closed.
 
-    Their copies and merges leave the log too, so the next load picks their files up again.
+    A file is undone by its load time, whenever it was merged. Its copies and merges leave the log, and its records
+    the quarantine and the stale ones, so the next load or stream merges it as if for the first time.
     """
     with warehouse.change() as change:
         closed_later = F.col(END) > at(cutoff)
@@ -71,8 +75,8 @@ def roll_back(warehouse: Warehouse, cutoff: datetime, run_time: datetime) -> Non
         undone = {name: F.when(closed_later, value).otherwise(F.col(name)) for name, value in reopened.items()}
         change.rewrite(TRACK_DIM, rows.withColumns(undone))
         if change.has_files(LOAD_LOG):
-            standing = (F.col("logged_at") <= at(cutoff)) | (F.col("step_name") == "land")
-            change.rewrite(LOAD_LOG, change.read(LOAD_LOG).where(standing))
+            later_loads = load_times(change.read(LOAD_LOG)).where(F.col("loaded_at") > at(cutoff))
+            forget_merges(change, broadcast_if_few(later_loads.select("file_path")))
 
 
 def stop_tracking(warehouse: Warehouse, attributes: Sequence[str], run_time: datetime) -> None:
@@ -134,7 +138,7 @@ def restate_history_with_late_records(spark: SparkSession, data_dir: str) -> Dat
 
 def rollback_dimension(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
     """Roll an export's dimension back to ``cutoff``; returns what remains and whether it was ``reopened``."""
-    warehouse = scratch_warehouse(spark, data_dir, TRACK_DIM)
+    warehouse = scratch_warehouse(spark, data_dir, TRACK_DIM, LOAD_LOG)
     spanning = warehouse.read(TRACK_DIM).where((F.col(START) <= at(cutoff)) & (F.col(END) > at(cutoff)))
     roll_back(warehouse, cutoff, REHEARSAL_TIME)
     return (

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from trackledger.model import ATTRIBUTE_NAMES, ATTRIBUTES, START
 from trackledger.operators.merge import classify
 from trackledger.operators.payload_shapes import member_inventory
-from trackledger.operators.records import flatten_payloads, rejected, valid
-from trackledger.operators.selection import selected
+from trackledger.operators.records import flatten_payloads, valid
+from trackledger.operators.selection import NEWEST_ONLY, selected, sift
 from trackledger.operators.temporal import current_rows
 from trackledger.plans.tracking import tracked_in
 from trackledger.session import together
 from trackledger.sources.exports import read_table, scratch_warehouse
+from trackledger.sources.scratch import Scratch
 from trackledger.sources.warehouse import Warehouse
 from trackledger.tables import (
     ATTRIBUTE_COLUMNS,
@@ -47,12 +48,12 @@ LATEST_TRACKS = Table(
 
 def split_staging(warehouse: Warehouse) -> None:
     """Write each staged row to one of two tables: typed if it fits the dimension, else with its reason."""
-    with warehouse.change() as change:
-        records = flatten_payloads(change.read(TRACKS_STAGING))
+    with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
+        records = sift(flatten_payloads(change.read(TRACKS_STAGING)), scratch)
         together(
             change.spark,
-            lambda: change.replace(STAGED_ACCEPTED, valid(records).drop("raw_track_data")),
-            lambda: change.replace(STAGED_QUARANTINE, rejected(records)),
+            lambda: change.replace(STAGED_ACCEPTED, records.fit),
+            lambda: change.replace(STAGED_QUARANTINE, records.unfit),
         )
 
 
@@ -61,13 +62,13 @@ def upsert_latest(warehouse: Warehouse) -> None:
 
     A newer record replaces all attributes. ``action`` tells what this upsert did to the row.
     """
-    with warehouse.change() as change:
+    with warehouse.change() as change, Scratch(warehouse.spark) as scratch:
         if change.exists(LATEST_TRACKS):
             held = change.read(LATEST_TRACKS)
         else:
             held = current_rows(change.read(TRACK_DIM)).withColumnRenamed(START, "as_of")
-        records = flatten_payloads(change.read(TRACKS_STAGING))
-        staged = selected(records).withColumnRenamed("loaded_at", "as_of")
+        records = sift(flatten_payloads(change.read(TRACKS_STAGING)), scratch, NEWEST_ONLY)
+        staged = records.fit.withColumnRenamed("loaded_at", "as_of")
         state = F.struct(*ATTRIBUTE_NAMES, "as_of")
         action = "CASE WHEN held IS NULL THEN 'inserted' WHEN staged.as_of > held.as_of THEN 'updated' ELSE 'kept' END"
         upserted = (
@@ -78,7 +79,7 @@ def upsert_latest(warehouse: Warehouse) -> None:
         together(
             change.spark,
             lambda: change.replace(LATEST_TRACKS, upserted.select("state.*", "action")),
-            lambda: change.replace(STAGED_QUARANTINE, rejected(records)),
+            lambda: change.replace(STAGED_QUARANTINE, records.unfit),
         )
 
 

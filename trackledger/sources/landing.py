@@ -7,14 +7,16 @@ wrote, so that a run of any size is written and read by many tasks::
     raw/tracks/tracks_20240702_070005.jsonl/part-00000-...
     raw/tracks/tracks_20240703_070007.jsonl/landed=1719990007000000/part-00000-...
 
-The time at which a part was landed is in its folder's name (microseconds since 1970) if it was given, because
-copies and object stores do not keep modification times. Otherwise it is the modification time.
+A folder counts only once it has the marker ``_SUCCESS``, as Spark's own writers leave it, so that no load takes a
+file of which parts are still to come. The time at which a file was landed is in a folder's name (microseconds since
+1970) if it was given, because copies and object stores do not keep modification times. Otherwise it is the
+modification time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import microseconds_sql
+from trackledger.session import together
 from trackledger.sources.filesystem import ANY_FILE_AGE, Folder, literal_pattern
 
 # A run's file is named by these two around its start, written as yyyyMMdd_HHmmss.
@@ -30,6 +33,10 @@ FILE_SUFFIX = ".jsonl"
 
 _PART = "part-"
 _STAMP = "landed"
+_MARKER = "_SUCCESS"
+# Spark's reader drops a byte order mark at the start of a part file, where any line may come to stand. A line
+# with nothing but spaces before such a mark is therefore written with one more space, and read without it.
+_STARTS_WITH_MARK = "startswith(ltrim({}), '\ufeff')"
 _EPOCH = datetime(1970, 1, 1)
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -50,19 +57,18 @@ class LandingFolder:
     def write(self, lines: DataFrame) -> list[str]:
         """Land rows of ``file_path``, ``line_text`` and optionally ``landed_at``; returns the files' paths.
 
-        All files are written by one job into a hidden folder and then renamed into place one by one, so no
-        reader finds half a file. A file that is landed again is replaced; its old content is kept under
-        ``_replaced``. A line feed inside a line becomes a carriage return, which means the same to JSON.
+        All files are written by one job into a hidden folder, and then renamed into place and marked as whole one
+        by one. A file is landed at the latest time of its lines. One that is landed again is replaced; its old
+        content is kept under ``_replaced``. A line feed inside a line becomes a carriage return, which means the
+        same to JSON.
         """
         attempt = uuid.uuid4().hex
-        layout = {"file": "file_path"}
-        if "landed_at" in lines.columns:
-            layout[_STAMP] = microseconds_sql("landed_at", since=_EPOCH)
-        (
-            lines.hint("rebalance", "file_path")
-            .selectExpr(r"replace(line_text, '\n', '\r')", *(f"{value} AS {name}" for name, value in layout.items()))
-            .write.partitionBy(*layout)
-            .text(self.folder.locate(f"_incoming/{attempt}"), lineSep="\n")
+        protected = f"IF({_STARTS_WITH_MARK.format('line_text')}, ' ' || line_text, line_text)"
+        texts = lines.selectExpr(rf"replace({protected}, '\n', '\r')", "file_path AS file").hint("rebalance", "file")
+        _, stamps = together(
+            self.spark,
+            lambda: texts.write.partitionBy("file").text(self.folder.locate(f"_incoming/{attempt}"), lineSep="\n"),
+            lambda: _stamps(lines),
         )
         written = {
             _checked(unquote(entry.name.removeprefix("file="))): f"_incoming/{attempt}/{entry.name}"
@@ -71,12 +77,18 @@ class LandingFolder:
         for file_path, incoming in written.items():
             if self.folder.exists(file_path):
                 self.folder.move(file_path, f"_replaced/{attempt}/{file_path}")
-            self.folder.move(incoming, file_path)
+            stamp = f"/{_STAMP}={stamps[file_path]}" if file_path in stamps else ""
+            self.folder.move(incoming, file_path + stamp)
+            self.folder.write_text(f"{file_path}/{_MARKER}", "")
         return sorted(written)
 
-    def files(self, prefix: str = "") -> list[str]:
-        """The paths of the landed files that start with ``prefix``. Folders that cannot match are not listed."""
-        return sorted({path for path in self._walk("", prefix) if path and path.startswith(prefix)})
+    def files(self, prefix: str = "", without: Collection[str] = ()) -> list[str]:
+        """The paths of the whole files that start with ``prefix``. Folders that cannot match are not listed."""
+        found = {path for path in self._walk("", prefix) if path and path.startswith(prefix) and path not in without}
+        return sorted(filter(self.is_whole, found))
+
+    def is_whole(self, file_path: str) -> bool:
+        return self.folder.is_file(file_path) or self.folder.exists(f"{file_path}/{_MARKER}")
 
     def _walk(self, parent: str, prefix: str) -> Iterator[str]:
         for entry in self.folder.entries(parent):
@@ -94,13 +106,14 @@ class LandingFolder:
         return self._with_lineage(self.spark.read.schema("value string").options(**_READ_OPTIONS).text(patterns))
 
     def stream(self) -> DataFrame:
-        """The lines of all present and future files. A micro-batch takes all that are new, so it cuts none."""
+        """The lines of all present and future files, whole or not, each with its ``part`` (path and size)."""
         self.folder.create()
-        text = self.spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE).text(self.folder.location)
+        reader = self.spark.readStream.options(**_READ_OPTIONS, **ANY_FILE_AGE, ignoreMissingFiles="true")
         name = F.col("_metadata.file_name")
-        return self._with_lineage(text.where(name.endswith(FILE_SUFFIX) | name.startswith(_PART)))
+        text = reader.text(self.folder.location).where(name.endswith(FILE_SUFFIX) | name.startswith(_PART))
+        return self._with_lineage(text, "struct(_metadata.file_path AS path, _metadata.file_size AS size) AS part")
 
-    def _with_lineage(self, text: DataFrame) -> DataFrame:
+    def _with_lineage(self, text: DataFrame, *further: str) -> DataFrame:
         """Read file and time from each line's location. This runs for every line, so it avoids regular expressions."""
         root = f"/{self.folder.location.partition(':')[2].strip('/')}/"
         uri = "_metadata.file_path"
@@ -108,13 +121,24 @@ class LandingFolder:
         below_root = F.substr(location, F.instr(location, root) + len(root))
         stamp = f"try_cast(nullif(split_part(folder, '/{_STAMP}=', 2), '') AS BIGINT)"
         micros = f"coalesce({stamp}, unix_micros(_metadata.file_modification_time))"
+        is_part = f"_metadata.file_name LIKE '{_PART}%'"
+        is_protected = f"value LIKE ' %' AND {_STARTS_WITH_MARK.format('value')} AND {is_part}"
         return text.withColumn("folder", F.substring_index(below_root, f"/{_PART}", 1)).selectExpr(
             f"substring_index(folder, '/{_STAMP}=', 1) AS file_path",
             f"TIMESTAMP_NTZ '{_EPOCH}' + {micros} * INTERVAL '0.000001' SECOND AS landed_at",
-            "value AS line_text",
+            f"IF({is_protected}, substr(value, 2), value) AS line_text",
+            *further,
         )
 
 
+def _stamps(lines: DataFrame) -> dict[str, int]:
+    """For each file that has one, its latest ``landed_at`` in microseconds."""
+    if "landed_at" not in lines.columns:
+        return {}
+    latest = lines.groupBy("file_path").agg(F.expr(microseconds_sql("max(landed_at)", since=_EPOCH)).alias("stamp"))
+    return dict(latest.where("stamp IS NOT NULL").collect())
+
+
 def _checked(file_path: str) -> str:
     """Refuse names that would leave the landing folder or that its readers would not find."""
     is_hidden = any(not step or step.startswith((".", "_", _PART, f"{_STAMP}=")) for step in file_path.split("/"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,8 @@ from trackledger.functions.times import utc_now
 from trackledger.model import HISTORY_COLUMNS, START
 from trackledger.operators.records import flatten_payloads, valid
 from trackledger.operators.selection import LOAD_BY_LOAD
-from trackledger.operators.spreading import broadcast_if_few
 from trackledger.operators.temporal import current_rows
-from trackledger.plans.loading import admit_lines, loaded_files, stage_lines
+from trackledger.plans.loading import admit_lines, stage_lines, waiting_files
 from trackledger.plans.merging import merge_batch
 from trackledger.plans.tracking import flatten_for_dimension
 from trackledger.sources.exports import restored_landing, scratch_warehouse, stream_table
@@ -37,11 +38,7 @@ STAGED_CHANGES = Table(
 
 def stage_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
     """Load the files that have landed since the last start into staging, and set the broken ones aside."""
-
-    def stage(change: Change, lines: DataFrame) -> None:
-        stage_lines(change, _unloaded(change, lines), utc_now())
-
-    drain(landing.stream(), warehouse, "stage_new_files", stage)
+    _drain_files(warehouse, landing, "stage_new_files", lambda change, lines: stage_lines(change, lines, utc_now()))
 
 
 def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
@@ -52,15 +49,35 @@ def merge_new_files(warehouse: Warehouse, landing: LandingFolder) -> None:
 
     def merge(change: Change, lines: DataFrame) -> None:
         run_time = utc_now()
-        unloaded = _unloaded(change, lines)
-        admit_lines(change, unloaded, run_time, lambda batch: merge_batch(change, batch, run_time, LOAD_BY_LOAD))
+        admit_lines(change, lines, run_time, lambda batch: merge_batch(change, batch, run_time, LOAD_BY_LOAD))
 
-    drain(landing.stream(), warehouse, "merge_new_files", merge)
+    _drain_files(warehouse, landing, "merge_new_files", merge)
 
 
-def _unloaded(change: Change, lines: DataFrame) -> DataFrame:
-    """Leave out files that are new to the stream only: another job loaded them, or they were landed again."""
-    return lines.join(broadcast_if_few(loaded_files(change)), "file_path", "left_anti")
+def _drain_files(
+    warehouse: Warehouse, landing: LandingFolder, name: str, load: Callable[[Change, DataFrame], object]
+) -> None:
+    """Have ``load`` take the lines of all whole files that the log does not show as loaded.
+
+    A stream delivers each path once, as it first appears. That leaves out files that were mended in place or rolled
+    back, and the early parts of a file that was not whole yet. Such files are read directly, with the batch if there
+    is one, so that all are applied in the order of their loads.
+    """
+    batches = []
+
+    def load_batch(change: Change, lines: DataFrame) -> None:
+        batches.append(waiting := waiting_files(change, landing))
+        parts = lines.select("file_path", "part").distinct()
+        delivered = dict(parts.groupBy("file_path").agg(F.sum("part.size")).collect())
+        streamed = [path for path in waiting if delivered.get(path) == landing.folder.size(path)]
+        missed = landing.read(sorted(set(waiting) - set(streamed)))
+        load(change, lines.where(F.col("file_path").isin(streamed)).drop("part").union(missed))
+
+    drain(landing.stream(), warehouse, name, load_batch)
+    if not batches:
+        with warehouse.change() as change:
+            if waiting := waiting_files(change, landing):
+                load(change, landing.read(waiting))
 
 
 def flag_staged_changes(warehouse: Warehouse, staged: DataFrame) -> None:

@@ -48,6 +48,7 @@ _RESPONSE_COLUMNS = {"response_id": "bigint", "run_at": "timestamp_ntz", "http_s
 RELEASE_PAGES = Table("feed", "release_pages", _RESPONSE_COLUMNS)
 ALBUM_DETAILS = Table("feed", "album_details", {**_RESPONSE_COLUMNS, "album_id": "string"})
 ALBUM_TRACK_PAGES = Table("feed", "album_track_pages", {**_RESPONSE_COLUMNS, "album_id": "string"})
+ALBUM_RECHECK_PAGES = Table("feed", "album_recheck_pages", {**ALBUM_TRACK_PAGES.columns, "page_offset": "int"})
 TRACK_RECORDS = Table("feed", "track_records", {"record_no": "bigint", "run_at": "timestamp_ntz", **RECORD_MEMBERS})
 LANDED_LINES = Table(
     "feed",
@@ -62,10 +63,11 @@ TRACKS_STAGING = Table(
     required=("file_path", "loaded_at"),
     limits={"file_path": 1024},
 )
+# ``loaded_at`` is the time at which the file starts versions. It is null in a log that another program kept.
 LOAD_LOG = Table(
     "staging",
     "load_log",
-    {"file_path": "string", "step_name": "string", "outcome": "string", "logged_at": "timestamp_ntz"},
+    {"file_path": "string", "step_name": "string", "outcome": "string", "logged_at": "timestamp_ntz"} | LINEAGE_COLUMNS,
     required=("file_path", "step_name", "outcome", "logged_at"),
 )
 
