@@ -20,3 +20,6 @@ HOT_KEY_ROWS = Setting("spark.trackledger.hotKeyRows", 200_000)
 
 # A merge broadcasts the ids of its batch, at most 32 characters each, if there are no more than this.
 BROADCAST_KEYS = Setting("spark.trackledger.broadcastKeys", 1_000_000)
+
+# Into how many partitions the streams hash their state by track. A warehouse keeps the number that it began with.
+TRACK_BUCKETS = Setting("spark.trackledger.trackBuckets", 16)

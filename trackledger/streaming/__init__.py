@@ -1,6 +1,7 @@
 """Incremental jobs on Structured Streaming. Each start works off what has arrived and then stops.
 
 The feed may deliver a record any number of days late, and none may be dropped, so no watermark could ever
-expire state. What grows with the feed is therefore kept in the warehouse's tables, where old partitions cost
-nothing, and not in Spark's state store. As in ``plans``, functions of ``(spark, data_dir)`` are rehearsals.
+expire state. What grows with the feed is therefore kept in the warehouse's tables and not in Spark's state
+store. They are partitioned by run day or by a hash of the track, so a batch reads only the partitions of its keys
+and writes only the files that hold one. As in ``plans``, functions of ``(spark, data_dir)`` are rehearsals.
 """

@@ -11,7 +11,7 @@ from trackledger.operators.responses import REQUEST, album_popularity, usable
 from trackledger.sources.exports import scratch_warehouse, stream_table
 from trackledger.sources.scratch import cached
 from trackledger.sources.warehouse import Change, Warehouse
-from trackledger.streaming.sink import drain, rows_of_keys, upsert
+from trackledger.streaming.sink import drain, upsert
 from trackledger.tables import ALBUM_DETAILS, ALBUM_TRACK_PAGES, Table
 
 _REQUEST_COLUMNS = {"run_at": "timestamp_ntz", "album_id": "string"}
@@ -23,9 +23,9 @@ ALBUM_RESPONSES = Table(
         **_REQUEST_COLUMNS,
         "details": "struct<response_id:bigint,album_name:string,popularity:int>",
         "page": "struct<response_id:bigint,tracks:array<struct<track_id:string,track_name:string,duration_ms:int>>>",
-        "run_month": "date",
+        "run_day": "date",
     },
-    partition_by="run_month",
+    partition_by="run_day",
 )
 ENRICHED_TRACKS = Table(
     "streams",
@@ -37,9 +37,9 @@ ENRICHED_TRACKS = Table(
         "duration_ms": "int",
         "album_name": "string",
         "popularity": "int",
-        "run_month": "date",
+        "run_day": "date",
     },
-    partition_by="run_month",
+    partition_by="run_day",
 )
 
 
@@ -62,24 +62,28 @@ def enrich_tracks(warehouse: Warehouse, album_details: DataFrame, track_pages: D
 
     def match(change: Change, batch: DataFrame) -> None:
         with cached(_last_responses(batch)) as news:
-            requests = news.select(*REQUEST)
-            responses = _last_responses(news.unionByName(rows_of_keys(change, ALBUM_RESPONSES, requests)))
-            upsert(change, ALBUM_RESPONSES, requests, responses)
-            upsert(change, ENRICHED_TRACKS, requests, _tracks(responses))
+            requests = news.select(*REQUEST, "run_day")
+
+            def with_news(held: DataFrame) -> DataFrame:
+                responses = _last_responses(news.unionByName(held))
+                upsert(change, ENRICHED_TRACKS, requests, lambda _: _tracks(responses))
+                return responses
+
+            upsert(change, ALBUM_RESPONSES, requests, with_news)
 
     drain(details.unionByName(pages, allowMissingColumns=True), warehouse, "enrich_tracks", match)
 
 
 def _last_responses(responses: DataFrame) -> DataFrame:
     last = responses.groupBy(*REQUEST).agg(F.max("details").alias("details"), F.max("page").alias("page"))
-    return last.withColumn("run_month", F.trunc("run_at", "month"))
+    return last.withColumn("run_day", F.to_date("run_at"))
 
 
 def _tracks(responses: DataFrame) -> DataFrame:
     """One row per track id of the complete requests; of several items with one id, the last."""
     items = (
         responses.where("details IS NOT NULL")
-        .selectExpr(*REQUEST, "run_month", "details.*", "posexplode(page.tracks) AS (item_pos, track)")
+        .selectExpr(*REQUEST, "run_day", "details.*", "posexplode(page.tracks) AS (item_pos, track)")
         .select("*", "track.*")
         .where("track_id IS NOT NULL")
     )
@@ -90,4 +94,4 @@ def stream_enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an export's album details and track pages; returns the enriched tracks."""
     warehouse = scratch_warehouse(spark)
     enrich_tracks(warehouse, *(stream_table(spark, data_dir, table) for table in (ALBUM_DETAILS, ALBUM_TRACK_PAGES)))
-    return warehouse.read(ENRICHED_TRACKS).drop("run_month")
+    return warehouse.read(ENRICHED_TRACKS).drop("run_day")

@@ -10,16 +10,18 @@ from trackledger.operators.history import chain_versions, fold_stretches
 from trackledger.operators.ordering import Order
 from trackledger.operators.ranking import newest
 from trackledger.operators.records import flatten_records, valid
+from trackledger.session import together
+from trackledger.settings import TRACK_BUCKETS
 from trackledger.sources.exports import scratch_warehouse, stream_table
 from trackledger.sources.scratch import cached
 from trackledger.sources.warehouse import Change, Warehouse
-from trackledger.streaming.sink import drain, rows_of_keys, upsert
+from trackledger.streaming.sink import by_partition, drain, partitions_of, upsert
 from trackledger.tables import TRACK_RECORDS, VALIDITY_COLUMNS, Table
 
 WINDOW_DAYS = 7
 
-# The tables that are keyed by track are laid out by the month in which a track was last fetched. Tracks leave the
-# feed some weeks after their release, and from then on an upsert no longer rewrites their months.
+_TRACK = ["track_id", "bucket"]
+
 TRACK_STATES = Table(
     "streams",
     "track_states",
@@ -33,9 +35,9 @@ TRACK_STATES = Table(
         "last_seen": "timestamp_ntz",
         "record_count": "bigint",
         "record_no": "bigint",
-        "last_month": "date",
+        "bucket": "int",
     },
-    partition_by="last_month",
+    partition_by="bucket",
 )
 LIVE_HISTORY = Table(
     "streams",
@@ -47,14 +49,22 @@ LIVE_HISTORY = Table(
         **VALIDITY_COLUMNS,
         "last_confirmed_at": "timestamp_ntz",
         "run_count": "bigint",
-        "last_month": "date",
+        "bucket": "int",
     },
-    partition_by="last_month",
+    partition_by="bucket",
 )
 SIGHTINGS = Table(
     "streams",
     "track_sightings",
-    {"track_id": "string", "run_at": "timestamp_ntz", "record_no": "bigint", "row_hash": "string", "popularity": "int"},
+    {
+        "track_id": "string",
+        "run_at": "timestamp_ntz",
+        "record_no": "bigint",
+        "row_hash": "string",
+        "popularity": "int",
+        "bucket": "int",
+    },
+    partition_by="bucket",
 )
 FIRST_OCCURRENCES = Table(
     "streams",
@@ -88,10 +98,8 @@ def keep_track_states(warehouse: Warehouse, records: DataFrame) -> None:
     """Keep one row per track with its newest state. A late record is counted but overwrites nothing newer."""
 
     def fold(change: Change, batch: DataFrame) -> None:
-        with cached(_combined_states(batch)) as news:
-            tracks = news.select("track_id")
-            states = _combined_states(news.unionByName(rows_of_keys(change, TRACK_STATES, tracks)))
-            upsert(change, TRACK_STATES, tracks, states)
+        with cached(_combined_states(_with_bucket(change, batch))) as news:
+            upsert(change, TRACK_STATES, news.select(*_TRACK), lambda held: _combined_states(news.unionByName(held)))
 
     single_states = valid(flatten_records(records)).selectExpr(
         *("track_id", "track_name", "popularity", "album_id", "row_hash", "record_no"),
@@ -100,14 +108,20 @@ def keep_track_states(warehouse: Warehouse, records: DataFrame) -> None:
     drain(single_states, warehouse, "keep_track_states", fold)
 
 
+def _with_bucket(change: Change, rows: DataFrame) -> DataFrame:
+    """Add the partition in which each row's track has its state, however long ago it was last seen."""
+    buckets = change.notes.setdefault("track_buckets", TRACK_BUCKETS.of(change.spark))
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("track_id"), F.lit(buckets)).cast("int"))
+
+
 def _combined_states(states: DataFrame) -> DataFrame:
     """One state per track. Combining is associative, so it does not matter how the records were batched."""
-    combined = states.groupBy("track_id").agg(
+    combined = states.groupBy(*_TRACK).agg(
         F.expr("max(struct(last_seen, record_no, track_name, popularity, album_id, row_hash)) AS newest"),
         F.min("first_seen").alias("first_seen"),
         F.sum("record_count").alias("record_count"),
     )
-    return combined.selectExpr("* EXCEPT (newest)", "newest.*", "trunc(newest.last_seen, 'month') AS last_month")
+    return combined.selectExpr("* EXCEPT (newest)", "newest.*")
 
 
 def keep_history(warehouse: Warehouse, records: DataFrame) -> None:
@@ -119,24 +133,25 @@ def keep_history(warehouse: Warehouse, records: DataFrame) -> None:
     per_run = (["track_id", "run_at"], ["record_no"])
 
     def restate(change: Change, batch: DataFrame) -> None:
-        with cached(newest(batch, *per_run)) as news:
-            tracks = news.select("track_id")
-            sightings = newest(news.unionByName(rows_of_keys(change, SIGHTINGS, tracks)), *per_run)
-            change.append(SIGHTINGS, news)
-            upsert(change, LIVE_HISTORY, tracks, _confirmed_versions(sightings))
+        with cached(_with_bucket(change, newest(batch, *per_run))) as news:
+            tracks = news.select(*_TRACK)
+            earlier = change.read(SIGHTINGS, partitions_of(SIGHTINGS, tracks)).join(tracks, _TRACK, "left_semi")
+            versions = _confirmed_versions(newest(news.unionByName(earlier), *per_run))
+            together(
+                change.spark,
+                lambda: change.append(SIGHTINGS, by_partition(SIGHTINGS, news)),
+                lambda: upsert(change, LIVE_HISTORY, tracks, lambda _: versions),
+            )
 
-    drain(valid(flatten_records(records)).select(*SIGHTINGS.columns), warehouse, "keep_history", restate)
+    sightings = valid(flatten_records(records)).select("track_id", "run_at", "record_no", "row_hash", "popularity")
+    drain(sightings, warehouse, "keep_history", restate)
 
 
 def _confirmed_versions(sightings: DataFrame) -> DataFrame:
     """The versions of sightings that are one per track and run, which bounds the windows."""
     order = Order(["track_id"], [START])
     stretches = fold_stretches(sightings.withColumnRenamed("run_at", START), order, ["row_hash"], last=[START])
-    confirmed = {
-        "last_confirmed_at": F.col(f"last.{START}"),
-        "run_count": F.col("stretch_rows"),
-        "last_month": F.expr(f"trunc(max(last.{START}) OVER (PARTITION BY track_id), 'month')"),
-    }
+    confirmed = {"last_confirmed_at": F.col(f"last.{START}"), "run_count": F.col("stretch_rows")}
     return chain_versions(stretches, order).withColumns(confirmed).select(*LIVE_HISTORY.columns)
 
 
@@ -150,8 +165,7 @@ def pass_first_occurrences(warehouse: Warehouse, records: DataFrame) -> None:
 
     def append_unseen(change: Change, batch: DataFrame) -> None:
         with cached(batch.dropDuplicates(occurrence)) as states:
-            months = [str(month) for (month,) in states.select("run_month").distinct().collect()]
-            passed_on = change.read(FIRST_OCCURRENCES, months)
+            passed_on = change.read(FIRST_OCCURRENCES, partitions_of(FIRST_OCCURRENCES, states))
             change.append(FIRST_OCCURRENCES, states.join(passed_on, occurrence, "left_anti"))
 
     dated = valid(flatten_records(records)).withColumn("run_month", F.trunc("run_at", "month"))
@@ -192,14 +206,14 @@ def stream_latest_track_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an export's fetched records; returns each track's newest state."""
     warehouse = scratch_warehouse(spark)
     keep_track_states(warehouse, stream_table(spark, data_dir, TRACK_RECORDS))
-    return warehouse.read(TRACK_STATES).drop("record_no", "last_month")
+    return warehouse.read(TRACK_STATES).drop("record_no", "bucket")
 
 
 def stream_history_with_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an export's fetched records; returns the history, with how often each version was confirmed."""
     warehouse = scratch_warehouse(spark)
     keep_history(warehouse, stream_table(spark, data_dir, TRACK_RECORDS))
-    return warehouse.read(LIVE_HISTORY).drop("last_month")
+    return warehouse.read(LIVE_HISTORY).drop("bucket")
 
 
 def stream_drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackledger.sources.scratch import cached
 from trackledger.sources.warehouse import Change, Warehouse
 from trackledger.tables import Table
 
@@ -47,16 +48,22 @@ def drain(
     )
 
 
-def rows_of_keys(change: Change, table: Table, keys: DataFrame) -> DataFrame:
-    """The table's rows that match a row of ``keys`` in all of that DataFrame's columns."""
-    return change.read(table).join(keys, keys.columns, "left_semi")
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The table's partitions that ``rows`` belong in."""
+    return [partition for (partition,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()]
 
 
-def upsert(change: Change, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Replace a partitioned table's rows of ``keys`` by ``rows``. Partitions that hold none of the keys are kept."""
-    touched: Sequence[str] = []
-    if change.has_files(table):
-        holding = rows_of_keys(change, table, keys).select(F.col(table.partition_by).cast("string")).distinct()
-        touched = [partition for (partition,) in holding.collect()]
-    others = change.read(table, touched).join(keys, keys.columns, "left_anti")
-    change.rewrite(table, others, touched, added=rows)
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out so that writing them gives each partition few files, and a large one several."""
+    return rows.hint("rebalance", table.partition_by)
+
+
+def upsert(change: Change, table: Table, keys: DataFrame, updated: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table's rows of ``keys`` by what ``updated`` makes of them. ``keys`` include the partition column.
+
+    Only the key columns of their partitions are searched, and only the files that hold one are read whole, once.
+    """
+    partitions = partitions_of(table, keys) if change.has_files(table) else []
+    with cached(change.take_out(table, keys, partitions)) as taken:
+        held, others = (taken.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        change.rewrite(table, others, partitions=[], added=by_partition(table, updated(held)))
