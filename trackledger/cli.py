@@ -14,14 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackledger import plans, streaming
 from trackledger.functions.times import utc_now
-from trackledger.plans import backfill, extraction, loading, maintenance, merging, rewriting, staging
+from trackledger.plans import (
+    backfill,
+    extraction,
+    loading,
+    maintenance,
+    merging,
+    rechecks,
+    recovery,
+    rewriting,
+    staging,
+)
 from trackledger.session import build_session
 from trackledger.sources.exports import adopt, read_table, write_export
 from trackledger.sources.filesystem import Folder
 from trackledger.sources.landing import LandingFolder
 from trackledger.sources.warehouse import Warehouse
 from trackledger.streaming import files
-from trackledger.tables import TRACK_RECORDS
+from trackledger.tables import ALBUM_RECHECK_PAGES, TRACK_RECORDS
 
 JOBS: dict[str, Callable[..., Any]] = {
     "create": merging.create_tables,
@@ -37,6 +47,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "stream-to-staging": files.stage_new_files,
     "clear-staging": loading.clear_consumed,
     "upsert-latest": staging.upsert_latest,
+    "assemble-lists": rechecks.assemble_track_lists,
+    "follow-lists": rechecks.follow_track_lists,
+    "release": recovery.release_quarantine,
     "backfill": backfill.backfill,
     "restate": rewriting.restate,
     "repair": rewriting.repair,
@@ -64,11 +77,14 @@ _OPTIONS = {
     "landing": _Option("the landing folder", LandingFolder),
     "responses": _Option("an export with the service's responses", extraction.Responses.read),
     "records": _Option("an export with fetched records", lambda spark, text: read_table(spark, text, TRACK_RECORDS)),
+    "pages": _Option("an export with album checks", lambda spark, text: read_table(spark, text, ALBUM_RECHECK_PAGES)),
     "export": _Option("the export's folder", lambda _, text: text),
     "prefix": _Option("only files whose path starts with this", lambda _, text: text),
     "cutoff": _Option("a UTC time in ISO format", lambda _, text: datetime.fromisoformat(text)),
     "closed_before": _Option("a UTC time in ISO format", lambda _, text: datetime.fromisoformat(text)),
     "attributes": _Option("names with commas between them", lambda _, text: text.split(",")),
+    "lenient": _Option("attributes with commas between them", lambda _, text: text.split(",")),
+    "limits": _Option("such as track_name:1024,album_name:512", lambda _, text: _numbers(_pairs(text.split(","), ":"))),
     "columns": _Option("such as disc_number:int,is_local:boolean", lambda _, text: _pairs(text.split(","), ":")),
     "version": _Option("the number of an earlier state", lambda _, text: int(text)),
     "kept_states": _Option("how many of the last states must stay readable", lambda _, text: int(text)),
@@ -164,5 +180,9 @@ def _pairs(texts: Sequence[str], separator: str) -> dict[str, str]:
     return {name: value for name, _, value in (text.partition(separator) for text in texts)}
 
 
+def _numbers(texts: dict[str, str]) -> dict[str, int]:
+    return {name: int(text) for name, text in texts.items()}
+
+
 def _summary(function: Callable[..., Any]) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -7,7 +7,7 @@ dimension, and otherwise names the first ``reason`` and ``attribute`` that keep
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from trackledger.functions.times import release_date_sql
 from trackledger.model import ATTRIBUTES, LISTED_ARTISTS, TRACKED, Attribute
 from trackledger.operators.members import field_sql, with_members
 from trackledger.operators.spreading import spread_if_narrow
-from trackledger.tables import RECORD_MEMBERS
+from trackledger.tables import ATTRIBUTE_LIMITS, RECORD_MEMBERS
 
 
 def flatten_payloads(
@@ -28,8 +28,13 @@ def flatten_payloads(
     extra: Sequence[Attribute] = (),
     tracked: Sequence[str] = TRACKED,
     listed_artists: int = LISTED_ARTISTS,
+    limits: Mapping[str, int] = ATTRIBUTE_LIMITS,
+    lenient: Collection[str] = (),
 ) -> DataFrame:
-    """Add the attributes of the JSON text in ``payload``. ``extra`` ones are read too but never make a fault."""
+    """Add the attributes of the JSON text in ``payload``. ``extra`` ones are read too but never make a fault.
+
+    Nor does a bad cast of a ``lenient`` attribute.
+    """
     members = {attribute: _members(attribute, listed_artists) for attribute in (*ATTRIBUTES, *extra)}
     paths = list(dict.fromkeys(path for own in members.values() for path in own))
     values, bad_casts = {}, {}
@@ -38,7 +43,8 @@ def flatten_payloads(
         read = {n: from_text_sql(f"_scalar{n}", sql_type) for n in map(paths.index, own)}
         values[attribute.name] = _assembled(attribute, list(read.values()))
         bad_casts[attribute.name] = " OR ".join(f"(_given{n} AND {value} IS NULL)" for n, value in read.items())
-    flat = _judged(with_members(spread_if_narrow(rows), payload, paths), rows.columns, values, bad_casts)
+    parsed = with_members(spread_if_narrow(rows), payload, paths)
+    flat = _judged(parsed, rows.columns, values, bad_casts, limits, lenient)
     return flat.withColumn("row_hash", row_hash(tracked))
 
 
@@ -94,14 +100,21 @@ def _assembled(attribute: Attribute, values: Sequence[str]) -> str:
     return f"concat({', '.join(f'IF({value} IS NULL, array(), array({value}))' for value in values)})"
 
 
-def _judged(rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], bad_casts: Mapping[str, str]) -> DataFrame:
+def _judged(
+    rows: DataFrame,
+    kept: Sequence[str],
+    values: Mapping[str, str],
+    bad_casts: Mapping[str, str],
+    limits: Mapping[str, int] = ATTRIBUTE_LIMITS,
+    lenient: Collection[str] = (),
+) -> DataFrame:
     flags = ", ".join(f"{condition} AS {name}" for name, condition in bad_casts.items())
     attributes = (f"{sql} AS {name}" for name, sql in values.items())
     flat = rows.selectExpr(*kept, *attributes, f"struct({flags}) AS bad_casts")
     checks = [
         ("track_id IS NULL", "missing_id", "track_id"),
-        *((f"bad_casts.{a.name}", "bad_cast", a.name) for a in ATTRIBUTES),
-        *((longer_than_sql(a.name, a.limit), "too_long", a.name) for a in ATTRIBUTES if a.limit),
+        *((f"bad_casts.{a.name}", "bad_cast", a.name) for a in ATTRIBUTES if a.name not in lenient),
+        *((longer_than_sql(a.name, limits[a.name]), "too_long", a.name) for a in ATTRIBUTES if a.limit),
     ]
     branches = " ".join(
         f"WHEN {condition} THEN struct('{reason}' AS reason, '{name}' AS attribute)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from trackledger.sources.warehouse import Change, Snapshot, Warehouse
 from trackledger.tables import TRACK_DIM
 
 _NOTE = "tracked_attributes"
+_LENIENT_NOTE = "lenient_attributes"
 
 
 def tracked_attributes(state: Snapshot) -> Sequence[str]:
@@ -29,11 +30,21 @@ def note_tracked(change: Change, tracked: Sequence[str]) -> None:
     change.notes[_NOTE] = list(tracked)
 
 
+def lenient_attributes(state: Snapshot) -> Sequence[str]:
+    """The attributes whose bad casts read as null without keeping a record out."""
+    return state.notes.get(_LENIENT_NOTE, ())
+
+
+def note_lenient(change: Change, lenient: Collection[str]) -> None:
+    change.notes[_LENIENT_NOTE] = sorted(lenient)
+
+
 def flatten_for_dimension(state: Snapshot, staged: DataFrame) -> DataFrame:
-    """Flatten staged rows with the dimension's hash, and with any columns that it has gained.
+    """Flatten staged rows with the dimension's hash and rules, and with any columns that it has gained.
 
     A column that was added later is read from the top-level member of the same name.
     """
-    columns = state.declared(TRACK_DIM).columns
+    columns, limits = state.declared(TRACK_DIM).columns, state.declared(TRACK_DIM).limits
     added = [Attribute(name, sql_type, name) for name, sql_type in columns.items() if name not in TRACK_DIM.columns]
-    return flatten_payloads(staged, extra=added, tracked=tracked_attributes(state))
+    tracked, lenient = tracked_attributes(state), lenient_attributes(state)
+    return flatten_payloads(staged, extra=added, tracked=tracked, limits=limits, lenient=lenient)
