@@ -140,8 +140,8 @@ def assemble_paged_track_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the track lists of an export's complete checks; returns each item's place and main members."""
     warehouse = scratch_warehouse(spark)
     assemble_track_lists(warehouse, read_table(spark, data_dir, ALBUM_RECHECK_PAGES))
-    return flatten_payloads(warehouse.read(TRACK_LISTS)).select(
-        *(*REQUEST, "item_pos", "items_total", "page_count"),
+    return flatten_payloads(warehouse.read(TRACK_LISTS).withColumnRenamed("album_id", "requested")).selectExpr(
+        *("run_at", "requested AS album_id", "item_pos", "items_total", "page_count"),
         *("track_id", "track_name", "duration_ms", "is_explicit", "preview_url", "primary_artist_id"),
     )
 
