@@ -23,19 +23,20 @@ _MOST_WINDOWS = 128
 def locate_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The ``start``, ``length`` and ``anchor`` of the phrases in pieces of documents (key, ``start``, binary ``text``).
 
-    ``seen`` marks a phrase whose anchor an earlier phrase of the same batch has.
+    ``recurs`` tells that its batch has the phrase's anchor more than once, and ``seen`` that it had it before.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            piece, offset, length, anchor = _cut_batch(batch["text"], window, anchor_bytes)
-            seen = np.ones(len(anchor), bool)
-            seen[np.unique(anchor, return_index=True)[1]] = False
+            piece, offset, length, anchor, periodic = _cut_batch(batch["text"], window, anchor_bytes)
+            _, firsts, counts = np.unique(anchor, return_index=True, return_counts=True)
+            recurs, seen = np.ones((2, len(anchor)), bool)
+            recurs[firsts], seen[firsts] = counts + periodic[firsts] > 1, False
             start = batch["start"].to_numpy()[piece] + offset
-            columns = [*batch.select(DOCUMENT).take(piece).columns, start.astype("i4"), length.astype("i4")]
-            yield pa.record_batch([*columns, anchor, seen], names=[*DOCUMENT, "start", "length", "anchor", "seen"])
+            places = {name: batch[name].take(piece) for name in DOCUMENT} | {"start": start.astype("i4")}
+            yield pa.record_batch(dict(**places, length=length.astype("i4"), anchor=anchor, recurs=recurs, seen=seen))
 
-    schema = "doc bigint, variant int, start int, length int, anchor bigint, seen boolean"
+    schema = "doc bigint, variant int, start int, length int, anchor bigint, recurs boolean, seen boolean"
     return pieces.select(*DOCUMENT, "start", "text").mapInArrow(locate, schema)
 
 
@@ -44,7 +45,7 @@ def recut_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFram
 
     def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            piece, offset, length, anchor = _cut_batch(batch["text"], window, anchor_bytes)
+            piece, offset, length, anchor, _ = _cut_batch(batch["text"], window, anchor_bytes)
             whole = batch["text"].to_pylist()
             texts = pa.array([whole[n][at : at + size] for n, at, size in zip(piece, offset, length)], pa.binary())
             start = (batch["start"].to_numpy()[piece] + offset).astype("i4")
@@ -56,12 +57,12 @@ def recut_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFram
 
 
 def _cut_batch(texts: pa.Array, window: int, anchor_bytes: int) -> np.ndarray:
-    """Four rows with a column per phrase: the number of its text, its offset there, its length and its anchor."""
-    found = [np.empty((4, 0), np.int64)]
+    """Per phrase a column: the number of its text, its offset, length and anchor, and whether it has that twice."""
+    found = [np.empty((5, 0), np.int64)]
     for bundle in bundles(_slabs(texts, window), lambda slab: len(slab[2]), _BYTES_AT_ONCE):
         numbers, offsets, slabs = zip(*bundle)
-        slab, offset, windows, anchor = _cut(slabs, window, anchor_bytes)
-        found.append([np.take(numbers, slab), np.take(offsets, slab) + offset, windows + window - 1, anchor])
+        slab, offset, *others = _cut(slabs, window, anchor_bytes)
+        found.append([np.take(numbers, slab), np.take(offsets, slab) + offset, *others])
     return np.concatenate(found, axis=1)
 
 
@@ -75,7 +76,8 @@ def _slabs(texts: pa.Array, window: int) -> Iterator[tuple[int, int, bytes]]:
 
 def _cut(slabs: Sequence[bytes], window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     hashes = window_hashes(np.frombuffer(b"".join(slabs), np.uint8), anchor_bytes).view(np.int64)
-    anchors = window_minima(hashes, window - anchor_bytes + 1)
+    choices = window - anchor_bytes + 1
+    anchors = window_minima(hashes, choices)
     bounds = np.cumsum([0, *map(len, slabs)])
     # From here on, a slab's windows would reach into the next.
     stops = bounds[1:] - window + 1
@@ -88,4 +90,12 @@ def _cut(slabs: Sequence[bytes], window: int, anchor_bytes: int) -> tuple[np.nda
     run, part = expand(-(-windows // _MOST_WINDOWS))
     start = cuts[run] + part * _MOST_WINDOWS
     count = np.minimum(windows[run] - part * _MOST_WINDOWS, _MOST_WINDOWS)
-    return slab[run], start - bounds[slab[run]], count, anchors[start]
+    periodic = np.isin(anchors[start], _chosen_twice_running(hashes, anchors, choices))
+    return slab[run], start - bounds[slab[run]], count + window - 1, anchors[start], periodic
+
+
+def _chosen_twice_running(hashes: np.ndarray, anchors: np.ndarray, choices: int) -> np.ndarray:
+    """The anchors that stand at two places with no other between them. Only then can a phrase match itself."""
+    greatest_anchor = ~window_minima(np.pad(~anchors, choices - 1, "edge"), choices)
+    chosen = hashes[hashes == greatest_anchor]
+    return chosen[~changes(chosen)]

@@ -37,7 +37,7 @@ _MATCH_SCHEMA = (
 
 
 def long_matches(
-    docs: DataFrame, min_bytes: int = 100, index_bytes: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_bytes: int = 100, index_bytes: int = 1 << 17, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Where the bytes that ``remove_repeats`` removes come from, in pieces that may overlap.
 
@@ -50,7 +50,7 @@ def long_matches(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, index_bytes: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_bytes: int = 100, index_bytes: int = 1 << 17, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Add ``removed``, the maximal spans (``start``, ``end``) of repeated bytes, and what is left without them.
 
@@ -74,7 +74,7 @@ def remove_repeats(
         pack(docs, **document_key(id_col, text), text=text.cast("binary"))
         .join(store(spans), DOCUMENT, "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("kept", _without(F.col("text"), F.col("removed")))
+        .withColumn("kept", let(F.col("text"), lambda data: _without(data, F.col("removed"))))
     )
     return unpack(rows, "removed", kept_bytes=F.col("kept").cast("binary"), kept_text=F.make_valid_utf8("kept"))
 
@@ -82,7 +82,8 @@ def remove_repeats(
 def _merged(spans: Column) -> Column:
     """Join sorted spans that touch or overlap. Their ends are sorted too, as no window lies in two matches."""
     opening = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["end"] < span["start"]))
-    closing = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (span["end"] < F.get(spans, at + 1)["start"]))
+    last = F.size(spans) - 1
+    closing = F.filter(spans, lambda span, at: (at == last) | (span["end"] < F.get(spans, at + 1)["start"]))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
 
 
@@ -136,19 +137,16 @@ def _phrases_of_repeated_anchors(texts: DataFrame, window: int, anchor_bytes: in
     wanted = (
         locate_phrases(texts, window, anchor_bytes)
         .withColumn("alike", F.count("*").over(alike))
-        .where("seen OR alike > 1")
+        .where("recurs OR alike > 1")
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("wanted"))
     )
-    cut_out = F.transform(
-        "wanted",
-        lambda phrase: F.struct(
-            phrase["start"].alias("start"),
-            phrase["anchor"].alias("anchor"),
-            F.substring("text", phrase["start"] + 1, phrase["length"]).alias("text"),
-        ),
-    )
-    return texts.join(space.keep(wanted), DOCUMENT).select(*DOCUMENT, F.inline(cut_out))
+
+    def cut_out(data: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", data.substr(one["start"] + 1, one["length"])))
+
+    phrases = texts.join(space.keep(wanted), DOCUMENT).select(*DOCUMENT, F.inline(let(F.col("text"), cut_out)))
+    return phrases.drop("length")
 
 
 def _first_occurrences(phrases: DataFrame) -> DataFrame:

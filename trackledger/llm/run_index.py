@@ -1,8 +1,8 @@
 """A run-length compressed Burrows-Wheeler index (Gagie, Navarro and Prezza, "Fully functional suffix trees", 2020).
 
 Sort all suffixes of some phrases and note the symbol before each: in repetitive text these symbols form long runs.
-The index keeps a few numbers per run, and neither the text nor its suffix array. That is enough to walk through
-every phrase backwards and to know, at each step, the suffix that sorts just before and how far the two agree.
+The index keeps a few numbers per run and a bit per row, not the text or its suffix array. That is enough to walk
+through every phrase backwards and to know, at each step, the suffix that sorts just before and how far the two agree.
 """
 
 from __future__ import annotations
@@ -42,15 +42,28 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How far the suffixes at ``left`` and ``right`` agree, within their phrases."""
+def _common_lengths(data: bytes, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How far the bytes from ``left`` and from ``right`` agree, up to ``limits``; eight are compared at a time."""
+    words = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
     lengths, going = np.zeros(len(left), np.int64), np.arange(len(left))
     while len(going):
-        symbols = text[left]
-        same = (symbols == text[right]) & (symbols != _END)
-        going, left, right = going[same], left[same] + 1, right[same] + 1
-        lengths[going] += 1
-    return lengths
+        differing = words[left[going] + lengths[going]] ^ words[right[going] + lengths[going]]
+        lengths[going] += np.bitwise_count(~differing & (differing - 1)) // 8
+        going = going[(differing == 0) & (lengths[going] < limits[going])]
+    return np.minimum(lengths, limits)
+
+
+class _Marks:
+    """A bit per row, which can tell in constant time how many are set up to a row."""
+
+    def __init__(self, marked: np.ndarray):
+        self._words = np.packbits(np.append(marked, np.zeros(-len(marked) % 64, bool)), bitorder="little").view("<u8")
+        counts = np.bitwise_count(self._words).astype(np.int64)
+        self._before = np.cumsum(counts) - counts
+
+    def rank(self, rows: np.ndarray) -> np.ndarray:
+        word = rows >> 6
+        return self._before[word] + np.bitwise_count(self._words[word] << (~rows & 63).view(np.uint64))
 
 
 class RunIndex:
@@ -59,14 +72,15 @@ class RunIndex:
     def __init__(self, phrases: Sequence[bytes]):
         self.lengths = np.array([len(phrase) for phrase in phrases])
         self.starts = np.cumsum(self.lengths + 1) - self.lengths - 1
-        text = np.frombuffer(b"\0".join([*phrases, b""]), np.uint8).astype(np.uint16) + 1
-        text[self.starts + self.lengths] = _END
+        data, ends = b"\0".join([*phrases, b""]), self.starts + self.lengths
+        text = np.frombuffer(data, np.uint8).astype(np.uint16) + 1
+        text[ends] = _END
         self.size = len(text)
 
         suffixes = suffix_array(text)
-        before = np.where(suffixes == 0, self.size, suffixes) - 1
-        transform = text[before]
-        self._run_starts = np.flatnonzero(changes(transform))
+        transform = text[suffixes - 1]
+        heads = changes(transform)
+        self._run_starts, self._heads = np.flatnonzero(heads), _Marks(heads)
         # The ends of the phrases sort first, and the walks begin there.
         self._end_rows = np.argsort(suffixes[: len(phrases)])
 
@@ -77,7 +91,9 @@ class RunIndex:
         self._moved_to[by_symbol] = np.cumsum(run_lengths) - run_lengths
         # A run's first row then follows the end of another run. The position at that end is the run's sample.
         self._sample = suffixes[self._moved_to - 1]
-        self._sample_length = _common_lengths(text, before[self._run_starts], self._sample)
+        moved, left_in_phrase = suffixes[self._moved_to], np.repeat(ends, self.lengths + 1) - np.arange(self.size)
+        limits = np.minimum(left_in_phrase[moved], left_in_phrase[self._sample])
+        self._sample_length = _common_lengths(data, moved, self._sample, limits)
 
     @property
     def runs(self) -> int:
@@ -98,7 +114,7 @@ class RunIndex:
         pointer, length = ends_in_order[row - 1], np.zeros(len(at), np.int64)
         for count in unfinished:
             at, row = at[:count] - 1, row[:count]
-            run = np.searchsorted(self._run_starts, row, "right") - 1
+            run = self._heads.rank(row) - 1
             offset = row - self._run_starts[run]
             pointers[at] = pointer = np.where(offset > 0, pointer[:count] - 1, self._sample[run])
             lengths[at] = length = np.where(offset > 0, length[:count] + 1, self._sample_length[run])
