@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,11 @@ from trackledger.llm.frames import DOCUMENT, WORD, Workspace, document_key, let,
 from trackledger.operators.graphs import connected_components
 
 _PLACE = [*DOCUMENT, "line_no"]
+_FOLLOWER = ["leader", "line"]
 # Shingles are cut from UTF-32, where reaching a character does not take a scan from the start of the line.
 _CHAR_BYTES = 4
+# A hash has its bin in its first bits, and the number of its draw in the next few.
+_DRAW_BITS = 16
 _ROUNDING = 1e-9
 
 
@@ -36,15 +39,15 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_chars: int = 5
-    bands: int = 12
-    rows: int = 5
+    bands: int = 16
+    rows: int = 6
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and all counts at least 1")
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a bucket: by default 0.991 at 0.8, 0.99998 at 0.9."""
+        """The chance that two lines of this similarity share a bucket: by default 0.992 at 0.8, 0.99999 at 0.9."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
@@ -61,7 +64,7 @@ def remove_fuzzy_lines(
     document, whose result they all get. An empty table gives an empty one.
     """
     text = text_of(text_col)
-    rows = pack(docs, **document_key(id_col, text), lines=F.split(text, "\n"))
+    rows = pack(docs, **document_key(id_col, text), text=text)
     with Workspace(docs.sparkSession) as space:
         lines = space.keep(_signed(_distinct_lines(rows), similarity))
         components = connected_components(_links(rows, lines, similarity, space))
@@ -73,34 +76,33 @@ def remove_fuzzy_lines(
 
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     worded = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number)))
-    judged = rows.join(staying, DOCUMENT, "left").withColumn(
-        "removed_lines", F.array_except(worded, F.coalesce("staying", F.array()))
+    judged = (
+        rows.join(staying, DOCUMENT, "left")
+        .withColumn("lines", _lines())
+        .withColumn("removed_lines", F.array_except(worded, F.coalesce("staying", F.array())))
     )
+    kept = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.col("lines")[number])
+    return unpack(judged, "removed_lines", n_lines=F.size("lines"), kept_text=F.array_join(kept, "\n"))
 
-    def kept(all_lines: Column) -> Column:
-        return F.array_join(F.transform(F.array_except(numbers, "removed_lines"), lambda n: all_lines[n]), "\n")
 
-    return unpack(judged, n_lines=F.size("lines"), removed_lines=F.col("removed_lines"), kept_text=let(F.col("lines"), kept))
+def _lines() -> Column:
+    return F.split("text", "\n")
 
 
-def _shingle_starts(wide: Column, chars: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - chars * _CHAR_BYTES + 1, F.lit(1)), F.lit(_CHAR_BYTES))
+def _shingle_set(text: str, chars: int, value: Callable[[Column], Column]) -> Column:
+    """The distinct values that the bytes of a line's shingles give."""
+    width = chars * _CHAR_BYTES
 
+    def values(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: value(F.substring(wide, start, width)))
 
-def _shingle(wide: Column, start: Column, chars: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, chars * _CHAR_BYTES))
-
-
-def _shingle_set(text: str, chars: int) -> Column:
-    def hashes(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, chars), lambda start: _shingle(wide, start, chars))
-
-    return F.array_distinct(let(F.encode(text, "UTF-32"), hashes))
+    return F.array_distinct(let(F.encode(text, "UTF-32"), values))
 
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Each different line by its 128-bit digest, with its number of ``copies`` and the ``first`` of them."""
-    lines = rows.select(*DOCUMENT, F.posexplode("lines").alias("line_no", "text")).where(F.col("text").rlike(WORD))
+    lines = rows.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "text")).where(F.col("text").rlike(WORD))
     return lines.groupBy(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low")).agg(
         F.min(F.struct(*_PLACE, "text")).alias("first"), F.count("*").alias("copies")
     )
@@ -109,21 +111,34 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Each line's place, ``copies`` and ``buckets``, and a number ``line`` that holds once the rows are stored.
 
-    The lines come partitioned by their digest, so their shingles are folded into minima without a shuffle.
+    The signature takes one hash per shingle, not one per value: the hashes are sorted into bins, and a band is
+    the least few of a bin. A short line fills its bins by further draws, whose hashes sort behind the earlier ones
+    (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
     """
-    chars, draws = similarity.shingle_chars, random.Random(0)
-    shingles = (
-        lines.select("high", "low", "copies", "first.*")
-        .withColumn("wide", F.encode("text", "UTF-32"))
-        .withColumn("start", F.explode(_shingle_starts(F.col("wide"), chars)))
-        .withColumn("shingle", F.shiftrightunsigned(_shingle(F.col("wide"), F.col("start"), chars), 32))
+    bin_bits = max(similarity.bands - 1, 1).bit_length()
+    draw_shift = 64 - bin_bits - _DRAW_BITS
+    mask = ~((2**_DRAW_BITS - 1) << draw_shift)
+    bin_starts = [F.lit(band * 2 ** (64 - bin_bits) - 2**63).cast("bigint") for band in range(similarity.bands)]
+    # A band begins with the start of its bin, which tells it from the other bands.
+    band_size = similarity.rows + 1
+
+    def first_draw(shingle: Column) -> Column:
+        return F.xxhash64(shingle).bitwiseAND(mask)
+
+    def further_draw(draw: Column) -> Column:
+        offset = F.shiftleft(draw, draw_shift)
+        return F.transform("hashes", lambda value: F.xxhash64(value, draw).bitwiseAND(mask).bitwiseOR(offset))
+
+    draws = F.expr(f"array_remove(sequence(0, {2 * band_size * 2**bin_bits} DIV size(hashes)), 0L)")
+    further = F.flatten(F.transform(draws, further_draw))
+    bands = (F.slice("ordered", F.array_position("ordered", start).cast("int"), band_size) for start in bin_starts)
+    return (
+        lines.select("copies", "first.*")
+        .withColumn("hashes", _shingle_set("text", similarity.shingle_chars, first_draw))
+        .withColumn("ordered", F.sort_array(F.concat(F.array(*bin_starts), "hashes", further)))
+        .select(*_PLACE, "copies", F.array(*map(F.xxhash64, bands)).alias("buckets"))
+        .withColumn("line", F.monotonically_increasing_id())
     )
-    # Multiplying by an odd number permutes the 32-bit values, and cannot overflow a bigint.
-    multipliers = [draws.getrandbits(31) | 1 for _ in range(similarity.bands * similarity.rows)]
-    minima = [F.min((F.col("shingle") * multiplier).bitwiseAND(0xFFFFFFFF)) for multiplier in multipliers]
-    buckets = (F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands))
-    signed = shingles.groupBy("high", "low", "copies", *_PLACE).agg(F.array(*buckets).alias("buckets"))
-    return signed.drop("high", "low").withColumn("line", F.monotonically_increasing_id())
 
 
 def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
@@ -132,10 +147,9 @@ def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Wor
     involved = followers.select(F.explode(F.array("leader", "line")).alias("line"))
     texts = space.keep(_texts(rows, lines.join(involved.distinct(), "line", "left_semi")))
     compared = space.keep(_compare(followers, "leader", texts, similarity))
-    led = compared.where("similar").select("leader", "line")
-    others = space.keep(_other_candidates(compared, led, similarity, space))
-    verified = _compare(others, "other", texts, similarity).where("similar").select("other", "line")
-    return space.keep(led.union(verified).toDF("a", "b"))
+    others = space.keep(_other_candidates(_unsettled(compared, space), similarity, space))
+    verified = compared.union(_compare(others, "other", texts, similarity)).where("similar")
+    return verified.selectExpr("leader AS a", "line AS b")
 
 
 def _followers(lines: DataFrame, space: Workspace) -> DataFrame:
@@ -155,51 +169,62 @@ def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["line"], all_lines[one["line_no"]]))
 
-    return rows.join(wanted, DOCUMENT).select(F.inline(let(F.col("lines"), picked))).toDF("line", "text").distinct()
+    return rows.join(wanted, DOCUMENT).select(F.inline(let(_lines(), picked))).toDF("line", "text").distinct()
 
 
 def _compare(pairs: DataFrame, partner: str, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add whether ``line`` is ``similar`` to ``partner``, its number of ``shingles``, and its ``prefix``.
-
-    Order a line's shingles so that those which the partner lacks come first. Two similar lines then share one
-    among their first few, the prefix. All the partner's shingles stand in it as a single null.
-    """
+    """Add whether ``line`` is ``similar`` to ``partner``, its number of ``shingles``, and its ``own`` ones."""
     chars, threshold = similarity.shingle_chars, similarity.threshold - _ROUNDING
 
     def comparison(mine: Column, theirs: Column, own: Column) -> Column:
-        prefix_size = F.size(mine) - F.ceil(F.size(mine) * threshold) + 1
-        return F.struct(
-            (F.size(mine) - F.size(own) >= (F.size(theirs) + F.size(own)) * threshold).alias("similar"),
-            F.size(mine).alias("shingles"),
-            F.slice(F.array_append(F.sort_array(own), F.lit(None)), 1, prefix_size.cast("int")).alias("prefix"),
-        )
+        is_similar = F.size(mine) - F.size(own) >= (F.size(theirs) + F.size(own)) * threshold
+        return F.struct(is_similar.alias("similar"), F.size(mine).alias("shingles"), own.alias("own"))
 
     def compare(sets: Column) -> Column:
         return let(F.array_except(sets[0], sets[1]), lambda own: comparison(sets[0], sets[1], own))
 
-    both = F.array(F.array(_shingle_set("text", chars), _shingle_set("partner_text", chars)))
+    both = F.array(*(_shingle_set(text, chars, F.xxhash64) for text in ("text", "partner_text")))
     paired = pairs.join(texts, "line").join(texts.toDF(partner, "partner_text"), partner)
-    return paired.select(partner, "line", F.inline(F.transform(both, compare)))
+    return paired.select(partner, "line", F.inline(F.transform(F.array(both), compare)))
 
 
-def _other_candidates(compared: DataFrame, led: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
-    """Pairs (``other``, ``line``) of one leader's followers that may be similar and are not connected yet.
+def _unsettled(compared: DataFrame, space: Workspace) -> DataFrame:
+    """The followers, each with its ``family``, of those leaders whose followers are not all connected yet.
 
-    If two lines share no shingle before a place in their prefixes, what follows that place bounds their overlap
-    (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    Lines that are similar to the same leader need no link of their own. A line's family is the largest such group.
     """
-    # Lines that are similar to the same leader need no link of their own. Each joins its largest such family.
+    led = compared.where("similar").select("leader", "line")
     sizes = space.keep(led.groupBy("leader").count())
-    families = led.join(sizes, "leader").groupBy("line").agg(F.max_by("leader", F.struct("count", "leader")).alias("family"))
-    tokens = space.keep(
-        compared.join(compared.where("NOT similar").select("leader").distinct(), "leader", "left_semi")
-        .join(families, "line", "left")
-        .withColumn("family", F.coalesce("family", "line"))
-    ).select("leader", "line", "family", "similar", "shingles", F.posexplode("prefix").alias("place", "token"))
+    largest = F.max_by("leader", F.struct("count", "leader")).alias("family")
+    families = led.join(sizes, "leader").groupBy("line").agg(largest)
+    open_leaders = compared.groupBy("leader").agg(F.expr("count(*) > 1 AND NOT every(similar) AS is_open"))
+    followers = compared.join(open_leaders.where("is_open"), "leader", "left_semi").join(families, "line", "left")
+    return space.keep(followers.withColumn("family", F.coalesce("family", "line")))
+
+
+def _other_candidates(followers: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+    """Pairs (``other``, ``line``) of one leader's followers that may be similar and are not connected yet.
+
+    Order a line's shingles from the rarest among the followers, with those of the leader last, as a single null.
+    Two lines overlap in no more than what is left of each from the first shingle that they share (Xiao, Wang, Lin
+    and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    """
     threshold = similarity.threshold - _ROUNDING
+    owned = followers.select("leader", "line", F.explode("own").alias("token"))
+    shared = space.keep(owned.groupBy("leader", "token").count().where("count > 1"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
+    prefixes = space.keep(
+        followers.withColumn("own", F.size("own"))
+        .join(owned.join(shared, ["leader", "token"]).groupBy(*_FOLLOWER).agg(by_rarity), _FOLLOWER, "left")
+        .withColumn("tokens", F.coalesce("tokens", F.array()))
+        .select("*", F.posexplode(F.array_append("tokens", F.lit(None))).alias("place", "token"))
+        .withColumn("rest", F.expr("shingles - own + size(tokens) - place"))
+        .where(F.col("rest") >= F.col("shingles") * threshold)
+        .drop("tokens")
+    )
     may_be_similar = f"""
         x.leader = y.leader AND x.token <=> y.token AND x.family != y.family AND (y.similar OR x.line < y.line)
-        AND least(x.shingles - x.place, y.shingles - y.place) * {1 + threshold}D >= (x.shingles + y.shingles) * {threshold}D
+        AND least(x.rest, y.rest) * {1 + threshold}D >= (x.shingles + y.shingles) * {threshold}D
     """
-    pairs = tokens.where("NOT similar").alias("x").join(tokens.alias("y"), F.expr(may_be_similar))
+    pairs = prefixes.where("NOT similar").alias("x").join(prefixes.alias("y"), F.expr(may_be_similar))
     return pairs.selectExpr("least(x.line, y.line) AS other", "greatest(x.line, y.line) AS line").distinct()
