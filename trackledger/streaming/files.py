@@ -63,18 +63,16 @@ def _drain_files(
     back, and the early parts of a file that was not whole yet. Such files are read directly, with the batch if there
     is one, so that all are applied in the order of their loads.
     """
-    batches = []
 
     def load_batch(change: Change, lines: DataFrame) -> None:
-        batches.append(waiting := waiting_files(change, landing))
+        waiting = waiting_files(change, landing)
         parts = lines.select("file_path", "part").distinct()
         delivered = dict(parts.groupBy("file_path").agg(F.sum("part.size")).collect())
         streamed = [path for path in waiting if delivered.get(path) == landing.folder.size(path)]
         missed = landing.read(sorted(set(waiting) - set(streamed)))
         load(change, lines.where(F.col("file_path").isin(streamed)).drop("part").union(missed))
 
-    drain(landing.stream(), warehouse, name, load_batch)
-    if not batches:
+    if not drain(landing.stream(), warehouse, name, load_batch):
         with warehouse.change() as change:
             if waiting := waiting_files(change, landing):
                 load(change, landing.read(waiting))

@@ -18,13 +18,13 @@ def drain(
     name: str,
     apply: Callable[[Change, DataFrame], object],
     output_mode: str = "append",
-) -> None:
+) -> int:
     """Pass all that ``stream`` has gained since the last start under ``name`` to ``apply``, batch by batch.
 
     Each batch is one change of the warehouse, which also notes the batch's number. If the job stops between
-    publishing and Spark's own commit, the batch comes again and is recognised.
+    publishing and Spark's own commit, the batch comes again and is recognised. Returns how many were applied.
     """
-    note = f"last_batch:{name}"
+    note, applied = f"last_batch:{name}", []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with warehouse.change() as change:
@@ -37,6 +37,7 @@ def drain(
                 return
             apply(change, batch)
             change.notes[note] = batch_id
+        applied.append(batch_id)
 
     (
         stream.writeStream.outputMode(output_mode)
@@ -46,6 +47,7 @@ def drain(
         .start()
         .awaitTermination()
     )
+    return len(applied)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
