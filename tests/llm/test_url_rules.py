@@ -48,7 +48,7 @@ def test_colliding_hash_prefixes_ties_and_long_urls_change_no_verdict(spark):
     rules += [(f"other{number}.org", "/", "block") for number in range(600)]
     urls = [f"http://{host}{path}" for host, path in itertools.product(hosts, paths)] * 2
     pages = with_clashes(table(spark, [(None, url) for url in urls], PAGES), "verdict", "prefix")
-    ignored = [(None, "/", "block"), ("org", "/", None)]
+    ignored = [(None, "/", "block"), ("org", "/", None), ("b.a.org/ab", "/", "block")]
     judged = judge_urls(pages, table(spark, rules + ignored, RULE_SCHEMA), prefix_bytes=1)
     found = judged.select("url", "host", "path", "rule", "verdict", "prefix").collect()
     assert sorted(found) == sorted((url, *plain_verdict(url, rules), "mine") for url in urls)

@@ -67,7 +67,8 @@ def _with_digests(rows: DataFrame, prefix_bytes: int) -> DataFrame:
 def _compile(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     host, path, verdict = _lower(F.col("host")), text_of("path"), F.col("verdict")
     rule = F.concat(host, path)
-    compiled = rules.where((host != "") & verdict.isNotNull()).select(
+    can_fit = host.rlike(r"^[^/]+\z") & ((path == "") | path.startswith("/"))
+    compiled = rules.where(can_fit & verdict.isNotNull()).select(
         rule.alias("expression"),
         rule.alias("rule"),
         verdict,
