@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter by quality, drop near copies and benchmark leaks, mix, and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All stages but the last return the columns of ``documents``.
+before it kept. All stages but the last return the columns that they were given, whatever their names. Every stage
+reads long texts whole, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -19,27 +20,42 @@ from trackledger.llm.simhash import drop_near_duplicates
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the voting rules find probably good."""
+    """Keep the documents that the voting rules find probably good.
+
+    Null and empty texts go. Each of several repeated rows is judged, and alike.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    Repeated rows are such a group, and so are all texts without a word. A null id comes last.
+    """
     return drop_near_duplicates(docs, max_distance=2, shingle_words=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the folder's benchmark."""
+    """Keep the documents that hold no passage of the folder's benchmark.
+
+    Only a row's own text decides, so null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights, and interleave the sources."""
+    """Leave out or repeat documents until the sources have their weights, and interleave the sources.
+
+    Null is a source of its own, texts without a word are left out, and each of several repeated rows counts.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3).documents()
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``, keeping the order of the mix so that every shard has its weights."""
+    """Add ``size``, ``shard`` and ``slot``, keeping the order of the mix so that every shard has its weights.
+
+    Every row gets a slot, also a repeated one or one with a null text. Columns with these three names are replaced.
+    """
     return shard_by_bytes(docs, SHARDS, order_by=_stored_order(docs))
 
 
