@@ -2,18 +2,21 @@
 
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import components
+from tests.llm.test_fuzzy_lines import shingles
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_repeats import repeated_spans
 from tests.llm.test_sharding import plain_places
 from tests.llm.test_url_rules import plain_verdict
 from tests.llm.test_warc import digest
 from trackledger.llm import queries
+from trackledger.llm.arrays import least_connected
 from trackledger.llm.simhash import simhash
 
 
@@ -108,3 +111,28 @@ def test_quality_verdicts(result_of, texts):
     counts = (f"{name} bigint" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     found = result_of(queries.quality_verdicts, f"doc_id bigint, {', '.join(counts)}, base_failed boolean")
     assert found == [(doc_id, *plain_counts(text)) for doc_id, text in texts.items()]
+
+
+def test_conversations_without_quotes_keep_their_order_and_text(spark, sample_dir, rows_of):
+    messages = queries.reply_ordered_chats(spark, sample_dir).selectExpr("conv_id", "inline(messages)")
+    found = messages.select("conv_id", "position", "role", "text").collect()
+    assert sorted(found) == rows_of("conversations", "conv_id", "turn", "role", "text")
+
+
+def test_fuzzy_line_removals_miss_hardly_a_line_and_remove_no_other(result_of, texts):
+    lines = {(n, at): line for n, text in texts.items() for at, line in enumerate(text.split("\n")) if line.strip()}
+    sets = [shingles(line) for line in lines.values()]
+    frequency, holders, links = Counter(shingle for own in sets for shingle in own), defaultdict(list), [(0, 0)]
+    for number, own in enumerate(sets):
+        # A line that has four fifths of these shingles has one of any more than a fifth of them.
+        rarest = sorted(own, key=frequency.get)[: len(own) // 5 + 1]
+        others = {other for shingle in rarest for other in holders[shingle] if 4 * len(sets[other]) <= 5 * len(own)}
+        links += [(number, n) for n in others if 9 * len(own & sets[n]) >= 4 * (len(own) + len(sets[n]))]
+        for shingle in own:
+            holders[shingle].append(number)
+    first = least_connected(len(sets), *np.array(links).T)
+    wanted = {place for number, place in enumerate(lines) if first[number] != number}
+
+    result = result_of(queries.fuzzy_line_removals, "doc_id bigint, removed_lines array<int>")
+    found = {(doc_id, at) for doc_id, removed in result for at in removed}
+    assert len(result) == len(texts) and found <= wanted and len(found) >= 0.998 * len(wanted)
