@@ -15,29 +15,37 @@ from trackledger.llm.arrays import changes
 
 # Bytes are the symbols 1 to 256, and 0 ends a phrase.
 _END = 0
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_WORD = 63 // _SYMBOL_BITS
+# Two ranks and a position must fit into one number.
+MOST_SYMBOLS = 2**21 - 1
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in their order, by prefix doubling; only those still tied are sorted again."""
-    size = len(text)
-    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(_SYMBOLS_PER_WORD, np.int64)])
-    keys = np.zeros(size, np.int64)
-    for offset in range(_SYMBOLS_PER_WORD):
-        keys = keys << _SYMBOL_BITS | padded[offset : offset + size]
-
-    suffixes, rows, depth = np.arange(size), np.arange(size), _SYMBOLS_PER_WORD
+    """The starts of all suffixes in their order, by prefix doubling; only those still tied are sorted again.
+
+    Each start rides in the low bits of its key, since sorting numbers is much faster than sorting indices.
+    """
+    size, start_bits = len(text), len(text).bit_length()
+    if size > MOST_SYMBOLS:
+        raise ValueError(f"an index holds at most {MOST_SYMBOLS} symbols")
+    codes = np.cumsum(np.bincount(text) > 0)
+    code_bits = int(codes[-1]).bit_length()
+    depth = (63 - start_bits) // code_bits
+    padded, keys = np.append(codes[text], np.zeros(depth, np.int64)), np.zeros(size, np.int64)
+    for offset in range(depth):
+        keys <<= code_bits
+        keys |= padded[offset : offset + size]
+
+    suffixes, rows, starts = np.empty(size, np.int64), np.arange(size), np.arange(size)
     # The first row, from 1, of the suffixes that a suffix is tied with; the empty suffix has 0.
-    ranks = np.zeros(size + 1, np.int64)
+    ranks = np.zeros(size + 1, np.int32)
     while len(rows):
-        order = np.argsort(keys)
-        suffixes[rows] = starts = suffixes[rows][order]
-        leads = changes(keys[order])
-        ranks[starts] = np.maximum.accumulate(np.where(leads, rows, 0)) + 1
-        tied = ~(leads & np.append(leads[1:], True))
+        keys = np.sort(keys << start_bits | starts)
+        suffixes[rows] = starts = keys & (1 << start_bits) - 1
+        leads = changes(keys >> start_bits)
+        ranks[starts] = own_ranks = np.maximum.accumulate(rows * leads) + 1
+        tied = np.flatnonzero(~(leads & np.append(leads[1:], True)))
         rows, starts = rows[tied], starts[tied]
-        keys = ranks[starts] * (size + 1) + ranks.take(starts + depth, mode="clip")
+        keys = own_ranks[tied] << start_bits | ranks.take(starts + depth, mode="clip")
         depth *= 2
     return suffixes
 
