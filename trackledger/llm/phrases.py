@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from trackledger.llm.arrays import bundles, changes, expand, window_hashes, window_minima
 from trackledger.llm.frames import DOCUMENT
 
+PLACE = [*DOCUMENT, "start"]
+
 _BYTES_AT_ONCE = 1 << 16
 # In periodic text one anchor can last for ever, and is cut after this many windows.
 _MOST_WINDOWS = 128
 
 
 def locate_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The ``start``, ``length`` and ``anchor`` of the phrases in pieces of documents (key, ``start``, binary ``text``).
+    """The ``offset``, ``length`` and ``anchor`` of the phrases in pieces of documents (``PLACE``, binary ``text``).
 
     ``recurs`` tells that its batch has the phrase's anchor more than once, and ``seen`` that it had it before.
     """
@@ -32,28 +34,12 @@ def locate_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFra
             _, firsts, counts = np.unique(anchor, return_index=True, return_counts=True)
             recurs, seen = np.ones((2, len(anchor)), bool)
             recurs[firsts], seen[firsts] = counts + periodic[firsts] > 1, False
-            start = batch["start"].to_numpy()[piece] + offset
-            places = {name: batch[name].take(piece) for name in DOCUMENT} | {"start": start.astype("i4")}
-            yield pa.record_batch(dict(**places, length=length.astype("i4"), anchor=anchor, recurs=recurs, seen=seen))
-
-    schema = "doc bigint, variant int, start int, length int, anchor bigint, recurs boolean, seen boolean"
-    return pieces.select(*DOCUMENT, "start", "text").mapInArrow(locate, schema)
-
+            found = dict(offset=np.int32(offset), length=np.int32(length), anchor=anchor, recurs=recurs, seen=seen)
+            yield pa.record_batch({name: batch[name].take(piece) for name in PLACE} | found)
 
-def recut_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Like ``locate_phrases`` for short pieces, but with each phrase's ``text`` and not only its place."""
-
-    def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            piece, offset, length, anchor, _ = _cut_batch(batch["text"], window, anchor_bytes)
-            whole = batch["text"].to_pylist()
-            texts = pa.array([whole[n][at : at + size] for n, at, size in zip(piece, offset, length)], pa.binary())
-            start = (batch["start"].to_numpy()[piece] + offset).astype("i4")
-            columns = [*batch.select(DOCUMENT).take(piece).columns, start, anchor, texts]
-            yield pa.record_batch(columns, names=[*DOCUMENT, "start", "anchor", "text"])
-
-    schema = "doc bigint, variant int, start int, anchor bigint, text binary"
-    return pieces.select(*DOCUMENT, "start", "text").mapInArrow(recut, schema)
+    schema = "doc bigint, variant int, start int, offset int, length int, anchor bigint, recurs boolean, seen boolean"
+    # In a fixed order, a task that runs again forms the same batches, and so marks the same phrases.
+    return pieces.select(*PLACE, "text").sortWithinPartitions(*PLACE).mapInArrow(locate, schema)
 
 
 def _cut_batch(texts: pa.Array, window: int, anchor_bytes: int) -> np.ndarray:

@@ -6,7 +6,7 @@ corpus is divided by content, as in prefix-free parsing:
 1. The texts are cut into phrases, such that equal windows lie in phrases with equal anchors (``phrases``).
 2. A phrase whose anchor occurs once can match nothing. The others form a dictionary, each at its first place, so
    that a million copies of a passage are indexed once.
-3. Phrases of an anchor that has too many different ones for an index are cut again, by longer anchors.
+3. If an anchor has too many different phrases for one index, these go through both steps again with longer anchors.
 4. Tasks index the dictionary a few anchors at a time, and stream its matching statistics (``run_index``). Chains of
    long matches lead each window to the first place at which it occurs.
 5. Every occurrence of a phrase takes over these matches, and is marked where they point to an earlier place.
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from trackledger.llm.arrays import changes, expand, least_connected
 from trackledger.llm.frames import DOCUMENT, Workspace, document_key, id_of, let, pack, project, store, text_of, unpack
-from trackledger.llm.phrases import locate_phrases, recut_phrases
-from trackledger.llm.run_index import RunIndex
+from trackledger.llm.phrases import PLACE, locate_phrases
+from trackledger.llm.run_index import MOST_SYMBOLS, RunIndex
+
+# An index takes whole anchors until it is full, so it needs room to run over.
+_LARGEST_INDEX = MOST_SYMBOLS // 4
+_LONGEST_WINDOW = 8192
 
-_PLACE = [*DOCUMENT, "start"]
 _PHRASE = ["anchor", "digest"]
 _MATCH_SCHEMA = (
     "anchor bigint, digest bigint, offset bigint, length bigint, source_doc bigint, source_variant int, "
@@ -41,7 +44,7 @@ def long_matches(
 ) -> DataFrame:
     """Where the bytes that ``remove_repeats`` removes come from, in pieces that may overlap.
 
-    The ``length`` bytes from ``start`` in ``doc_id`` first occur from ``source_start`` in ``source_id``.
+    The ``length`` bytes from ``start`` in ``doc_id`` occur earlier, from ``source_start`` in ``source_id``.
     """
     matches = _matches(docs, min_bytes, index_bytes, id_col, text_col)
     return matches.select(
@@ -96,64 +99,68 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def _matches(docs: DataFrame, window: int, index_bytes: int, id_col: str, text_col: str) -> DataFrame:
-    if window < 1 or index_bytes < 1:
-        raise ValueError("min_bytes and index_bytes must be at least 1")
+    if not (1 <= window <= _LONGEST_WINDOW and 1 <= index_bytes <= _LARGEST_INDEX):
+        raise ValueError(f"min_bytes must be from 1 to {_LONGEST_WINDOW}, and index_bytes from 1 to {_LARGEST_INDEX}")
     text = text_of(text_col)
-    texts = project(docs, **document_key(id_col, text), start=F.lit(0), text=text.cast("binary"))
-    # The last anchors are whole windows, which have only one phrase each.
-    first_anchor, *longer_anchors = sorted({max(window // 3, 1), max(window * 3 // 4, 1), window})
-
+    pieces = project(docs, **document_key(id_col, text), start=F.lit(0), text=text.cast("binary"))
     with Workspace(docs.sparkSession) as space:
-        phrases = _phrases_of_repeated_anchors(texts, window, first_anchor, space)
-        occurrences, dictionaries = [], []
-        for next_anchor in [*longer_anchors, None]:
-            phrases = space.keep(phrases.withColumn("digest", F.xxhash64("text")))
+        occurrences, indexed, sources = [], [], []
+        # The last anchors are whole windows, which have only one phrase each.
+        for anchor_bytes in sorted({max(window // 3, 1), max(window * 3 // 4, 1), window}):
+            phrases = space.keep(_phrases_of_repeated_anchors(pieces, window, anchor_bytes, space))
             dictionary = space.keep(_first_occurrences(phrases))
             occurrences.append(phrases.drop("text"))
-            crowded = _crowded_anchors(dictionary, index_bytes, space) if next_anchor else None
+            crowded = _crowded_anchors(dictionary, index_bytes, space) if anchor_bytes < window else None
             if crowded is None:
-                dictionaries.append(dictionary)
+                indexed.append(dictionary)
                 break
-            dictionaries.append(dictionary.join(crowded, "anchor", "left_anti"))
-            phrases = recut_phrases(phrases.join(crowded, "anchor", "left_semi"), window, next_anchor)
+            indexed.append(dictionary.join(crowded, "anchor", "left_anti"))
+            pieces = dictionary.join(crowded, "anchor", "left_semi")
+            sources.append(_as_own_source(pieces))
 
-        sources = space.keep(_first_places(reduce(DataFrame.unionByName, dictionaries), window, index_bytes))
+        sources.append(space.keep(_first_places(reduce(DataFrame.unionByName, indexed), window, index_bytes)))
         return store(
             reduce(DataFrame.unionByName, occurrences)
-            .join(sources, _PHRASE)
+            .join(reduce(DataFrame.unionByName, sources), _PHRASE)
             .withColumn("start", F.col("start") + F.col("offset"))
             .where("(source_doc, source_variant, source_start) < (doc, variant, start)")
             .selectExpr(*DOCUMENT, "int(start)", "int(length)", "source_doc", "int(source_start)")
         )
 
 
-def _phrases_of_repeated_anchors(texts: DataFrame, window: int, anchor_bytes: int, space: Workspace) -> DataFrame:
-    """Anchors are counted without their texts, and only the phrases that are left are cut out of the documents.
+def _phrases_of_repeated_anchors(pieces: DataFrame, window: int, anchor_bytes: int, space: Workspace) -> DataFrame:
+    """Anchors are counted without their texts, and only the phrases that are left are cut out of the pieces.
 
     A phrase that is ``seen`` needs no count and is dealt out by its document, so an anchor, however frequent, brings
     together at most one row from each batch.
     """
     alike = Window.partitionBy("anchor", F.when(F.col("seen"), F.hash(*DOCUMENT)))
     wanted = (
-        locate_phrases(texts, window, anchor_bytes)
+        locate_phrases(pieces, window, anchor_bytes)
         .withColumn("alike", F.count("*").over(alike))
         .where("recurs OR alike > 1")
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("wanted"))
+        .groupBy(*PLACE)
+        .agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("wanted"))
     )
 
     def cut_out(data: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("text", data.substr(one["start"] + 1, one["length"])))
+        return F.transform("wanted", lambda one: one.withField("text", data.substr(one["offset"] + 1, one["length"])))
 
-    phrases = texts.join(space.keep(wanted), DOCUMENT).select(*DOCUMENT, F.inline(let(F.col("text"), cut_out)))
-    return phrases.drop("length")
+    phrases = pieces.join(space.keep(wanted), PLACE).select(*PLACE, F.inline(let(F.col("text"), cut_out)))
+    return phrases.selectExpr(*DOCUMENT, "start + offset AS start", "anchor", "xxhash64(text) AS digest", "text")
 
 
 def _first_occurrences(phrases: DataFrame) -> DataFrame:
-    firsts = phrases.groupBy(*_PHRASE, "text").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    firsts = phrases.groupBy(*_PHRASE, "text").agg(F.min(F.struct(*PLACE)).alias("first"))
     return firsts.select(*_PHRASE, "text", "first.*")
 
 
+def _as_own_source(dictionary: DataFrame) -> DataFrame:
+    """Point the copies of phrases that are cut again to their first occurrence, which alone is followed further."""
+    source = (f"{name} AS source_{name}" for name in PLACE)
+    return dictionary.selectExpr(*_PHRASE, "0 AS offset", "length(text) AS length", *source)
+
+
 def _crowded_anchors(dictionary: DataFrame, index_bytes: int, space: Workspace) -> DataFrame | None:
     sizes = dictionary.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
     crowded = space.keep(sizes.where(F.col("bytes") > index_bytes).select("anchor"))
@@ -165,7 +172,7 @@ def _first_places(dictionary: DataFrame, window: int, index_bytes: int) -> DataF
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _whole_anchors(batches, index_bytes):
-            yield _match_shard(shard.sort_by([(name, "ascending") for name in _PLACE]), window)
+            yield _match_shard(shard.sort_by([(name, "ascending") for name in PLACE]), window)
 
     return dictionary.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, _MATCH_SCHEMA)
 
@@ -194,7 +201,7 @@ def _match_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     stretches = np.flatnonzero(changes(at - source) | changes(phrase))
     source_phrase = np.searchsorted(index.starts, source[stretches], "right") - 1
-    origin = shard.select(_PLACE).take(source_phrase)
+    origin = shard.select(PLACE).take(source_phrase)
     columns = {
         **{name: shard[name].take(phrase[stretches]) for name in _PHRASE},
         "offset": offset[stretches],
