@@ -67,21 +67,22 @@ def measures(text: Column) -> Column:
     """
 
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
     def counts(tokens: Column, lines: Column) -> Column:
+        word_chars = F.length(F.array_join(tokens, ""))
         named = {
             "n_words": F.size(tokens),
-            "word_chars": F.length(F.array_join(tokens, "")),
+            "word_chars": word_chars,
             "n_symbols": occurrences(r"[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(_window_hashes(tokens), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_distinct_words": F.size(F.array_distinct(tokens)),
-            "n_short_words": occurrences(r"(?<!\S)\p{L}{1,3}+[.,]?(?!\S)"),
-            "n_letterless_words": occurrences(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-            "n_letters": F.length(F.regexp_replace(F.array_join(tokens, ""), r"[^\p{L}\p{M}]+", "")),
+            "n_short_words": occurrences(r"\s\p{L}{1,3}+[.,]?(?!\S)"),
+            "n_letterless_words": occurrences(r"\s[^\s\p{L}]++(?!\S)"),
+            "n_letters": word_chars - occurrences(r"[^\p{L}\s\p{M}]"),
             "n_capitals": occurrences(r"\p{Lu}"),
             "n_mark_runs": occurrences(r"[!?#*$%&]{2,}"),
         }
@@ -104,11 +105,12 @@ def _words_in_repeats(windows: Column) -> Column:
     """Sorting brings equal windows side by side, which keeps the work for a long text at n log n."""
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+        def starts_of_twins(one: Column, other: Column) -> Column:
+            return F.when(one["hash"] == other["hash"], F.array(one["start"], other["start"]))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _WINDOW - 1)))))
+        starts = F.flatten(F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), starts_of_twins)))
+        spans = F.transform(F.array_distinct(starts), lambda at: F.array(*(at + n for n in range(_WINDOW))))
+        return F.size(F.array_distinct(F.flatten(spans)))
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))
