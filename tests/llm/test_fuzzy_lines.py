@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.llm.corpus import DOCS, assert_stays_in_the_jvm, components, sentence, table, with_clashes, word
+from tests.llm.corpus import DOCS, components, sentence, table, with_clashes, word
 from trackledger.llm import fuzzy_lines
 from trackledger.llm.fuzzy_lines import Similarity, remove_fuzzy_lines
 
@@ -42,7 +42,6 @@ def test_the_first_line_of_each_component_of_similar_lines_stays(spark):
         removed = [at for at in range(len(own)) if first.get((row.doc_id, at), (row.doc_id, at)) != (row.doc_id, at)]
         assert (row.n_lines, row.removed_lines) == (len(own), removed)
         assert row.kept_text == "\n".join(line for at, line in enumerate(own) if at not in removed)
-    assert_stays_in_the_jvm(result)
 
 
 def test_a_large_family_of_variants_is_not_paired_out(spark, monkeypatch):

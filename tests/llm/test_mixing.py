@@ -8,6 +8,8 @@ import pytest
 from tests.llm.corpus import assert_stays_in_the_jvm, table, with_clashes
 from trackledger.llm.mixing import mix_sources
 
+pytestmark = pytest.mark.usefixtures("jvm_only")
+
 DOCS = "doc_id bigint, text string, source string"
 BLOCK = 16
 COUNTS = {"B": 3, "a": 150, "b": 40, "c": 9, "é": 60, None: 30}

@@ -11,6 +11,8 @@ from trackledger.llm.label_model import ABSTAIN, BAD, GOOD, Accuracy, fit_label_
 from trackledger.llm.quality import keep_good_documents, score_quality
 from trackledger.llm.queries import quality_verdicts, read_corpus
 
+pytestmark = pytest.mark.usefixtures("jvm_only")
+
 JUNK = {
     "symbols": lambda text: text.replace(" ", "### "),
     "menu": lambda text: " | ".join(word for word in text.replace(".", "").split() if len(word) > 3),

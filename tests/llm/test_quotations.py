@@ -3,9 +3,13 @@
 import random
 import textwrap
 
+import pytest
+
 from tests.llm.corpus import assert_stays_in_the_jvm, prose, table, with_clashes
 from trackledger.llm.quotations import format_chats, link_replies
 
+pytestmark = pytest.mark.usefixtures("jvm_only")
+
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 
 

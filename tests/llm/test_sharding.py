@@ -3,9 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import DOCS, assert_stays_in_the_jvm, table, with_clashes
 from trackledger.llm.sharding import shard_by_bytes
 
+pytestmark = pytest.mark.usefixtures("jvm_only")
+
 
 def plain_places(sizes, shards):
     before, filled = 0, Counter()

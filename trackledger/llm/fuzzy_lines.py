@@ -8,25 +8,28 @@
    no link within a bucket is lost and no bucket is paired out in full.
 5. Only pairs whose exact Jaccard similarity is high enough are linked. Union-find joins them into components, of
    which the first line stays.
+
+Shingles are hashed with NumPy (``minhash``): Spark's array functions take about seven times as long for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackledger.llm.arrays import bundles
 from trackledger.llm.frames import DOCUMENT, WORD, Workspace, document_key, let, pack, store, text_of, unpack
+from trackledger.llm.minhash import band_buckets, difference, shingle_sets
 from trackledger.operators.graphs import connected_components
 
 _PLACE = [*DOCUMENT, "line_no"]
 _FOLLOWER = ["leader", "line"]
-# Shingles are cut from UTF-32, where reaching a character does not take a scan from the start of the line.
-_CHAR_BYTES = 4
-# A hash has its bin in its first bits, and the number of its draw in the next few.
-_DRAW_BITS = 16
+_CHARS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
 
@@ -34,7 +37,8 @@ _ROUNDING = 1e-9
 class Similarity:
     """Lines are similar if their sets of ``shingle_chars`` consecutive characters overlap by ``threshold`` (Jaccard).
 
-    ``bands`` of ``rows`` hash values each propose the pairs; see ``recall``.
+    ``bands`` of ``rows`` hash values each propose the pairs; see ``recall``. Unrelated lines share a bucket more
+    often in a larger corpus, which costs time only. More rows per band, with more bands, keep that rare.
     """
 
     threshold: float = 0.8
@@ -89,17 +93,6 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _shingle_set(text: str, chars: int, value: Callable[[Column], Column]) -> Column:
-    """The distinct values that the bytes of a line's shingles give."""
-    width = chars * _CHAR_BYTES
-
-    def values(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - width + 1, F.lit(1)), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: value(F.substring(wide, start, width)))
-
-    return F.array_distinct(let(F.encode(text, "UTF-32"), values))
-
-
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Each different line by its 128-bit digest, with its number of ``copies`` and the ``first`` of them."""
     lines = rows.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "text")).where(F.col("text").rlike(WORD))
@@ -109,36 +102,23 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
 
 
 def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each line's place, ``copies`` and ``buckets``, and a number ``line`` that holds once the rows are stored.
+    """Each line's place, ``copies`` and ``buckets``, and a number ``line`` that holds once the rows are stored."""
+    shape = similarity.shingle_chars, similarity.bands, similarity.rows
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = bundles((text.as_py() for text in batch["text"]), len, _CHARS_AT_ONCE)
+            buckets = [band_buckets(some, *shape) for some in texts]
+            yield batch.drop_columns("text").append_column("buckets", _lists(np.concatenate(buckets)))
+
+    schema = "doc bigint, variant int, line_no int, copies bigint, buckets array<bigint>"
+    signed = lines.select("first.*", "copies").mapInArrow(sign, schema)
+    return signed.withColumn("line", F.monotonically_increasing_id())
 
-    The signature takes one hash per shingle, not one per value: the hashes are sorted into bins, and a band is
-    the least few of a bin. A short line fills its bins by further draws, whose hashes sort behind the earlier ones
-    (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
-    """
-    bin_bits = max(similarity.bands - 1, 1).bit_length()
-    draw_shift = 64 - bin_bits - _DRAW_BITS
-    mask = ~((2**_DRAW_BITS - 1) << draw_shift)
-    bin_starts = [F.lit(band * 2 ** (64 - bin_bits) - 2**63).cast("bigint") for band in range(similarity.bands)]
-    # A band begins with the start of its bin, which tells it from the other bands.
-    band_size = similarity.rows + 1
-
-    def first_draw(shingle: Column) -> Column:
-        return F.xxhash64(shingle).bitwiseAND(mask)
-
-    def further_draw(draw: Column) -> Column:
-        offset = F.shiftleft(draw, draw_shift)
-        return F.transform("hashes", lambda value: F.xxhash64(value, draw).bitwiseAND(mask).bitwiseOR(offset))
-
-    draws = F.expr(f"array_remove(sequence(0, {2 * band_size * 2**bin_bits} DIV size(hashes)), 0L)")
-    further = F.flatten(F.transform(draws, further_draw))
-    bands = (F.slice("ordered", F.array_position("ordered", start).cast("int"), band_size) for start in bin_starts)
-    return (
-        lines.select("copies", "first.*")
-        .withColumn("hashes", _shingle_set("text", similarity.shingle_chars, first_draw))
-        .withColumn("ordered", F.sort_array(F.concat(F.array(*bin_starts), "hashes", further)))
-        .select(*_PLACE, "copies", F.array(*map(F.xxhash64, bands)).alias("buckets"))
-        .withColumn("line", F.monotonically_increasing_id())
-    )
+
+def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
 
 
 def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
@@ -147,19 +127,21 @@ def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Wor
     involved = followers.select(F.explode(F.array("leader", "line")).alias("line"))
     texts = space.keep(_texts(rows, lines.join(involved.distinct(), "line", "left_semi")))
     compared = space.keep(_compare(followers, "leader", texts, similarity))
-    others = space.keep(_other_candidates(_unsettled(compared, space), similarity, space))
+    with_peers = compared.join(followers.where("has_peers"), _FOLLOWER, "left_semi")
+    others = space.keep(_other_candidates(_unsettled(with_peers, space), similarity, space))
     verified = compared.union(_compare(others, "other", texts, similarity)).where("similar")
     return verified.selectExpr("leader AS a", "line AS b")
 
 
 def _followers(lines: DataFrame, space: Workspace) -> DataFrame:
-    """Each ``line`` with the ``leader`` of each of its buckets, once per leader."""
+    """Each ``line`` with each ``leader`` of its buckets, and whether it ``has_peers`` there."""
     seats = lines.select("line", "copies", F.explode("buckets").alias("bucket"))
     # The most copies lead; a hash of the line breaks ties, so that the same line leads in all bands.
     standing = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.hash("line")
     shared = seats.groupBy("bucket").agg(F.max_by("line", standing).alias("leader"), F.count("*").alias("lines"))
-    shared = space.keep(shared.where("lines > 1").drop("lines"))
-    return space.keep(seats.join(shared, "bucket").where("line != leader").select("leader", "line").distinct())
+    shared = space.keep(shared.where("lines > 1"))
+    following = seats.join(shared, "bucket").where("line != leader")
+    return space.keep(following.groupBy(*_FOLLOWER).agg(F.expr("max(lines) > 2 AS has_peers")))
 
 
 def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -176,16 +158,20 @@ def _compare(pairs: DataFrame, partner: str, texts: DataFrame, similarity: Simil
     """Add whether ``line`` is ``similar`` to ``partner``, its number of ``shingles``, and its ``own`` ones."""
     chars, threshold = similarity.shingle_chars, similarity.threshold - _ROUNDING
 
-    def comparison(mine: Column, theirs: Column, own: Column) -> Column:
-        is_similar = F.size(mine) - F.size(own) >= (F.size(theirs) + F.size(own)) * threshold
-        return F.struct(is_similar.alias("similar"), F.size(mine).alias("shingles"), own.alias("own"))
-
-    def compare(sets: Column) -> Column:
-        return let(F.array_except(sets[0], sets[1]), lambda own: comparison(sets[0], sets[1], own))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for bundle in bundles(rows, lambda row: len(row[2]) + len(row[3]), _CHARS_AT_ONCE):
+            partners, lines, partner_texts, line_texts = zip(*bundle)
+            mine, theirs = list(shingle_sets(line_texts, chars)), list(shingle_sets(partner_texts, chars))
+            own = list(map(difference, mine, theirs))
+            my_size, their_size, own_size = (np.array([*map(len, sets)], np.int32) for sets in (mine, theirs, own))
+            is_similar = my_size - own_size >= (their_size + own_size) * threshold
+            compared = {"similar": is_similar, "shingles": my_size, "own": _lists(own)}
+            yield pa.record_batch({partner: partners, "line": lines, **compared})
 
-    both = F.array(*(_shingle_set(text, chars, F.xxhash64) for text in ("text", "partner_text")))
     paired = pairs.join(texts, "line").join(texts.toDF(partner, "partner_text"), partner)
-    return paired.select(partner, "line", F.inline(F.transform(F.array(both), compare)))
+    schema = f"{partner} bigint, line bigint, similar boolean, shingles int, own array<bigint>"
+    return paired.select(partner, "line", "partner_text", "text").mapInArrow(compare, schema)
 
 
 def _unsettled(compared: DataFrame, space: Workspace) -> DataFrame:
