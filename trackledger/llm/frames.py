@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,22 @@ class Workspace(Scratch):
     """
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             return super().keep(rows)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+
+    def keep_apart(self, rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
+        with _freeing_shuffles(rows.sparkSession):
+            return super().keep_apart(rows, flag)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.llm.frames import Workspace, let, project, store, text_of
-from trackledger.operators.ordering import Order, with_neighbours
+from trackledger.operators.ordering import Order, in_order, with_neighbours
 from trackledger.operators.ranking import top_per_key
 
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _MESSAGE = ["thread", "place"]
+_KINDS = ("own_passages", "quoted_passages")
 _QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 _ATTRIBUTION = r"\b(wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$"
 _SENTENCE_BREAK = r"(?<=[.!?…。])\s+"
@@ -51,7 +52,8 @@ def link_replies(
     )
     with Workspace(messages.sparkSession) as space:
         parsed = space.keep(
-            rows.distinct().select(
+            rows.select(
+                F.monotonically_increasing_id().alias("entry"),
                 F.to_json(F.struct("conv_id")).alias("thread"),
                 "conv_id",
                 "turn",
@@ -60,20 +62,20 @@ def link_replies(
                 F.inline(F.transform(F.array(_lines(F.col("text"))), _parts)),
             )
         )
-        numbered = space.keep(with_neighbours(parsed, Order(["thread"], ["turn", "role", "digest"])))
+        numbered = space.keep(_numbered(parsed))
         replies = space.keep(
-            numbered.select(*_MESSAGE)
-            .join(_quoted_parents(numbered, space), _MESSAGE, "left")
-            .withColumn("parent", F.coalesce("parent", F.col("place") - 1))
+            numbered.join(_quoted_parents(parsed, numbered, space), _MESSAGE, "left").withColumn(
+                "parent", F.coalesce("parent", F.col("place") - 1)
+            )
         )
-        turns = numbered.selectExpr("thread", "place AS parent", "turn AS reply_to")
-        placed = space.keep(replies.join(turns, ["thread", "parent"], "left"))
-        return store(
-            numbered.join(placed, _MESSAGE)
-            .join(_reply_order(replies, space), _MESSAGE, "left")
+        answered = numbered.selectExpr("thread", "place AS parent", "turn AS reply_to")
+        placed = (
+            space.keep(replies.drop("turn").join(answered, ["thread", "parent"], "left"))
+            .join(_reply_order(replies.select(*_MESSAGE, "parent"), space), _MESSAGE, "left")
             .withColumns({name: F.coalesce(name, F.col("place") - 1) for name in ("position", "depth")})
-            .select("conv_id", "turn", "role", "text", "reply_to", "quote_level", "depth", "position")
         )
+        linked = parsed.join(placed, "entry")
+        return store(linked.select("conv_id", "turn", "role", "text", "reply_to", "quote_level", "depth", "position"))
 
 
 def format_chats(linked: DataFrame, messages_per_part: int = 256, template: str = CHATML) -> DataFrame:
@@ -117,7 +119,7 @@ def _lines(text: Column) -> Column:
 
 
 def _parts(lines: Column) -> Column:
-    """The author's own ``text``, and the ``passages`` of all levels: each line, and each sentence across lines."""
+    """The author's own ``text``, and the passages, own and quoted: each line, and each sentence across lines."""
 
     def same_paragraph(one: Column, other: Column) -> Column:
         filled = (F.trim(one["text"]) != "") & (F.trim(other["text"]) != "")
@@ -140,22 +142,34 @@ def _parts(lines: Column) -> Column:
     lasts = F.filter(numbers, lambda at: ~same_paragraph(lines[at], F.get(lines, at + 1)))
     parts = F.concat(lines, F.flatten(F.zip_with(firsts, lasts, sentences)))
     own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["text"], "\n")
-    return F.struct(
-        F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n")).alias("text"),
-        F.filter(F.transform(parts, passage), lambda one: one["chars"] > 0).alias("passages"),
-    )
 
+    def sorted_out(passages: Column) -> Column:
+        return F.struct(
+            F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n")).alias("text"),
+            F.filter(passages, lambda one: one["level"] == 0).alias("own_passages"),
+            F.filter(passages, lambda one: one["level"] > 0).alias("quoted_passages"),
+        )
+
+    return let(F.filter(F.transform(parts, passage), lambda one: one["chars"] > 0), sorted_out)
 
-def _quoted_parents(messages: DataFrame, space: Workspace) -> DataFrame:
+
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """One ``entry`` of each different message, with its ``place`` in its thread from 1."""
+    order = Order(["thread"], ["turn", "role", "digest"])
+    distinct = parsed.groupBy(*order.key, *order.by).agg(F.min("entry").alias("entry"))
+    numbered = in_order(distinct, order, lambda part, part_order: part_order.scan(part), source=parsed)
+    return numbered.select(*_MESSAGE, "entry", "turn")
+
+
+def _quoted_parents(parsed: DataFrame, numbered: DataFrame, space: Workspace) -> DataFrame:
     """The ``parent`` and ``quote_level`` of the messages with a quote that can be traced.
 
     A passage has one original, however many messages have it, so the join adds no rows.
     """
-    passages = messages.select(*_MESSAGE, F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("thread", "hash").agg(F.min("place").alias("parent"))
+    own, quotes = (parsed.select("entry", name).join(numbered, "entry").select("*", F.inline(name)) for name in _KINDS)
+    originals = own.groupBy("thread", "hash").agg(F.min("place").alias("parent"))
     quoted = (
-        passages.where("level > 0")
-        .join(space.keep(originals), ["thread", "hash"])
+        quotes.join(space.keep(originals), ["thread", "hash"])
         .where("parent < place")
         .groupBy(*_MESSAGE, "parent", F.col("level").alias("quote_level"))
         .agg(F.sum("chars").alias("chars"))
@@ -170,17 +184,20 @@ def _reply_order(replies: DataFrame, space: Workspace) -> DataFrame:
 
     A walk round the reply tree enters and leaves each message once. Every stop knows the one before it, and by
     pointer doubling learns in log n joins how many messages were entered up to it, and how many are still open.
-    No thread is ever held in one task.
+    No thread is ever held in one task, and each drops out as soon as the pointers reach across it.
     """
-    branching = space.keep(replies.where("parent != place - 1").select("thread").distinct())
-    waiting = space.keep(_tour(space.keep(replies.join(branching, "thread", "left_semi"))))
-    finished = [waiting.limit(0)]
+    forks = F.expr("any(parent != place - 1) AS forks")
+    threads = replies.groupBy("thread").agg(F.expr("2 * count(*) AS stops"), forks)
+    branching = space.keep(threads.where("forks").drop("forks"))
+    waiting = space.keep(_tour(space.keep(replies.join(branching, "thread"))))
+    finished, reach = [waiting.limit(0)], 1
     while waiting is not None:
-        known = reduce(DataFrame.union, [waiting, *finished]).toDF("thread", "back", "further", "entered_2", "open_2")
-        doubled = waiting.where("back IS NOT NULL").join(known, ["thread", "back"])
-        doubled = doubled.selectExpr("thread", "stop", "further", "entered + entered_2", "open + open_2")
+        reach *= 2
+        earlier = waiting.drop("stops").toDF("thread", "back", "further", "entered_2", "open_2")
+        doubled = waiting.where("back IS NOT NULL").join(earlier, ["thread", "back"])
+        doubled = doubled.selectExpr("thread", "stop", "further", "entered + entered_2", "open + open_2", "stops")
         stops = waiting.where("back IS NULL").union(doubled)
-        done, waiting = space.keep_apart(stops.withColumn("done", F.isnull("back")), "done")
+        done, waiting = space.keep_apart(stops.withColumn("done", F.col("stops") <= reach), "done")
         finished += [] if done is None else [done]
     entering = reduce(DataFrame.union, finished).where("stop > 0")
     return entering.selectExpr("thread", "stop AS place", "entered - 1 AS position", "open - 1 AS depth")
@@ -189,9 +206,8 @@ def _reply_order(replies: DataFrame, space: Workspace) -> DataFrame:
 def _tour(replies: DataFrame) -> DataFrame:
     """Each ``stop`` (a message's place on entering it, and minus that on leaving it) with the stop ``back`` before."""
     siblings = with_neighbours(replies.withColumnRenamed("place", "own"), Order(["thread", "parent"], ["own"]), ["own"])
-    entering = siblings.selectExpr(
-        "thread", "own AS stop", "coalesce(-previous.own, nullif(parent, 0)) AS back", "1L AS entered", "1L AS open"
-    )
+    back = "coalesce(-previous.own, nullif(parent, 0)) AS back"
+    entering = siblings.selectExpr("thread", "own AS stop", back, "1L AS entered", "1L AS open", "stops")
     last_replies = replies.groupBy("thread", "parent").agg(F.max("place")).toDF(*_MESSAGE, "last_reply")
     leaving = replies.join(last_replies, _MESSAGE, "left")
-    return entering.union(leaving.selectExpr("thread", "-place", "coalesce(-last_reply, place)", "0L", "-1L"))
+    return entering.union(leaving.selectExpr("thread", "-place", "coalesce(-last_reply, place)", "0L", "-1L", "stops"))
