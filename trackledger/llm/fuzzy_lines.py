@@ -4,8 +4,8 @@
 2. Each gets a MinHash signature of its character shingles. Lines that agree in a whole band share a bucket.
 3. A bucket's lines are compared with its leader, the most frequent of them. This settles a family of variants with
    one comparison each.
-4. For the lines that this leaves apart, prefix filtering finds the few other pairs that could still be similar, so
-   no link within a bucket is lost and no bucket is paired out in full.
+4. Of the lines that this leaves apart, further bands drop those that are in the bucket by chance. Among the rest,
+   prefix filtering finds all pairs that could still be similar, so no bucket is paired out in full.
 5. Only pairs whose exact Jaccard similarity is high enough are linked. Union-find joins them into components, of
    which the first line stays.
 
@@ -15,7 +15,7 @@ Shingles are hashed with NumPy (``minhash``): Spark's array functions take about
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,8 @@ def remove_fuzzy_lines(
     text = text_of(text_col)
     rows = pack(docs, **document_key(id_col, text), text=text)
     with Workspace(docs.sparkSession) as space:
-        lines = space.keep(_signed(_distinct_lines(rows), similarity))
+        signed = _with_buckets(_distinct_lines(rows).select("first.*", "copies"), similarity, seed=0)
+        lines = space.keep(signed.withColumn("line", F.monotonically_increasing_id()))
         components = connected_components(_links(rows, lines, similarity, space))
         placed = lines.select("line", F.struct(*_PLACE).alias("place"))
         members = space.keep(placed.join(components.selectExpr("node AS line", "least"), "line"))
@@ -101,19 +102,17 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _signed(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each line's place, ``copies`` and ``buckets``, and a number ``line`` that holds once the rows are stored."""
+def _with_buckets(lines: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
+    """Replace each line's ``text`` by its ``buckets``, one for each band."""
     shape = similarity.shingle_chars, similarity.bands, similarity.rows
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = bundles((text.as_py() for text in batch["text"]), len, _CHARS_AT_ONCE)
-            buckets = [band_buckets(some, *shape) for some in texts]
+            buckets = [band_buckets(some, *shape, seed) for some in texts]
             yield batch.drop_columns("text").append_column("buckets", _lists(np.concatenate(buckets)))
 
-    schema = "doc bigint, variant int, line_no int, copies bigint, buckets array<bigint>"
-    signed = lines.select("first.*", "copies").mapInArrow(sign, schema)
-    return signed.withColumn("line", F.monotonically_increasing_id())
+    return lines.mapInArrow(sign, f"{lines.drop('text').schema.toDDL()}, buckets array<bigint>")
 
 
 def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
@@ -126,10 +125,12 @@ def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Wor
     followers = _followers(lines, space)
     involved = followers.select(F.explode(F.array("leader", "line")).alias("line"))
     texts = space.keep(_texts(rows, lines.join(involved.distinct(), "line", "left_semi")))
-    compared = space.keep(_compare(followers, "leader", texts, similarity))
-    with_peers = compared.join(followers.where("has_peers"), _FOLLOWER, "left_semi")
-    others = space.keep(_other_candidates(_unsettled(with_peers, space), similarity, space))
-    verified = compared.union(_compare(others, "other", texts, similarity)).where("similar")
+    compared = space.keep(_compare(followers, "leader", texts, similarity).select(*_FOLLOWER, "similar"))
+    unsettled = _unsettled(compared.join(followers.where("has_peers"), _FOLLOWER, "left_semi"), space)
+    related = _related(unsettled, texts, similarity, space)
+    profiles = space.keep(_compare(related, "leader", texts, similarity).join(related, _FOLLOWER))
+    others = space.keep(_other_candidates(profiles, similarity, space))
+    verified = compared.union(_compare(others, "other", texts, similarity).drop("shingles", "own")).where("similar")
     return verified.selectExpr("leader AS a", "line AS b")
 
 
@@ -184,8 +185,20 @@ def _unsettled(compared: DataFrame, space: Workspace) -> DataFrame:
     largest = F.max_by("leader", F.struct("count", "leader")).alias("family")
     families = led.join(sizes, "leader").groupBy("line").agg(largest)
     open_leaders = compared.groupBy("leader").agg(F.expr("count(*) > 1 AND NOT every(similar) AS is_open"))
-    followers = compared.join(open_leaders.where("is_open"), "leader", "left_semi").join(families, "line", "left")
-    return space.keep(followers.withColumn("family", F.coalesce("family", "line")))
+    followers = compared.join(space.keep(open_leaders.where("is_open")), "leader", "left_semi")
+    return space.keep(followers.join(families, "line", "left").withColumn("family", F.coalesce("family", "line")))
+
+
+def _related(followers: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+    """The followers that agree with one of another family in a further band, and so are hardly there by chance.
+
+    With twice as many fresh bands, the chance of missing a similar pair is the square of that in the first place.
+    """
+    lines = followers.select(*_FOLLOWER, "family").join(texts, "line")
+    signed = space.keep(_with_buckets(lines, replace(similarity, bands=2 * similarity.bands), seed=1))
+    seats = signed.select(*_FOLLOWER, "family", F.explode("buckets").alias("bucket"))
+    mixed = seats.groupBy("leader", "bucket").agg(F.expr("min(family) != max(family) AS is_mixed")).where("is_mixed")
+    return space.keep(seats.join(space.keep(mixed), ["leader", "bucket"], "left_semi").drop("bucket").distinct())
 
 
 def _other_candidates(followers: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:

@@ -21,10 +21,10 @@ def _shingles(lines: Sequence[str], chars: int) -> tuple[np.ndarray, np.ndarray]
     return np.delete(hashes, straddling.ravel()), starts - np.arange(len(starts)) * (chars - 1)
 
 
-def band_buckets(lines: Sequence[str], chars: int, bands: int, rows: int) -> np.ndarray:
+def band_buckets(lines: Sequence[str], chars: int, bands: int, rows: int, seed: int) -> np.ndarray:
     """For each line and band, a hash of the least shingle under each of the band's ``rows`` permutations."""
     hashes, starts = _shingles(lines, chars)
-    draws = np.random.default_rng(0).integers(0, 2**64, (2, bands, rows), np.uint64) | np.uint64(1)
+    draws = np.random.default_rng(seed).integers(0, 2**64, (2, bands, rows), np.uint64) | np.uint64(1)
     values, buckets = (hashes >> np.uint64(32)).astype(np.uint32), np.zeros((bands, len(lines)), np.uint64)
     for band, row in np.ndindex(bands, rows):
         # Multiplying by an odd number permutes the 32-bit values.
