@@ -11,35 +11,36 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackledger.llm.arrays import bundles, changes, expand, window_hashes, window_minima
 from trackledger.llm.frames import DOCUMENT
+from trackledger.llm.shared_keys import records_with_shared_keys
 
 PLACE = [*DOCUMENT, "start"]
 
+_FIELDS = {"doc": "bigint", "variant": "int", "start": "int", "offset": "int", "length": "int", "anchor": "bigint"}
 _BYTES_AT_ONCE = 1 << 16
 # In periodic text one anchor can last for ever, and is cut after this many windows.
 _MOST_WINDOWS = 128
 
 
-def locate_phrases(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The ``offset``, ``length`` and ``anchor`` of the phrases in pieces of documents (``PLACE``, binary ``text``).
+def locate_repeated_anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The ``offset``, ``length`` and ``anchor`` of phrases in pieces of documents (``PLACE``, binary ``text``).
 
-    ``recurs`` tells that its batch has the phrase's anchor more than once, and ``seen`` that it had it before.
+    A phrase is left out if its anchor occurs nowhere else, in another phrase or in itself.
     """
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            piece, offset, length, anchor, periodic = _cut_batch(batch["text"], window, anchor_bytes)
-            _, firsts, counts = np.unique(anchor, return_index=True, return_counts=True)
-            recurs, seen = np.ones((2, len(anchor)), bool)
-            recurs[firsts], seen[firsts] = counts + periodic[firsts] > 1, False
-            found = dict(offset=np.int32(offset), length=np.int32(length), anchor=anchor, recurs=recurs, seen=seen)
-            yield pa.record_batch({name: batch[name].take(piece) for name in PLACE} | found)
-
-    schema = "doc bigint, variant int, start int, offset int, length int, anchor bigint, recurs boolean, seen boolean"
-    # In a fixed order, a task that runs again forms the same batches, and so marks the same phrases.
-    return pieces.select(*PLACE, "text").sortWithinPartitions(*PLACE).mapInArrow(locate, schema)
+    def locate(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        piece, offset, length, anchor, periodic = _cut_batch(batch["text"], window, anchor_bytes)
+        places = {name: batch[name].to_numpy()[piece] for name in PLACE}
+        return places | {"offset": offset, "length": length, "anchor": anchor, "shared": periodic}
+
+    total_bytes = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
+    # The least of n random hashes changes at 2 of every n + 1 steps.
+    expected = 2 * total_bytes // (window - anchor_bytes + 2)
+    ordered = pieces.select(*PLACE, "text").sortWithinPartitions(*PLACE)
+    return records_with_shared_keys(ordered, locate, _FIELDS, "anchor", expected)
 
 
 def _cut_batch(texts: pa.Array, window: int, anchor_bytes: int) -> np.ndarray:

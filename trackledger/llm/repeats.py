@@ -20,12 +20,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.llm.arrays import changes, expand, least_connected
 from trackledger.llm.frames import DOCUMENT, Workspace, document_key, id_of, let, pack, project, store, text_of, unpack
-from trackledger.llm.phrases import PLACE, locate_phrases
+from trackledger.llm.phrases import PLACE, locate_repeated_anchors
 from trackledger.llm.run_index import MOST_SYMBOLS, RunIndex
 
 # An index takes whole anchors until it is full, so it needs room to run over.
@@ -129,16 +129,9 @@ def _matches(docs: DataFrame, window: int, index_bytes: int, id_col: str, text_c
 
 
 def _phrases_of_repeated_anchors(pieces: DataFrame, window: int, anchor_bytes: int, space: Workspace) -> DataFrame:
-    """Anchors are counted without their texts, and only the phrases that are left are cut out of the pieces.
-
-    A phrase that is ``seen`` needs no count and is dealt out by its document, so an anchor, however frequent, brings
-    together at most one row from each batch.
-    """
-    alike = Window.partitionBy("anchor", F.when(F.col("seen"), F.hash(*DOCUMENT)))
+    """Anchors are counted without their texts, and only the phrases that are left are cut out of the pieces."""
     wanted = (
-        locate_phrases(pieces, window, anchor_bytes)
-        .withColumn("alike", F.count("*").over(alike))
-        .where("recurs OR alike > 1")
+        locate_repeated_anchors(pieces, window, anchor_bytes)
         .groupBy(*PLACE)
         .agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("wanted"))
     )
