@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import DOCS, components, sentence, table, with_clashes, word
 from trackledger.llm import fuzzy_lines
 from trackledger.llm.fuzzy_lines import Similarity, remove_fuzzy_lines
+from trackledger.llm.minhash import signatures
 
 
 def shingles(line):
@@ -20,6 +21,21 @@ def variant(line, changes, draws):
     return " ".join(words)
 
 
+@pytest.mark.parametrize("length", [2, 12, 300])
+def test_signatures_agree_as_often_as_the_shingles_overlap(length):
+    draws = random.Random(length)
+    line = sentence(draws, length)
+    other = variant(line, 1 + length // 10, draws)
+    agreements = [(mine == theirs).mean() for mine, theirs in (signatures([line, other], 5, 96, n) for n in range(200))]
+    overlap = len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other))
+    assert sum(agreements) / len(agreements) == pytest.approx(overlap, abs=0.01)
+
+
+def test_a_signature_depends_on_nothing_but_the_set_of_shingles():
+    among_others = signatures(["ab", "-" * 3000, sentence(random.Random(0), 200), "ha " * 400], 5, 96, seed=0)
+    assert (among_others[[1, 3]] == signatures(["-" * 5, "ha " * 3], 5, 96, seed=0)).all()
+
+
 def test_the_first_line_of_each_component_of_similar_lines_stays(spark):
     draws, lines = random.Random(4), []
     for length in (8, 14, 25, 40):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trackledger.llm.arrays import bundles
 from trackledger.llm.frames import DOCUMENT, WORD, Workspace, document_key, let, pack, store, text_of, unpack
 from trackledger.llm.minhash import band_buckets, difference, shingle_sets
+from trackledger.llm.shared_keys import records_with_shared_keys
 from trackledger.operators.graphs import connected_components
 
 _PLACE = [*DOCUMENT, "line_no"]
@@ -122,7 +123,7 @@ def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
 
 def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
     """Verified pairs (``a``, ``b``) that connect all similar lines which share a bucket."""
-    followers = _followers(lines, space)
+    followers = _followers(space.keep(_shared_seats(lines, similarity.bands)), space)
     involved = followers.select(F.explode(F.array("leader", "line")).alias("line"))
     texts = space.keep(_texts(rows, lines.join(involved.distinct(), "line", "left_semi")))
     compared = space.keep(_compare(followers, "leader", texts, similarity).select(*_FOLLOWER, "similar"))
@@ -134,11 +135,22 @@ def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Wor
     return verified.selectExpr("leader AS a", "line AS b")
 
 
-def _followers(lines: DataFrame, space: Workspace) -> DataFrame:
+def _shared_seats(lines: DataFrame, bands: int) -> DataFrame:
+    """Each stored ``line`` and its ``copies``, with each ``bucket`` that it does not have to itself."""
+
+    def seats(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        owners = {name: np.repeat(batch[name].to_numpy(), bands) for name in ("line", "copies")}
+        return owners | {"bucket": batch["buckets"].flatten().to_numpy()}
+
+    signed = lines.select("line", F.least("copies", F.lit(2**30)).alias("copies"), "buckets")
+    fields = {"line": "bigint", "copies": "int", "bucket": "bigint"}
+    return records_with_shared_keys(signed, seats, fields, "bucket", expected=lines.count() * bands)
+
+
+def _followers(seats: DataFrame, space: Workspace) -> DataFrame:
     """Each ``line`` with each ``leader`` of its buckets, and whether it ``has_peers`` there."""
-    seats = lines.select("line", "copies", F.explode("buckets").alias("bucket"))
     # The most copies lead; a hash of the line breaks ties, so that the same line leads in all bands.
-    standing = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.hash("line")
+    standing = F.shiftleft(F.col("copies").cast("bigint"), 32) + F.hash("line")
     shared = seats.groupBy("bucket").agg(F.max_by("line", standing).alias("leader"), F.count("*").alias("lines"))
     shared = space.keep(shared.where("lines > 1"))
     following = seats.join(shared, "bucket").where("line != leader")

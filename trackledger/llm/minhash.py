@@ -10,6 +10,7 @@ from trackledger.llm.arrays import changes, window_hashes
 
 # No line holds a line feed, so it can fill up those that are shorter than a shingle.
 _FILLER = "\n"
+_EMPTY = np.iinfo(np.int64).max
 
 
 def _shingles(lines: Sequence[str], chars: int) -> tuple[np.ndarray, np.ndarray]:
@@ -21,16 +22,37 @@ def _shingles(lines: Sequence[str], chars: int) -> tuple[np.ndarray, np.ndarray]
     return np.delete(hashes, straddling.ravel()), starts - np.arange(len(starts)) * (chars - 1)
 
 
-def band_buckets(lines: Sequence[str], chars: int, bands: int, rows: int, seed: int) -> np.ndarray:
-    """For each line and band, a hash of the least shingle under each of the band's ``rows`` permutations."""
+def signatures(lines: Sequence[str], chars: int, size: int, seed: int) -> np.ndarray:
+    """For each line ``size`` MinHash values, each of which two lines share with a chance of their Jaccard similarity.
+
+    Each shingle is thrown into one of ``size`` bins, which keeps the least hash of its earliest throw. A line throws
+    again until no bin is empty, in the end at each bin in turn, so a long line takes one hash per shingle and not
+    one per value (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
+    """
     hashes, starts = _shingles(lines, chars)
-    draws = np.random.default_rng(seed).integers(0, 2**64, (2, bands, rows), np.uint64) | np.uint64(1)
-    values, buckets = (hashes >> np.uint64(32)).astype(np.uint32), np.zeros((bands, len(lines)), np.uint64)
-    for band, row in np.ndindex(bands, rows):
-        # Multiplying by an odd number permutes the 32-bit values.
-        least = np.minimum.reduceat(values * draws[0, band, row].astype(np.uint32), starts)
-        buckets[band] += least * draws[1, band, row]
-    return buckets.T.view(np.int64)
+    hashes ^= hashes >> np.uint64(32)
+    open_lines, counts = np.arange(len(lines)), np.diff(starts, append=len(hashes))
+    least = np.full((len(lines), size), _EMPTY)
+    for throw, multiplier in enumerate(_odd_numbers(2 * size, seed)):
+        values = (hashes * multiplier >> np.uint64(32)).view(np.int64)
+        bins = values * size >> 32 if throw < size else throw - size
+        np.minimum.at(least.ravel(), np.repeat(open_lines * size, counts) + bins, throw << 32 | values)
+        is_open = least[open_lines].max(axis=1) == _EMPTY
+        if not is_open.any():
+            break
+        hashes, open_lines, counts = hashes[np.repeat(is_open, counts)], open_lines[is_open], counts[is_open]
+    return least
+
+
+def band_buckets(lines: Sequence[str], chars: int, bands: int, rows: int, seed: int) -> np.ndarray:
+    """For each line and band, a hash of the band's ``rows`` values of the signature."""
+    weighted = signatures(lines, chars, bands * rows, seed).view(np.uint64) * _odd_numbers(bands * rows, seed)
+    return weighted.reshape(len(lines), bands, rows).sum(axis=2).view(np.int64)
+
+
+def _odd_numbers(count: int, seed: int) -> np.ndarray:
+    """Random multipliers, each of which permutes the 64-bit values."""
+    return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64) | np.uint64(1)
 
 
 def shingle_sets(lines: Sequence[str], chars: int) -> Iterator[np.ndarray]:
