@@ -151,6 +151,22 @@ def test_planted_curve_shapes_come_back_as_segments(spark, tmp_path):
     assert found == sorted((name, name) for name in shapes for _ in range(4))
 
 
+def test_a_young_album_is_judged_by_the_ages_that_it_has_reached(spark, tmp_path):
+    albums = {"riser": [50, 50, 50, 70, 90, 100, 100], "fader": [100, 80, 60, 30, 10, 10, 10], "steady": [100] * 7}
+    albums |= {"young": [100, 80], "new": [100]}
+    today = day(1) + timedelta(CURVE_DAYS[-1])
+    released = {name: today - timedelta(CURVE_DAYS[len(levels) - 1]) for name, levels in albums.items()}
+    rows = [
+        {"album_id": name, "album_release_date": release.date(), START: release + timedelta(age), "popularity": level}
+        for name, release in released.items()
+        for age, level in zip(CURVE_DAYS, albums[name])
+    ]
+    segments = popularity_curve_segments(spark, write_export(tmp_path, track_dim=rows), segments=3)
+    found = {row.album_id: (row.segment, row.curve) for row in segments.collect()}
+    assert found["young"] == ("quick_fade", [1.0, 0.8])
+    assert found["new"] == ("too_few_sightings", [1.0])
+
+
 def test_a_single_shape_is_a_segment_of_its_own(spark, tmp_path):
     album = {"album_id": "a1", "album_release_date": date(2024, 1, 1), "popularity": 0}
     export = write_export(tmp_path, track_dim=[{**album, START: day(1)}, {**album, START: day(20)}])

@@ -62,38 +62,62 @@ def infer_album_type(spark: SparkSession, data_dir: str, trained_until: datetime
 def popularity_curve_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
     """Albums grouped by the shape of their popularity after release, by k-means.
 
-    An album's ``curve`` is its popularity at the ages ``CURVE_DAYS`` as a share of its ``peak_popularity``. Each
-    segment is named after the shape of its centre, so several may share a name. Albums that were seen in only one
-    of these stretches have no shape yet and form segment 0, ``too_few_sightings``.
+    An album's ``curve`` is its popularity at the ages ``CURVE_DAYS`` as a share of its ``peak_popularity``. The
+    centres are fitted to the longest curves, and a younger album joins the one that is nearest over the ages it has
+    reached. Each segment is named after the shape of its centre, so several may share a name. Albums that were seen
+    in only one of these stretches, or reached only one age, have no shape yet and form segment 0,
+    ``too_few_sightings``.
     """
-    curves = with_features(
-        materialize(popularity_curves(read_table(spark, data_dir, TRACK_DIM))),
-        [f"round(curve[{place}] * 5) / 5" for place in range(len(CURVE_DAYS))],
-    )
-    cells = curves.where("seen_stretches > 1").groupBy("cell").agg(F.expr("double(count(*)) AS weight"))
-    # MLlib's k-means fails on a single distinct point, which is its own centre anyway.
-    centres, model = [row.cell for row in cells.take(2)], None
-    if len(centres) > 1:
-        model = fit(KMeans(k=segments, seed=0, tol=0.01), cells)
-        centres = model.clusterCenters()
+    curves = materialize(popularity_curves(read_table(spark, data_dir, TRACK_DIM)))
+    has_shape = F.expr("seen_stretches > 1 AND size(curve) > 1")
+    centres = _centres(curves.where(has_shape), segments)
     names = ["too_few_sightings", *map(shape_name, centres)]
-    placed = model.transform(curves) if model else curves.withColumn("prediction", F.lit(0))
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
     return (
-        placed.withColumn("segment_no", F.expr("IF(seen_stretches > 1, prediction + 1, 0)"))
+        curves.withColumn("segment_no", F.when(has_shape, nearest).otherwise(0))
         .withColumn("segment", F.get(F.lit(names), F.col("segment_no")))
         .select("album_id", "segment_no", "segment", "peak_popularity", "seen_stretches", "curve")
     )
 
 
+def _centres(curves: DataFrame, segments: int) -> list[list[float]]:
+    """The k-means centres of the longest of the curves; none if there is no curve."""
+    ages = curves.agg(F.max(F.size("curve"))).first()[0]
+    if ages is None:
+        return []
+    rounded = [f"round(curve[{place}] * 5) / 5" for place in range(ages)]
+    longest = with_features(curves.where(F.size("curve") == ages), rounded)
+    cells = longest.groupBy("cell").agg(F.expr("double(count(*)) AS weight"))
+    # MLlib's k-means fails on a single distinct point, which is its own centre anyway.
+    points = [row.cell for row in cells.take(2)]
+    if len(points) == 1:
+        return points
+    model = fit(KMeans(k=segments, seed=0, tol=0.01, solver="row"), cells)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    """From ``curve`` to a centre, over the ages that both have."""
+    gaps = (F.coalesce(F.get("curve", place) - level, F.lit(0.0)) for place, level in enumerate(centre))
+    return sum(gap * gap for gap in gaps)
+
+
 def popularity_curves(dimension: DataFrame) -> DataFrame:
-    """Per album, its popularity at each age of ``CURVE_DAYS``, as a share of the highest of these."""
+    """Per album, its popularity at each age of ``CURVE_DAYS``, as a share of the highest of these.
+
+    A curve ends at the last age that the album had reached when the dimension's latest version started.
+    """
+    today = F.lit(dimension.agg(F.max(START).cast("date")).first()[0]).cast("date")
+    oldest = F.max(F.datediff(today, "album_release_date"))
+    ages_reached = 1 + sum((oldest >= day).cast("int") for day in CURVE_DAYS[1:])
     stretch = " + ".join(f"int(age > {day})" for day in CURVE_DAYS[:-1])
     albums = (
         dimension.withColumn("age", F.datediff(F.col(START).cast("date"), "album_release_date"))
         .where("album_id IS NOT NULL AND popularity >= 0 AND age >= 0")
         .groupBy("album_id")
         .agg(
-            F.array(*map(_level_at, CURVE_DAYS)).alias("levels"),
+            F.slice(F.array(*map(_level_at, CURVE_DAYS)), 1, ages_reached).alias("levels"),
             F.expr(f"bit_count(bit_or(1 << ({stretch}))) AS seen_stretches"),
         )
     )
@@ -116,13 +140,11 @@ def _level_at(day: int) -> Column:
 
 
 def shape_name(curve: Sequence[float]) -> str:
-    """What to call a curve that is read at ``CURVE_DAYS``."""
+    """What to call a curve that is read at ``CURVE_DAYS``, or at the first few of them."""
     peak = max(curve)
     near_peak = [day for day, level in zip(CURVE_DAYS, curve) if peak - level < _MARKED_CHANGE]
     if near_peak[0] > 14:
         return "slow_riser"
-    if near_peak[-1] <= 28:
-        return "quick_fade"
-    if near_peak[-1] < CURVE_DAYS[-1]:
-        return "slow_fade"
+    if peak - curve[-1] >= _MARKED_CHANGE:
+        return "quick_fade" if near_peak[-1] <= 28 else "slow_fade"
     return "quick_riser" if near_peak[0] > CURVE_DAYS[0] else "steady"
