@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.llm.arrays import bundles
-from trackledger.llm.frames import DOCUMENT, WORD, Workspace, document_key, let, pack, store, text_of, unpack
+from trackledger.llm.frames import DOCUMENT, Workspace, document_key, let, pack, store, text_of, unpack
 from trackledger.llm.minhash import band_buckets, difference, shingle_sets
 from trackledger.llm.shared_keys import records_with_shared_keys
 from trackledger.operators.graphs import connected_components
@@ -32,6 +32,7 @@ _PLACE = [*DOCUMENT, "line_no"]
 _FOLLOWER = ["leader", "line"]
 _CHARS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,15 @@ def remove_fuzzy_lines(
     with Workspace(docs.sparkSession) as space:
         signed = _with_buckets(_distinct_lines(rows).select("first.*", "copies"), similarity, seed=0)
         lines = space.keep(signed.withColumn("line", F.monotonically_increasing_id()))
-        components = connected_components(_links(rows, lines, similarity, space))
-        placed = lines.select("line", F.struct(*_PLACE).alias("place"))
-        members = space.keep(placed.join(components.selectExpr("node AS line", "least"), "line"))
-        firsts = members.groupBy("least").agg(F.min("place").alias("place")).select("place")
-        staying = placed.join(members, "line", "left_anti").select("place").union(firsts).select("place.*")
-        staying = store(staying.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("staying")))
+        followers = _followers(space.keep(_shared_seats(lines, similarity.bands)), space)
+        involved = followers.select(F.explode(F.array(*_FOLLOWER)).alias("line")).distinct()
+        places = space.keep(lines.select("line", *_PLACE).join(involved, "line", "left_semi"))
+        components = connected_components(_links(followers, space.keep(_texts(rows, places)), similarity, space))
+        members = space.keep(places.join(components.selectExpr("node AS line", "least"), "line"))
+        staying = store(_staying(lines, members))
 
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    worded = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number)))
+    worded = F.array_compact(F.transform("lines", lambda line, number: F.when(_has_word(line), number)))
     judged = (
         rows.join(staying, DOCUMENT, "left")
         .withColumn("lines", _lines())
@@ -95,9 +96,23 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) != ""
+
+
+def _staying(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Per document, the numbers of its distinct lines, without those that come later than another in a component."""
+    firsts = members.groupBy("least").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
+    later = members.join(firsts, _PLACE, "left_anti").selectExpr(*DOCUMENT, "line_no AS later")
+    numbers = lines.select(*_PLACE).unionByName(later, allowMissingColumns=True)
+    staying = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+    # A document's lines are scattered, so lists that were gathered before the shuffle would hold one number each.
+    return numbers.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(staying.alias("staying"))
+
+
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Each different line by its 128-bit digest, with its number of ``copies`` and the ``first`` of them."""
-    lines = rows.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "text")).where(F.col("text").rlike(WORD))
+    lines = rows.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "text")).where(_has_word(F.col("text")))
     return lines.groupBy(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low")).agg(
         F.min(F.struct(*_PLACE, "text")).alias("first"), F.count("*").alias("copies")
     )
@@ -121,11 +136,8 @@ def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
 
 
-def _links(rows: DataFrame, lines: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+def _links(followers: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
     """Verified pairs (``a``, ``b``) that connect all similar lines which share a bucket."""
-    followers = _followers(space.keep(_shared_seats(lines, similarity.bands)), space)
-    involved = followers.select(F.explode(F.array("leader", "line")).alias("line"))
-    texts = space.keep(_texts(rows, lines.join(involved.distinct(), "line", "left_semi")))
     compared = space.keep(_compare(followers, "leader", texts, similarity).select(*_FOLLOWER, "similar"))
     unsettled = _unsettled(compared.join(followers.where("has_peers"), _FOLLOWER, "left_semi"), space)
     related = _related(unsettled, texts, similarity, space)

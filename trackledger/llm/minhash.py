@@ -35,8 +35,10 @@ def signatures(lines: Sequence[str], chars: int, size: int, seed: int) -> np.nda
     least = np.full((len(lines), size), _EMPTY)
     for throw, multiplier in enumerate(_odd_numbers(2 * size, seed)):
         values = (hashes * multiplier >> np.uint64(32)).view(np.int64)
-        bins = values * size >> 32 if throw < size else throw - size
-        np.minimum.at(least.ravel(), np.repeat(open_lines * size, counts) + bins, throw << 32 | values)
+        bins = np.repeat(open_lines * size, counts)
+        bins += values * size >> 32 if throw < size else throw - size
+        values |= throw << 32
+        np.minimum.at(least.ravel(), bins, values)
         is_open = least[open_lines].max(axis=1) == _EMPTY
         if not is_open.any():
             break
