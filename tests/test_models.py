@@ -167,6 +167,34 @@ def test_a_young_album_is_judged_by_the_ages_that_it_has_reached(spark, tmp_path
     assert found["new"] == ("too_few_sightings", [1.0])
 
 
+def segments_of(spark, folder, albums, segments):
+    """Each album's segment by number and name, if its last level is read on the same day as all others'."""
+    today = day(1) + timedelta(CURVE_DAYS[-1])
+    released = {name: today - timedelta(CURVE_DAYS[len(levels) - 1]) for name, levels in albums.items()}
+    rows = [
+        {"album_id": name, "album_release_date": release.date(), START: release + timedelta(age), "popularity": level}
+        for name, release in released.items()
+        for age, level in zip(CURVE_DAYS, albums[name])
+    ]
+    found = popularity_curve_segments(spark, write_export(folder, track_dim=rows), segments)
+    return {row.album_id: (row.segment_no, row.segment) for row in found.collect()}
+
+
+def test_one_older_album_leaves_the_segments_of_the_others_intact(spark, tmp_path):
+    shapes = {"quick_fade": [100, 80, 40, 20, 20, 20], "slow_riser": [20, 20, 20, 40, 60, 100], "steady": [100] * 6}
+    albums = {f"{name} {number}": levels for name, levels in shapes.items() for number in range(12)}
+    before = segments_of(spark, tmp_path / "before", albums, 3)
+    after = segments_of(spark, tmp_path / "after", albums | {"older": [100] * 6 + [20]}, 3)
+    assert all(album.split()[0] == name for album, (_, name) in before.items())
+    assert after == before | {"older": before["steady 0"]}
+
+
+def test_a_shape_that_only_young_albums_have_gets_a_segment(spark, tmp_path):
+    albums = {"steady": [100] * 7, "quick_fade": [100, 60, 20], "quick_riser": [20, 100]}
+    found = segments_of(spark, tmp_path, albums, 3)
+    assert {album: name for album, (_, name) in found.items()} == {name: name for name in albums}
+
+
 def test_a_single_shape_is_a_segment_of_its_own(spark, tmp_path):
     album = {"album_id": "a1", "album_release_date": date(2024, 1, 1), "popularity": 0}
     export = write_export(tmp_path, track_dim=[{**album, START: day(1)}, {**album, START: day(20)}])

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackledger.functions.times import at
 from trackledger.model import START
+from trackledger.operators.clustering import Centre, curve_centres
 from trackledger.operators.learning import fit, with_features
 from trackledger.operators.records import flatten_records, valid
 from trackledger.plans.forecasts import TRAINED_UNTIL
@@ -27,6 +27,8 @@ _TELLING_COUNT = 31
 CURVE_DAYS = (3, 7, 14, 28, 56, 112, 224)
 # A rise or a fall counts as one from this share of the album's peak.
 _MARKED_CHANGE = 0.2
+# An age bears on a segment's name once this share of its albums has reached it, so a few old ones cannot rename it.
+_NAMING_SHARE = 0.1
 
 
 def infer_album_type(spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
@@ -63,16 +65,16 @@ def popularity_curve_segments(spark: SparkSession, data_dir: str, segments: int
     """Albums grouped by the shape of their popularity after release, by k-means.
 
     An album's ``curve`` is its popularity at the ages ``CURVE_DAYS`` as a share of its ``peak_popularity``. The
-    centres are fitted to the longest curves, and a younger album joins the one that is nearest over the ages it has
-    reached. Each segment is named after the shape of its centre, so several may share a name. Albums that were seen
-    in only one of these stretches, or reached only one age, have no shape yet and form segment 0,
-    ``too_few_sightings``.
+    centres are fitted to all albums with a shape, each over the ages it has reached, and an album joins the one that
+    is nearest over these ages. Each segment is named after the shape of its centre, so several may share a name.
+    Albums that were seen in only one of these stretches, or reached only one age, have no shape yet and form
+    segment 0, ``too_few_sightings``.
     """
     curves = materialize(popularity_curves(read_table(spark, data_dir, TRACK_DIM)))
     has_shape = F.expr("seen_stretches > 1 AND size(curve) > 1")
     centres = _centres(curves.where(has_shape), segments)
-    names = ["too_few_sightings", *map(shape_name, centres)]
-    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    names = ["too_few_sightings", *map(_segment_name, centres)]
+    distances = F.array(*(_squared_distance(centre.levels) for centre in centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)).cast("int")
     return (
         curves.withColumn("segment_no", F.when(has_shape, nearest).otherwise(0))
@@ -81,20 +83,19 @@ def popularity_curve_segments(spark: SparkSession, data_dir: str, segments: int
     )
 
 
-def _centres(curves: DataFrame, segments: int) -> list[list[float]]:
-    """The k-means centres of the longest of the curves; none if there is no curve."""
-    ages = curves.agg(F.max(F.size("curve"))).first()[0]
-    if ages is None:
-        return []
-    rounded = [f"round(curve[{place}] * 5) / 5" for place in range(ages)]
-    longest = with_features(curves.where(F.size("curve") == ages), rounded)
-    cells = longest.groupBy("cell").agg(F.expr("double(count(*)) AS weight"))
-    # MLlib's k-means fails on a single distinct point, which is its own centre anyway.
-    points = [row.cell for row in cells.take(2)]
-    if len(points) == 1:
-        return points
-    model = fit(KMeans(k=segments, seed=0, tol=0.01, solver="row"), cells)
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _centres(curves: DataFrame, segments: int) -> list[Centre]:
+    """The k-means centres of all the curves; none if there is no curve.
+
+    Rounded to fifths, any number of curves falls into fewer than 240,000 cells, and only their counts are collected.
+    """
+    cell = F.expr("transform(curve, level -> round(level * 5) / 5) AS cell")
+    cells = sorted(curves.groupBy(cell).count().collect())
+    return curve_centres([row["cell"] for row in cells], [row["count"] for row in cells], segments)
+
+
+def _segment_name(centre: Centre) -> str:
+    ages = sum(albums >= _NAMING_SHARE * centre.weights[0] for albums in centre.weights)
+    return shape_name(centre.levels[:ages])
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
