@@ -74,6 +74,48 @@ def test_copied_reformatted_edited_and_partial_items_are_found(spark, block_char
     assert exact.edits == 0 and texts[10][exact.end - 60 : exact.end] in first
 
 
+def test_a_verbatim_excerpt_is_found_wherever_it_starts(spark):
+    letters = "".join(filter(str.isalpha, prose("excerpts", lines=8)))
+    items = {1: letters[:159], 2: letters[200:600]}
+    excerpts = [(n, item[at : at + 80]) for n, item in items.items() for at in range(len(item) - 79)]
+    docs = table(spark, ((number, f"000 {excerpt} 000") for number, (_, excerpt) in enumerate(excerpts)))
+    leaks = find_leaks(docs, table(spark, items.items(), ITEMS)).collect()
+    assert sorted(leaks) == [(number, n, 0, 80, 84) for number, (n, _) in enumerate(excerpts)]
+
+
+def test_a_longer_passage_has_its_whole_budget_also_where_the_edits_crowd(spark):
+    item = "".join(filter(str.isalpha, prose("crowded", lines=4)))[:300]
+    quote = "".join("0" if at in range(30, 70, 5) else letter for at, letter in enumerate(item[25:125]))
+    leaks = find_leaks(table(spark, [(1, quote)]), table(spark, [(1, item), (2, item[25:125])], ITEMS)).collect()
+    assert sorted(leaks) == [(1, 1, 8, 100, 100), (1, 2, 8, 100, 100)]
+
+
+@pytest.mark.parametrize("alphabet, error_rate, at_once", [("abcdefgh", 0.15, 1 << 21), ("ab", 0.2, 7), ("abc", 0, 5)])
+def test_the_sliding_window_agrees_with_aligning_every_stretch(monkeypatch, alphabet, error_rate, at_once):
+    for name in ("_HITS_AT_ONCE", "_CELLS_AT_ONCE", "_PLACES_AT_ONCE"):
+        monkeypatch.setattr(qgram_filter, name, at_once)
+    draws = random.Random(3)
+    items = ["".join(draws.choices(alphabet, k=length)) for length in (10, 21, 38)]
+    texts = [edited(item[draws.randrange(len(item) // 2) :], draws.randrange(5), draws) for item in items * 8]
+    index = PassageIndex([Folded.of([item], FOLDING).symbols for item in items], error_rate, q=10, passage_chars=16)
+    found, wanted = {}, {}
+    for text, item, edits, _ in zip(*index.search(Folded.of(texts, FOLDING))):
+        found[text, item] = min(edits, found.get((text, item), edits))
+
+    for i, item in enumerate(items):
+        for passage in {item, *(item[a:b] for a in range(len(item)) for b in range(a + 16, len(item) + 1))}:
+            for t, text in enumerate(texts):
+                if (edits := fewest_edits(passage, text)) <= len(passage) * error_rate:
+                    wanted[t, i] = min(edits, wanted.get((t, i), edits))
+    assert found == wanted and wanted
+
+
+def test_texts_that_share_no_q_gram_with_an_item_match_nothing():
+    index = PassageIndex([Folded.of([prose("item")], FOLDING).symbols], 0.08, q=10, passage_chars=80)
+    for texts in ([""], ["0123456789" * 9]):
+        assert len(index.search(Folded.of(texts, FOLDING)).text) == 0
+
+
 def test_only_rows_that_leak_go_whatever_their_ids(spark):
     item = prose("item", lines=1)
     docs = with_clashes(table(spark, [(None, item), (None, "clean"), (1, item), (1, "fine"), (1, "fine")]), "item_id")

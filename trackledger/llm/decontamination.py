@@ -27,10 +27,10 @@ _MATCH_SCHEMA = "doc bigint, variant int, item_id bigint, edits bigint, passage_
 class LeakRule:
     """When a document holds an item.
 
-    Both are compared in lower case, with every run of characters other than letters and digits as one space. An
-    item is cut into passages of at least ``passage_chars`` that overlap by half; a shorter item is one passage. It
-    has leaked if a passage occurs with no more edits than ``error_rate`` times its length, which is always so if
-    the whole item does. Items below ``min_chars`` occur by chance and are not looked for.
+    Both are compared in lower case, with every run of characters other than letters and digits as one space. A
+    passage is any stretch of an item with at least ``passage_chars``, wherever it starts; a shorter item is one
+    passage. An item has leaked if a passage, be it the whole item, occurs with no more edits than ``error_rate``
+    times its length. Items below ``min_chars`` occur by chance and are not looked for.
 
     ``q``, the length of the q-grams, and ``block_chars``, the size of a broadcast block, affect only the speed.
     """
@@ -45,14 +45,6 @@ class LeakRule:
         if not 0 <= self.error_rate < 0.5 or min(self.passage_chars, self.min_chars, self.q, self.block_chars) < 1:
             raise ValueError("error_rate must be from 0 to below 0.5, and all lengths at least 1")
 
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
-        letters = np.flatnonzero(item != ord(" "))
-        item = item[letters[0] : letters[-1] + 1] if len(letters) else item[:0]
-        if len(item) < self.min_chars:
-            return []
-        halves = 2 * max(len(item) // self.passage_chars, 1)
-        return [item[len(item) * half // halves : len(item) * (half + 2) // halves] for half in range(halves - 1)]
-
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), id_col: str = "doc_id", text_col: str = "text"
@@ -83,22 +75,24 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, id_col: str, t
     texts = project(docs, **document_key(id_col, text_of(text_col)), text=text_of(text_col))
     with Workspace(spark) as space:
         found = []
-        for block in bundles(_passages(benchmark, rule, table), lambda entry: len(entry[1]), rule.block_chars):
-            items, passages = zip(*block)
-            index = PassageIndex(passages, rule.error_rate, rule.q)
+        for block in bundles(_items(benchmark, rule, table), lambda entry: len(entry[1]), rule.block_chars):
+            items, symbols = zip(*block)
+            index = PassageIndex(symbols, rule.error_rate, rule.q, rule.passage_chars)
             found.append(space.keep(_search(texts, index, pa.array(items, pa.int64()), table)))
         matches = reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCH_SCHEMA)
         best = matches.groupBy(*DOCUMENT, "item_id").agg(F.min(F.struct("edits", "end", "passage_chars")).alias("best"))
         return store(best.select(*DOCUMENT, "item_id", "best.*"))
 
 
-def _passages(benchmark: DataFrame, rule: LeakRule, table: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each item's id with each of its passages. The items are fetched about a block at a time."""
+def _items(benchmark: DataFrame, rule: LeakRule, table: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The id and folded text of each item that is long enough. The items are fetched about a block at a time."""
     items = project(benchmark, item_id=F.col("item_id").cast("bigint"), text=text_of("text")).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     for item_id, text in items.repartition(chars // rule.block_chars + 1).toLocalIterator():
-        for passage in rule.passages(Folded.of([text], table).symbols):
-            yield item_id, passage
+        item = Folded.of([text], table).symbols
+        letters = np.flatnonzero(item != ord(" "))
+        if len(letters) and letters[-1] + 1 - letters[0] >= rule.min_chars:
+            yield item_id, item[letters[0] : letters[-1] + 1]
 
 
 def _search(texts: DataFrame, index: PassageIndex, items: pa.Array, table: np.ndarray) -> DataFrame:
@@ -110,7 +104,8 @@ def _search(texts: DataFrame, index: PassageIndex, items: pa.Array, table: np.nd
             for bundle in bundles((text.as_py() for text in batch["text"]), len, _CHARS_AT_ONCE):
                 found = index.search(Folded.of(bundle, table))
                 keys = batch.select(DOCUMENT).take(done + found.text).columns
-                columns = [*keys, items.take(found.passage), found.edits, index.lengths[found.passage], found.end]
+                chars = index.passage_chars(found.item, found.edits)
+                columns = [*keys, items.take(found.item), found.edits, chars, found.end]
                 yield pa.record_batch(columns, names=[*DOCUMENT, "item_id", "edits", "passage_chars", "end"])
                 done += len(bundle)
 

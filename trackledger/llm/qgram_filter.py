@@ -2,24 +2,28 @@
 
 An edit spoils at most q of a passage's m - q + 1 q-grams, and moves the rest by at most one diagonal (the place in
 the text less the place in the passage). So a match with k edits leaves m - q + 1 - kq shared q-grams on k + 1
-neighbouring diagonals. Only bands of diagonals with that many are aligned, and no match is missed.
+neighbouring diagonals. A passage may start anywhere in its item, so a window slides along each band of diagonals.
+Only the parts of a band where the window holds that many are aligned, and no match is missed.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from trackledger.llm.arrays import changes, expand, window_hashes
+from trackledger.llm.arrays import changes, expand, window_hashes, window_minima
 
 _SPACE = ord(" ")
 # Unicode has no case, punctuation or white space beyond its first two planes.
 _FOLDED_CODE_POINTS = 0x20000
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1 << 17
+_PLACES_AT_ONCE = 1024
+_SHORT_Q = 3
 
 
 def folding_table() -> np.ndarray:
@@ -51,34 +55,44 @@ class Folded(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """Alignments within budget: the numbers of the ``text`` and ``passage``, and where in the text they ``end``."""
+    """Alignments within budget: the numbers of the ``text`` and ``item``, and where in the text they ``end``."""
 
     text: np.ndarray
-    passage: np.ndarray
+    item: np.ndarray
     edits: np.ndarray
     end: np.ndarray
 
 
 class PassageIndex:
-    """The q-grams of some folded passages, each of which may match with ``error_rate`` times its length in edits.
+    """The q-grams of some folded items, whose passages may match with ``error_rate`` times their length in edits.
 
-    ``q`` is lowered as far as it takes to leave every passage a positive bound.
+    A passage is the whole item, or any stretch of it with at least ``passage_chars``, if that is given. ``q`` is
+    lowered as far as it takes to leave every passage a positive bound.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int):
-        self.lengths = np.array([len(passage) for passage in passages])
-        self._budgets = np.floor(self.lengths * error_rate + 1e-9).astype(int)
-        self._q = min(q, int((self.lengths // (self._budgets + 1)).min()))
-        self._bounds = self.lengths + 1 - self._q * (self._budgets + 1)
+    def __init__(self, items: Sequence[np.ndarray], error_rate: float, q: int, passage_chars: int | None = None):
+        self._lengths = np.array([len(item) for item in items])
+        self._shortest = np.minimum(self._lengths, passage_chars or self._lengths)
+        # If a passage that can be cut in two matches, so does one of its parts. Longer ones need no search.
+        longest = np.minimum(self._lengths, 2 * self._shortest - 1)
+        budgets = np.floor(np.arange(longest.max() + 1) * error_rate + 1e-9).astype(int)
         # Diagonals are counted in bins of this width. A band is two bins, so one of them holds any match whole.
-        self._bin = int(self._budgets.max()) + 1
-        self._symbols = np.concatenate(passages)
-        self._starts = np.cumsum(self.lengths) - self.lengths
-
-        passage, place = expand(self.lengths - self._q + 1)
-        grams = window_hashes(self._symbols, self._q)[self._starts[passage] + place]
+        self._bin = int(budgets[-1]) + 1
+        # The ends of an alignment may stray from the diagonals of its q-grams, by less than a bin on either side.
+        self._lanes = 4 * self._bin
+        self._chars_for = np.searchsorted(budgets, np.arange(self._bin))
+        edits = np.minimum(np.arange(self._bin)[:, None], budgets[longest])
+        chars = self.passage_chars(np.arange(len(items)), edits)
+        self._q = min(q, int((chars // (edits + 1)).min()))
+        self._bounds = (chars + 1 - self._q * (edits + 1)).min(axis=0)
+        self._windows = chars.max(axis=0)
+        self._symbols = np.concatenate(items)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
+        item, place = expand(self._lengths - self._q + 1)
+        grams = window_hashes(self._symbols, self._q)[self._starts[item] + place]
         order = np.argsort(grams)
-        self._passage, self._place = passage[order].astype(np.int32), place[order].astype(np.int32)
+        self._item, self._place = item[order].astype(np.int32), place[order].astype(np.int32)
         self._grams, self._first, self._count = np.unique(grams[order], return_index=True, return_counts=True)
         # A table of the q-grams' leading hash bits turns most text positions away without a search.
         bits = len(self._grams).bit_length() + 4
@@ -86,57 +100,123 @@ class PassageIndex:
         self._known = np.zeros(1 << bits, bool)
         self._known[self._grams >> self._shift] = True
 
+    def passage_chars(self, item: np.ndarray, edits: np.ndarray | int) -> np.ndarray:
+        """The length of each item's shortest passages that may have so many edits."""
+        return np.maximum(self._shortest[item], self._chars_for[edits])
+
     def search(self, texts: Folded) -> Matches:
-        """Every text and passage that match, at least once with their fewest edits."""
+        """Every text and item that match, at least once with their fewest edits."""
         hashes = window_hashes(texts.symbols, self._q)
         at = np.flatnonzero(self._known[(hashes >> self._shift).view(np.int64)])
         gram = np.minimum(np.searchsorted(self._grams, hashes[at]), len(self._grams) - 1)
         shared = self._grams[gram] == hashes[at]
         at, gram = at[shared], gram[shared]
+        across = sliding_window_view(np.pad(texts.symbols, self._lanes), self._lanes)
 
         # Frequent q-grams multiply the hits, so these are counted in stretches that overlap by a whole match.
         firsts = np.flatnonzero(changes(np.cumsum(self._count[gram]) // _HITS_AT_ONCE))
         found = [Matches(*np.empty((4, 0), int))]
         for first, following in zip(firsts, [*firsts[1:], len(at)]):
-            stop = np.searchsorted(at, at[following - 1] + self.lengths.max() + self._bin)
-            bands = self._full_bands(texts, at[first:stop], gram[first:stop])
-            for start in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                found.append(self._align(texts, *bands[:, start : start + _BANDS_AT_ONCE]))
+            stop = np.searchsorted(at, at[following - 1] + self._windows.max() + self._bin)
+            parts = self._dense_parts(*self._full_bands(texts, at[first:stop], gram[first:stop]))
+            cuts = np.flatnonzero(changes(np.cumsum(parts[-1]) * self._lanes // _CELLS_AT_ONCE))
+            for some in np.split(parts, cuts, axis=1)[1:]:
+                if (passes := self._has_short_grams(across, *some[1:])).any():
+                    found.extend(self._align(texts, *some[:, passes]))
         return Matches(*map(np.concatenate, zip(*found)))
 
-    def _full_bands(self, texts: Folded, at: np.ndarray, gram: np.ndarray) -> np.ndarray:
-        """The text, passage and lowest diagonal of each band with as many shared q-grams as the lemma demands."""
+    def _full_bands(self, texts: Folded, at: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The shared q-grams of each band that has as many as the lemma demands, in order along the band.
+
+        Each comes as its band's number, text, item and lowest diagonal, and its place in the item.
+        """
         hit, nth = expand(self._count[gram])
         entry = self._first[gram][hit] + nth
+        item, place = self._item[entry], self._place[entry]
         text = (np.searchsorted(texts.starts, at, "right") - 1)[hit]
         # Moving each text's diagonals on by this much keeps them positive and apart from those of the text before.
-        gap = int(self.lengths.max()) + 2 * self._bin
-        bins = (at[hit] - self._place[entry] + (text + 1) * gap) // self._bin
-        cells = self._passage[entry].astype(np.int64) * (bins.max() + 2) + bins
-        cells, example, counts = np.unique(cells, return_index=True, return_counts=True)
-        counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        full = example[counts >= self._bounds[self._passage[entry[example]]]]
-        return np.stack([text[full], self._passage[entry[full]], bins[full] * self._bin - (text[full] + 1) * gap])
-
-    def _align(self, texts: Folded, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> Matches:
-        """Banded edit distance of each passage to any part of its text, for all the bands at once, row by row."""
-        # The ends of an alignment may stray from the diagonals of its q-grams, by less than a bin on either side.
-        lanes = np.arange(4 * self._bin, dtype=np.int32)
-        lengths = self.lengths[passage]
-        at = (diagonal - self._bin)[:, None] + np.arange(lengths.max() + len(lanes))
+        gap = int(self._lengths.max()) + 2 * self._bin
+        bins = (at[hit] - place + (text + 1) * gap) // self._bin
+        cells = item.astype(np.int64) * (bins.max() + 2) + bins
+        order = np.argsort(cells)
+        firsts = np.flatnonzero(changes(cells[order]))
+        example, counts = order[firsts], np.diff(firsts, append=len(order))
+        counts[:-1] += np.where(np.diff(cells[example]) == 1, counts[1:], 0)
+
+        band, nth = expand(np.where(counts >= self._bounds[item[example]], counts, 0))
+        held = order[firsts[band] + nth]
+        held = held[np.lexsort((place[held], band))]
+        return band, text[held], item[held], bins[example[band]] * self._bin - (text[held] + 1) * gap, place[held]
+
+    def _dense_parts(
+        self, band: np.ndarray, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, place: np.ndarray
+    ) -> np.ndarray:
+        """The text, item, diagonal, first place and length of parts of bands that cover every window with its bound."""
+        last = np.arange(len(band)) + self._bounds[item] - 1
+        earliest = place.take(last, mode="clip") + self._q - self._windows[item]
+        dense = np.flatnonzero((last < np.searchsorted(band, band, "right")) & (earliest <= place))
+        opens = changes(band[dense]) | changes(place[dense] // _PLACES_AT_ONCE)
+        first, final = dense[opens], dense[np.roll(opens, -1)]
+        low = np.maximum(earliest[first], 0)
+        high = np.minimum(place[final] + self._windows[item[final]], self._lengths[item[final]])
+        return np.stack([text[first], item[first], diagonal[first], low, high - low])
+
+    def _has_short_grams(
+        self, across: np.ndarray, item: np.ndarray, diagonal: np.ndarray, low: np.ndarray, size: np.ndarray
+    ) -> np.ndarray:
+        """Whether each part also meets the lemma's bound for a small q, which a few words shared by chance do not.
+
+        ``across`` has, for each place in the texts, as many symbols before it as there are lanes.
+        """
+        q = min(_SHORT_Q, self._q)
+        part, nth = expand(size)
+        place = low[part] + nth
+        at = np.clip(diagonal[part] - self._bin + place + self._lanes, 0, len(across) - 1)
+        equal = across[at] == self._symbols[self._starts[item[part]] + place, None]
+        shared_before = np.append(0, np.cumsum(window_minima(equal, q).any(axis=1)))
+
+        edits = np.arange(self._bin)[:, None]
+        chars = np.repeat(self.passage_chars(item, edits), size, axis=1)
+        rows, grams = np.arange(len(part)), chars + 1 - q
+        shared = shared_before.take(rows + grams, mode="clip") - shared_before.take(rows, mode="clip")
+        meets = ((shared >= grams - q * edits) & (chars <= size[part] - nth)).any(axis=0)
+        return np.bincount(part[meets], minlength=len(item)) > 0
+
+    def _align(
+        self, texts: Folded, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, low: np.ndarray, size: np.ndarray
+    ) -> Iterator[Matches]:
+        """Each part's match with the fewest edits, from any place of the part to any other, for all parts at once.
+
+        A part has an empty row and one for each of its places, with a lane for each diagonal. ``origin`` is the
+        earliest row from which an alignment gets to a cell, with one more edit allowed in each pass.
+        """
+        lanes = np.arange(self._lanes)
+        part, nth = expand(size + 1)
+        place, tops = low[part] + nth - 1, np.flatnonzero(nth == 0)
+        at = (diagonal[part] - self._bin + place)[:, None] + lanes
         start, stop = texts.starts[text], texts.starts[text + 1]
-        region = np.where((start[:, None] <= at) & (at < stop[:, None]), texts.symbols.take(at, mode="clip"), 0)
-
-        costs = np.zeros((len(text), len(lanes)), np.int32)
-        final = costs.copy()
-        for row in range(lengths.max()):
-            wanted = self._symbols.take(self._starts[passage] + row, mode="clip")
-            above, costs = costs, costs + (region[:, row : row + len(lanes)] != wanted[:, None])
-            np.minimum(costs[:, :-1], above[:, 1:] + 1, out=costs[:, :-1])
-            costs = np.minimum.accumulate(costs - lanes, axis=1) + lanes
-            final[lengths == row + 1] = costs[lengths == row + 1]
-
-        edits = final.min(axis=1)
-        last = np.clip(at[:, 0] + lengths - 1 + final.argmin(axis=1), start, stop - 1)
-        fits = edits <= self._budgets[passage]
-        return Matches(text[fits], passage[fits], edits[fits], texts.places[last[fits]] + 1)
+        wanted = self._symbols.take(self._starts[item[part]] + place, mode="clip")
+        differs = texts.symbols.take(at, mode="clip") != wanted[:, None]
+        differs |= (at < start[part, None]) | (at >= stop[part, None])
+        differs[tops] = True
+
+        rows = np.arange(len(part), dtype=np.int32)[:, None]
+        origin = np.maximum.accumulate(rows * differs, axis=0)
+        # Equal symbols cost nothing, so a cell has the origin of the last cell in its lane where they differ.
+        last_difference = origin * len(lanes) + lanes
+        unmatched = np.ones(len(text), bool)
+        for edits in range(self._bin):
+            latest = np.where(unmatched[part, None], rows - self.passage_chars(item, edits)[part, None], -1)
+            if len(ends := np.flatnonzero(origin <= latest.astype(np.int32))):
+                fits, firsts = np.unique(part[ends // len(lanes)], return_index=True)
+                last = np.clip(np.minimum.reduceat(at.take(ends), firsts), start[fits], stop[fits] - 1)
+                yield Matches(text[fits], item[fits], np.full(len(fits), edits), texts.places[last] + 1)
+                unmatched[fits] = False
+                if not unmatched.any():
+                    return
+            edited = origin.copy()
+            edited[1:] = origin[:-1]
+            np.minimum(edited[1:, :-1], origin[:-1, 1:], out=edited[1:, :-1])
+            np.minimum(edited[:, 1:], origin[:, :-1], out=edited[:, 1:])
+            edited[tops] = rows[tops]
+            origin = edited.take(last_difference)
