@@ -1,14 +1,20 @@
 """Fuzzy line removal, against comparing all lines. The lines are made up."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
+from pyspark.sql import Column, DataFrame
 
 from tests.llm.corpus import DOCS, components, sentence, table, with_clashes, word
 from trackledger.llm import fuzzy_lines
+from trackledger.llm.frames import Workspace
 from trackledger.llm.fuzzy_lines import Similarity, remove_fuzzy_lines
 from trackledger.llm.minhash import signatures
 
+FOLLOWERS = "leader bigint, line bigint, family bigint, similar boolean, shingles int, own array<bigint>"
+
 
 def shingles(line):
     return {line[at : at + 5] for at in range(max(len(line) - 4, 1))}
@@ -74,6 +80,62 @@ def test_a_large_family_of_variants_is_not_paired_out(spark, monkeypatch):
     assert 300 < kept < 1200 and sum(compared) < 5 * len(lines)
 
 
+def join_group_sizes(rows):
+    """For each key of each join in the plan, the pairs that meet under it before any other condition is tested."""
+    spark = rows.sparkSession
+    sql, nodes = spark._jvm.org.apache.spark.sql, [rows._jdf.queryExecution().optimizedPlan()]
+
+    def listed(sequence):
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    def key_counts(side, keys):
+        columns = [Column(sql.classic.ExpressionUtils.column(key)) for key in listed(keys)]
+        joined = DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, side), spark)
+        return Counter(joined.select(columns).collect())
+
+    for node in nodes:
+        nodes += listed(node.children())
+        if node.nodeName() == "Join":
+            keys = sql.catalyst.planning.ExtractEquiJoinKeys.unapply(node).get()
+            left, right = key_counts(node.left(), keys._2()), key_counts(node.right(), keys._3())
+            yield from (count * right[key] for key, count in left.items())
+
+
+def test_the_lines_of_a_common_template_do_not_all_meet_under_one_key(spark, monkeypatch):
+    # Each has 85 shingles of the leader. Only line 0 has so few others that it can be similar to the rest.
+    own = {line: [100 * line + n for n in range(14 + line % 3 if line else 1)] for line in range(1500)}
+    followers = table(spark, ((-1, n, n, False, 85 + len(mine), mine) for n, mine in own.items()), FOLLOWERS)
+    groups, keep = [], Workspace.keep
+
+    def measuring(space, rows):
+        groups.extend(join_group_sizes(rows))
+        return keep(space, rows)
+
+    monkeypatch.setattr(Workspace, "keep", measuring)
+    with Workspace(spark) as space:
+        pairs = space.keep(fuzzy_lines._other_candidates(followers, Similarity(), space)).collect()
+    assert sorted(pairs) == [(0, line) for line in range(1, len(own))]
+    largest, total = max(groups), sum(groups)
+    assert largest < len(own) and total < 10 * len(own)
+
+
+def test_classes_in_several_blocks_give_exactly_the_pairs_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_BLOCK_LINES", 4)
+    draws, rows = random.Random(5), []
+    for line in range(150):
+        own = [100 * line + n for n in range(draws.choice([2, 9, 15]))]
+        rows.append((-1, line, draws.choice([line, -2]), line % 4 == 0, draws.choice([78, 85]) + len(own), own))
+    followers = table(spark, rows, FOLLOWERS)
+
+    def may_be_similar(a, b):
+        overlap = min(one.shingles - len(one.own) for one in (a, b))
+        return a.family != b.family and not (a.similar and b.similar) and 9 * overlap >= 4 * (a.shingles + b.shingles)
+
+    wanted = [(a.line, b.line) for a, b in combinations(sorted(followers.collect()), 2) if may_be_similar(a, b)]
+    with Workspace(spark) as space:
+        assert sorted(fuzzy_lines._other_candidates(followers, Similarity(), space).collect()) == wanted and wanted
+
+
 def test_null_ids_come_first_repeated_rows_are_one_document_and_other_columns_pass(spark):
     rows = [(1, "one\ntwo\none"), (None, "two"), (2, "three"), (2, "three"), (3, None)]
     result = remove_fuzzy_lines(with_clashes(table(spark, rows), "lines", "kept_text")).orderBy("doc_id")

@@ -5,7 +5,8 @@
 3. A bucket's lines are compared with its leader, the most frequent of them. This settles a family of variants with
    one comparison each.
 4. Of the lines that this leaves apart, further bands drop those that are in the bucket by chance. Among the rest,
-   prefix filtering finds all pairs that could still be similar, so no bucket is paired out in full.
+   prefix filtering finds all pairs that could still be similar. It judges classes of lines, and only the lines of
+   classes that pass are paired out, in blocks that spread over the tasks.
 5. Only pairs whose exact Jaccard similarity is high enough are linked. Union-find joins them into components, of
    which the first line stays.
 
@@ -31,6 +32,7 @@ from trackledger.operators.graphs import connected_components
 _PLACE = [*DOCUMENT, "line_no"]
 _FOLLOWER = ["leader", "line"]
 _CHARS_AT_ONCE = 1 << 17
+_BLOCK_LINES = 128
 _ROUNDING = 1e-9
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -243,11 +245,34 @@ def _other_candidates(followers: DataFrame, similarity: Similarity, space: Works
         .select("*", F.posexplode(F.array_append("tokens", F.lit(None))).alias("place", "token"))
         .withColumn("rest", F.expr("shingles - own + size(tokens) - place"))
         .where(F.col("rest") >= F.col("shingles") * threshold)
-        .drop("tokens")
+        .select("line", "family", F.struct("leader", "token", "shingles", "rest", "similar").alias("kind"))
     )
+    # The bound is the same for all lines of a kind, so it is tested once for each pair of these classes.
+    salts = F.ceil(F.count("*") / _BLOCK_LINES).alias("salts")
+    only_family = F.expr("IF(min(family) = max(family), min(family), NULL) AS only_family")
+    classes = space.keep(prefixes.groupBy("kind").agg(salts, only_family))
+    meetings = space.keep(_block_pairs(classes, threshold))
+    block = F.expr("struct(kind, pmod(xxhash64(line), salts) AS salt) AS block")
+    blocks = space.keep(prefixes.join(classes, "kind").select(block, "line", "family"))
+    x, y = (meetings.join(blocks.withColumnRenamed("block", f"{side}_block"), f"{side}_block") for side in "xy")
+    unconnected = "x.family != y.family AND (y.y_block.kind.similar OR x.line < y.line)"
+    pairs = x.alias("x").join(y.alias("y"), "meeting").where(unconnected)
+    return pairs.selectExpr("least(x.line, y.line) AS other", "greatest(x.line, y.line) AS line").distinct()
+
+
+def _block_pairs(classes: DataFrame, threshold: float) -> DataFrame:
+    """A numbered ``meeting`` for each ``x_block`` and ``y_block`` of two classes whose lines may be similar."""
     may_be_similar = f"""
-        x.leader = y.leader AND x.token <=> y.token AND x.family != y.family AND (y.similar OR x.line < y.line)
+        x.leader = y.leader AND x.token <=> y.token AND (x.only_family = y.only_family) IS NOT TRUE
         AND least(x.rest, y.rest) * {1 + threshold}D >= (x.shingles + y.shingles) * {threshold}D
     """
-    pairs = prefixes.where("NOT similar").alias("x").join(prefixes.alias("y"), F.expr(may_be_similar))
-    return pairs.selectExpr("least(x.line, y.line) AS other", "greatest(x.line, y.line) AS line").distinct()
+    classes = classes.select("*", "kind.*")
+    return (
+        classes.where("NOT similar")
+        .alias("x")
+        .join(classes.alias("y"), F.expr(may_be_similar))
+        .selectExpr("x.kind AS x_kind", "y.kind AS y_kind", "y.salts", "explode(sequence(0, x.salts - 1)) AS x_salt")
+        .selectExpr("*", "explode(sequence(0, salts - 1)) AS y_salt")
+        .selectExpr(*(f"struct({side}_kind AS kind, {side}_salt AS salt) AS {side}_block" for side in "xy"))
+        .withColumn("meeting", F.monotonically_increasing_id())
+    )
