@@ -12,6 +12,7 @@ from trackledger.llm import fuzzy_lines
 from trackledger.llm.frames import Workspace
 from trackledger.llm.fuzzy_lines import Similarity, remove_fuzzy_lines
 from trackledger.llm.minhash import signatures
+from trackledger.settings import HOT_KEY_ROWS
 
 FOLLOWERS = "leader bigint, line bigint, family bigint, similar boolean, shingles int, own array<bigint>"
 
@@ -127,15 +128,52 @@ def test_classes_in_several_blocks_give_exactly_the_pairs_within_the_bound(spark
         rows.append((-1, line, draws.choice([line, -2]), line % 4 == 0, draws.choice([78, 85]) + len(own), own))
     followers = table(spark, rows, FOLLOWERS)
 
+    closest = min(followers.collect(), key=lambda one: (9 * len(one.own) - one.shingles, one.line))
+
     def may_be_similar(a, b):
-        overlap = min(one.shingles - len(one.own) for one in (a, b))
-        return a.family != b.family and not (a.similar and b.similar) and 9 * overlap >= 4 * (a.shingles + b.shingles)
+        is_apart = a.family != b.family and not (a.similar and b.similar)
+        return is_apart and closest in (a, b) and 9 * (len(a.own) + len(b.own)) <= a.shingles + b.shingles
 
     wanted = [(a.line, b.line) for a, b in combinations(sorted(followers.collect()), 2) if may_be_similar(a, b)]
     with Workspace(spark) as space:
         assert sorted(fuzzy_lines._other_candidates(followers, Similarity(), space).collect()) == wanted and wanted
 
 
+def test_similar_lines_without_a_common_change_are_connected_by_one_pair_each(spark):
+    followers = table(spark, ((-1, n, n, False, 100, [100 * n + k for k in range(8)]) for n in range(300)), FOLLOWERS)
+    with Workspace(spark) as space:
+        pairs = fuzzy_lines._other_candidates(followers, Similarity(), space).collect()
+    assert sorted(pairs) == [(0, line) for line in range(1, 300)]
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, 1000])
+def test_candidates_lose_no_link_between_lines_with_common_changes(spark, monkeypatch, configure, hot_key_rows):
+    monkeypatch.setattr(fuzzy_lines, "_BLOCK_LINES", 2)
+    configure({HOT_KEY_ROWS.name: str(hot_key_rows)})
+    draws, own = random.Random(6), {}
+    for line in range(300):
+        common = {8 * at + n for at in draws.sample(range(14), draws.randrange(1, 6)) for n in range(8)}
+        own[line] = common | {1000 * (line + 1) + n for n in range(draws.choice([1, 7, 12]))}
+    followers = table(spark, ((-1, n, n, False, 100, sorted(mine)) for n, mine in own.items()), FOLLOWERS)
+    with Workspace(spark) as space:
+        pairs = set(fuzzy_lines._other_candidates(followers, Similarity(), space).collect())
+
+    def is_similar(a, b):
+        return 9 * len(own[a] ^ own[b]) <= 200
+
+    wanted = components(own, is_similar)
+    assert components(own, lambda a, b: (min(a, b), max(a, b)) in pairs and is_similar(a, b)) == wanted
+    assert 30 < len(set(wanted.values())) < 270
+
+
+def test_lines_that_share_a_bucket_by_chance_are_dropped_before_their_texts_are_fetched(spark):
+    further = [[3, 4, 5, 6], [3, 4, 5, 6], [7, 8, 9, 10], [7, 8, 9, 10], [3, 4, 9, 11]]
+    lines = table(spark, enumerate([1, 2, *halves] for halves in further), "line bigint, halves array<int>")
+    followers = table(spark, ((0, line, True) for line in range(1, 5)), "leader bigint, line bigint, has_peers boolean")
+    with Workspace(spark) as space:
+        assert sorted(row.line for row in fuzzy_lines._related(followers, lines, space).collect()) == [1, 2, 3]
+
+
 def test_null_ids_come_first_repeated_rows_are_one_document_and_other_columns_pass(spark):
     rows = [(1, "one\ntwo\none"), (None, "two"), (2, "three"), (2, "three"), (3, None)]
     result = remove_fuzzy_lines(with_clashes(table(spark, rows), "lines", "kept_text")).orderBy("doc_id")
