@@ -35,6 +35,7 @@ _UP_TO_FRAGILE_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
 )
+_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE][-+.0-9eE]*+\s*+[,}\]]"
 _SHIELD = uuid.uuid4().hex
 
 
@@ -93,14 +94,24 @@ def unshield_numbers(text: Column) -> Column:
     return F.regexp_replace(text, rf'\["{_SHIELD}([^"]*)"]', "$1")
 
 
+def may_have_fraction(text: str) -> Column:
+    """False only if the JSON object or array holds no number with a point or an exponent."""
+    return F.col(text).rlike(_FRACTION)
+
+
 def is_blank(text: str) -> Column:
     """Whether the text holds nothing but spaces, tabs and line ends."""
-    return F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\z'")
+    return ~_starts_with_brace(text) & F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\z'")
 
 
 def opens_object(text: str) -> Column:
     """Whether the text, if it is JSON at all, is an object."""
-    return F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\{{'")
+    return _starts_with_brace(text) | F.expr(rf"{text} RLIKE r'^{_WHITE_SPACE}\{{'")
+
+
+def _starts_with_brace(text: str) -> Column:
+    """This settles nearly every text by its first byte, where a regular expression would decode all of it."""
+    return F.expr(text).startswith("{")
 
 
 def scalar_sql(value: str, text: str) -> str:

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackledger.functions.json_values import (
+    may_have_fraction,
     objects_sql,
     opens_object,
     shield_numbers,
     typed,
     unshield_numbers,
     with_document,
+    with_fields,
 )
 from trackledger.operators.ranking import newest
 from trackledger.operators.spreading import spread_if_narrow
@@ -55,6 +57,28 @@ def item_texts(without: Sequence[str] = ()) -> Column:
     return F.transform(F.expr("coalesce(try_cast(document:items AS ARRAY<MAP<STRING, VARIANT>>), array())"), text)
 
 
+def track_lists(track_pages: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """The usable pages, each with its ``item_texts`` as ``tracks``.
+
+    One streaming pass copies the items of a regular page, which is several times faster than taking a variant apart
+    and writing it again. That pass cannot leave a member out, keep the text of a fraction, or tell an object from a
+    string that looks like one. Only pages where that may matter, or that it cannot read, are parsed as a variant.
+    """
+    streamed = with_fields(_hopeful(track_pages, F.col("body")), "body", "items: ARRAY<STRING>", "_page")
+    in_doubt = F.isnull("_page") | may_have_fraction("body")
+    for opening in ('"{', r'"\u007'):
+        in_doubt |= F.col("body").contains(opening)
+    for name in without:
+        in_doubt |= F.concat_ws("", "_page.items").contains(f'"{name}":')
+    doubted = streamed.withColumn("_doubtful", shield_numbers(F.when(in_doubt, F.col("body"))))
+    copied = F.expr("transform(coalesce(_page.items, array()), item -> IF(startswith(item, '{'), item, NULL))")
+    return (
+        with_document(doubted, "_doubtful")
+        .where("document IS NOT NULL OR _doubtful IS NULL AND _page IS NOT NULL")
+        .select(*track_pages.columns, F.nvl2("document", item_texts(without), copied).alias("tracks"))
+    )
+
+
 def listed_items(release_pages: DataFrame) -> DataFrame:
     """One row per item of a parsed release page, with ``item`` and ``album_id``; nulls for a page without any."""
     albums = objects_sql("document", "albums.items", "id", "release_date")
@@ -78,7 +102,7 @@ def fetched_albums(release_pages: DataFrame, album_details: DataFrame, track_pag
     """
     albums = listed_items(usable(release_pages)).where("album_id IS NOT NULL").select(*REQUEST).distinct()
     details = usable_verbatim(album_details).withColumn("inherited", _inherited())
-    pages = usable_verbatim(track_pages).withColumn("tracks", item_texts(without=_INHERITED))
+    pages = track_lists(track_pages, without=_INHERITED)
     for responses, name in ((details, "inherited"), (pages, "tracks")):
         albums = albums.join(newest(responses, REQUEST, ["response_id"]).select(*REQUEST, name), REQUEST, "left")
     return albums
@@ -106,8 +130,12 @@ def _inherited() -> Column:
 
 
 def _parsed(responses: DataFrame, body: Column) -> DataFrame:
+    return with_document(_hopeful(responses, body), "body")
+
+
+def _hopeful(responses: DataFrame, body: Column) -> DataFrame:
     hopeful = F.when((F.col("http_status") == 200) & opens_object("body"), body)
-    return with_document(spread_if_narrow(responses).withColumn("body", hopeful), "body")
+    return spread_if_narrow(responses).withColumn("body", hopeful)
 
 
 def _popularity_sql(details: str) -> str:

@@ -44,10 +44,13 @@ class Sifted(NamedTuple):
 def sift(flattened: DataFrame, scratch: Scratch, selection: Selection | None = None) -> Sifted:
     """Store the valid records, or the ``selection`` among them, and all invalid ones, parsing each payload once."""
     is_valid, counts = F.isnull("fault"), Observation()
-    records = flattened.drop("bad_casts")
+    records, text_if_unfit = flattened.drop("bad_casts"), F.when(~is_valid, F.col("raw_track_data"))
     if selection:
+        # The text is most of a row, so a valid record takes it through the shuffle only to break ties.
+        if "raw_track_data" not in (*selection.per, *selection.by):
+            records = records.withColumn("raw_track_data", text_if_unfit)
         records = newest_and_others(records, *selection, is_valid)
-    records = records.withColumns({"is_valid": is_valid, "raw_track_data": F.when(~is_valid, F.col("raw_track_data"))})
+    records = records.withColumns({"is_valid": is_valid, "raw_track_data": text_if_unfit})
     counted = records.observe(counts, F.count_if("is_valid").alias("fit"), F.count("fault").alias("unfit"))
     fit, unfit = (side or records.drop("is_valid").limit(0) for side in scratch.keep_apart(counted, "is_valid"))
     return Sifted(fit.drop("raw_track_data", "fault"), rejected(unfit), counts.get["fit"], counts.get["unfit"])
