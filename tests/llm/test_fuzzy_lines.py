@@ -4,14 +4,15 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Column, DataFrame
 
-from tests.llm.corpus import DOCS, components, sentence, table, with_clashes, word
+from tests.llm.corpus import DOCS, assert_stays_in_the_jvm, components, sentence, table, with_clashes, word
 from trackledger.llm import fuzzy_lines
 from trackledger.llm.frames import Workspace
 from trackledger.llm.fuzzy_lines import Similarity, remove_fuzzy_lines
-from trackledger.llm.minhash import signatures
+from trackledger.llm.minhash import differences, signatures
 from trackledger.settings import HOT_KEY_ROWS
 
 FOLLOWERS = "leader bigint, line bigint, family bigint, similar boolean, shingles int, own array<bigint>"
@@ -28,19 +29,43 @@ def variant(line, changes, draws):
     return " ".join(words)
 
 
+def signed(spark, lines, seeds=1):
+    """The 96 values of each line's signature, for each seed."""
+    rows = [(seed, number, line) for seed in range(seeds) for number, line in enumerate(lines)]
+    texts = table(spark, rows, "seed int, number int, text string")
+    found = signatures(texts, ["seed", "number"], 5, 96, texts["seed"]).collect()
+    return np.array(sorted(found))[:, 2:].reshape(seeds, len(lines), 96)
+
+
 @pytest.mark.parametrize("length", [2, 12, 300])
-def test_signatures_agree_as_often_as_the_shingles_overlap(length):
+def test_signatures_agree_as_often_as_the_shingles_overlap(spark, length):
     draws = random.Random(length)
     line = sentence(draws, length)
     other = variant(line, 1 + length // 10, draws)
-    agreements = [(mine == theirs).mean() for mine, theirs in (signatures([line, other], 5, 96, n) for n in range(200))]
+    agreements = [(mine == theirs).mean() for mine, theirs in signed(spark, [line, other], seeds=200)]
     overlap = len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other))
     assert sum(agreements) / len(agreements) == pytest.approx(overlap, abs=0.01)
 
 
-def test_a_signature_depends_on_nothing_but_the_set_of_shingles():
-    among_others = signatures(["ab", "-" * 3000, sentence(random.Random(0), 200), "ha " * 400], 5, 96, seed=0)
-    assert (among_others[[1, 3]] == signatures(["-" * 5, "ha " * 3], 5, 96, seed=0)).all()
+def test_a_signature_depends_on_nothing_but_the_set_of_shingles(spark):
+    among_others = signed(spark, ["ab", "-" * 3000, sentence(random.Random(0), 200), "ha " * 400])[0]
+    assert (among_others[[1, 3]] == signed(spark, ["-" * 5, "ha " * 3])[0]).all()
+
+
+def test_differences_count_distinct_shingles_of_whole_characters(spark):
+    lines = ["ab", "abc", "😀bcde", "😀bcdé😀fg", "😁bcdé😀fg", "ha " * 3, "ha " * 40, sentence(random.Random(3), 50)]
+    pairs = table(spark, ((a, b, a, b) for a in lines for b in lines), "a string, b string, x string, y string")
+    found = differences(pairs, "x", "y", 5).selectExpr("a", "b", "shingles", "size(added)", "size(lost)").collect()
+    sets = {line: shingles(line) for line in sorted(lines)}
+    assert sorted(found) == [(a, b, len(x), len(x - y), len(y - x)) for a, x in sets.items() for b, y in sets.items()]
+
+
+def test_no_step_runs_python_on_the_executors_and_the_settings_come_back(spark, jvm_only):
+    line, settings = sentence(random.Random(7), 30), spark.conf.getAll
+    result = remove_fuzzy_lines(table(spark, enumerate([line, f"{line} 1", f"other\n{line} 2"])))
+    assert_stays_in_the_jvm(result)
+    assert sorted(result.select("doc_id", "removed_lines").collect()) == [(0, []), (1, [0]), (2, [1])]
+    assert spark.conf.getAll == settings
 
 
 def test_the_first_line_of_each_component_of_similar_lines_stays(spark):
